@@ -3,6 +3,7 @@
 import re
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,22 +50,22 @@ class Frequency(ABC):
 class FixedFrequency(Frequency):
     """Steps of equal length on the wall clock, from wherever the data starts."""
 
-    hours: int
+    unit: Literal["hour", "day"]
 
     def after(self, ds: Column, steps: Column | int) -> Column:
-        hours = F.lit(steps) * (self.hours * self.multiple)
-        return F.timestamp_add("HOUR", hours, ds.cast("timestamp_ntz"))
+        start = ds if self.unit == "day" else ds.cast("timestamp_ntz")
+        return start + F.lit(steps * self.multiple).cast(f"interval {self.unit}")
 
     def grid_point(self, start: Column, position: Column | int) -> Column:
         return self.after(start, position)
 
     def grid_size(self, start: Column, end: Column) -> Column:
-        seconds = (end.cast("timestamp_ntz") - start.cast("timestamp_ntz")).cast("long")
-        return F.floor(seconds / (3600 * self.hours * self.multiple)) + 1
+        elapsed = end.cast("timestamp_ntz") - start.cast("timestamp_ntz")
+        return F.floor(elapsed.cast(f"interval {self.unit}").cast("long") / self.multiple) + 1
 
     def _index(self, ds: Column) -> Column:
         day = F.unix_date(ds.cast("date"))
-        return day if self.hours == 24 else day * 24 + F.hour(ds.cast("timestamp_ntz"))
+        return day if self.unit == "day" else day * 24 + F.hour(ds.cast("timestamp_ntz"))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -75,7 +76,7 @@ class CalendarFrequency(Frequency):
     the start of a run. Month ends are thus the month starts with a lead of one day.
     """
 
-    unit: str
+    unit: Literal["day", "month"]
     length: int
     lead_days: int
     closes_period: bool
@@ -129,9 +130,9 @@ def _monthly(months: int, at_end: bool) -> CalendarFrequency:
 _WEEKDAYS = ("MON", "TUE", "WED", "THU", "FRI", "SAT", "SUN")
 
 _BASE_GRIDS: dict[str, Frequency] = {
-    "h": FixedFrequency(hours=1),
-    "H": FixedFrequency(hours=1),
-    "D": FixedFrequency(hours=24),
+    "h": FixedFrequency(unit="hour"),
+    "H": FixedFrequency(unit="hour"),
+    "D": FixedFrequency(unit="day"),
     "W": _weekly("SUN"),
     **{f"W-{weekday}": _weekly(weekday) for weekday in _WEEKDAYS},
     **{

@@ -10,19 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.functions.literals import array_literal
-from tiercast.models.batching import run_kernel
+from tiercast.models.batching import run_kernel, run_kernel_per_form
 from tiercast.models.kernels.arima import choose_differences, fit_arma
-from tiercast.models.training import (
-    MIN_HISTORY,
-    TrainingSet,
-    aicc,
-    is_constant,
-    with_candidates,
-    with_choice,
-)
+from tiercast.models.training import MIN_HISTORY, TrainingSet, aicc, is_constant, with_best_fit
 
-_FORM_TYPE = "struct<p: int, q: int, sp: int, sq: int, constant: boolean, k: int, reach: int>"
-_FIT_FIELDS = "loss double, intercept double, ar array<double>, ma array<double>, shocks array<double>"
+MIN_ARIMA_HISTORY = 2 * MIN_HISTORY
 
 
 def auto_arima(training: TrainingSet, max_order: int = 2, max_seasonal_order: int = 1) -> DataFrame:
@@ -31,48 +23,53 @@ def auto_arima(training: TrainingSet, max_order: int = 2, max_seasonal_order: in
     The model is ``y(t) = intercept + sum(ar[j] * y(t-j)) + sum(ma[j] * e(t-j)) + e(t)`` with j
     from 1, and ``orders`` is ``[p, d, q, P, D, Q]``.
     """
-    m, min_history = training.season_length, 2 * MIN_HISTORY
-    fit = run_kernel(
+    m = training.season_length
+    fits = run_kernel_per_form(
         fit_arma,
-        _FIT_FIELDS,
-        F.expr("if(form IS NULL, NULL, stationary)"),
-        p=F.col("form.p"),
-        q=F.col("form.q"),
-        seasonal_p=F.col("form.sp"),
-        seasonal_q=F.col("form.sq"),
-        constant=F.col("form.constant"),
+        "loss double, intercept double, ar array<double>, ma array<double>, shocks array<double>",
+        "stationary",
+        F.transform("forms", lambda form: form.dropFields("k", "reach")),
         season_length=m,
         horizon=training.horizon,
     )
-    series = _differenced(training, min_history, max_order + m * max_seasonal_order)
-    candidates = with_candidates(series, _forms(m, max_order, max_seasonal_order), _suits)
-    scored = candidates.withColumn("fit", fit).withColumn("aicc", aicc("fit.loss", "form.k", "rest"))
-    best = with_choice(scored, training.keys, F.col("aicc")).where("chosen")
+    series = (
+        _differenced(training, max_order + m * max_seasonal_order)
+        .withColumn("forms", F.filter(_forms(m, max_order, max_seasonal_order), _suits))
+        .withColumn("fits", fits)
+    )
+    best = with_best_fit(series, lambda form, fit: aicc(fit.loss, form.k, F.col("rest")))
+
+    repeated = F.when(F.expr(f"constant AND n >= {MIN_ARIMA_HISTORY}"), training.repeat_last())
+    orders = "array(form.p, d.plain, form.q, form.seasonal_p, d.seasonal, form.seasonal_q)"
+    return training.result(
+        best.withColumn("ar", _ar_with_differences()),
+        F.coalesce(_extension(training.horizon), repeated),
+        F.expr(f"if(fit IS NULL, NULL, {orders}) AS orders"),
+        "fit.intercept",
+        "ar",
+        "fit.ma",
+    )
 
+
+def _ar_with_differences() -> Column:
+    """The fit's autoregressive weights, multiplied by ``1 - B^lag`` for each of ``lags``."""
     times_difference = (
-        "(poly, lag) -> zip_with(poly, concat(array_repeat(0D, lag), poly),"
+        "(weights, lag) -> zip_with(weights, concat(array_repeat(0D, lag), weights),"
         " (now, earlier) -> coalesce(now, 0D) - earlier)"
     )
     polynomial = f"aggregate(lags, concat(array(-1D), fit.ar), {times_difference})"
-    weighted = "zip_with(ar, slice(past, 1, size(ar)), (weight, y) -> weight * y)"
+    return F.expr(f"filter({polynomial}, (weight, lag) -> lag > 0)")
+
+
+def _extension(horizon: int) -> Column:
+    """The forecasts, each made from ``recent`` values and the forecasts before it."""
+    weighted = "transform(ar, (weight, lag) -> weight * past[lag])"
     next_value = f"aggregate({weighted}, fit.intercept + shock, (total, term) -> total + term)"
     extended = f"aggregate(fit.shocks, recent, (past, shock) -> array_prepend(past, {next_value}))"
-    return training.result(
-        best.withColumn("ar", F.expr(f"filter({polynomial}, (weight, lag) -> lag > 0)")),
-        F.coalesce(
-            F.expr(f"reverse(slice({extended}, 1, {training.horizon}))"),
-            F.when(F.expr(f"constant AND n >= {min_history}"), training.repeat_last()),
-        ),
-        F.expr(
-            "if(fit IS NULL, NULL, array(form.p, d.plain, form.q, form.sp, d.seasonal, form.sq))"
-        ).alias("orders"),
-        "fit.intercept",
-        "ar",
-        "fit.ma",
-    )
+    return F.expr(f"reverse(slice({extended}, 1, {horizon}))")
 
 
-def _differenced(training: TrainingSet, min_history: int, max_ar_lag: int) -> DataFrame:
+def _differenced(training: TrainingSet, max_ar_lag: int) -> DataFrame:
     """Histories with their differences ``d`` at ``lags``, which leave ``rest`` stationary values.
 
     ``recent`` holds the values that a forecast can reach back to, newest first.
@@ -81,7 +78,7 @@ def _differenced(training: TrainingSet, min_history: int, max_ar_lag: int) -> Da
     orders = run_kernel(
         choose_differences,
         "plain int, seasonal int",
-        F.expr(f"if(constant OR n < {min_history}, NULL, history)"),
+        F.expr(f"if(constant OR n < {MIN_ARIMA_HISTORY}, NULL, history)"),
         season_length=m,
     )
     difference = (
@@ -111,13 +108,15 @@ def _forms(season_length: int, max_order: int, max_seasonal_order: int) -> Colum
     seasonal = range(max_seasonal_order + 1 if season_length > 1 else 1)
     forms = [
         {
-            **{"p": p, "q": q, "sp": sp, "sq": sq, "constant": constant},
+            **{"p": p, "q": q, "seasonal_p": sp, "seasonal_q": sq, "constant": constant},
             "k": p + q + sp + sq + constant + 1,
             "reach": max(p + season_length * sp, q + season_length * sq),
         }
         for p, q, sp, sq, constant in product(plain, plain, seasonal, seasonal, (False, True))
     ]
-    return array_literal(sorted(forms, key=lambda form: form["k"]), _FORM_TYPE)
+    orders = "p: int, q: int, seasonal_p: int, seasonal_q: int"
+    form_type = f"struct<{orders}, constant: boolean, k: int, reach: int>"
+    return array_literal(sorted(forms, key=lambda form: form["k"]), form_type)
 
 
 def _suits(form: Column) -> Column:

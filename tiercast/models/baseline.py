@@ -7,6 +7,9 @@ from tiercast.models.training import TrainingSet
 
 CROSTON_WEIGHT = 0.1
 
+# Beyond this, an aggregate per position in the season outgrows Spark's generated code.
+MAX_AGGREGATED_SEASON = 24
+
 
 def naive(training: TrainingSet) -> DataFrame:
     """Repeat each series' last value."""
@@ -22,7 +25,11 @@ def seasonal_naive(training: TrainingSet) -> DataFrame:
     The only state is the latest row per position in the season. Copies and row order cannot
     change it, so the same aggregate also serves a stream.
     """
-    m = training.season_length
+    m, steps = training.season_length, f"sequence(0, {training.horizon - 1})"
+    if m > MAX_AGGREGATED_SEASON and not training.observations.isStreaming:
+        path = f"if(n >= {m}, transform({steps}, k -> history[n - {m} + k % {m}]), NULL)"
+        return training.result(training.histories(), F.expr(path))
+
     in_slot = [f"if(slot = {slot}, period, NULL)" for slot in range(m)]
     periods = ", ".join(f"max({period})" for period in in_slot)
     values = ", ".join(f"max_by(y, {period})" for period in in_slot)
@@ -38,7 +45,7 @@ def seasonal_naive(training: TrainingSet) -> DataFrame:
             F.expr(f"array({values}) AS values"),
         )
     )
-    repeated = f"transform(sequence(0, {training.horizon - 1}), k -> last - {m} + 1 + k % {m})"
+    repeated = f"transform({steps}, k -> last - {m} + 1 + k % {m})"
     value = f"coalesce(if(periods[pmod(p, {m})] = p, values[pmod(p, {m})], NULL), 0D)"
     path = f"if(last - first + 1 >= {m}, transform({repeated}, p -> {value}), NULL)"
     return training.result(series, F.expr(path))

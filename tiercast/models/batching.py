@@ -1,8 +1,8 @@
 """The bridge from Arrow batches of histories to NumPy kernels."""
 
 import json
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 import tiercast
 
@@ -20,55 +20,67 @@ Kernel = Callable[..., Mapping[str, np.ndarray]]
 cloudpickle.register_pickle_by_value(tiercast)
 
 
-def run_kernel(kernel: Kernel, schema: str, values: Column | str, **options: object) -> Column:
-    """A struct of ``kernel``'s outputs for the array ``values`` of each row.
+def run_kernel_per_form(
+    kernel: Kernel, schema: str, values: Column | str, forms: Column | str, **options: object
+) -> Column:
+    """An array with a struct of ``kernel``'s outputs for each of a row's ``forms``.
 
-    ``options`` are columns or constants, passed to the kernel by name. Rows of a batch with equal
-    options are fitted in a single call. The struct is null where ``values`` is null, the kernel
-    raises a numerical error or an output is not finite.
+    The kernel gets a list of ``values`` arrays, and a form's fields and the ``options`` by name.
+    All rows of a batch that share a form are fitted in a single call. A struct is null where
+    ``values`` is null, the kernel raises a numerical error or an output is not finite.
     """
-    result_type = StructType.fromDDL(schema)
-    arrow_type = to_arrow_type(result_type)
+    fit_type = StructType.fromDDL(schema)
+    arrow_type = to_arrow_type(fit_type)
+
+    def fit(arrays: pa.Array, form_lists: pa.Array) -> pa.Array:
+        return _fit_batch(partial(kernel, **options), arrow_type, arrays, form_lists)
 
-    def fit(arrays: pa.Array, settings: pa.Array) -> pa.Array:
-        return _fit_batch(kernel, arrow_type, arrays, settings)
+    encoded = F.transform(forms, lambda form: F.to_json(form))
+    return F.arrow_udf(fit, ArrayType(fit_type))(values, encoded)
 
-    settings = F.to_json(F.struct(*(F.lit(value).alias(name) for name, value in options.items())))
-    return F.arrow_udf(fit, result_type)(values, settings)
+
+def run_kernel(kernel: Kernel, schema: str, values: Column | str, **options: object) -> Column:
+    """The struct of outputs of a kernel that has no forms to choose from."""
+    return run_kernel_per_form(kernel, schema, values, F.array(F.struct()), **options)[0]
 
 
 def _fit_batch(
-    kernel: Kernel, arrow_type: pa.StructType, arrays: pa.Array, settings: pa.Array
+    kernel: Kernel, arrow_type: pa.StructType, arrays: pa.Array, form_lists: pa.Array
 ) -> pa.Array:
     flat, offsets = arrays.values.to_numpy(zero_copy_only=False), arrays.offsets.to_numpy()
-    present, encoded = arrays.is_valid().to_pylist(), settings.to_pylist()
-    groups: dict[str, dict[int, np.ndarray]] = defaultdict(dict)
-    # Longest first, so that neighbours in a kernel call need little padding.
-    for row in np.argsort(-np.diff(offsets), kind="stable"):
-        if present[row]:
-            groups[encoded[row]][row] = flat[offsets[row] : offsets[row + 1]]
-
-    results = [pa.nulls(1, arrow_type)]
-    source = np.zeros(len(arrays), dtype=np.int64)
-    for options, group in groups.items():
-        for rows, outputs in _fit_group(kernel, group, json.loads(options)):
+    values = np.split(flat, offsets)[1:-1]
+    counts = form_lists.value_lengths().fill_null(0).to_numpy()
+    rows = np.repeat(np.arange(len(arrays)), counts)
+    forms = form_lists.flatten().dictionary_encode()
+
+    # A candidate is one form of one row. Longest first, so that neighbours need little padding.
+    candidates = np.argsort(-np.diff(offsets)[rows], kind="stable")
+    candidates = candidates[arrays.is_valid().to_numpy(zero_copy_only=False)[rows[candidates]]]
+    codes = forms.indices.to_numpy()[candidates]
+
+    fits = [pa.nulls(1, arrow_type)]
+    fit_number = np.zeros(len(rows), dtype=np.int64)
+    for code, form in enumerate(forms.dictionary.to_pylist()):
+        group = {k: values[rows[k]] for k in candidates[codes == code]}
+        for fitted, outputs in _fit_group(partial(kernel, **json.loads(form)), group):
             columns = [outputs[field.name] for field in arrow_type]
-            finite = np.all([np.isfinite(c).reshape(len(rows), -1).all(1) for c in columns], axis=0)
-            source[rows] = finite * (sum(map(len, results)) + np.arange(len(rows)))
-            results.append(pa.StructArray.from_arrays(map(_to_arrow, columns), type=arrow_type))
-    return pa.concat_arrays(results).take(source)
+            finite = np.isfinite(np.column_stack(columns)).all(axis=1)
+            fit_number[fitted] = finite * (sum(map(len, fits)) + np.arange(len(fitted)))
+            fits.append(pa.StructArray.from_arrays(map(_to_arrow, columns), type=arrow_type))
+    in_order = pa.concat_arrays(fits).take(fit_number)
+    return pa.ListArray.from_arrays(np.append(0, counts.cumsum()), in_order)
 
 
 def _fit_group(
-    kernel: Kernel, group: dict[int, np.ndarray], options: dict
+    kernel: Kernel, group: dict[int, np.ndarray]
 ) -> Iterator[tuple[list[int], Mapping[str, np.ndarray]]]:
-    """Fit rows together, or one by one after an error so that it costs only its own row."""
+    """Fit candidates together, or one by one after an error so that it costs only its own."""
     try:
         with np.errstate(all="ignore"):
-            outputs = kernel(list(group.values()), **options)
+            outputs = kernel(list(group.values()))
     except (ArithmeticError, np.linalg.LinAlgError):
-        for row in group if len(group) > 1 else ():
-            yield from _fit_group(kernel, {row: group[row]}, options)
+        for candidate in group if len(group) > 1 else ():
+            yield from _fit_group(kernel, {candidate: group[candidate]})
     else:
         yield list(group), outputs
 

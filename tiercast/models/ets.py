@@ -10,16 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.functions.literals import array_literal
-from tiercast.models.batching import run_kernel
-from tiercast.models.kernels.smoothing import fit_ets, fit_level_on_grid
-from tiercast.models.training import (
-    MIN_HISTORY,
-    TrainingSet,
-    aicc,
-    is_constant,
-    with_candidates,
-    with_choice,
-)
+from tiercast.models.batching import run_kernel_per_form
+from tiercast.models.kernels.smoothing import fit_ets, fit_slot_level
+from tiercast.models.training import MIN_HISTORY, TrainingSet, aicc, is_constant, with_best_fit
 
 Form = tuple[str, str, str]
 
@@ -38,98 +31,96 @@ _TREND_FIELDS = "alpha double, beta double, level0 double, trend0 double, sse do
 def auto_ets(training: TrainingSet) -> DataFrame:
     """Forecast with the best of ``FORMS``; a constant history needs no fit to be repeated."""
     repeated = F.when(F.expr(f"constant AND n >= {MIN_HISTORY}"), training.repeat_last())
-    best = _ranked_fits(training).where("chosen")
-    fitted = ("form.error_type", "form.trend_type", "form.season_type", "aicc")
-    return training.result(best, F.coalesce("fit.path", repeated), *fitted)
+    path = F.coalesce("fit.path", repeated)
+    return training.result(_search(training), path, "form", F.expr("scores[best] AS aicc"))
 
 
 def compare_forms(training: TrainingSet) -> DataFrame:
     """One row per series and form that ``auto_ets`` tries, with its scores and the winner."""
-    return _ranked_fits(training).where("form IS NOT NULL").select(
+    tried = "posexplode(arrays_zip(forms, fits, scores)) AS (position, tried)"
+    return _search(training).selectExpr("*", tried).selectExpr(
         *training.keys,
-        "form.error_type",
-        "form.trend_type",
-        "form.season_type",
-        F.expr("bigint(n) AS n"),
-        "form.k",
-        "fit.loss",
-        "aicc",
-        "chosen",
+        "tried.forms.error AS error_type",
+        "tried.forms.trend AS trend_type",
+        "tried.forms.season AS season_type",
+        "bigint(n) AS n",
+        "tried.forms.k",
+        "tried.fits.loss",
+        "tried.scores AS aicc",
+        "position <=> best AS chosen",
     )
 
 
 def holt(training: TrainingSet) -> DataFrame:
     """Smoothing with a linear trend."""
-    fits = _fit_forms(training, training.histories(), [("A", "A", "N")], _TREND_FIELDS)
-    fitted = ("fit.alpha", "fit.beta", "fit.level0", "fit.trend0", "fit.sse")
-    return training.result(fits, F.col("fit.path"), *fitted)
+    return _fit_one_form(training, ("A", "A", "N"), _TREND_FIELDS)
 
 
 def holt_winters(training: TrainingSet) -> DataFrame:
     """Smoothing with a linear trend and an additive season."""
     fields = f"{_TREND_FIELDS}, gamma double, offsets0 array<double>"
-    fits = _fit_forms(training, training.histories(), [("A", "A", "A")], fields)
-    weights = ("fit.alpha", "fit.beta", "fit.gamma")
-    states = ("fit.level0", "fit.trend0", F.expr("fit.offsets0 AS season0"))
-    return training.result(fits, F.col("fit.path"), *weights, *states, "fit.sse")
+    return _fit_one_form(training, ("A", "A", "A"), fields).withColumnRenamed("offsets0", "season0")
 
 
 def seasonal_smoothing(training: TrainingSet) -> DataFrame:
     """Smooth each position in the season on its own. ``alphas`` and ``sses`` follow the steps."""
     m = training.season_length
-    slots = training.histories().withColumn("slot", F.explode(array_literal(range(m), "int")))
-    values = F.expr(f"if(n < {m}, NULL, transform(sequence(slot, n - 1, {m}), k -> history[k]))")
-    fit = run_kernel(fit_level_on_grid, "level double, alpha double, sse double", values)
-    series = (
-        slots.withColumn("fit", fit)
-        .groupBy(*training.keys, "last_ds", "last_value", "n")
-        .agg(F.expr("map_from_entries(collect_list(struct(slot, fit))) AS fits"))
+    fits = run_kernel_per_form(
+        fit_slot_level,
+        "level double, alpha double, sse double",
+        F.expr(f"if(n < {m}, NULL, history)"),
+        array_literal(({"slot": slot} for slot in range(m)), "struct<slot: int>"),
+        season_length=m,
     )
-    by_step = f"transform(sequence(n, n + {training.horizon - 1}), k -> fits[k % {m}])"
-    steps = series.withColumn("steps", F.expr(f"if(n < {m}, NULL, {by_step})"))
+    by_step = f"transform(sequence(n, n + {training.horizon - 1}), t -> fits[t % {m}])"
+    series = training.histories().withColumn("fits", fits)
+    series = series.withColumn("steps", F.expr(f"if(exists(fits, f -> f IS NULL), NULL, {by_step})"))
     fitted = (F.expr("steps.alpha AS alphas"), F.expr("steps.sse AS sses"))
-    return training.result(steps, F.col("steps.level"), *fitted)
+    return training.result(series, F.col("steps.level"), *fitted)
 
 
-def _ranked_fits(training: TrainingSet) -> DataFrame:
+def _search(training: TrainingSet) -> DataFrame:
     series = training.histories().withColumn("constant", is_constant())
-    fits = _fit_forms(training, series, FORMS, "loss double", skip="constant")
-    scored = fits.withColumn("aicc", aicc("fit.loss", "form.k", "n"))
-    return with_choice(scored, training.keys, F.col("aicc"))
+    forms = F.when(~F.col("constant"), _suitable(FORMS, training.season_length))
+    series = series.withColumn("forms", forms).withColumn("fits", _fits(training, "loss double"))
+    return with_best_fit(series, lambda form, fit: aicc(fit.loss, form.k, F.col("n")))
 
 
-def _fit_forms(
-    training: TrainingSet, series: DataFrame, forms: Sequence[Form], fields: str, skip: str = "false"
-) -> DataFrame:
-    """Fit each series to every form that it is long enough for and whose signs allow it."""
-    m = training.season_length
+def _fit_one_form(training: TrainingSet, form: Form, fields: str) -> DataFrame:
+    series = training.histories().withColumn("forms", _suitable([form], training.season_length))
+    series = series.withColumn("fit", F.get(_fits(training, fields), 0))
+    return series.select(*training.keys, "last_ds", "last_value", "fit.*")
+
+
+def _suitable(forms: Sequence[Form], season_length: int) -> Column:
+    """The forms that a history is long enough for and whose signs allow it."""
     counted = [
-        {"error_type": e, "trend_type": t, "season_type": s, "k": _parameter_count(t, s, m)}
+        {"error": e, "trend": t, "season": s, "k": _parameter_count(t, s, season_length)}
         for e, t, s in forms
-        if s == "N" or m > 1
+        if s == "N" or season_length > 1
     ]
-    form_type = "struct<error_type: string, trend_type: string, season_type: string, k: int>"
 
     def suits(form: Column) -> Column:
-        additive = (form.error_type == "A") & (form.season_type != "M")
+        additive = (form.error == "A") & (form.season != "M")
         return (
-            F.expr(f"n >= {MIN_HISTORY} AND NOT {skip}")
-            & (F.col("n") > form.k + 1)
-            & ((form.season_type == "N") | F.expr(f"n >= {2 * m}"))
+            (F.col("n") >= F.greatest(F.lit(MIN_HISTORY), form.k + 2))
+            & ((form.season == "N") | F.expr(f"n >= {2 * season_length}"))
             & (additive | F.expr("array_min(history) > 0"))
         )
 
-    fit = run_kernel(
+    form_type = "struct<error: string, trend: string, season: string, k: int>"
+    return F.filter(array_literal(counted, form_type), suits)
+
+
+def _fits(training: TrainingSet, fields: str) -> Column:
+    return run_kernel_per_form(
         fit_ets,
         f"path array<double>, {fields}",
-        F.expr("if(form IS NULL, NULL, history)"),
-        error=F.col("form.error_type"),
-        trend=F.col("form.trend_type"),
-        season=F.col("form.season_type"),
-        season_length=m,
+        "history",
+        F.transform("forms", lambda form: form.dropFields("k")),
+        season_length=training.season_length,
         horizon=training.horizon,
     )
-    return with_candidates(series, array_literal(counted, form_type), suits).withColumn("fit", fit)
 
 
 def _parameter_count(trend: str, season: str, season_length: int) -> int:

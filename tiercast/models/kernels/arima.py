@@ -60,9 +60,8 @@ def fit_arma(
     histories, scales = rescale(histories)
     orders = (p, seasonal_p, q, seasonal_q)
     partials = [
-        np.concatenate([first * np.eye(1, n)[0] for first, n in zip((a, sa, m, sm), orders)])
-        for a, m in START_PARTIALS[: 3 if p + q else 1]
-        for sa, sm in START_PARTIALS[: 3 if seasonal_p + seasonal_q else 1]
+        np.concatenate([first * np.eye(1, n)[0] for first, n in zip((ar, ar, ma, ma), orders)])
+        for ar, ma in START_PARTIALS
     ]
     starts = np.zeros((len(histories), len(partials), sum(orders) + 1))
     starts[..., 1:] = partials
@@ -136,7 +135,8 @@ def _residuals(
         terms = [weight * steps[:-lag] for lag, weight in enumerate(ar_weights, start=1)]
         for lag, term in enumerate(terms, start=1):
             steps[lag:] -= term
-        rows, feedback = list(steps), list(enumerate(ma_weights, start=1))
+        feedback = list(enumerate(ma_weights, start=1))
+        rows = list(steps) if feedback else []
         for t, row in enumerate(rows):
             for lag, weight in feedback[:t]:
                 row += weight * rows[t - lag]

@@ -55,16 +55,19 @@ def fit_ets(
     }
 
 
-def fit_level_on_grid(histories: Histories) -> dict[str, np.ndarray]:
-    """Level-only smoothing from the first value, with the best weight of ``GRID_ALPHAS``."""
-    firsts = np.array([history[0] for history in histories])
-    lanes = to_lanes(histories, len(GRID_ALPHAS))
-    smooth(lanes, np.tile(GRID_ALPHAS, len(histories)), np.repeat(firsts, len(GRID_ALPHAS)))
-    errors = from_lanes(lanes, histories)
-    sse = np.array([(e * e).sum(axis=0) for e in errors])
-    best = sse.argmin(axis=1)
-    moved = np.array([e[:, k].sum() for e, k in zip(errors, best)]) * GRID_ALPHAS[best]
-    return {"alpha": GRID_ALPHAS[best], "sse": sse.min(axis=1), "level": firsts + moved}
+def fit_slot_level(histories: Histories, *, slot: int, season_length: int) -> dict[str, np.ndarray]:
+    """Smooth one position in the season from its first value, by the best of ``GRID_ALPHAS``."""
+    histories = [history[slot::season_length] for history in histories]
+    lengths = np.array([len(history) for history in histories])[:, None]
+    first, *later = to_lanes(histories)[..., None]
+    level = np.repeat(first, len(GRID_ALPHAS), axis=1)
+    sse = np.zeros_like(level)
+    for t, values in enumerate(later, start=1):
+        error = (values - level) * (t < lengths)
+        sse += error * error
+        level += GRID_ALPHAS * error
+    best = np.arange(len(histories)), sse.argmin(axis=1)
+    return {"alpha": GRID_ALPHAS[best[1]], "sse": sse[best], "level": level[best]}
 
 
 def smooth(
@@ -86,31 +89,39 @@ def smooth(
     """
     level = level0.copy()
     trend = None if trend0 is None else trend0.copy()
-    offsets = [] if offsets0 is None else list(offsets0.T.copy())
-    factors = [] if factors0 is None else list(factors0.T.copy())
-    for t, error in enumerate(lanes):
-        if phi is not None:
-            trend *= phi
-        if trend is not None:
-            level += trend
-        if factors:
-            factor = factors[t % len(factors)]
-            error -= level * factor
-        else:
-            error -= level
-        if offsets:
-            offset = offsets[t % len(offsets)]
-            error -= offset
 
-        surprise = error if observed is None else error * observed[t]
-        if offsets:
-            offset += gamma * surprise
-        if factors:
-            surprise, factor_change = surprise / factor, gamma * surprise / level
-            factor += factor_change
-        if trend is not None:
-            trend += beta * surprise
-        level += alpha * surprise
+    def smooth_adjusted(rows: np.ndarray, start: int) -> None:
+        for t, error in enumerate(rows, start):
+            if phi is not None:
+                np.multiply(trend, phi, trend)
+            if trend is not None:
+                np.add(level, trend, level)
+            error -= level
+            surprise = error if observed is None else error * observed[t]
+            if trend is not None:
+                np.add(trend, beta * surprise, trend)
+            np.add(level, alpha * surprise, level)
+
+    if gamma is None:
+        smooth_adjusted(lanes, 0)
+        return
+
+    # A seasonal state is not needed again for a whole season, so all are updated together.
+    season = (factors0 if offsets0 is None else offsets0).T.copy()
+    for start in range(0, len(lanes), len(season)):
+        rows = lanes[start : start + len(season)]
+        states = season[: len(rows)]
+        weight = gamma if observed is None else gamma * observed[start : start + len(rows)]
+        if factors0 is None:
+            rows -= states
+            smooth_adjusted(rows, start)
+            states += weight * rows
+        else:
+            rows[:] = adjusted = rows / states
+            smooth_adjusted(rows, start)
+            predicted_level = adjusted - rows
+            rows *= states
+            states += weight * rows / predicted_level
 
 
 def _search_bounds(trend: str, season: str, season_length: int) -> dict[str, tuple[float, float]]:
@@ -170,5 +181,5 @@ def _starts(
     first_level = history[:START_LEVEL_POINTS].mean()
     rigid = common | {"alpha": ALPHA_BOUNDS[0], "level0": intercept}
     adaptive = [common | {"alpha": alpha, "level0": first_level} for alpha in START_ALPHAS]
-    drifting = [start | {"beta_share": 0.05, "gamma_share": 0.03} for start in adaptive]
+    drifting = [start | {"beta_share": 0.05, "gamma_share": 0.03} for start in adaptive[1:3]]
     return [rigid, *adaptive, *(drifting if (trend, season) != ("N", "N") else [])]

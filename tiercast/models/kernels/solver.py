@@ -15,11 +15,11 @@ Histories = Sequence[np.ndarray]
 Residuals = Callable[[Histories, np.ndarray], Iterable[np.ndarray]]
 
 MAX_CELLS = 3_500_000
-MAX_ITERATIONS = 20
+MAX_ITERATIONS = 15
 PROBE = 1e-6
 
 # A search ends once n * ln(sse) can gain no more than this; AICc charges 2 per parameter.
-LOSS_TOLERANCE = 0.02
+LOSS_TOLERANCE = 0.1
 
 # Errors below this share of a series' magnitude are rounding noise.
 NOISE = 1e-10
@@ -62,15 +62,15 @@ def minimize(
     lengths = np.array([len(history) for history in histories])
     active = np.arange(len(histories))
 
-    start_sse = [(r * r).sum(axis=0) for r in _evaluate(residuals, histories, starts)]
+    start_sse = [(r.T @ r).diagonal() for r in _evaluate(residuals, histories, starts)]
     best = starts[active, np.nan_to_num(start_sse, nan=np.inf).argmin(axis=1)]
     moments = _moments(residuals, histories, best)
     damping = np.full(len(histories), 1e-3)
 
     for _ in range(MAX_ITERATIONS):
         step, gain = _step(moments[active], damping[active], best[active], lower, upper)
-        sse = moments[active, 0, 0]
-        unsettled = (lengths[active] * gain > LOSS_TOLERANCE * sse) & (sse > NOISE**2)
+        sse, n = moments[active, 0, 0], lengths[active]
+        unsettled = (n * gain > LOSS_TOLERANCE * sse) & (sse > n * NOISE**2)
         active = active[unsettled]
         if not len(active):
             break

@@ -15,15 +15,22 @@ from pyspark.sql import functions as F
 
 from tiercast.functions.literals import array_literal
 from tiercast.operators.calendar import calendar_lookup
-from tiercast.operators.sales import Day, day_field, normalize_calendar, priced_series, sales_days
-from tiercast.runtime import collect_bounded
+from tiercast.operators.sales import (
+    SHELF_KEYS,
+    Day,
+    day_field,
+    normalize_calendar,
+    priced_series,
+    sales_days,
+)
+from tiercast.runtime import collect_bounded, materialize
 
 MAX_EVENT_TYPES = 32
 RIDGE = 1e-6
 
-# The days before a window over which units and prices are averaged.
-UNIT_SPANS = (7, 28, 91, 364)
-PRICE_SPAN = 56
+# Over how many earlier windows units and prices are averaged.
+UNIT_SPANS = {"recent": 1, "medium": 3, "long": 13}
+PRICE_SPAN = 2
 
 # A price further from its usual value than this, in logs, is taken for a data error.
 MAX_PRICE_MOVE = 1.0
@@ -34,16 +41,14 @@ def forecast_holdout(
 ) -> DataFrame:
     """Train on every non-null cell before the last ``horizon`` days, and forecast those days."""
     days = sales_days(sales, calendar)
-    origin = len(days) - horizon
-    if horizon < 1 or origin < 1:
+    if not 0 < horizon < len(days):
         raise ValueError(f"Cannot hold out {horizon} of {len(days)} days")
 
+    windows = materialize(_windows(priced_series(sales, prices, days), len(days), horizon), "windows")
     schedule, n_events = _schedule(calendar)
-    terms = _terms(n_events)
-    series = priced_series(sales, prices, days)
+    cells, terms = _cells(windows, days, schedule), _terms(n_events)
 
-    earlier = range(origin - horizon, -horizon, -horizon)
-    training = _cells(series, days, schedule, earlier, horizon).where("y IS NOT NULL")
+    training = cells.where(f"stop < {len(days)} AND y IS NOT NULL")
     examples = training.select(
         array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features"),
         F.expr("double(y) AS label"),
@@ -55,8 +60,7 @@ def forecast_holdout(
 
     products = [f"{weight}D * {term}" for weight, term in zip(model.coefficients, terms)]
     y_hat = f"greatest({model.intercept}D + {' + '.join(products)}, 0D) AS y_hat"
-    held_out = _cells(series, days, schedule, [origin], horizon)
-    return held_out.selectExpr("unique_id", "date AS ds", "y", y_hat)
+    return cells.where(f"stop = {len(days)}").selectExpr("unique_id", "date AS ds", "y", y_hat)
 
 
 def _schedule(calendar: DataFrame) -> tuple[DataFrame, int]:
@@ -82,51 +86,54 @@ def _terms(n_events: int) -> list[str]:
         *(f"events[{k}]" for k in range(n_events)),
     ]
     return [
-        *(f"mean_{span}" for span in UNIT_SPANS),
+        "last_week",
+        *UNIT_SPANS,
         *(f"if({condition}, level, 0D)" for condition in conditions),
         f"if(abs(price_move) < {MAX_PRICE_MOVE}D, level * price_move, 0D)",
         "double(level = 0 AND price IS NOT NULL)",
     ]
 
 
-def _cells(
-    series: DataFrame,
-    days: Sequence[Day],
-    schedule: DataFrame,
-    origins: Sequence[int],
-    horizon: int,
-) -> DataFrame:
-    """The days of the windows that begin at ``origins``, with what the terms refer to."""
-    means = [f"{_mean_before('units', span)} AS mean_{span}" for span in UNIT_SPANS]
-    # A span without any value borrows from the next longer one.
-    filled = {
-        f"mean_{span}": F.coalesce(*(f"mean_{s}" for s in UNIT_SPANS if s >= span), F.lit(0.0))
-        for span in UNIT_SPANS
-    }
-    windows = (
-        series.withColumn("origin", F.explode(array_literal(origins, "int")))
-        .selectExpr("*", "greatest(origin, 0) AS start", f"origin + {horizon} AS stop")
-        .selectExpr(
-            "*",
-            *means,
-            f"{_mean_before('prices', PRICE_SPAN)} AS usual_price",
-            "array_max(slice(prices, start + 1, stop - start)) IS NULL AS delisted",
-        )
-        .withColumns(filled)
-        .selectExpr("*", "greatest((mean_28 + mean_91) / 2, 0D) level", "lower(state_id) state")
+def _windows(series: DataFrame, n_days: int, horizon: int) -> DataFrame:
+    """One row per series and window: its units and prices, and the averages before it."""
+    sliced = series.withColumn("stop", F.explode(array_literal(range(n_days, 0, -horizon), "int")))
+    sliced = sliced.withColumn("start", F.expr(f"greatest(stop - {horizon}, 0)")).withColumns(
+        {name: F.expr(f"slice({name}, start + 1, stop - start)") for name in ("units", "prices")}
     )
-    window = "arrays_zip(slice(units, start + 1, stop - start), slice(prices, start + 1, stop - start))"
-    cells = windows.selectExpr("*", f"posexplode({window}) AS (k, cell)").select(
+    averaged = sliced.selectExpr(
         "*",
-        day_field(days, "i", F.expr("start + k")).alias("i"),
-        F.expr("cell.`0` AS y"),
-        F.expr("cell.`1` AS price"),
-        F.expr("ln(try_divide(cell.`1`, usual_price)) AS price_move"),
+        f"{_mean_before('slice(reverse(units), 1, 7)', 1)} AS last_week",
+        *(f"{_mean_before('units', span)} AS {name}" for name, span in UNIT_SPANS.items()),
+        f"{_mean_before('prices', PRICE_SPAN)} AS usual_price",
+    )
+    # An average without any value borrows from the next longer one.
+    names = ["last_week", *UNIT_SPANS]
+    filled = {name: F.coalesce(*names[k:], F.lit(0.0)) for k, name in enumerate(names)}
+    return averaged.withColumns(filled).selectExpr(
+        *("unique_id", "start", "stop", "units", "prices", "usual_price", *names),
+        "greatest((recent + medium) / 2, 0D) AS level",
+        "array_max(prices) IS NULL AS delisted",
+        "lower(state_id) AS state",
     )
-    return cells.join(schedule, "i", "left")
 
 
 def _mean_before(values: str, span: int) -> str:
-    """The mean of the non-null ``values`` among the ``span`` days before ``start``."""
-    known = f"array_compact(slice({values}, greatest(start - {span}, 0) + 1, least(start, {span})))"
-    return f"try_divide(aggregate({known}, 0D, (total, value) -> total + value), size({known}))"
+    """The mean of the non-null ``values`` of the ``span`` windows before the current one."""
+    frame = (
+        f"(PARTITION BY {', '.join(SHELF_KEYS)}, unique_id ORDER BY stop"
+        f" ROWS BETWEEN {span} PRECEDING AND 1 PRECEDING)"
+    )
+    total = f"aggregate({values}, 0D, (total, value) -> total + coalesce(value, 0))"
+    return f"try_divide(sum({total}) OVER {frame}, sum(size(array_compact({values}))) OVER {frame})"
+
+
+def _cells(windows: DataFrame, days: Sequence[Day], schedule: DataFrame) -> DataFrame:
+    """The days of the windows, with all that the terms refer to."""
+    cells = windows.selectExpr("*", "posexplode(arrays_zip(units, prices)) AS (k, cell)").select(
+        "*",
+        day_field(days, "i", F.expr("start + k")).alias("i"),
+        F.expr("cell.units AS y"),
+        F.expr("cell.prices AS price"),
+        F.expr("ln(try_divide(cell.prices, usual_price)) AS price_move"),
+    )
+    return cells.join(schedule, "i", "left")

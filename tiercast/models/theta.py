@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.functions.literals import array_literal
-from tiercast.models.batching import run_kernel
+from tiercast.models.batching import run_kernel_per_form
 from tiercast.models.kernels.theta import fit_theta
-from tiercast.models.training import MIN_HISTORY, TrainingSet, with_candidates, with_choice
+from tiercast.models.training import MIN_HISTORY, TrainingSet, with_best_fit
 
 
 class Variant(NamedTuple):
@@ -33,18 +33,16 @@ def theta(training: TrainingSet, variants: Sequence[Variant] = VARIANTS) -> Data
         (variant._asdict() for variant in variants),
         "struct<name: string, optimized: boolean, dynamic: boolean>",
     )
-    fit = run_kernel(
+    fits = run_kernel_per_form(
         fit_theta,
         "path array<double>, factors array<double>, alpha double, level0 double, slope double,"
         " theta double, sse double",
-        F.expr("if(form IS NULL, NULL, history)"),
-        optimized=F.col("form.optimized"),
-        dynamic=F.col("form.dynamic"),
+        "history",
+        F.transform("forms", lambda form: form.dropFields("name")),
         season_length=training.season_length,
         horizon=training.horizon,
     )
-    candidates = with_candidates(training.histories(), forms, lambda _: F.col("n") >= MIN_HISTORY)
-    ranked = with_choice(candidates.withColumn("fit", fit), training.keys, F.col("fit.sse"))
+    series = training.histories().withColumn("forms", F.when(F.col("n") >= MIN_HISTORY, forms))
+    best = with_best_fit(series.withColumn("fits", fits), lambda _, fit: fit.sse)
     fitted = ("fit.factors", "fit.alpha", "fit.level0", "fit.slope", "fit.theta", "fit.sse")
-    variant = F.expr("form.name AS variant")
-    return training.result(ranked.where("chosen"), F.col("fit.path"), variant, *fitted)
+    return training.result(best, F.col("fit.path"), F.expr("form.name AS variant"), *fitted)

@@ -1,9 +1,9 @@
 """What a per-series model is given, and the candidate search that the fitted ones share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.operators import blocks
@@ -57,19 +57,18 @@ def is_constant() -> Column:
     return F.expr("array_min(history) = array_max(history)")
 
 
-def with_candidates(
-    series: DataFrame, forms: Column, suits: Callable[[Column], Column]
-) -> DataFrame:
-    """One row per series and ``form`` that suits it, or one with a null form if none does."""
-    return series.select("*", F.posexplode_outer(F.filter(forms, suits)).alias("form_rank", "form"))
+def with_best_fit(series: DataFrame, score: Callable[[Column, Column], Column]) -> DataFrame:
+    """Score the arrays ``forms`` and ``fits`` pairwise, and pick the lowest ``form`` and ``fit``.
 
-
-def with_choice(fits: DataFrame, keys: Sequence[str], criterion: Column) -> DataFrame:
-    """Mark as ``chosen`` each series' lowest ``criterion``; ties go to the form listed first."""
-    best_first = Window.partitionBy(*keys).orderBy(criterion.asc_nulls_last(), "form_rank")
-    return fits.withColumn("chosen", F.row_number().over(best_first) == 1)
+    Ties go to the form listed first. Both are null, as is their index ``best``, if nothing fits.
+    """
+    return (
+        series.withColumn("scores", F.zip_with("forms", "fits", score))
+        .withColumn("best", F.expr("int(array_position(scores, array_min(scores))) - 1"))
+        .selectExpr("*", "forms[best] AS form", "fits[best] AS fit")
+    )
 
 
-def aicc(loss: str, k: str, n: str) -> Column:
+def aicc(loss: Column, k: Column, n: Column) -> Column:
     """Akaike's criterion for ``k`` parameters, corrected for a sample of ``n``."""
-    return F.expr(f"{loss} + 2 * {k} + 2 * {k} * ({k} + 1) / ({n} - {k} - 1)")
+    return loss + 2 * k + 2 * k * (k + 1) / (n - k - 1)

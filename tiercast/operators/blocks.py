@@ -32,6 +32,14 @@ def to_blocks(
     return slotted.groupBy(*keys, along).agg(*slots, *aggregates)
 
 
+def split(series: DataFrame, keys: Sequence[Column | str], along: str, values: Column) -> DataFrame:
+    """Cut each row's array into blocks; ``along`` counts its positions from 0."""
+    arrays = series.select(*keys, values.alias("_values"))
+    starts = f"explode(sequence(0, greatest(size(_values) - 1, 0), {WIDTH})) AS {along}"
+    slots = [f"get(_values, {along} + {k}) AS {slot}" for k, slot in enumerate(SLOTS)]
+    return arrays.selectExpr("*", starts).selectExpr("*", *slots).drop("_values")
+
+
 def sum_slots() -> list[Column]:
     """Aggregates that add blocks up slot by slot; a slot that no block fills stays empty."""
     return [F.expr(f"sum({slot}) AS {slot}") for slot in SLOTS]

@@ -118,22 +118,20 @@ def with_attributes(facts: DataFrame, series: DataFrame) -> DataFrame:
     return facts.join(series, "unique_id", "left")
 
 
-def aggregate_hierarchy(
-    panel: DataFrame,
-    series: DataFrame,
-    hierarchy: Hierarchy,
-    *,
-    along: str = "ds",
-    value: str = "y",
-) -> DataFrame:
-    """Sum a panel of bottom series into ``(unique_id, level, along, value)`` for every node.
+def aggregate_hierarchy(panel: DataFrame, series: DataFrame, hierarchy: Hierarchy) -> DataFrame:
+    """Sum a panel of bottom series into ``(unique_id, level, ds, y)`` for every node.
 
     A node has a row wherever one of its members has. Nulls add 0 and copies count once.
     """
-    folded = blocks.to_blocks(panel, ["unique_id"], along, F.coalesce(value, F.lit(0)))
+    folded = blocks.to_blocks(panel, ["unique_id"], "ds", F.coalesce("y", F.lit(0)))
     spread = folded.repartition(task_count(panel.sparkSession), "unique_id")
-    summed = roll_up(with_attributes(spread, series), hierarchy, [along], *blocks.sum_slots())
-    return blocks.from_blocks(summed, ["unique_id", "level"], along, value)
+    return _sum_blocks(with_attributes(spread, series), hierarchy, "ds")
+
+
+def aggregate_arrays(series: DataFrame, hierarchy: Hierarchy, values: Column) -> DataFrame:
+    """Sum an array per series into ``(unique_id, level, position, y)`` for every node."""
+    folded = blocks.split(series, hierarchy.attributes, "position", values)
+    return _sum_blocks(folded, hierarchy, "position")
 
 
 def aggregate_hierarchies(
@@ -152,3 +150,8 @@ def aggregate_hierarchies(
     nodes = roll_up(with_attributes(panel, series), shared, ["ds"], total)
     spec_name = F.explode(F.get(array_literal(users, "array<string>"), "level"))
     return nodes.select(spec_name.alias("spec_name"), "unique_id", "ds", "y")
+
+
+def _sum_blocks(folded: DataFrame, hierarchy: Hierarchy, along: str) -> DataFrame:
+    summed = roll_up(folded, hierarchy, [along], *blocks.sum_slots())
+    return blocks.from_blocks(summed, ["unique_id", "level"], along, "y")

@@ -79,7 +79,7 @@ def with_actuals(rows: DataFrame, actuals: DataFrame, period: TimeBounds) -> Dat
 
     Only the actuals inside ``period`` are read, which is a sliver of a long history.
     """
-    current = within(actuals, period).select("unique_id", "ds", "y").distinct()
+    current = within(actuals, period).groupBy("unique_id", "ds").agg(F.max("y").alias("y"))
     return rows.join(current, ["unique_id", "ds"])
 
 

@@ -7,6 +7,7 @@ a thousand times as many rows, is produced last and never shuffled.
 import datetime
 import re
 from collections.abc import Iterable, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tiercast.functions.identifiers import ATTRIBUTES, day_index, or_unknown, series_id
 from tiercast.functions.literals import array_literal
 from tiercast.operators import blocks
-from tiercast.operators.hierarchy import Hierarchy, aggregate_hierarchy
+from tiercast.operators.hierarchy import Hierarchy, aggregate_arrays
 from tiercast.runtime import collect_bounded, task_count
 
 ID_COLUMNS = ("id", *ATTRIBUTES)
@@ -81,7 +82,8 @@ def cap_series(sales: DataFrame, max_series: int | None) -> DataFrame:
 
 def unit_series(sales: DataFrame, days: Sequence[Day]) -> DataFrame:
     """One row per series, with its ids, its attributes and an array of ``units`` over ``days``."""
-    units = F.expr(f"CAST(array({', '.join(day.label for day in days)}) AS array<bigint>)")
+    # Inside transform the array is interpreted, which spares compiling code for every column.
+    units = F.expr(f"transform(array({', '.join(day.label for day in days)}), n -> bigint(n))")
     return sales.select(series_id("id").alias("unique_id"), *ID_COLUMNS, units.alias("units"))
 
 
@@ -146,8 +148,8 @@ def node_revenue(
     sales: DataFrame, prices: DataFrame, days: Sequence[Day], hierarchy: Hierarchy
 ) -> DataFrame:
     """Every node's revenue on ``days``, straight from the raw tables."""
-    cells = priced_cells(priced_series(sales, prices, days), days, "unique_id")
-    return aggregate_hierarchy(revenue_panel(cells), series_table(sales), hierarchy)
+    nodes = aggregate_arrays(priced_series(sales, prices, days), hierarchy, _daily_revenue())
+    return nodes.select("unique_id", "level", day_field(days, "date").alias("ds"), "y")
 
 
 def level_revenue(
@@ -155,31 +157,31 @@ def level_revenue(
 ) -> DataFrame:
     """Daily revenue by the attributes of a single level."""
     days = sales_days(sales, calendar)
-    cells = priced_cells(priced_series(sales, prices, days), days, *map(or_unknown, level))
-    by_day = cells.groupBy(*level, F.col("date").alias("ds"))
-    return by_day.agg(F.coalesce(F.sum("dollar_sales"), F.lit(0.0)).alias("y"))
+    priced = priced_series(sales, prices, days)
+    folded = blocks.split(priced, [*map(or_unknown, level)], "position", _daily_revenue())
+    summed = folded.groupBy(*level, "position").agg(*blocks.sum_slots())
+    rows = blocks.from_blocks(summed, level, "position", "y")
+    return rows.select(*level, day_field(days, "date").alias("ds"), "y")
 
 
 def weekly_node_units(sales: DataFrame, calendar: DataFrame, hierarchy: Hierarchy) -> DataFrame:
     """Units per node and retail week, with the week's first date and its number of day columns."""
     days = [day for day in sales_days(sales, calendar) if day.wm_yr_wk is not None]
-    dates_by_week: dict[int, list[datetime.date]] = {}
-    for day in days:
-        dates_by_week.setdefault(day.wm_yr_wk, []).append(day.date)
-    numbers = {week: number for number, week in enumerate(dates_by_week)}
-
-    series = unit_series(sales, days).repartition(task_count(sales.sparkSession), "unique_id")
-    cells = series.select("unique_id", F.posexplode_outer("units").alias("position", "units"))
-    week = F.get(array_literal((numbers[day.wm_yr_wk] for day in days), "int"), "position")
-    weekly = cells.groupBy("unique_id", week.alias("week")).agg(F.sum("units").alias("units"))
-    nodes = aggregate_hierarchy(weekly, series_table(sales), hierarchy, along="week", value="units")
-
-    weeks = array_literal(
-        ({"wm_yr_wk": w, "ds": min(ds), "n_days": len(ds)} for w, ds in dates_by_week.items()),
-        "struct<wm_yr_wk: bigint, ds: date, n_days: int>",
-    )
-    return nodes.withColumn("week", F.get(weeks, "week")).select(
-        "unique_id", "week.wm_yr_wk", "level", "week.ds", "week.n_days", "units"
+    weeks, start = [], 1
+    for key, members in groupby(days, key=lambda day: day.wm_yr_wk):
+        dates = [day.date for day in members]
+        weeks.append({"wm_yr_wk": key, "ds": dates[0], "start": start, "n_days": len(dates)})
+        start += len(dates)
+    weeks = array_literal(weeks, "struct<wm_yr_wk: bigint, ds: date, start: int, n_days: int>")
+
+    def week_total(week: Column) -> Column:
+        units = F.array_compact(F.slice("units", week.start, week.n_days))
+        return F.aggregate(units, F.lit(0).cast("long"), lambda total, n: total + n)
+
+    series = unit_series(sales, days).repartition(task_count(sales.sparkSession), *SHELF_KEYS)
+    nodes = aggregate_arrays(series, hierarchy, F.transform(weeks, week_total))
+    return nodes.withColumn("week", F.get(weeks, "position")).selectExpr(
+        "unique_id", "week.wm_yr_wk", "level", "week.ds", "week.n_days", "y AS units"
     )
 
 
@@ -187,3 +189,7 @@ def with_week_price(rows: DataFrame, prices: DataFrame) -> DataFrame:
     """Add the ``sell_price`` of each row's store, item and week; prices never carry forward."""
     distinct = prices.groupBy(*PRICE_KEYS).agg(F.max("sell_price").alias("sell_price"))
     return rows.join(distinct, list(PRICE_KEYS), "left")
+
+
+def _daily_revenue() -> Column:
+    return F.expr("zip_with(units, prices, (n, price) -> coalesce(n * price, 0D))")

@@ -116,7 +116,8 @@ judged AS (
         WHEN coalesce(line, '') = '' THEN 'blank'
         WHEN len(raw) != 4 OR array_to_string(raw, ',') != line THEN 'malformed'
         WHEN fields = ['store_id', 'item_id', 'wm_yr_wk', 'sell_price'] THEN 'header'
-        WHEN '' IN fields[:2] OR NOT regexp_full_match(fields[3], '[0-9]{1,18}') THEN 'bad_key'
+        WHEN fields[1] = '' OR fields[2] = '' THEN 'bad_key'
+        WHEN NOT regexp_full_match(fields[3], '[0-9]{1,18}') THEN 'bad_key'
         WHEN NOT regexp_full_match(fields[4], '([0-9]+([.][0-9]+)?)?') THEN 'bad_price'
         ELSE 'ok' END AS status, if(status = 'ok', fields, NULL) AS kept
     FROM split

@@ -12,6 +12,7 @@ from tiercast.sources.keyed_table import KeyedTable
 
 TABLE = "table"
 QUARANTINE = "quarantine"
+_STAGED = "staged_batch"
 
 _STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
 
@@ -64,21 +65,19 @@ class StreamJob:
         batch by batch. ``finish`` turns the result into the rows to store. It gets a stored copy,
         so it may run several jobs without replaying the stream's state.
         """
-        staged_path = self.path("_staged")
+        staged_path = self.path(_STAGED)
+        if table.version() is not None and not filesystem.exists(self.spark, self._checkpoint(TABLE)):
+            raise RuntimeError(f"{table.path} exists, but the checkpoint that it was built by is gone")
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            version = table.version()
-            if version == batch_id:
+            if table.version() == batch_id:
                 # Stored just before a crash. The batch must still run, to commit its state.
                 batch.write.format("noop").mode("append").save()
                 return
-            if version != (batch_id - 1 if batch_id else None):
-                raise RuntimeError(f"{table.path} does not belong to this job's checkpoint")
             changes = reduce(batch) if reduce else batch
             if finish:
-                changes.write.mode("overwrite").parquet(filesystem.join(staged_path, "rows"))
-                reader = self.spark.read.schema(changes.schema)
-                changes = finish(reader.parquet(filesystem.join(staged_path, "rows")))
+                changes.write.mode("overwrite").parquet(staged_path)
+                changes = finish(self.spark.read.schema(changes.schema).parquet(staged_path))
             table.upsert(changes)
 
         writer = rows.writeStream.outputMode("append" if reduce else "update")
@@ -99,9 +98,12 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter, name: str) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        checkpoint = filesystem.join(self.folder, "_checkpoints", name)
+        writer = writer.trigger(**trigger).option("checkpointLocation", self._checkpoint(name))
         with _stream_settings(self.spark):
-            self.queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+            self.queries.append(writer.start())
+
+    def _checkpoint(self, name: str) -> str:
+        return filesystem.join(self.folder, "_checkpoints", name)
 
 
 @contextmanager
