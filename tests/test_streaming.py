@@ -1,5 +1,6 @@
 """Streams end up with the batch result, whatever the batches and despite a crash."""
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -102,9 +103,8 @@ def test_forecasts(odd_dir, deliver):
 
 
 def test_accuracy(odd_dir, deliver):
-    _, table = deliver(feeds.keep_accuracy, "issued_forecasts", "daily_series")
-    scores = table.read().select("unique_id", "cutoff", "n_pairs", "last_ds", "mae", "rmse", "wape")
-    assert_matches_sql(scores, odd_dir, streams_sql.RUNNING_ACCURACY_SQL)
+    _, table = deliver(partial(feeds.keep_accuracy, horizon=28), "issued_forecasts", "daily_series")
+    assert_matches_sql(table.read(), odd_dir, streams_sql.RUNNING_ACCURACY_SQL)
 
 
 def test_a_table_without_its_checkpoint_is_refused(spark, odd_dir, tmp_path):

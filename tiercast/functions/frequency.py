@@ -94,9 +94,11 @@ class CalendarFrequency(Frequency):
         """The grid point that names the week, month, quarter or year of ``ds``."""
         return self._point(self._next_index(ds) if self.closes_period else self._index(ds))
 
-    def days_in(self, label: Column) -> Column:
-        """The length of the period that ``label`` names."""
-        return F.abs(F.datediff(self.after(label, -1 if self.closes_period else 1), label))
+    def days_of(self, label: Column) -> tuple[Column, Column]:
+        """The first and the last day of the period that ``label`` names."""
+        if self.closes_period:
+            return F.date_add(self.after(label, -1), 1), label
+        return label, F.date_sub(self.after(label, 1), 1)
 
     def _index(self, ds: Column) -> Column:
         day = F.date_add(ds.cast("date"), self.lead_days)

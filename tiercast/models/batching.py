@@ -44,17 +44,21 @@ def run_kernel(kernel: Kernel, schema: str, values: Column | str, **options: obj
     return run_kernel_per_form(kernel, schema, values, F.array(F.struct()), **options)[0]
 
 
+def to_numpy_rows(arrays: pa.Array) -> list[np.ndarray]:
+    """Each row of an array column as a view into one NumPy array."""
+    return np.split(arrays.values.to_numpy(zero_copy_only=False), arrays.offsets.to_numpy())[1:-1]
+
+
 def _fit_batch(
     kernel: Kernel, arrow_type: pa.StructType, arrays: pa.Array, form_lists: pa.Array
 ) -> pa.Array:
-    flat, offsets = arrays.values.to_numpy(zero_copy_only=False), arrays.offsets.to_numpy()
-    values = np.split(flat, offsets)[1:-1]
+    values = to_numpy_rows(arrays)
     counts = form_lists.value_lengths().fill_null(0).to_numpy()
     rows = np.repeat(np.arange(len(arrays)), counts)
     forms = form_lists.flatten().dictionary_encode()
 
     # A candidate is one form of one row. Longest first, so that neighbours need little padding.
-    candidates = np.argsort(-np.diff(offsets)[rows], kind="stable")
+    candidates = np.argsort(-np.diff(arrays.offsets)[rows], kind="stable")
     candidates = candidates[arrays.is_valid().to_numpy(zero_copy_only=False)[rows[candidates]]]
     codes = forms.indices.to_numpy()[candidates]
 

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from tiercast.functions.literals import array_literal
 from tiercast.operators.ordering import with_position
+from tiercast.operators.panel import distinct_panel
+from tiercast.runtime import task_count
 
 
 def overlay(actuals: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Distinct actuals and forecasts stacked as ``y``, told apart by ``type`` and ``cutoff``."""
-    observed = actuals.selectExpr("unique_id", "ds", "y", "'actual' AS type")
+    observed = distinct_panel(actuals).selectExpr("unique_id", "ds", "y", "'actual' AS type")
     predicted = forecasts.selectExpr("unique_id", "ds", "y_hat y", "'forecast' AS type", "cutoff")
-    return observed.unionByName(predicted, allowMissingColumns=True).distinct()
+    # With both sides partitioned alike, windows by series need no shuffle of their union.
+    predicted = predicted.distinct().repartition(task_count(actuals.sparkSession), "unique_id")
+    return observed.unionByName(predicted, allowMissingColumns=True)
 
 
 def latest_points(stacked: DataFrame, count: int) -> DataFrame:

@@ -1,13 +1,12 @@
 """Restated daily counts: which are valid, which win, and what they do to revenue."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.functions.identifiers import ATTRIBUTES
 from tiercast.functions.literals import array_literal
 from tiercast.operators.calendar import calendar_lookup
+from tiercast.operators.deduplicate import latest_per_key, once_per_id
 from tiercast.operators.hierarchy import Hierarchy, roll_up
 from tiercast.operators.sales import sales_days, unit_series, with_week_price
 
@@ -15,16 +14,6 @@ from tiercast.operators.sales import sales_days, unit_series, with_week_price
 PRECEDENCE = ("received_at", "correction_id")
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row that is greatest in ``order`` for each key, on a table or a stream.
-
-    Unlike a ranking window, this aggregate reduces a key's rows before they are shuffled.
-    """
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*rows.columns)
-
-
 def latest_corrections(corrections: DataFrame) -> DataFrame:
     """The winning correction of each ``id`` and day label ``d``, valid or not."""
     counts = corrections.select("id", "d", "unit_sales", "correction_id", "received_at")
@@ -39,7 +28,7 @@ def valid_corrections(corrections: DataFrame, sales: DataFrame, calendar: DataFr
 def invalid_corrections(corrections: DataFrame, sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """The other distinct corrections, with the ``fault``: ``unknown_id`` or ``unknown_day``."""
     faulty = _with_fault(corrections, sales, calendar).where("fault IS NOT NULL")
-    return faulty.dropDuplicates(["correction_id"])
+    return once_per_id(faulty, "correction_id")
 
 
 def revenue_adjustments(

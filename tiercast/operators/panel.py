@@ -98,11 +98,25 @@ def resample(panel: DataFrame, freq: str) -> DataFrame:
     grid = Frequency.parse(freq)
     if not isinstance(grid, CalendarFrequency) or grid.multiple != 1:
         raise ValueError(f"Cannot resample to {freq!r}; use weeks, months, quarters or years")
-    days = fill_gaps(panel).withColumn("ds", grid.label(F.col("ds")))
-    return days.groupBy("unique_id", "ds").agg(
-        F.sum("y").alias("y"),
-        F.expr("int(count_if(NOT filled)) AS n_days"),
-        (F.count("*") == grid.days_in(F.col("ds"))).alias("complete"),
+    series = blocks.pack(panel, ["unique_id"], F.unix_date("ds"), F.col("y"), keep_max=["ds"])
+    series = series.selectExpr("unique_id", "values", "date_from_unix_date(start) first", "ds last")
+
+    first_label = grid.label(F.col("first"))
+    later_periods = grid.period(grid.label(F.col("last"))) - grid.period(first_label)
+    periods = series.withColumn("step", F.explode(F.sequence(F.lit(0), later_periods)))
+    opens, closes = grid.days_of(F.col("ds"))
+    days = "slice(values, greatest(opens, 0) + 1, closes + 1 - greatest(opens, 0))"
+    periods = (
+        periods.withColumn("ds", grid.after(first_label, F.col("step")))
+        .withColumns({"opens": F.datediff(opens, "first"), "closes": F.datediff(closes, "first")})
+        .withColumn("days", F.expr(days))
+    )
+    return periods.selectExpr(
+        "unique_id",
+        "ds",
+        "aggregate(days, 0D, (total, y) -> total + coalesce(y, 0D)) AS y",
+        "size(array_compact(days)) AS n_days",
+        "opens >= 0 AND closes < size(values) AS complete",
     )
 
 

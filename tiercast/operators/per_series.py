@@ -1,20 +1,21 @@
 """Running a user's own pandas routine on every series."""
 
 from collections.abc import Callable, Iterator
-from itertools import batched
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tiercast.functions.frequency import Frequency
+from tiercast.models.batching import to_numpy_rows
 from tiercast.operators.forecast import ForecastSettings, training_set
 
 Routine = Callable[[pd.DataFrame], pd.DataFrame]
 
-SERIES_PER_OUTPUT_BATCH = 500
-
 
 def apply_per_series(
     panel: DataFrame,
@@ -33,30 +34,30 @@ def apply_per_series(
     cheaper than one batch per group.
     """
     training = training_set(panel, ForecastSettings(freq=freq, n_partitions=n_partitions))
-    keys, declared = list(training.keys), StructType.fromDDL(schema)
-    names = declared.names
+    keys = list(training.keys)
+    grid = Frequency.parse(freq)
+    times = F.transform(F.expr("sequence(1 - n, 0)"), lambda k: grid.after(F.col("last_ds"), k))
+    series = training.histories().select(*keys, times.alias("ds"), "history")
+
+    declared = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(declared)
 
-    def run(history: pd.DataFrame) -> pd.DataFrame:
-        if fallback is None:
-            return routine(history)
+    def run(ds: np.ndarray, y: np.ndarray) -> pd.DataFrame:
+        history = {"ds": ds.astype("datetime64[ns]"), "y": y}
         try:
-            return routine(history.copy())
+            return routine(pd.DataFrame(history))
         except Exception:
-            return fallback(history)
+            if fallback is None:
+                raise
+            return fallback(pd.DataFrame(history))
 
-    def run_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in batched(batch.itertuples(), SERIES_PER_OUTPUT_BATCH):
-                results = {
-                    row.Index: run(pd.DataFrame({"ds": pd.to_datetime(row.ds), "y": row.history}))
-                    for row in rows
-                }
-                yield pd.concat(results).droplevel(1)[names].join(batch[keys])
-
-    grid = Frequency.parse(freq)
-    times = F.transform(
-        F.expr("sequence(1 - n, 0)"),
-        lambda steps: grid.after(F.col("last_ds"), steps).cast("timestamp_ntz"),
-    )
-    series = training.histories().select(*keys, times.alias("ds"), "history")
-    return series.mapInPandas(run_batches, StructType([*series.schema[: len(keys)], *declared]))
+            results = list(map(run, to_numpy_rows(batch["ds"]), to_numpy_rows(batch["history"])))
+            rows = pa.Table.from_pandas(pd.concat(results), arrow_schema, preserve_index=False)
+            owners = np.repeat(np.arange(len(results)), list(map(len, results)))
+            for key in reversed(keys):
+                rows = rows.add_column(0, key, batch[key].take(owners))
+            yield from rows.to_batches()
+
+    return series.mapInArrow(run_batches, StructType([*series.schema[: len(keys)], *declared]))

@@ -1,4 +1,4 @@
-"""Views of daily forecasts for the people who review them."""
+"""Accuracy and health reports on daily forecasts."""
 
 import datetime
 from collections.abc import Sequence

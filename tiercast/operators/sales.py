@@ -87,21 +87,31 @@ def unit_series(sales: DataFrame, days: Sequence[Day]) -> DataFrame:
     return sales.select(series_id("id").alias("unique_id"), *ID_COLUMNS, units.alias("units"))
 
 
-def priced_series(sales: DataFrame, prices: DataFrame, days: Sequence[Day]) -> DataFrame:
-    """``unit_series`` plus an array of each day's ``prices``, null where its week has none."""
+def priced_series(
+    sales: DataFrame, prices: DataFrame, days: Sequence[Day], *, ordered: bool = False
+) -> DataFrame:
+    """``unit_series`` plus an array of each day's ``prices``, null where its week has none.
+
+    The rows are spread evenly over tasks, and if ``ordered`` they come by ``unique_id``.
+    """
     require_columns(prices, (*PRICE_KEYS, "sell_price"), "price")
-    weeks = sorted({day.wm_yr_wk for day in days} - {None})
-    week_number = F.array_position(array_literal(weeks, "bigint"), F.col("wm_yr_wk")).cast("int")
-    in_range = F.col("wm_yr_wk").between(min(weeks, default=0), max(weeks, default=0))
-    weekly = blocks.pack(prices.where(in_range), SHELF_KEYS, week_number, F.col("sell_price"))
+    weeks, tasks = _weeks(days), task_count(sales.sparkSession)
+    keys = [day.wm_yr_wk for day in days if day.wm_yr_wk is not None]
+    current = prices.where(F.col("wm_yr_wk").between(min(keys, default=0), max(keys, default=0)))
+    week_number = F.array_position(weeks["wm_yr_wk"], F.col("wm_yr_wk")).cast("int")
+    weekly = blocks.pack(current, SHELF_KEYS, week_number, F.col("sell_price"))
 
     # Prices compress so well that their file size would pass for a broadcastable table.
-    series = unit_series(sales, days).repartition(task_count(sales.sparkSession), *SHELF_KEYS)
-    joined = series.join(weekly.hint("merge"), list(SHELF_KEYS), "left")
-    numbers = {week: number for number, week in enumerate(weeks, start=1)}
-    day_weeks = array_literal((numbers.get(day.wm_yr_wk) for day in days), "int")
-    daily = F.transform(day_weeks, lambda week: F.get("values", week - F.col("start")))
-    return joined.withColumn("prices", daily).drop("start", "values")
+    series = unit_series(sales, days).repartition(tasks, *SHELF_KEYS)
+    series = series.join(weekly.hint("merge"), list(SHELF_KEYS), "left")
+    if ordered:
+        series = series.repartitionByRange(tasks, "unique_id").sortWithinPartitions("unique_id")
+
+    def repeated(week: Column) -> Column:
+        return F.array_repeat(F.get("values", week.number - F.col("start")), week.n_days)
+
+    daily = F.flatten(F.transform(weeks, repeated))
+    return series.withColumn("prices", daily).drop("start", "values")
 
 
 def day_field(days: Sequence[Day], field: str, position: Column | str = "position") -> Column:
@@ -126,9 +136,8 @@ def priced_cells(priced: DataFrame, days: Sequence[Day], *columns: Column | str)
 def long_sales(sales: DataFrame, prices: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every cell with its calendar columns, price and revenue, ordered by series and date."""
     days = sales_days(sales, calendar)
-    tasks = task_count(sales.sparkSession)
-    priced = priced_series(sales, prices, days).repartitionByRange(tasks, "unique_id")
-    cells = priced_cells(priced.sortWithinPartitions("unique_id"), days, "unique_id").drop("date")
+    priced = priced_series(sales, prices, days, ordered=True)
+    cells = priced_cells(priced, days, "unique_id").drop("date")
 
     # At most one row per day column, as sales_days has checked. A broadcast keeps the row order.
     labels = array_literal((day.label for day in days), "string")
@@ -167,15 +176,10 @@ def level_revenue(
 def weekly_node_units(sales: DataFrame, calendar: DataFrame, hierarchy: Hierarchy) -> DataFrame:
     """Units per node and retail week, with the week's first date and its number of day columns."""
     days = [day for day in sales_days(sales, calendar) if day.wm_yr_wk is not None]
-    weeks, start = [], 1
-    for key, members in groupby(days, key=lambda day: day.wm_yr_wk):
-        dates = [day.date for day in members]
-        weeks.append({"wm_yr_wk": key, "ds": dates[0], "start": start, "n_days": len(dates)})
-        start += len(dates)
-    weeks = array_literal(weeks, "struct<wm_yr_wk: bigint, ds: date, start: int, n_days: int>")
+    weeks = _weeks(days)
 
     def week_total(week: Column) -> Column:
-        units = F.array_compact(F.slice("units", week.start, week.n_days))
+        units = F.array_compact(F.slice("units", week.first_day, week.n_days))
         return F.aggregate(units, F.lit(0).cast("long"), lambda total, n: total + n)
 
     series = unit_series(sales, days).repartition(task_count(sales.sparkSession), *SHELF_KEYS)
@@ -191,5 +195,17 @@ def with_week_price(rows: DataFrame, prices: DataFrame) -> DataFrame:
     return rows.join(distinct, list(PRICE_KEYS), "left")
 
 
+def _weeks(days: Sequence[Day]) -> Column:
+    """The runs of ``days`` that share a retail week. ``number`` and ``first_day`` count from 1."""
+    weeks, numbers, first_day = [], {}, 1
+    for key, members in groupby(days, key=lambda day: day.wm_yr_wk):
+        dates = [day.date for day in members]
+        week = {"wm_yr_wk": key, "number": numbers.setdefault(key, len(weeks) + 1), "ds": dates[0]}
+        weeks.append(week | {"first_day": first_day, "n_days": len(dates)})
+        first_day += len(dates)
+    fields = "wm_yr_wk: bigint, number: int, ds: date, first_day: int, n_days: int"
+    return array_literal(weeks, f"struct<{fields}>")
+
+
 def _daily_revenue() -> Column:
     return F.expr("zip_with(units, prices, (n, price) -> coalesce(n * price, 0D))")

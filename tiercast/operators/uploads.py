@@ -22,15 +22,16 @@ def parse_price_lines(uploads: DataFrame) -> DataFrame:
     The other statuses are ``blank``, ``header``, ``malformed``, ``bad_key`` and ``bad_price``.
     An empty price is accepted as null, and nothing is trimmed.
     """
-    fields = {
-        name: _unquoted(F.regexp_extract("line", _RECORD, group))
-        for group, name in enumerate(PRICE_FIELDS, start=1)
-    }
+    terminated = F.when(F.col("line").rlike(_RECORD), F.concat("line", F.lit(",")))
+    fields = F.transform(F.regexp_extract_all(terminated, F.lit(f"{_FIELD},"), 1), _unquoted)
+    # Behind a generator the line is split once, however many later filters refer to its fields.
+    split = uploads.withColumn("fields", F.explode(F.array(fields)))
+
     store, item, week, price = map(F.col, PRICE_FIELDS)
     status = (
         F.when(F.coalesce("line", F.lit("")) == "", "blank")
-        .when(F.array(*PRICE_FIELDS) == F.lit(list(PRICE_FIELDS)), "header")
-        .when(~F.col("line").rlike(_RECORD), "malformed")
+        .when(F.col("fields") == F.lit(list(PRICE_FIELDS)), "header")
+        .when(F.isnull("fields"), "malformed")
         .when((store == "") | (item == "") | ~week.rlike(_WEEK), "bad_key")
         .when(~price.rlike(_PRICE), "bad_price")
         .otherwise("ok")
@@ -38,9 +39,10 @@ def parse_price_lines(uploads: DataFrame) -> DataFrame:
     typed = (store, item, week.try_cast("long"), price.try_cast("double"))
     accepted = F.col("status") == "ok"
     return (
-        uploads.withColumns(fields)
+        split.withColumns({name: F.get("fields", k) for k, name in enumerate(PRICE_FIELDS)})
         .withColumn("status", status)
         .withColumns({name: F.when(accepted, value) for name, value in zip(PRICE_FIELDS, typed)})
+        .drop("fields")
     )
 
 

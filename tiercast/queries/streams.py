@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tiercast.operators.hierarchy import RETAIL_HIERARCHY
 from tiercast.plans.upkeep import REVENUE_DECIMALS
-from tiercast.queries.defaults import daily_settings
+from tiercast.queries.defaults import HORIZON, daily_settings
 from tiercast.runtime import scratch_dir
 from tiercast.sources.retail import read_retail_inputs
 from tiercast.sources.tables import SCHEMAS, read_feed, read_tables, table_path
@@ -59,9 +59,9 @@ def stream_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running accuracy per series and vintage, while forecasts and actuals both still arrive."""
     job, forecasts = _new_job(spark), _feed(spark, data_dir, "issued_forecasts")
-    table = feeds.keep_accuracy(job, forecasts, _feed(spark, data_dir, "daily_series"))
+    table = feeds.keep_accuracy(job, forecasts, _feed(spark, data_dir, "daily_series"), HORIZON)
     job.wait()
-    return table.read().select("unique_id", "cutoff", "n_pairs", "last_ds", "mae", "rmse", "wape")
+    return table.read()
 
 
 def _new_job(spark: SparkSession) -> StreamJob:

@@ -4,9 +4,7 @@ Each starts its queries on a ``StreamJob``. No watermark is used, because rows a
 be late by any amount: arrival order and batch boundaries never change a final table.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.operators import corrections, sales, scans
@@ -49,8 +47,11 @@ def keep_node_revenue(
 
     def add_revenue(days: DataFrame) -> DataFrame:
         revenue = scans.scanned_node_revenue(days, *inputs, hierarchy)
-        totals = [F.max("level").alias("level"), F.sum("y").alias("y")]
-        return _combined_with_stored(table, revenue, "ds", totals)
+        if table.version() is None:
+            return revenue
+        stored = within(table.read(), time_bounds(days)).selectExpr(*table.keys, "y AS so_far")
+        total = F.expr("y + coalesce(so_far, 0D)")
+        return revenue.join(stored, table.keys, "left").withColumn("y", total).drop("so_far")
 
     job.upsert(scans.counted_scans(feed), table, reduce=scans.daily_units, finish=add_revenue)
     return table
@@ -80,39 +81,39 @@ def keep_forecasts(job: StreamJob, actuals: DataFrame, settings: ForecastSetting
     return table
 
 
-def keep_accuracy(job: StreamJob, forecasts: DataFrame, actuals: DataFrame) -> KeyedTable:
+def keep_accuracy(
+    job: StreamJob, forecasts: DataFrame, actuals: DataFrame, horizon: int
+) -> KeyedTable:
     """Keep the accuracy of each series and vintage, whichever side of a pair arrives first.
 
-    The table also holds the sums behind each score, to which later pairs are added.
+    A join of the two streams would keep a state row per input row. Instead, one state row holds a
+    series' vintages from a span of ``horizon`` days, with the actuals of that span and the next.
+    That is all they can pair with; forecasts beyond their horizon are set aside.
     """
     table = job.keyed_table(["unique_id", "cutoff"])
-    sums = ("n_pairs", "abs_error", "squared_error", "abs_actual")
-    point = ["unique_id", "ds"]
-    predicted = forecasts.where("y_hat IS NOT NULL").dropDuplicates([*point, "cutoff"])
-    observed = actuals.where("y IS NOT NULL").dropDuplicates(point)
-
-    def sum_errors(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy(*table.keys).agg(F.max("ds").alias("last_ds"), *error_aggregates(*sums))
-
-    def rescore(new: DataFrame) -> DataFrame:
-        totals = [F.max("last_ds").alias("last_ds"), *(F.sum(name).alias(name) for name in sums)]
-        return _combined_with_stored(table, new, "cutoff", totals).selectExpr(
-            "*",
-            "abs_error / n_pairs AS mae",
-            "sqrt(squared_error / n_pairs) AS rmse",
-            "try_divide(abs_error, abs_actual) AS wape",
+    in_horizon = F.expr(f"datediff(ds, cutoff) BETWEEN 0 AND {horizon - 1}")
+    predicted = forecasts.where(in_horizon & F.isnotnull("y_hat")).selectExpr(
+        "unique_id", f"floor(unix_date(cutoff) / {horizon}) span", "(cutoff, ds, y_hat) forecast"
+    )
+    own_span = f"floor(unix_date(ds) / {horizon})"
+    observed = actuals.where("y IS NOT NULL").selectExpr(
+        "unique_id", f"explode(array({own_span}, {own_span} - 1)) AS span", "(ds, y) AS actual"
+    )
+    spans = (
+        predicted.unionByName(observed, allowMissingColumns=True)
+        .groupBy("unique_id", "span")
+        .agg(
+            F.expr("collect_set(forecast) AS forecasts"),
+            F.expr("map_from_entries(collect_set(actual)) AS actuals"),
         )
+    )
 
-    job.upsert(predicted.join(observed, point), table, reduce=sum_errors, finish=rescore)
-    return table
-
+    def rescore(changed: DataFrame) -> DataFrame:
+        pairs = changed.selectExpr("*", "inline(forecasts)").withColumn("y", F.expr("actuals[ds]"))
+        n_pairs, *scores = error_aggregates("n_pairs", "mae", "rmse", "wape")
+        vintages = pairs.where("y IS NOT NULL").groupBy(*table.keys)
+        return vintages.agg(n_pairs, F.max("ds").alias("last_ds"), *scores)
 
-def _combined_with_stored(
-    table: KeyedTable, new: DataFrame, time_key: str, totals: Sequence[Column]
-) -> DataFrame:
-    """The ``totals`` over new and stored rows of the same keys, reading only their time range."""
-    if table.version() is None:
-        return new
-    stored = within(table.read(), time_bounds(new, time_key), time_key)
-    matching = stored.join(new, table.keys, "left_semi").select(*new.columns)
-    return new.union(matching).groupBy(*table.keys).agg(*totals)
+    job.upsert(spans, table, reduce=rescore)
+    job.append(forecasts.where(~in_horizon), QUARANTINE)
+    return table

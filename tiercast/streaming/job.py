@@ -61,9 +61,9 @@ class StreamJob:
     ) -> None:
         """Start upserting a stream into ``table``, one table version per micro-batch.
 
-        ``rows`` is a streaming aggregate, or else a stream of new rows that ``reduce`` aggregates
-        batch by batch. ``finish`` turns the result into the rows to store. It gets a stored copy,
-        so it may run several jobs without replaying the stream's state.
+        A batch's new and changed rows go through ``reduce``, which must read them only once. If
+        there is a ``finish``, the result is stored and handed to it as an ordinary table, which it
+        may read freely and join with adaptive execution.
         """
         staged_path = self.path(_STAGED)
         if table.version() is not None and not filesystem.exists(self.spark, self._checkpoint(TABLE)):
@@ -80,8 +80,7 @@ class StreamJob:
                 changes = finish(self.spark.read.schema(changes.schema).parquet(staged_path))
             table.upsert(changes)
 
-        writer = rows.writeStream.outputMode("append" if reduce else "update")
-        self._start(writer.foreachBatch(write_batch), TABLE)
+        self._start(rows.writeStream.outputMode("update").foreachBatch(write_batch), TABLE)
 
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""
