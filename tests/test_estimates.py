@@ -12,7 +12,10 @@ from tiercast.queries.hierarchy_sql import SUMMING_MATRIX_SQL
 from tiercast.queries.reconciliation_sql import COHERENCE_GAPS_SQL
 
 
-def test_least_squares_reconciliation_matches_a_dense_solve(spark, data_dir):
+@pytest.mark.parametrize("salted", [False, True])
+def test_least_squares_reconciliation_matches_a_dense_solve(spark, data_dir, monkeypatch, salted):
+    if salted:
+        monkeypatch.setattr("tiercast.operators.salting.MIN_MEMBERS_PER_SALT", 5)
     with connect(data_dir) as database:
         cells, base = (database.sql(sql).df() for sql in (SUMMING_MATRIX_SQL, COHERENCE_GAPS_SQL))
     matrix = cells.pivot(index="unique_id", columns="bottom_id", values="weight").fillna(0).values

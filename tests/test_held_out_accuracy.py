@@ -8,6 +8,7 @@ from tests.builders import by_series, read_distinct, training_histories
 from tests.compare import connect
 from tiercast.queries import forecasting, runs
 from tiercast.queries.common_sql import RETAIL_NODES
+from tiercast.queries.forecasting_sql import BASELINE_FORECASTS_SQL
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +43,20 @@ def test_model_beats_repeating_the_last_week(spark, generated_dir, query):
     assert error_relative_to_last_week(query(spark, generated_dir), generated_dir, 28) < 1
 
 
+def test_model_comparison_ranks_smoothing_above_the_exactly_scored_baseline(spark, generated_dir):
+    with connect(generated_dir) as database:
+        (expected,) = database.sql(f"""
+            SELECT count(y), avg(abs(y - y_hat)) FROM ({BASELINE_FORECASTS_SQL})
+            JOIN (SELECT DISTINCT * FROM daily_series) USING (unique_id, ds)
+            WHERE requested = 'SeasonalNaive'
+        """).fetchall()
+    board = {row.model: row for row in forecasting.compare_models(spark, generated_dir).collect()}
+    baseline = board["SeasonalNaive"]
+    assert set(board) == set(forecasting.COMPARED_MODELS)
+    assert (baseline.n_points, baseline.mae) == pytest.approx(expected)
+    assert board["AutoETS"].place < baseline.place
+
+
 def test_pooled_model_beats_the_last_week_and_the_recent_mean(spark, generated_dir):
     units = pd.read_parquet(f"{generated_dir}/wide_units.parquet").iloc[:, 6:].to_numpy(float)
     known, held_out = np.nan_to_num(units[:, :-28]), units[:, -28:]

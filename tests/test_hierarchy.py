@@ -75,10 +75,11 @@ def test_nodes_of_unlisted_series_are_in_the_node_table(spark, odd_dir, tmp_path
     assert sizes["<...>_<...>_<...>_<null>_<...>"] == 0
 
 
-def test_salting_splits_large_nodes_and_keeps_every_member(series):
+def test_salting_splits_large_nodes_and_keeps_every_member(series, monkeypatch):
+    monkeypatch.setattr("tiercast.operators.salting.MIN_MEMBERS_PER_SALT", 3)
     sizes = nodes.node_sizes(series, RETAIL_HIERARCHY).select("unique_id", "size")
     members = nodes.memberships(series, RETAIL_HIERARCHY)
-    salting = NodeSalting.for_nodes(sizes, min_members=3)
+    salting = NodeSalting.for_nodes(sizes)
     salted = salting.spread(members).join(salting.replicate(sizes), ["unique_id", "salt"])
     assert salted.where(f"unique_id = '{TOTAL}'").select("salt").distinct().count() > 2
     assert_same_rows(members.join(sizes, "unique_id"), salted)

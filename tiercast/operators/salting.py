@@ -20,10 +20,10 @@ class NodeSalting:
     hot_nodes: DataFrame | None
 
     @classmethod
-    def for_nodes(cls, sizes: DataFrame, min_members: int = MIN_MEMBERS_PER_SALT) -> "NodeSalting":
+    def for_nodes(cls, sizes: DataFrame) -> "NodeSalting":
         """Choose the split so that at most ``MAX_HOT_NODES`` nodes have to be broadcast."""
         total, largest = sizes.agg(F.sum("size"), F.max("size")).first()
-        members_per_salt = max(min_members, (total or 0) // MAX_HOT_NODES)
+        members_per_salt = max(MIN_MEMBERS_PER_SALT, (total or 0) // MAX_HOT_NODES)
         if (largest or 0) <= members_per_salt:
             return cls(members_per_salt, None)
         salts = F.ceil(F.col("size") / members_per_salt).alias("_salts")

@@ -32,6 +32,11 @@ def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.forecast_errors(*_issued_and_actuals(spark, data_dir))
 
 
+def insample_naive_mae(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each series moves from one row to the next: the scales of the scaled errors."""
+    return metrics.naive_scale(read_table(spark, data_dir, "daily_series"))
+
+
 def metrics_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vintage scored on its own scale, with percentage errors floored at one unit."""
     scoring = metrics.Scoring(floor=1.0, null_on_zero=True)

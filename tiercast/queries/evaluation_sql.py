@@ -59,6 +59,12 @@ SELECT unique_id, cutoff, ds, (ds - cutoff + 1)::INT AS step, y, y_hat, y - y_ha
 FROM issued JOIN actuals USING (unique_id, ds)
 """
 
+NAIVE_SCALES_SQL = f"""
+WITH {ACTUALS}, {_CHANGES}
+SELECT unique_id, avg(change) AS scale, avg(change * change) AS squared_scale
+FROM changes GROUP BY unique_id
+"""
+
 VINTAGE_METRICS_SQL = f"""
 WITH {PAIRS}, {_CHANGES},
 scales AS (

@@ -1,11 +1,13 @@
 """Forecasts of every series, one query per model or frequency."""
 
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast.models import ets, pooled
-from tiercast.operators import scans
+from tiercast.operators import scans, selection
 from tiercast.operators.backtest import training_folds
 from tiercast.operators.forecast import (
     ForecastSettings,
@@ -23,6 +25,7 @@ from tiercast.sources.retail import read_retail_inputs
 from tiercast.sources.tables import read_table, table_path, write_table
 
 HOURS_PER_WEEK = 168
+COMPARED_MODELS = ("SeasonalNaive", "CrostonClassic", "Theta", "AutoETS")
 
 
 def forecast_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +106,17 @@ def forecast_auto_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit(spark, data_dir, "AutoARIMA", "orders", "intercept", "ar", "ma")
 
 
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Several models ranked by their error on the last four weeks, to pick one for production."""
+    fold = _latest_fold(spark, data_dir)
+    forecasts = [
+        forecast(fold, daily_settings(name)).withColumn("model", F.lit(name))
+        for name in COMPARED_MODELS
+    ]
+    actuals = read_table(spark, data_dir, "daily_series")
+    return selection.leaderboard(reduce(DataFrame.union, forecasts), actuals)
+
+
 def forecast_global_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last four weeks of retail units beside their forecast by one model for all series."""
     return pooled.forecast_holdout(*read_retail_inputs(spark, data_dir, "parquet"), HORIZON)

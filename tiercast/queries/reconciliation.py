@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiercast.operators import reconcile
+from tiercast.operators import least_squares, reconcile
 from tiercast.operators.hierarchy import RETAIL_HIERARCHY
 from tiercast.operators.sales import SHELF_KEYS
 from tiercast.queries.defaults import WEEK
@@ -35,7 +35,7 @@ def reconcile_top_down(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next week's forecasts of all nodes, moved as little as it takes for them to add up."""
     series, _, base = _base_forecasts(spark, data_dir)
-    return reconcile.least_squares(base, series, RETAIL_HIERARCHY, SHELF_KEYS)
+    return least_squares.reconcile_least_squares(base, series, RETAIL_HIERARCHY, SHELF_KEYS)
 
 
 def _base_forecasts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -40,6 +40,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but quicker to plan against and bulkier to store; meant for loops."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_dir(rows.sparkSession, "checkpoints"))
+    return rows.checkpoint()
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a table that must be small, and fail instead of fetching more than ``limit`` rows."""
     fetched = rows.limit(limit + 1).collect()
