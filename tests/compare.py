@@ -31,7 +31,7 @@ def assert_same_rows(left: DataFrame, right: DataFrame) -> None:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Doubles may differ by rounding, but null, NaN and infinity must agree exactly."""
     assert actual.column_names == expected.column_names
-    assert list(map(_type_name, actual.schema.types)) == list(map(_type_name, expected.schema.types))
+    assert _type_names(actual) == _type_names(expected)
     assert actual.num_rows == expected.num_rows
     order = [
         (field.name, "ascending")
@@ -49,5 +49,5 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             assert left.equals(right), f"values differ in {name}"
 
 
-def _type_name(data_type: pa.DataType) -> str:
-    return f"list of {data_type.value_type}" if pa.types.is_list(data_type) else str(data_type)
+def _type_names(table: pa.Table) -> list[str]:
+    return [f"[{t.value_type}]" if pa.types.is_list(t) else str(t) for t in table.schema.types]

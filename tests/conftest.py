@@ -15,7 +15,7 @@ pytest.register_assert_rewrite("tests.compare")
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption(
         "--tables",
-        help="a folder under TEST_DATA_DIR to check the queries on, instead of the built odd tables",
+        help="a folder under TEST_DATA_DIR to check the queries on, instead of the odd tables",
     )
 
 

@@ -164,7 +164,7 @@ def _scans(rng: random.Random) -> list[dict]:
 
 def _corrections(rng: random.Random, wide: list[dict]) -> list[dict]:
     ids = [row["id"] for row in wide] + ["TEA_1_AV_1"]
-    labels = ["d_1", "d_9", "d_40", "d_75", "d_76", "d_88", "d_89", "D_9", "d_", "d_0", "d_9 ", None]
+    labels = [f"d_{day}" for day in (0, 1, 9, 40, 75, 76, 88, 89)] + ["D_9", "d_", "d_9 ", None]
     return [
         {"correction_id": number, "id": rng.choice(ids), "d": rng.choice(labels)}
         | {"unit_sales": _maybe(rng, rng.randint(0, 30), 0.2)}

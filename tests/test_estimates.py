@@ -56,8 +56,12 @@ def test_no_blend_on_a_fine_grid_beats_the_learned_one(spark, data_dir):
 
 
 def test_error_quantiles_lie_within_half_a_percent_of_their_rank(spark, data_dir):
-    pairs = read_distinct(data_dir, "issued_forecasts").merge(read_distinct(data_dir, "daily_series"))
-    pairs = pairs.dropna().merge(read_distinct(data_dir, "series_attributes"), how="left")
+    pairs = (
+        read_distinct(data_dir, "issued_forecasts")
+        .merge(read_distinct(data_dir, "daily_series"))
+        .dropna()
+        .merge(read_distinct(data_dir, "series_attributes"), how="left")
+    )
     errors = (pairs.y - pairs.y_hat).abs()
     groups = {"<...>": errors, **dict(iter(errors.groupby(pairs.store_id.fillna("<null>"))))}
 

@@ -136,7 +136,8 @@ def test_model_selection(spark, data_dir, histories):
     tried = forecasting.ets_model_selection(spark, data_dir).toPandas()
     eligible = {name for name, y in histories.items() if len(y) >= 14 and y.nunique() > 1}
     assert set(tried.unique_id) == eligible
-    for name, rows in tried.set_index(["error_type", "trend_type", "season_type"]).groupby("unique_id"):
+    by_form = tried.set_index(["error_type", "trend_type", "season_type"])
+    for name, rows in by_form.groupby("unique_id"):
         y, n, k = histories[name].to_numpy(), len(histories[name]), rows.k
         counts = {
             (error, trend, season): 3 + extra + 7 * (season != "N")

@@ -43,7 +43,7 @@ def test_worked_cases(spark, model, history, season_length, expected, used):
 
 
 @pytest.mark.parametrize(
-    "settings", [{"model": "Oracle"}, {"horizon": 0}, {"freq": "X"}, {"season_length": 0}]
+    "settings", [{"model": "Tarot"}, {"horizon": 0}, {"freq": "X"}, {"season_length": 0}]
 )
 def test_bad_settings_are_rejected_at_once(settings):
     with pytest.raises(ValueError):

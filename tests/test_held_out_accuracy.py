@@ -63,7 +63,8 @@ def test_pooled_model_beats_the_last_week_and_the_recent_mean(spark, generated_d
     baselines = (np.tile(known[:, -7:], 4), known[:, -28:].mean(axis=1, keepdims=True))
     rows = forecasting.forecast_global_model(spark, generated_dir).toPandas()
     assert (len(rows), rows.y.sum()) == (held_out.size, np.nansum(held_out))
-    assert ((rows.y - rows.y_hat) ** 2).sum() < min(np.nansum((held_out - b) ** 2) for b in baselines)
+    for baseline in baselines:
+        assert ((rows.y - rows.y_hat) ** 2).sum() < np.nansum((held_out - baseline) ** 2)
 
 
 def test_future_forecast_continues_every_node(spark, generated_dir):

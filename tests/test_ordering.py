@@ -35,7 +35,8 @@ def test_medians_match_sorting_by_hand(spark):
         "single": [5.0],
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
-    found = dict(exact_medians(frame(spark, rows, "key string, x double"), ["key"], ["x"]).collect())
+    table = frame(spark, rows, "key string, x double")
+    found = dict(exact_medians(table, ["key"], ["x"]).collect())
     assert found == {key: statistics.median(values) for key, values in groups.items()}
 
 

@@ -12,7 +12,7 @@ from tiercast.operators import blocks, panel
 
 def test_pack_leaves_nulls_in_gaps_that_span_whole_blocks(spark):
     values = {-20: 1.0, -1: None, 0: 2.0, 70: 3.0}
-    rows = frame(spark, [("a", *item) for item in values.items()] * 3, "key string, t int, y double")
+    rows = frame(spark, [("a", t, y) for t, y in values.items()] * 3, "key string, t int, y double")
     packed = blocks.pack(rows, ["key"], F.col("t"), F.col("y")).first()
     assert packed.start == -20
     assert packed["values"] == [values.get(t) for t in range(-20, 71)]

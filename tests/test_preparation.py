@@ -22,7 +22,8 @@ def test_csv_files_become_an_ordered_priced_long_table(spark, tmp_path):
     assert dict(long_table.dtypes)["wday"] == "bigint"
 
     stored = pd.concat(map(pd.read_parquet, sorted(data_files(output / stages.LONG_TABLE))))
-    assert (len(stored), stored.dollar_sales.isna().sum(), stored.dollar_sales.sum()) == (40, 7, 91.5)
+    revenue = stored.dollar_sales
+    assert (len(revenue), revenue.isna().sum(), revenue.sum()) == (40, 7, 91.5)
     keys = list(zip(stored.unique_id, stored.date))
     assert keys == sorted(keys)
     assert set(pd.read_parquet(output / stages.SERIES_TABLE).unique_id) == set(stored.unique_id)
@@ -38,6 +39,14 @@ def test_odd_text_survives_the_csv_files(spark, odd_dir, tmp_path):
         assert_same_rows(read_back, table)
 
 
+def test_line_breaks_inside_quotes_can_be_allowed(spark, tmp_path):
+    raw = write_tiny_retail_csv(tmp_path)
+    for file in (tmp_path / retail.SALES_CSV, tmp_path / retail.PRICES_CSV):
+        file.write_text(file.read_text().replace(",B_1_001,", ',"B\n1",'))
+    long_table = stages.prepare_sales(spark, raw, f"{raw}/out", input_format="multiline-csv")
+    assert long_table.groupBy().sum("dollar_sales").first()[0] == 91.5
+
+
 def test_a_broken_csv_record_fails_the_stage(spark, tmp_path):
     raw = write_tiny_retail_csv(tmp_path / "raw")
     with open(f"{raw}/{retail.PRICES_CSV}", "a") as prices:
@@ -85,4 +94,5 @@ def test_price_lines_are_accepted_or_quarantined(spark, odd_dir, tmp_path):
     good = pd.read_parquet(tmp_path / "good")
     assert {'PAN_12",boxed', " new item "} < set(good.item_id)
     bad = pd.read_parquet(tmp_path / "bad").sort_values("line_id")
-    assert list(zip(bad.line, bad.reason)) == [p for p in PRICE_LINES if p[1] not in ("ok", "header")]
+    expected = [(line, status) for line, status in PRICE_LINES if status not in ("ok", "header")]
+    assert list(zip(bad.line, bad.reason)) == expected

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import read_distinct
+from tests.builders import PANEL, read_distinct
 from tests.compare import assert_matches_sql
 from tiercast.operators.forecast import ForecastSettings
 from tiercast.operators.hierarchy import RETAIL_HIERARCHY
@@ -60,7 +60,8 @@ def forget_that_the_first_batch_was_stored(folder: Path):
 
 
 def test_priced_sales(spark, odd_dir, inputs, deliver):
-    _, path = deliver(lambda job, wide: feeds.append_priced_sales(job, wide, *inputs[1:]), "wide_units")
+    start = partial(feeds.append_priced_sales, prices=inputs.prices, calendar=inputs.calendar)
+    _, path = deliver(start, "wide_units")
     assert_matches_sql(spark.read.parquet(path), odd_dir, streams_sql.PRICED_CELLS_SQL)
 
 
@@ -98,7 +99,7 @@ def test_latest_corrections(spark, odd_dir, inputs, deliver):
 
 
 def test_forecasts(odd_dir, deliver):
-    _, table = deliver(lambda job, rows: feeds.keep_forecasts(job, rows, WEEKLY_BASELINE), "daily_series")
+    _, table = deliver(partial(feeds.keep_forecasts, settings=WEEKLY_BASELINE), "daily_series")
     assert_matches_sql(table.read(), odd_dir, streams_sql.CURRENT_FORECASTS_SQL)
 
 
@@ -110,6 +111,6 @@ def test_accuracy(odd_dir, deliver):
 def test_a_table_without_its_checkpoint_is_refused(spark, odd_dir, tmp_path):
     job = StreamJob(spark, str(tmp_path))
     job.keyed_table(["id"]).upsert(spark.range(1))
-    actuals = read_feed(spark, f"{odd_dir}/daily_series.parquet", "unique_id string, ds date, y double")
+    actuals = read_feed(spark, f"{odd_dir}/daily_series.parquet", PANEL)
     with pytest.raises(RuntimeError, match="checkpoint"):
         feeds.keep_forecasts(job, actuals, WEEKLY_BASELINE)

@@ -21,7 +21,11 @@ def pairs(spark, *rows):
     return frame(spark, rows, "key string, value int")
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys_across_compactions(spark, tmp_path):
+@pytest.mark.parametrize(("rewrite_share", "superseded"), [(0, 4), (100, 3)])
+def test_an_upsert_replaces_all_rows_of_its_keys_across_compactions(
+    spark, tmp_path, monkeypatch, rewrite_share, superseded
+):
+    monkeypatch.setattr("tiercast.sources.keyed_table.REWRITE_SHARE", rewrite_share)
     table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=3)
     table.upsert(pairs(spark, ("a", 1), ("a", 2), ("b", 1)))
     table.upsert(pairs(spark, ("a", 3), ("c", 1)))
@@ -32,7 +36,7 @@ def test_an_upsert_replaces_all_rows_of_its_keys_across_compactions(spark, tmp_p
     table.upsert(pairs(spark))
     table.upsert(pairs(spark, ("d", 1)))
     assert set(table.read().collect()) == expected | {("d", 1)} and table.read().count() == 5
-    assert (table.version(), len(table.superseded_paths())) == (4, 4)
+    assert (table.version(), len(table.superseded_paths())) == (4, superseded)
 
 
 def test_an_upsert_that_dies_leaves_the_table_as_it_was(spark, tmp_path):

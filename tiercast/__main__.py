@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from tiercast.models.registry import MODELS
 from tiercast.operators.forecast import ForecastSettings
 from tiercast.plans import run, stages
+from tiercast.sources.retail import FILE_FORMATS
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -43,7 +44,7 @@ def _settings(args: argparse.Namespace) -> ForecastSettings:
 _OPTIONS = {
     "input": {"required": True, "help": "what the previous stage wrote, or the raw files"},
     "output": {"required": True, "help": "the folder to write to"},
-    "input-format": {"choices": ("csv", "parquet"), "default": "csv"},
+    "input-format": {"choices": FILE_FORMATS, "default": "csv"},
     "max-series": {"type": int, "help": "keep only this many series, for a trial"},
     "spec-name": {"help": "read long-form tables, grouped by this stored spec"},
     "ordered": {"action": "store_true", "help": "sort the node panel, largest nodes first"},
@@ -58,15 +59,16 @@ _OPTIONS = {
     "resume": {"action": "store_true", "help": "skip the steps that an earlier run finished"},
 }
 
+_RAW_OPTIONS = "input output input-format max-series"
 _MODEL_OPTIONS = "freq model horizon season-length tasks"
 
 _COMMANDS = {
-    "prepare": ("raw files to a priced long table", "input output input-format max-series"),
+    "prepare": ("raw files to a priced long table", _RAW_OPTIONS),
     "hierarchy": ("sum the series into every node", "input output spec-name ordered"),
     "backtest": ("cut a panel into training folds", "input train test freq lags"),
     "forecast": ("forecast every series of every fold", f"input output {_MODEL_OPTIONS}"),
     "evaluate": ("score a folder of forecasts", "input test train output"),
-    "run": ("all five stages", f"input output input-format max-series lags {_MODEL_OPTIONS} resume"),
+    "run": ("all five stages", f"{_RAW_OPTIONS} lags {_MODEL_OPTIONS} resume"),
 }
 
 

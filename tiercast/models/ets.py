@@ -73,8 +73,8 @@ def seasonal_smoothing(training: TrainingSet) -> DataFrame:
         season_length=m,
     )
     by_step = f"transform(sequence(n, n + {training.horizon - 1}), t -> fits[t % {m}])"
-    series = training.histories().withColumn("fits", fits)
-    series = series.withColumn("steps", F.expr(f"if(exists(fits, f -> f IS NULL), NULL, {by_step})"))
+    steps = F.expr(f"if(exists(fits, fit -> fit IS NULL), NULL, {by_step})")
+    series = training.histories().withColumn("fits", fits).withColumn("steps", steps)
     fitted = (F.expr("steps.alpha AS alphas"), F.expr("steps.sse AS sses"))
     return training.result(series, F.col("steps.level"), *fitted)
 

@@ -6,10 +6,10 @@ Demand is multiplicative, so every effect is scaled by the series' recent level.
 linear in its coefficients, and one pass over the cells yields its normal equations.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +26,6 @@ from tiercast.operators.sales import (
 from tiercast.runtime import collect_bounded, materialize
 
 MAX_EVENT_TYPES = 32
-RIDGE = 1e-6
 
 # Over how many earlier windows units and prices are averaged.
 UNIT_SPANS = {"recent": 1, "medium": 3, "long": 13}
@@ -44,23 +43,40 @@ def forecast_holdout(
     if not 0 < horizon < len(days):
         raise ValueError(f"Cannot hold out {horizon} of {len(days)} days")
 
-    windows = materialize(_windows(priced_series(sales, prices, days), len(days), horizon), "windows")
+    series = priced_series(sales, prices, days)
+    windows = materialize(_windows(series, len(days), horizon), "windows")
     schedule, n_events = _schedule(calendar)
     cells, terms = _cells(windows, days, schedule), _terms(n_events)
 
+    # The variance of a count grows with its level.
     training = cells.where(f"stop < {len(days)} AND y IS NOT NULL")
-    examples = training.select(
-        array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features"),
-        F.expr("double(y) AS label"),
-        # The variance of a count grows with its level.
-        F.expr("1 / (1 + level) AS weight"),
-    )
-    regression = LinearRegression(solver="normal", weightCol="weight", regParam=RIDGE)
-    model = regression.fit(examples)
+    coefficients = _regress(training, terms, target="double(y)", weight="1 / (1 + level)")
+
+    linear = " + ".join(f"{value}D * {term}" for value, term in zip(coefficients, terms))
+    held_out = cells.where(f"stop = {len(days)}")
+    return held_out.selectExpr("unique_id", "date AS ds", "y", f"greatest({linear}, 0D) AS y_hat")
+
+
+def _regress(rows: DataFrame, terms: Sequence[str], target: str, weight: str) -> np.ndarray:
+    """Weighted least squares from cross products that each task sums over its own rows.
+
+    ``LinearRegression`` solves the same equations, but reads the rows again for its summary.
+    """
+    size = len(terms) + 1
+
+    def cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size))
+        for batch in batches:
+            columns = np.array([column.to_numpy() for column in batch.columns])
+            total += (columns[:size] * columns[size]) @ columns[:size].T
+        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
-    products = [f"{weight}D * {term}" for weight, term in zip(model.coefficients, terms)]
-    y_hat = f"greatest({model.intercept}D + {' + '.join(products)}, 0D) AS y_hat"
-    return cells.where(f"stop = {len(days)}").selectExpr("unique_id", "date AS ds", "y", y_hat)
+    inputs = rows.selectExpr(*(f"{e} AS x{k}" for k, e in enumerate([*terms, target, weight])))
+    sums = inputs.mapInArrow(cross_products, "cell long, value double").groupBy("cell").sum("value")
+    moments = np.zeros((size, size))
+    for cell, value in sums.collect():
+        moments.flat[cell] = value
+    return np.linalg.lstsq(moments[:-1, :-1], moments[:-1, -1], rcond=1e-10)[0]
 
 
 def _schedule(calendar: DataFrame) -> tuple[DataFrame, int]:
@@ -69,8 +85,8 @@ def _schedule(calendar: DataFrame) -> tuple[DataFrame, int]:
     known = calendar.select(F.explode(types)).dropna().distinct()
     known = sorted(row[0] for row in collect_bounded(known, MAX_EVENT_TYPES, "event types"))
     events = F.transform(array_literal(known, "string"), lambda t: F.array_position(types, t) > 0)
-    flags = [name for name in calendar.columns if name.lower().startswith("snap_")]
-    paying = [F.when(F.col(flag) == 1, flag.lower().removeprefix("snap_")) for flag in flags]
+    flags = [name for name in calendar.columns if name.startswith("snap_")]
+    paying = [F.when(F.col(flag) == 1, flag.removeprefix("snap_").upper()) for flag in flags]
     columns = (events.alias("events"), F.array(*paying).cast("array<string>").alias("paying"))
     lookup = calendar_lookup(normalize_calendar(calendar), "i", "date", "wday", "month", *columns)
     return lookup, len(known)
@@ -80,12 +96,13 @@ def _terms(n_events: int) -> list[str]:
     conditions = [
         "price IS NULL",
         "delisted",
-        "array_contains(paying, state)",
+        "array_contains(paying, state_id)",
         *(f"wday = {wday}" for wday in range(2, 8)),
         *(f"month = {month}" for month in range(2, 13)),
         *(f"events[{k}]" for k in range(n_events)),
     ]
     return [
+        "1D",
         "last_week",
         *UNIT_SPANS,
         *(f"if({condition}, level, 0D)" for condition in conditions),
@@ -110,10 +127,9 @@ def _windows(series: DataFrame, n_days: int, horizon: int) -> DataFrame:
     names = ["last_week", *UNIT_SPANS]
     filled = {name: F.coalesce(*names[k:], F.lit(0.0)) for k, name in enumerate(names)}
     return averaged.withColumns(filled).selectExpr(
-        *("unique_id", "start", "stop", "units", "prices", "usual_price", *names),
+        *("unique_id", "state_id", "start", "stop", "units", "prices", "usual_price", *names),
         "greatest((recent + medium) / 2, 0D) AS level",
         "array_max(prices) IS NULL AS delisted",
-        "lower(state_id) AS state",
     )
 
 

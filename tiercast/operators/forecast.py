@@ -1,6 +1,5 @@
 """Forecasting every series of a panel with a model chosen by name."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame

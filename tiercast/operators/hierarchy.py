@@ -142,10 +142,10 @@ def aggregate_hierarchies(
     The panel must hold one row per series and time.
     """
     shared = Hierarchy.covering(hierarchies.values())
-    users = [
-        [name for name, hierarchy in hierarchies.items() if set(level) in map(set, hierarchy.levels)]
-        for level in shared.levels
-    ]
+    users: list[list[str]] = [[] for _ in shared.levels]
+    for name, hierarchy in hierarchies.items():
+        for level in hierarchy.levels:
+            users[shared.level_number(level)].append(name)
     total = F.coalesce(F.sum("y"), F.lit(0.0)).alias("y")
     nodes = roll_up(with_attributes(panel, series), shared, ["ds"], total)
     spec_name = F.explode(F.get(array_literal(users, "array<string>"), "level"))

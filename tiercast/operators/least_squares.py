@@ -44,7 +44,8 @@ def reconcile_least_squares(
 
     # All days are solved together, one column each, and nodes go by short numbers meanwhile.
     days = range(len(bounds))
-    start = start.withColumn("day", F.array_position(array_literal(bounds, "date"), F.col("ds")) - 1)
+    dates = array_literal(bounds, "date")
+    start = start.withColumn("day", F.array_position(dates, F.col("ds")) - 1)
     gaps = [F.expr(f"max(if(day = {k}, base - bottom_sum, NULL)) AS gap_{k}") for k in days]
     nodes = start.groupBy("unique_id", "size").agg(*gaps)
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
@@ -64,7 +65,9 @@ def _edges(members: DataFrame, nodes: DataFrame, bottom_level: int) -> DataFrame
     linked = linked.withColumn("is_bottom", F.expr(f"int(level = {bottom_level})"))
     link = F.struct(*linked.drop("unique_id", "bottom_id", "level").columns)
     by_series = linked.groupBy("bottom_id").agg(F.collect_list(link).alias("links"))
-    return materialize(by_series.selectExpr("links.node AS above", "inline(links)"), "edges")
+    # Storing them first gives the checkpoint a true size for the planner to choose joins by.
+    edges = materialize(by_series.selectExpr("links.node AS above", "inline(links)"), "edges")
+    return checkpoint(edges)
 
 
 def _descend(
@@ -81,7 +84,6 @@ def _descend(
     down = [F.expr("max(step) + 1 step"), *(F.expr(f"sum({m}) {n}") for m, n in zip(moved, names))]
     up = [F.expr("count(*) size"), F.expr("max(step) step"), *(F.sum(n).alias(n) for n in names)]
 
-    edges = checkpoint(edges)
     shifts = nodes.selectExpr("node", "size", "0 AS step", *(f"0D AS {name}" for name in names))
     for stretch in batched(rates, STEPS_PER_CHECKPOINT):
         for _ in stretch:

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiercast.functions.literals import array_literal
-from tiercast.runtime import materialize
+from tiercast.runtime import collect_bounded, materialize
+
+MAX_MEDIANS = 1_000
 
 
 def with_position(
@@ -42,10 +44,14 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     runs = values.where("_value IS NOT NULL").groupBy(*group, "_value").count()
     runs = with_position(runs, [*group, "_value"], "_first", weight="count")
 
-    middles = runs.groupBy(*group).agg(
-        F.expr("min(_first) + (sum(count) - 1) DIV 2 AS _lower"),
-        F.expr("min(_first) + sum(count) DIV 2 AS _upper"),
-    )
-    middle_runs = runs.join(middles, group).where("_first <= _upper AND _first + count > _lower")
+    sizes = runs.groupBy(*group).agg(F.sum("count").alias("n")).orderBy(*group)
+    counts = [row.n for row in collect_bounded(sizes, MAX_MEDIANS, "medians")]
+    middles = [
+        start + offset
+        for start, count in zip(accumulate(counts, initial=0), counts)
+        for offset in ((count - 1) // 2, count // 2)
+    ]
+    first, last = F.col("_first"), F.expr("_first + count - 1")
+    holds_middle = F.exists(array_literal(middles, "bigint"), lambda k: k.between(first, last))
     medians = [F.avg(F.when(F.col("_column") == c, F.col("_value"))).alias(c) for c in columns]
-    return middle_runs.groupBy(*keys).agg(*medians)
+    return runs.where(holds_middle).groupBy(*keys).agg(*medians)

@@ -65,7 +65,8 @@ def fill_gaps(
 ) -> DataFrame:
     """Give every series one row per period, with 0 and ``filled`` where it had no value.
 
-    A series spans its own rows, extended back to ``start`` and on to ``end`` where given.
+    A series spans its own rows, extended back to ``start`` and on to ``end`` where given. It must
+    not have two times within one period.
     """
     grid, time_type = Frequency.parse(freq), panel.schema["ds"].dataType
     series = blocks.pack(panel, keys, grid.period(F.col("ds")), F.col(value), keep_max=["ds"])

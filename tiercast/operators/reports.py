@@ -111,7 +111,7 @@ def error_quantiles(
     series: DataFrame,
     attribute: str,
     percents: Sequence[int],
-    accuracy: int = 10_000,
+    accuracy: int = 1_000,
 ) -> DataFrame:
     """Estimated percentiles of the absolute error, per value of ``attribute`` and over all.
 

@@ -17,7 +17,7 @@ from tiercast.functions.identifiers import ATTRIBUTES, day_index, or_unknown, se
 from tiercast.functions.literals import array_literal
 from tiercast.operators import blocks
 from tiercast.operators.hierarchy import Hierarchy, aggregate_arrays
-from tiercast.runtime import collect_bounded, task_count
+from tiercast.runtime import collect_bounded, materialize, task_count
 
 ID_COLUMNS = ("id", *ATTRIBUTES)
 SHELF_KEYS = ("item_id", "store_id")
@@ -100,6 +100,9 @@ def priced_series(
     current = prices.where(F.col("wm_yr_wk").between(min(keys, default=0), max(keys, default=0)))
     week_number = F.array_position(weeks["wm_yr_wk"], F.col("wm_yr_wk")).cast("int")
     weekly = blocks.pack(current, SHELF_KEYS, week_number, F.col("sell_price"))
+    if sales.isStreaming:
+        # Otherwise every micro-batch would pack the whole price table again.
+        weekly = materialize(weekly, "prices")
 
     # Prices compress so well that their file size would pass for a broadcastable table.
     series = unit_series(sales, days).repartition(tasks, *SHELF_KEYS)

@@ -128,7 +128,6 @@ def evaluate_forecasts(
     test_path: str,
     train_path: str | None,
     output_dir: str,
-    *,
     lags: Iterable[int] | None = None,
     scoring: metrics.Scoring = metrics.Scoring(),
 ) -> DataFrame:
@@ -142,7 +141,10 @@ def evaluate_forecasts(
     else:
         forecasts = read_folds(spark, forecast_path, lags)
     test = spark.read.parquet(test_path)
-    train = spark.read.parquet(train_path) if train_path else metrics.history_before(forecasts, test)
+    if train_path is None:
+        train = metrics.history_before(forecasts, test)
+    else:
+        train = spark.read.parquet(train_path)
 
     scores = metrics.score(forecasts, test, train, scoring)
     scores = write_table(scores, join(output_dir, METRICS_TABLE))

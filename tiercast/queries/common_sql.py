@@ -99,7 +99,8 @@ RETAIL_NODES = f"""{PRICED_CELLS},
 retail_nodes AS (
     SELECT node AS unique_id, level, date AS ds, coalesce(sum(dollar_sales), 0) AS y,
         (max(date) OVER () - date)::INT AS age
-    FROM {under_nodes("wide_units")} JOIN (SELECT id, date, dollar_sales FROM priced_cells) USING (id)
+    FROM {under_nodes("wide_units")}
+    JOIN (SELECT id, date, dollar_sales FROM priced_cells) USING (id)
     GROUP BY node, level, date
 )"""
 

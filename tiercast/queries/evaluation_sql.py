@@ -167,8 +167,8 @@ SELECT new.unique_id, new.cutoff, count(*) AS n_days,
     count(*) FILTER (new.y_hat < old.y_hat) AS n_down,
     avg(abs(new.y_hat - old.y_hat)) AS mean_abs_revision,
     max(abs(new.y_hat - old.y_hat)) AS max_abs_revision
-FROM issued new
-ASOF JOIN issued old ON old.unique_id = new.unique_id AND old.ds = new.ds AND new.cutoff > old.cutoff
+FROM issued new ASOF JOIN issued old
+    ON old.unique_id = new.unique_id AND old.ds = new.ds AND new.cutoff > old.cutoff
 GROUP BY ALL
 """
 

@@ -26,7 +26,8 @@ listed AS (
 spec_levels AS (
     SELECT spec_name, level_columns, row_number() OVER (
         PARTITION BY spec_name
-        ORDER BY len(level_columns) DESC, [list_position(flatten(dimensions), c) FOR c IN level_columns]
+        ORDER BY len(level_columns) DESC,
+            [list_position(flatten(dimensions), c) FOR c IN level_columns]
     )::INT - 1 AS level
     FROM listed
 )"""

@@ -4,7 +4,9 @@ from tiercast.queries.common_sql import ACTUALS, ISSUED, NODE_FORECASTS, under_n
 
 _BASE = f"""{ACTUALS},
 members AS (SELECT unique_id, node, level FROM {under_nodes("series_attributes")}),
-node_days AS (SELECT node, ds, sum(y) AS y FROM members JOIN actuals USING (unique_id) GROUP BY ALL),
+node_days AS (
+    SELECT node, ds, sum(y) AS y FROM members JOIN actuals USING (unique_id) GROUP BY ALL
+),
 targets AS (
     SELECT node, level, (SELECT max(ds) FROM actuals) + unnest([1, 2, 3, 4, 5, 6, 7]) AS target
     FROM members GROUP BY node, level

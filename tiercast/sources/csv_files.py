@@ -20,13 +20,17 @@ def read_csv(
     path: str,
     types: Mapping[str, DataType],
     other_type: DataType | None = None,
+    *,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read the columns that the header names, in any order; a broken record fails the job.
 
     Columns missing from ``types`` get ``other_type``. Without one their types are inferred, at the
-    cost of a second pass over the file.
+    cost of a second pass over the file. ``multiline`` allows line breaks inside quotes, at the cost
+    of reading each file in a single task.
     """
-    reader = spark.read.options(**_DIALECT, maxColumns=MAX_COLUMNS, mode="FAILFAST")
+    options = {"maxColumns": MAX_COLUMNS, "mode": "FAILFAST", "multiLine": multiline}
+    reader = spark.read.options(**_DIALECT, **options)
     found = reader.csv(path, inferSchema=other_type is None).schema
     fields = [StructField(f.name, types.get(f.name, other_type or f.dataType)) for f in found]
     return reader.csv(path, schema=StructType(fields), enforceSchema=False)

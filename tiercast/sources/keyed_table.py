@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from tiercast.sources import filesystem
 
-_PART_NAME = re.compile(r"([0-9]{10})-(changes|snapshot)")
+_PART_NAME = re.compile(r"([0-9]{10})-(changes|merged|snapshot)")
+
+# The snapshot is rewritten only once the changes have grown to this share of its size.
+REWRITE_SHARE = 0.25
 
 
 class KeyedTable:
@@ -17,10 +20,11 @@ class KeyedTable:
 
     An upsert writes only its own rows, and they replace all earlier rows with the same key. A
     folder counts once Spark has committed it, so a writer that dies midway leaves the table as it
-    was and can simply be run again. There must be one writer at a time.
+    was and can simply be run again. There must be one writer at a time, and no null key.
 
-    Every ``compact_after`` upserts are merged into a new snapshot to keep reads cheap. Nothing is
-    ever deleted, since readers may still be on older folders; see ``superseded_paths``.
+    To keep reads cheap, every ``compact_after`` folders of changes are merged into one, or into a
+    new snapshot if they are large. Nothing is ever deleted, since readers may still be on older
+    folders; see ``superseded_paths``.
     """
 
     def __init__(
@@ -44,26 +48,30 @@ class KeyedTable:
             return
         self._write(changes, current + 1, "changes")
         if len(self._live_parts()) > self.compact_after:
-            self._write(self.read(), current + 1, "snapshot")
+            self._compact(current + 1)
 
     def read(self) -> DataFrame:
         """The table at its latest version. Filters on the keys reach the file scans."""
-        paths = [filesystem.join(self.path, name) for name in self._live_parts()]
-        if not paths:
-            raise FileNotFoundError(f"No table is stored at {self.path}")
-        snapshot = self.spark.read.parquet(paths[0])
-        if len(paths) == 1:
+        snapshot, *changes = self._read_parts()
+        if not changes:
             return snapshot
-
-        changes = [self.spark.read.schema(snapshot.schema).parquet(path) for path in paths[1:]]
         changed_keys = reduce(DataFrame.union, changes).select(*self.keys)
         untouched = snapshot.join(changed_keys, self.keys, "left_anti")
         return untouched.unionByName(self._latest(changes)).select(*snapshot.columns)
 
     def superseded_paths(self) -> list[str]:
-        """Folders older than the current snapshot, which a retention job may remove."""
+        """The folders that reads no longer use, which a retention job may remove."""
         live = self._live_parts()
-        return [filesystem.join(self.path, n) for n in self._parts() if live and n < live[0]]
+        older = [name for name in self._parts() if live and name < live[-1]]
+        return [self._path_of(name) for name in older if name not in live]
+
+    def _compact(self, version: int) -> None:
+        paths = map(self._path_of, self._live_parts())
+        snapshot_size, *change_sizes = (filesystem.size_in_bytes(self.spark, p) for p in paths)
+        if sum(change_sizes) >= REWRITE_SHARE * snapshot_size:
+            self._write(self.read(), version, "snapshot")
+        else:
+            self._write(self._latest(self._read_parts()[1:]), version, "merged")
 
     def _latest(self, changes: list[DataFrame]) -> DataFrame:
         if len(changes) == 1:
@@ -73,17 +81,29 @@ class KeyedTable:
         ranked = reduce(DataFrame.union, numbered).withColumn("_rank", F.rank().over(newest_first))
         return ranked.where("_rank = 1").drop("_part", "_rank")
 
+    def _read_parts(self) -> list[DataFrame]:
+        paths = [self._path_of(name) for name in self._live_parts()]
+        if not paths:
+            raise FileNotFoundError(f"No table is stored at {self.path}")
+        snapshot = self.spark.read.parquet(paths[0])
+        return [snapshot, *map(self.spark.read.schema(snapshot.schema).parquet, paths[1:])]
+
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows.write.mode("overwrite").parquet(filesystem.join(self.path, f"{version:010d}-{kind}"))
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.mode("overwrite").parquet(self._path_of(f"{version:010d}-{kind}"))
+
+    def _path_of(self, name: str) -> str:
+        return filesystem.join(self.path, name)
 
     def _parts(self) -> list[str]:
         return list(filter(_PART_NAME.fullmatch, filesystem.list_names(self.spark, self.path)))
 
     def _live_parts(self) -> list[str]:
-        """The latest committed snapshot, followed by the committed changes after it."""
-        live = []
+        """The latest committed snapshot, the latest merge after it and the changes after that."""
+        live: list[str] = []
         for name in reversed(self._parts()):
-            if filesystem.is_committed(self.spark, filesystem.join(self.path, name)):
+            covered = live and live[-1].endswith("merged") and not name.endswith("snapshot")
+            if not covered and filesystem.is_committed(self.spark, self._path_of(name)):
                 live.append(name)
                 if name.endswith("snapshot"):
                     break

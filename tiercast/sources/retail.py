@@ -3,7 +3,7 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType
+from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringType
 
 from tiercast.functions.identifiers import ATTRIBUTES
 from tiercast.sources import filesystem
@@ -15,8 +15,11 @@ SALES_CSV = "sales_train_evaluation.csv"
 PRICES_CSV = "sell_prices.csv"
 CALENDAR_CSV = "calendar.csv"
 
+FILE_FORMATS = ("csv", "multiline-csv", "parquet")
+
 _CSV_TYPES = {
-    **dict.fromkeys(["id", *ATTRIBUTES, "d"], StringType()),
+    **dict.fromkeys(["id", *ATTRIBUTES, "d", "weekday"], StringType()),
+    **dict.fromkeys(["event_name_1", "event_type_1", "event_name_2", "event_type_2"], StringType()),
     "date": DateType(),
     "wm_yr_wk": LongType(),
     "sell_price": DoubleType(),
@@ -32,15 +35,22 @@ class RetailInputs(NamedTuple):
 
 
 def read_retail_inputs(spark: SparkSession, folder: str, file_format: str) -> RetailInputs:
-    """Read the inputs from three ``csv`` files or three ``parquet`` tables."""
+    """Read the inputs from three CSV files or three Parquet tables.
+
+    ``multiline-csv`` is for files with line breaks inside quotes, which Spark cannot split.
+    """
+    if file_format not in FILE_FORMATS:
+        raise ValueError(f"Unknown file format {file_format!r}; use one of {FILE_FORMATS}")
     if file_format == "parquet":
         names = ("wide_units", "sell_prices", "retail_calendar")
         return RetailInputs(*read_tables(spark, folder, *names))
-    if file_format != "csv":
-        raise ValueError(f"Unknown file format {file_format!r}; use 'csv' or 'parquet'")
 
-    sales = read_csv(spark, filesystem.join(folder, SALES_CSV), _CSV_TYPES, LongType())
-    prices = read_csv(spark, filesystem.join(folder, PRICES_CSV), _CSV_TYPES, StringType())
-    calendar = read_csv(spark, filesystem.join(folder, CALENDAR_CSV), _CSV_TYPES)
+    def read(name: str, other_type: DataType | None) -> DataFrame:
+        path, multiline = filesystem.join(folder, name), file_format == "multiline-csv"
+        return read_csv(spark, path, _CSV_TYPES, other_type, multiline=multiline)
+
+    sales = read(SALES_CSV, LongType())
+    prices = read(PRICES_CSV, StringType())
+    calendar = read(CALENDAR_CSV, None)
     widened = {name: calendar[name].cast("long") for name, kind in calendar.dtypes if kind == "int"}
     return RetailInputs(sales, prices, calendar.withColumns(widened))

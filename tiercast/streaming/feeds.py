@@ -24,7 +24,8 @@ def append_priced_sales(
 ) -> str:
     """Append the priced cells of each arriving wide row; returns the table's path."""
     days = sales.sales_days(wide, calendar)
-    job.append(sales.priced_cells(sales.priced_series(wide, prices, days), days, "unique_id"), TABLE)
+    priced = sales.priced_series(wide, prices, days)
+    job.append(sales.priced_cells(priced, days, "unique_id"), TABLE)
     return job.path(TABLE)
 
 

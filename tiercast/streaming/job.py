@@ -66,8 +66,9 @@ class StreamJob:
         may read freely and join with adaptive execution.
         """
         staged_path = self.path(_STAGED)
-        if table.version() is not None and not filesystem.exists(self.spark, self._checkpoint(TABLE)):
-            raise RuntimeError(f"{table.path} exists, but the checkpoint that it was built by is gone")
+        resuming = filesystem.exists(self.spark, self._checkpoint(TABLE))
+        if table.version() is not None and not resuming:
+            raise RuntimeError(f"{table.path} holds a table, but its checkpoint is gone")
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             if table.version() == batch_id:
