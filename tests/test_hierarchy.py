@@ -5,10 +5,8 @@ import pandas as pd
 import pytest
 
 from tests.builders import data_files, write_tiny_retail_csv
-from tests.compare import assert_same_rows
 from tiercast.operators import nodes
 from tiercast.operators.hierarchy import RETAIL_HIERARCHY, Hierarchy
-from tiercast.operators.salting import NodeSalting
 from tiercast.plans import stages
 from tiercast.sources.tables import read_table
 
@@ -75,16 +73,6 @@ def test_nodes_of_unlisted_series_are_in_the_node_table(spark, odd_dir, tmp_path
     assert sizes["<...>_<...>_<...>_<null>_<...>"] == 0
 
 
-def test_salting_splits_large_nodes_and_keeps_every_member(series, monkeypatch):
-    monkeypatch.setattr("tiercast.operators.salting.MIN_MEMBERS_PER_SALT", 3)
-    sizes = nodes.node_sizes(series, RETAIL_HIERARCHY).select("unique_id", "size")
-    members = nodes.memberships(series, RETAIL_HIERARCHY)
-    salting = NodeSalting.for_nodes(sizes)
-    salted = salting.spread(members).join(salting.replicate(sizes), ["unique_id", "salt"])
-    assert salted.where(f"unique_id = '{TOTAL}'").select("salt").distinct().count() > 2
-    assert_same_rows(members.join(sizes, "unique_id"), salted)
-
-
 def test_member_pages_add_up_to_the_whole_list(series):
     pages = nodes.member_pages(series, RETAIL_HIERARCHY, page_size=5)
     total = [row.members for row in pages.where(f"unique_id = '{TOTAL}'").orderBy("page").collect()]

@@ -11,10 +11,11 @@ from tests.compare import assert_matches_sql
 from tiercast.operators.forecast import ForecastSettings
 from tiercast.operators.hierarchy import RETAIL_HIERARCHY
 from tiercast.queries import streams_sql
+from tiercast.sources.keyed_table import KeyedTable
 from tiercast.sources.retail import read_retail_inputs
 from tiercast.sources.tables import read_feed, read_table
 from tiercast.streaming import feeds
-from tiercast.streaming.job import QUARANTINE, StreamJob
+from tiercast.streaming.job import StreamJob
 
 WEEKLY_BASELINE = ForecastSettings("SeasonalNaive", 28, "D", 7)
 
@@ -72,7 +73,7 @@ def test_daily_units(spark, odd_dir, deliver):
     assert spark.conf.getAll == settings_before
 
     scans = read_distinct(odd_dir, "till_scans")
-    quarantined = spark.read.parquet(job.path(QUARANTINE)).toPandas()
+    quarantined = job.tables[feeds.QUARANTINE].read().toPandas()
     assert sorted(quarantined.scan_id) == sorted(scans.scan_id[scans.isna().any(axis=1)])
 
 
@@ -84,7 +85,7 @@ def test_node_revenue(odd_dir, inputs, deliver):
     assert_matches_sql(table.read(), odd_dir, streams_sql.SCANNED_NODE_REVENUE_SQL)
 
 
-def test_latest_corrections(spark, odd_dir, inputs, deliver):
+def test_latest_corrections(odd_dir, inputs, deliver):
     def start(job, feed):
         return feeds.keep_latest_corrections(job, feed, inputs.sales, inputs.calendar)
 
@@ -94,7 +95,7 @@ def test_latest_corrections(spark, odd_dir, inputs, deliver):
     feed = read_distinct(odd_dir, "unit_corrections")
     known_id = feed.id.isin(read_distinct(odd_dir, "wide_units").id)
     known_day = feed.d.isin(read_distinct(odd_dir, "retail_calendar").d)
-    quarantined = spark.read.parquet(job.path(QUARANTINE)).toPandas()
+    quarantined = job.tables[feeds.QUARANTINE].read().toPandas()
     assert sorted(quarantined.correction_id) == sorted(feed.correction_id[~(known_id & known_day)])
 
 
@@ -110,7 +111,7 @@ def test_accuracy(odd_dir, deliver):
 
 def test_a_table_without_its_checkpoint_is_refused(spark, odd_dir, tmp_path):
     job = StreamJob(spark, str(tmp_path))
-    job.keyed_table(["id"]).upsert(spark.range(1))
+    KeyedTable(spark, job.path(feeds.TABLE), ["id"]).upsert(spark.range(1))
     actuals = read_feed(spark, f"{odd_dir}/daily_series.parquet", PANEL)
     with pytest.raises(RuntimeError, match="checkpoint"):
         feeds.keep_forecasts(job, actuals, WEEKLY_BASELINE)

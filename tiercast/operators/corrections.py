@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tiercast.functions.identifiers import ATTRIBUTES
 from tiercast.functions.literals import array_literal
 from tiercast.operators.calendar import calendar_lookup
-from tiercast.operators.deduplicate import latest_per_key, once_per_id
+from tiercast.operators.deduplicate import latest_per_key
 from tiercast.operators.hierarchy import Hierarchy, roll_up
 from tiercast.operators.sales import sales_days, unit_series, with_week_price
+from tiercast.operators.salting import join_dimensions
 
 # Of several corrections to one cell, the greatest in this order wins.
 PRECEDENCE = ("received_at", "correction_id")
@@ -20,15 +21,20 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
     return latest_per_key(counts, ["id", "d"], PRECEDENCE)
 
 
-def valid_corrections(corrections: DataFrame, sales: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The corrections whose series and day exist."""
-    return _with_fault(corrections, sales, calendar).where("fault IS NULL").drop("fault")
+def valid_winners(winners: DataFrame, sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Those of the ``latest_corrections`` whose series and day exist."""
+    scheduled = winners.join(calendar_lookup(calendar, "d"), "d", "left_semi")
+    return scheduled.join(sales.select("id"), "id", "left_semi")
 
 
 def invalid_corrections(corrections: DataFrame, sales: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The other distinct corrections, with the ``fault``: ``unknown_id`` or ``unknown_day``."""
-    faulty = _with_fault(corrections, sales, calendar).where("fault IS NOT NULL")
-    return once_per_id(faulty, "correction_id")
+    """Each invalid correction once, with the ``fault``: ``unknown_id`` or ``unknown_day``."""
+    known_ids = sales.select("id", F.lit(True).alias("_known_id"))
+    known_days = calendar_lookup(calendar, "d", F.lit(True).alias("_known_day"))
+    checked = join_dimensions(corrections, {"id": known_ids}, "left").join(known_days, "d", "left")
+    fault = F.when(F.isnull("_known_id"), "unknown_id").when(F.isnull("_known_day"), "unknown_day")
+    faults = checked.select(*corrections.columns, fault.alias("fault"))
+    return faults.where("fault IS NOT NULL").distinct()
 
 
 def revenue_adjustments(
@@ -56,11 +62,3 @@ def revenue_adjustments(
     n_cells = F.count("*").alias("n_cells")
     nodes = roll_up(with_week_price(cells, prices), hierarchy, ["ds"], n_cells, adjustment)
     return nodes.select("unique_id", "ds", "n_cells", "adjustment")
-
-
-def _with_fault(corrections: DataFrame, sales: DataFrame, calendar: DataFrame) -> DataFrame:
-    known_ids = sales.select("id", F.lit(True).alias("_known_id"))
-    known_days = calendar_lookup(calendar, "d", F.lit(True).alias("_known_day"))
-    fault = F.when(F.isnull("_known_id"), "unknown_id").when(F.isnull("_known_day"), "unknown_day")
-    checked = corrections.join(known_ids, "id", "left").join(known_days, "d", "left")
-    return checked.select(*corrections.columns, fault.alias("fault"))

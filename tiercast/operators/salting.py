@@ -1,14 +1,38 @@
-"""Even task sizes for joins between nodes and their members."""
+"""Even task sizes for joins whose keys can be hot."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiercast.functions.literals import array_literal
+from tiercast.runtime import task_count
+
+HOT_KEY_SHARE = 0.01
 MIN_MEMBERS_PER_SALT = 200_000
 MAX_HOT_NODES = 50_000
 
 
+def join_dimensions(facts: DataFrame, dimensions: Mapping[str, DataFrame], how: str) -> DataFrame:
+    """Join raw facts to one dimension per key column, as an ``inner`` or a ``left`` join.
+
+    One pass finds the keys that may hold ``HOT_KEY_SHARE`` of the facts. Their dimension rows are
+    repeated for every task, so that their facts stay as spread out as they were read.
+    """
+    salts = task_count(facts.sparkSession)
+    frequent = facts.freqItems(list(dimensions), HOT_KEY_SHARE).first()
+    joined = facts.withColumn("_origin", F.spark_partition_id() % salts)
+    for (key, dimension), hot_keys in zip(dimensions.items(), frequent):
+        key_type = facts.schema[key].dataType.simpleString()
+        is_hot = F.array_contains(array_literal(hot_keys, key_type), F.col(key))
+        last_salt = F.when(is_hot, salts - 1).otherwise(0)
+        repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        salted = joined.withColumn("_salt", F.when(is_hot, F.col("_origin")).otherwise(0))
+        joined = salted.join(repeated, [key, "_salt"], how)
+    return joined.drop("_origin", "_salt")
+
+
 @dataclass(frozen=True)
 class NodeSalting:
     """Splits the join key of each large node, such as the total, into several ``salt`` values.

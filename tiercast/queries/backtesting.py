@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tiercast.functions.literals import time_literal
 from tiercast.operators import backtest, metrics, panel, sales
-from tiercast.operators.forecast import ForecastSettings, forecast_with_parameters
+from tiercast.operators.forecast import ForecastSettings, forecast
 from tiercast.operators.hierarchy import RETAIL_HIERARCHY, Hierarchy, roll_up
+from tiercast.operators.salting import join_dimensions
 from tiercast.plans import stages
 from tiercast.queries.defaults import HORIZON, LAGS, WEEK
 from tiercast.runtime import materialize, scratch_dir
@@ -73,10 +74,10 @@ def order_revenue_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     span = panel.time_bounds(nodes)
     months = panel.fill_gaps(nodes, year.freq, start=span.first, end=span.last)
     open_month = time_literal(span.last, "date")
-    closed = months.where(F.col("ds") < open_month)
+    closed = materialize(months.where(F.col("ds") < open_month), "months")
     train = closed.where(F.col("ds") < F.add_months(open_month, -year.horizon))
 
-    forecasts = forecast_with_parameters(train, year).where(F.col("model") == year.model)
+    forecasts = forecast(train, year).where(F.col("model") == year.model)
     scores = metrics.score(forecasts, closed, train, metrics.Scoring(null_on_zero=True))
     return scores.select("unique_id", "mae", "wape", "mase")
 
@@ -84,10 +85,13 @@ def order_revenue_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def _monthly_order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ("lineitem", "part", "supplier", "nation", "region")
     lines, parts, suppliers, nations, regions = read_tables(spark, data_dir, *names)
+    dimensions = {
+        "l_partkey": parts.selectExpr("p_partkey AS l_partkey", "p_type"),
+        "l_suppkey": suppliers.selectExpr("s_suppkey AS l_suppkey", "s_nationkey"),
+    }
+    shipped = lines.dropna(subset=["l_shipdate", *dimensions])
     return (
-        lines.where("l_shipdate IS NOT NULL")
-        .join(parts, F.expr("l_partkey = p_partkey"))
-        .join(suppliers, F.expr("l_suppkey = s_suppkey"))
+        join_dimensions(shipped, dimensions, "inner")
         .groupBy("p_type", "s_nationkey", F.expr("trunc(date(l_shipdate), 'month') AS ds"))
         .agg(F.sum("l_extendedprice").alias("y"))
         .join(nations, F.expr("s_nationkey = n_nationkey"))

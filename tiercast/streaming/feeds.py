@@ -4,6 +4,8 @@ Each starts its queries on a ``StreamJob``. No watermark is used, because rows a
 be late by any amount: arrival order and batch boundaries never change a final table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,11 @@ from tiercast.operators.metrics import error_aggregates
 from tiercast.operators.panel import time_bounds, within
 from tiercast.sources.keyed_table import KeyedTable
 from tiercast.sources.retail import RetailInputs
-from tiercast.streaming.job import QUARANTINE, TABLE, StreamJob
+from tiercast.streaming.job import StreamJob
+
+# Names of the outputs inside a job's folder.
+TABLE = "table"
+QUARANTINE = "quarantine"
 
 STREAMING_MODELS = ("Naive", "SeasonalNaive")
 
@@ -25,16 +31,14 @@ def append_priced_sales(
     """Append the priced cells of each arriving wide row; returns the table's path."""
     days = sales.sales_days(wide, calendar)
     priced = sales.priced_series(wide, prices, days)
-    job.append(sales.priced_cells(priced, days, "unique_id"), TABLE)
-    return job.path(TABLE)
+    return job.append(sales.priced_cells(priced, days, "unique_id"), TABLE)
 
 
 def keep_daily_units(job: StreamJob, feed: DataFrame) -> KeyedTable:
     """Keep units and scans per item, store and day of sale, and set uncountable scans aside."""
-    table = job.keyed_table([*sales.SHELF_KEYS, "ds"])
-    job.upsert(scans.daily_units(scans.counted_scans(feed)), table)
-    job.append(scans.skipped_scans(feed), QUARANTINE)
-    return table
+    job.upsert(feed, QUARANTINE, ["scan_id"], reduce=scans.skipped_scans)
+    days = scans.daily_units(scans.counted_scans(feed))
+    return job.upsert(days, TABLE, [*sales.SHELF_KEYS, "ds"])
 
 
 def keep_node_revenue(
@@ -44,7 +48,7 @@ def keep_node_revenue(
 
     New scans are summed per item, store and day before they are priced and rolled up.
     """
-    table = job.keyed_table(["unique_id", "ds"])
+    table = KeyedTable(job.spark, job.path(TABLE), ["unique_id", "ds"])
 
     def add_revenue(days: DataFrame) -> DataFrame:
         revenue = scans.scanned_node_revenue(days, *inputs, hierarchy)
@@ -54,32 +58,26 @@ def keep_node_revenue(
         total = F.expr("y + coalesce(so_far, 0D)")
         return revenue.join(stored, table.keys, "left").withColumn("y", total).drop("so_far")
 
-    job.upsert(scans.counted_scans(feed), table, reduce=scans.daily_units, finish=add_revenue)
-    return table
+    new_scans = scans.counted_scans(feed)
+    return job.upsert(new_scans, TABLE, table.keys, reduce=scans.daily_units, finish=add_revenue)
 
 
 def keep_latest_corrections(
     job: StreamJob, feed: DataFrame, wide: DataFrame, calendar: DataFrame
 ) -> KeyedTable:
     """Keep each cell's winning correction, and set invalid corrections aside."""
-    table = job.keyed_table(["id", "d"])
-    job.upsert(
-        corrections.latest_corrections(feed),
-        table,
-        finish=lambda winners: corrections.valid_corrections(winners, wide, calendar),
-    )
-    job.append(corrections.invalid_corrections(feed, wide, calendar), QUARANTINE)
-    return table
+    invalid = partial(corrections.invalid_corrections, sales=wide, calendar=calendar)
+    valid = partial(corrections.valid_winners, sales=wide, calendar=calendar)
+    job.upsert(feed, QUARANTINE, ["correction_id"], finish=invalid)
+    return job.upsert(corrections.latest_corrections(feed), TABLE, ["id", "d"], finish=valid)
 
 
 def keep_forecasts(job: StreamJob, actuals: DataFrame, settings: ForecastSettings) -> KeyedTable:
     """Replace a daily series' baseline forecast whenever rows of it arrive, new or late."""
     if settings.model not in STREAMING_MODELS or settings.freq != "D":
         raise ValueError(f"Streams take daily forecasts by one of {STREAMING_MODELS}")
-    table = job.keyed_table(["unique_id"])
     rows = unfold_paths(forecast_paths(actuals, settings), settings.freq)
-    job.upsert(rows.select("unique_id", "ds", "y_hat", "model"), table)
-    return table
+    return job.upsert(rows.select("unique_id", "ds", "y_hat", "model"), TABLE, ["unique_id"])
 
 
 def keep_accuracy(
@@ -91,7 +89,7 @@ def keep_accuracy(
     series' vintages from a span of ``horizon`` days, with the actuals of that span and the next.
     That is all they can pair with; forecasts beyond their horizon are set aside.
     """
-    table = job.keyed_table(["unique_id", "cutoff"])
+    keys = ["unique_id", "cutoff"]
     in_horizon = F.expr(f"datediff(ds, cutoff) BETWEEN 0 AND {horizon - 1}")
     predicted = forecasts.where(in_horizon & F.isnotnull("y_hat")).selectExpr(
         "unique_id", f"floor(unix_date(cutoff) / {horizon}) span", "(cutoff, ds, y_hat) forecast"
@@ -112,9 +110,9 @@ def keep_accuracy(
     def rescore(changed: DataFrame) -> DataFrame:
         pairs = changed.selectExpr("*", "inline(forecasts)").withColumn("y", F.expr("actuals[ds]"))
         n_pairs, *scores = error_aggregates("n_pairs", "mae", "rmse", "wape")
-        vintages = pairs.where("y IS NOT NULL").groupBy(*table.keys)
+        vintages = pairs.where("y IS NOT NULL").groupBy(*keys)
         return vintages.agg(n_pairs, F.max("ds").alias("last_ds"), *scores)
 
-    job.upsert(spans, table, reduce=rescore)
-    job.append(forecasts.where(~in_horizon), QUARANTINE)
-    return table
+    too_far = forecasts.where(~in_horizon)
+    job.upsert(too_far, QUARANTINE, [*keys, "ds"], reduce=lambda batch: batch.distinct())
+    return job.upsert(spans, TABLE, keys, reduce=rescore)

@@ -10,10 +10,6 @@ from tiercast.runtime import task_count
 from tiercast.sources import filesystem
 from tiercast.sources.keyed_table import KeyedTable
 
-TABLE = "table"
-QUARANTINE = "quarantine"
-_STAGED = "staged_batch"
-
 _STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
 
 # Nothing bounds the feeds' lateness, so state is never evicted and has to live off the heap.
@@ -38,35 +34,35 @@ class StreamJob:
         self.folder = folder
         self.interval = interval
         self.queries: list[StreamingQuery] = []
+        self.tables: dict[str, KeyedTable] = {}
 
     def path(self, name: str) -> str:
         """Where the output ``name`` is kept."""
         return filesystem.join(self.folder, name)
 
-    def keyed_table(self, keys: Sequence[str]) -> KeyedTable:
-        """The job's main table, for jobs that upsert."""
-        return KeyedTable(self.spark, self.path(TABLE), keys)
-
-    def append(self, rows: DataFrame, name: str) -> None:
-        """Start appending a stream to the Parquet table ``name``."""
+    def append(self, rows: DataFrame, name: str) -> str:
+        """Start appending a stream to the Parquet table ``name``, and return its path."""
         self._start(rows.writeStream.format("parquet").option("path", self.path(name)), name)
+        return self.path(name)
 
     def upsert(
         self,
         rows: DataFrame,
-        table: KeyedTable,
+        name: str,
+        keys: Sequence[str],
         *,
         reduce: Transform | None = None,
         finish: Transform | None = None,
-    ) -> None:
-        """Start upserting a stream into ``table``, one table version per micro-batch.
+    ) -> KeyedTable:
+        """Start upserting a stream into the table ``name``, one version per micro-batch.
 
         A batch's new and changed rows go through ``reduce``, which must read them only once. If
         there is a ``finish``, the result is stored and handed to it as an ordinary table, which it
         may read freely and join with adaptive execution.
         """
-        staged_path = self.path(_STAGED)
-        resuming = filesystem.exists(self.spark, self._checkpoint(TABLE))
+        table = KeyedTable(self.spark, self.path(name), keys)
+        staged_path = filesystem.join(self.folder, "staged", name)
+        resuming = filesystem.exists(self.spark, self._checkpoint(name))
         if table.version() is not None and not resuming:
             raise RuntimeError(f"{table.path} holds a table, but its checkpoint is gone")
 
@@ -81,7 +77,9 @@ class StreamJob:
                 changes = finish(self.spark.read.schema(changes.schema).parquet(staged_path))
             table.upsert(changes)
 
-        self._start(rows.writeStream.outputMode("update").foreachBatch(write_batch), TABLE)
+        self._start(rows.writeStream.outputMode("update").foreachBatch(write_batch), name)
+        self.tables[name] = table
+        return table
 
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""
