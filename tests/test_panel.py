@@ -25,6 +25,14 @@ def test_distinct_panel_keeps_nulls_and_times_of_day(spark):
     assert sorted(map(tuple, panel.distinct_panel(hourly).collect())) == rows
 
 
+@pytest.mark.parametrize("time_type", ["date", "timestamp_ntz"])
+def test_changes_bridge_gaps_but_not_nulls(spark, time_type):
+    values = {0: 1.0, 1: 4.0, 90: 2.0, 91: None, 92: 8.0, 95: 9.0}
+    rows = frame(spark, [("a", day(t), y) for t, y in values.items()] * 2, PANEL)
+    changes = panel.row_changes(rows.withColumn("ds", F.col("ds").cast(time_type))).orderBy("ds")
+    assert [row.change for row in changes.collect()] == [None, 3, -2, None, None, 1]
+
+
 def test_fill_gaps_extends_to_the_given_bounds_and_is_idempotent(spark):
     sparse = frame(spark, [("a", day(2), 5.0), ("a", day(3), None), ("a", day(5), 7.0)], PANEL)
     filled = panel.fill_gaps(sparse, start=day(1), end=day(6))

@@ -6,11 +6,10 @@ Demand is multiplicative, so every effect is scaled by the series' recent level.
 linear in its coefficients, and one pass over the cells yields its normal equations.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiercast.functions.literals import array_literal
@@ -26,6 +25,7 @@ from tiercast.operators.sales import (
 from tiercast.runtime import collect_bounded, materialize
 
 MAX_EVENT_TYPES = 32
+MAX_CONDITION_PATTERNS = 100_000
 
 # Over how many earlier windows units and prices are averaged.
 UNIT_SPANS = {"recent": 1, "medium": 3, "long": 13}
@@ -34,6 +34,15 @@ PRICE_SPAN = 2
 # A price further from its usual value than this, in logs, is taken for a data error.
 MAX_PRICE_MOVE = 1.0
 
+# The terms that are numbers. Each condition adds another: the level where it holds, else 0.
+_NUMERIC_TERMS = (
+    "1D",
+    "last_week",
+    *UNIT_SPANS,
+    f"if(abs(price_move) < {MAX_PRICE_MOVE}D, level * price_move, 0D)",
+    "double(level = 0 AND price IS NOT NULL)",
+)
+
 
 def forecast_holdout(
     sales: DataFrame, prices: DataFrame, calendar: DataFrame, horizon: int
@@ -46,36 +55,42 @@ def forecast_holdout(
     series = priced_series(sales, prices, days)
     windows = materialize(_windows(series, len(days), horizon), "windows")
     schedule, n_events = _schedule(calendar)
-    cells, terms = _cells(windows, days, schedule), _terms(n_events)
-
-    # The variance of a count grows with its level.
-    training = cells.where(f"stop < {len(days)} AND y IS NOT NULL")
-    coefficients = _regress(training, terms, target="double(y)", weight="1 / (1 + level)")
+    cells, conditions = _cells(windows, days, schedule), _conditions(n_events)
+    coefficients = _regress(cells.where(f"stop < {len(days)} AND y IS NOT NULL"), conditions)
 
+    terms = [*_NUMERIC_TERMS, *(f"if({condition}, level, 0D)" for condition in conditions)]
     linear = " + ".join(f"{value}D * {term}" for value, term in zip(coefficients, terms))
     held_out = cells.where(f"stop = {len(days)}")
     return held_out.selectExpr("unique_id", "date AS ds", "y", f"greatest({linear}, 0D) AS y_hat")
 
 
-def _regress(rows: DataFrame, terms: Sequence[str], target: str, weight: str) -> np.ndarray:
-    """Weighted least squares from cross products that each task sums over its own rows.
+def _regress(cells: DataFrame, conditions: Sequence[str]) -> np.ndarray:
+    """Least squares, weighted down by the level because a count's variance grows with it.
 
-    ``LinearRegression`` solves the same equations, but reads the rows again for its summary.
+    Among cells that meet the same conditions, all terms are copies of a few variables. So Spark
+    sums only those variables' products per pattern of conditions, not a wide feature vector.
     """
-    size = len(terms) + 1
-
-    def cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
-        for batch in batches:
-            columns = np.array([column.to_numpy() for column in batch.columns])
-            total += (columns[:size] * columns[size]) @ columns[:size].T
-        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
-
-    inputs = rows.selectExpr(*(f"{e} AS x{k}" for k, e in enumerate([*terms, target, weight])))
-    sums = inputs.mapInArrow(cross_products, "cell long, value double").groupBy("cell").sum("value")
-    moments = np.zeros((size, size))
-    for cell, value in sums.collect():
-        moments.flat[cell] = value
+    variables = [*_NUMERIC_TERMS, "level", "y"]
+    pattern = " | ".join(f"if({test}, {1 << bit}L, 0L)" for bit, test in enumerate(conditions))
+    upper = np.triu_indices(len(variables))
+    sums = (
+        cells.selectExpr(
+            f"{pattern} AS pattern",
+            "1 / (1 + level) AS weight",
+            *(f"coalesce(double({variable}), 0D) AS x{k}" for k, variable in enumerate(variables)),
+        )
+        .groupBy("pattern")
+        .agg(*(F.expr(f"sum(weight * x{j} * x{k})") for j, k in zip(*upper)))
+    )
+
+    *numeric, level, target = np.eye(len(variables))
+    moments = np.zeros((len(numeric) + len(conditions) + 1,) * 2)
+    for bits, *products in collect_bounded(sums, MAX_CONDITION_PATTERNS, "patterns"):
+        cross = np.zeros((len(variables),) * 2)
+        cross[upper] = cross.T[upper] = products
+        gated = [level * (bits >> bit & 1) for bit in range(len(conditions))]
+        to_terms = np.array([*numeric, *gated, target])
+        moments += to_terms @ cross @ to_terms.T
     return np.linalg.lstsq(moments[:-1, :-1], moments[:-1, -1], rcond=1e-10)[0]
 
 
@@ -92,8 +107,8 @@ def _schedule(calendar: DataFrame) -> tuple[DataFrame, int]:
     return lookup, len(known)
 
 
-def _terms(n_events: int) -> list[str]:
-    conditions = [
+def _conditions(n_events: int) -> list[str]:
+    return [
         "price IS NULL",
         "delisted",
         "array_contains(paying, state_id)",
@@ -101,14 +116,6 @@ def _terms(n_events: int) -> list[str]:
         *(f"month = {month}" for month in range(2, 13)),
         *(f"events[{k}]" for k in range(n_events)),
     ]
-    return [
-        "1D",
-        "last_week",
-        *UNIT_SPANS,
-        *(f"if({condition}, level, 0D)" for condition in conditions),
-        f"if(abs(price_move) < {MAX_PRICE_MOVE}D, level * price_move, 0D)",
-        "double(level = 0 AND price IS NOT NULL)",
-    ]
 
 
 def _windows(series: DataFrame, n_days: int, horizon: int) -> DataFrame:
@@ -117,11 +124,18 @@ def _windows(series: DataFrame, n_days: int, horizon: int) -> DataFrame:
     sliced = sliced.withColumn("start", F.expr(f"greatest(stop - {horizon}, 0)")).withColumns(
         {name: F.expr(f"slice({name}, start + 1, stop - start)") for name in ("units", "prices")}
     )
-    averaged = sliced.selectExpr(
+    totalled = sliced.selectExpr(
         "*",
-        f"{_mean_before('slice(reverse(units), 1, 7)', 1)} AS last_week",
-        *(f"{_mean_before('units', span)} AS {name}" for name, span in UNIT_SPANS.items()),
-        f"{_mean_before('prices', PRICE_SPAN)} AS usual_price",
+        *_sum_and_count("slice(reverse(units), 1, 7)", "week"),
+        *_sum_and_count("units", "units"),
+        *_sum_and_count("prices", "prices"),
+    )
+    averaged = totalled.withColumns(
+        {
+            "last_week": _mean_before("week", 1),
+            **{name: _mean_before("units", span) for name, span in UNIT_SPANS.items()},
+            "usual_price": _mean_before("prices", PRICE_SPAN),
+        }
     )
     # An average without any value borrows from the next longer one.
     names = ["last_week", *UNIT_SPANS]
@@ -133,14 +147,16 @@ def _windows(series: DataFrame, n_days: int, horizon: int) -> DataFrame:
     )
 
 
-def _mean_before(values: str, span: int) -> str:
-    """The mean of the non-null ``values`` of the ``span`` windows before the current one."""
-    frame = (
-        f"(PARTITION BY {', '.join(SHELF_KEYS)}, unique_id ORDER BY stop"
-        f" ROWS BETWEEN {span} PRECEDING AND 1 PRECEDING)"
-    )
+def _sum_and_count(values: str, name: str) -> tuple[str, str]:
     total = f"aggregate({values}, 0D, (total, value) -> total + coalesce(value, 0))"
-    return f"try_divide(sum({total}) OVER {frame}, sum(size(array_compact({values}))) OVER {frame})"
+    return f"{total} AS {name}_sum", f"size(array_compact({values})) AS {name}_count"
+
+
+def _mean_before(name: str, span: int) -> Column:
+    """The mean over the ``span`` windows before the current one, from ``_sum_and_count``."""
+    # Series are already partitioned by item and store, so this window needs no shuffle.
+    frame = Window.partitionBy(*SHELF_KEYS, "unique_id").orderBy("stop").rowsBetween(-span, -1)
+    return F.try_divide(F.sum(f"{name}_sum").over(frame), F.sum(f"{name}_count").over(frame))
 
 
 def _cells(windows: DataFrame, days: Sequence[Day], schedule: DataFrame) -> DataFrame:

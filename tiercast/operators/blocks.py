@@ -7,7 +7,7 @@ the task that reads them. The slots are plain columns, so sums over them stay in
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType
 
@@ -45,6 +45,20 @@ def sum_slots() -> list[Column]:
     return [F.expr(f"sum({slot}) AS {slot}") for slot in SLOTS]
 
 
+def difference(blocks: DataFrame, keys: Sequence[str], along: str) -> DataFrame:
+    """Replace each value by its change from the key's previous one; the first becomes NaN.
+
+    ``along`` must be an integer or a date, so that blocks do not interleave.
+    """
+    closing = F.lag(F.coalesce(*reversed(SLOTS))).over(Window.partitionBy(*keys).orderBy(along))
+    earlier = [*reversed(SLOTS), "_carried", "double('NaN')"]
+    changes = [
+        f"{slot} - coalesce({', '.join(earlier[WIDTH - k :])}) AS {slot}"
+        for k, slot in enumerate(SLOTS)
+    ]
+    return blocks.withColumn("_carried", closing).selectExpr(*keys, along, *changes)
+
+
 def from_blocks(blocks: DataFrame, keys: Sequence[str], along: str, value: str) -> DataFrame:
     """One row ``(*keys, along, value)`` per filled slot."""
     cells = blocks.select(*keys, along, F.posexplode(_slot_array()).alias("_slot", value))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tiercast.functions.arithmetic import ieee_divide
 from tiercast.functions.literals import array_literal, time_literal
 from tiercast.operators.ordering import exact_medians
-from tiercast.operators.panel import TimeBounds, time_bounds, with_change, within
+from tiercast.operators.panel import TimeBounds, row_changes, time_bounds, within
 from tiercast.runtime import collect_bounded
 
 METRICS = ("mse", "mae", "rmse", "mape", "smape", "wape", "mase", "rmsse")
@@ -80,7 +80,8 @@ def with_actuals(rows: DataFrame, actuals: DataFrame, period: TimeBounds) -> Dat
     Only the actuals inside ``period`` are read, which is a sliver of a long history.
     """
     current = within(actuals, period).groupBy("unique_id", "ds").agg(F.max("y").alias("y"))
-    return rows.join(current, ["unique_id", "ds"])
+    # Panels compress so well that millions of rows would pass for a broadcastable file.
+    return rows.join(current.hint("merge"), ["unique_id", "ds"])
 
 
 def scorable_pairs(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ def naive_scale(train: DataFrame) -> DataFrame:
 
     Gaps are not filled, and changes to or from a null are skipped.
     """
-    by_series = with_change(train).groupBy("unique_id")
+    by_series = row_changes(train).groupBy("unique_id")
     return by_series.agg(
         F.expr("avg(abs(change)) AS scale"), F.expr("avg(change * change) AS squared_scale")
     )
@@ -121,7 +122,7 @@ def naive_scale_by_vintage(history: DataFrame, cutoffs: Sequence[datetime.date])
     each vintage, so the history is read once however many vintages there are.
     """
     first, last = (time_literal(pick(cutoffs, default=None), "date") for pick in (min, max))
-    changes = with_change(history.where(F.col("ds") < last))
+    changes = row_changes(history.where(F.col("ds") < last))
     sums = changes.groupBy("unique_id", F.greatest("ds", F.date_sub(first, 1)).alias("ds")).agg(
         F.expr("count(change) AS n"),
         F.expr("sum(abs(change)) AS absolute"),

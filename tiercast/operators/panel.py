@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from tiercast.functions.frequency import CalendarFrequency, Frequency
 from tiercast.functions.literals import time_literal
@@ -40,18 +41,15 @@ def distinct_panel(panel: DataFrame) -> DataFrame:
 
     Windows and aggregates by series need no further shuffle.
     """
-    # An empty slot means "no row", so a row with a null y travels as NaN.
-    folded = blocks.to_blocks(panel, ["unique_id"], "ds", F.coalesce("y", F.lit(math.nan)))
-    by_series = folded.repartition(task_count(panel.sparkSession), "unique_id")
-    in_order = by_series.sortWithinPartitions("unique_id", "ds")
-    rows = blocks.from_blocks(in_order, ["unique_id"], "ds", "y")
-    return rows.withColumn("y", F.expr("if(isnan(y), NULL, y)"))
+    return _unfold(_fold(panel).sortWithinPartitions("unique_id", "ds"), "y")
 
 
-def with_change(panel: DataFrame) -> DataFrame:
-    """The distinct rows, each with its ``change`` from the series' previous row."""
+def row_changes(panel: DataFrame) -> DataFrame:
+    """Each distinct row's ``change`` from the series' previous row; null if either y is."""
+    if isinstance(panel.schema["ds"].dataType, DateType):
+        return _unfold(blocks.difference(_fold(panel), ["unique_id"], "ds"), "change")
     previous = F.lag("y").over(Window.partitionBy("unique_id").orderBy("ds"))
-    return distinct_panel(panel).withColumn("change", F.col("y") - previous)
+    return distinct_panel(panel).select("unique_id", "ds", (F.col("y") - previous).alias("change"))
 
 
 def fill_gaps(
@@ -137,3 +135,14 @@ def future_dates(panel: DataFrame, horizon: int, freqs: Sequence[str]) -> DataFr
     ends = panel.groupBy("unique_id").agg(F.max("ds").alias("last_ds"))
     steps = ends.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     return steps.select("unique_id", F.inline(F.array(*points)))
+
+
+def _fold(panel: DataFrame) -> DataFrame:
+    """Blocks partitioned by series. An empty slot means no row, so a null y travels as NaN."""
+    folded = blocks.to_blocks(panel, ["unique_id"], "ds", F.coalesce("y", F.lit(math.nan)))
+    return folded.repartition(task_count(panel.sparkSession), "unique_id")
+
+
+def _unfold(folded: DataFrame, value: str) -> DataFrame:
+    rows = blocks.from_blocks(folded, ["unique_id"], "ds", value)
+    return rows.withColumn(value, F.when(~F.isnan(value), F.col(value)))

@@ -66,15 +66,15 @@ def build_hierarchy(
     """
     if spec_name is None:
         panel = sales.revenue_panel(spark.read.parquet(join(input_dir, LONG_TABLE)))
-        series = spark.read.parquet(join(input_dir, SERIES_TABLE))
+        series = members = spark.read.parquet(join(input_dir, SERIES_TABLE))
         spec = read_spec(spark, join(input_dir, SPEC_FILE))
     else:
         panel, series = read_tables(spark, input_dir, "daily_series", "series_attributes")
+        members = nodes.with_unlisted(series, panel)
         spec = read_named_specs(spark, input_dir)[spec_name]
     hierarchy = Hierarchy.from_spec(spec, series.drop("unique_id").columns)
 
-    catalog = nodes.node_catalog(nodes.with_unlisted(series, panel), hierarchy)
-    catalog = write_table(catalog, join(output_dir, NODE_TABLE))
+    catalog = write_table(nodes.node_catalog(members, hierarchy), join(output_dir, NODE_TABLE))
     write_table(nodes.summing_matrix(series, catalog, hierarchy), join(output_dir, SUMMING_MATRIX))
 
     node_panel = aggregate_hierarchy(panel, series, hierarchy)
