@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_odd_tables
+from tiercast.runtime import session_settings
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -47,11 +48,8 @@ def spread_out(spark: SparkSession) -> Iterator[None]:
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with session_settings(spark, settings):
+        yield
 
 
 @pytest.fixture(scope="session")

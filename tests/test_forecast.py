@@ -13,6 +13,7 @@ from tiercast.operators.backtest import training_folds
 from tiercast.operators.forecast import ForecastSettings, forecast
 from tiercast.operators.per_series import apply_per_series
 from tiercast.plans import stages
+from tiercast.runtime import session_settings
 from tiercast.sources.folds import write_fold
 from tiercast.sources.tables import read_table
 
@@ -77,7 +78,9 @@ def test_order_parallelism_and_held_out_values_change_no_forecast(spark, odd_dir
         settings = ForecastSettings("AutoETS", 28, "D", 7, n_partitions)
         return sorted(forecast(training_folds(panel, "D", [28])[28], settings).collect())
 
-    assert run(daily, 1) == run(tampered, 4)
+    expected = run(daily, 1)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert run(tampered, 4) == expected
 
 
 def test_each_fold_gets_its_own_cutoff_and_a_rerun_replaces_it(spark, tmp_path):

@@ -109,6 +109,15 @@ def test_accuracy(odd_dir, deliver):
     assert_matches_sql(table.read(), odd_dir, streams_sql.RUNNING_ACCURACY_SQL)
 
 
+def test_forecasts_beyond_the_horizon_are_quarantined(odd_dir, deliver):
+    start = partial(feeds.keep_accuracy, horizon=20)
+    job, table = deliver(start, "issued_forecasts", "daily_series")
+    issued = read_distinct(odd_dir, "issued_forecasts")
+    too_far = sum((ds - cutoff).days >= 20 for ds, cutoff in zip(issued.ds, issued.cutoff))
+    assert job.tables[feeds.QUARANTINE].read().count() == too_far
+    assert table.read().agg({"n_pairs": "max"}).first()[0] == 20
+
+
 def test_a_table_without_its_checkpoint_is_refused(spark, odd_dir, tmp_path):
     job = StreamJob(spark, str(tmp_path))
     KeyedTable(spark, job.path(feeds.TABLE), ["id"]).upsert(spark.range(1))

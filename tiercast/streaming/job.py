@@ -1,12 +1,11 @@
 """Exactly-once sinks for a group of streaming queries that share an output folder."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tiercast.runtime import task_count
+from tiercast.runtime import session_settings, task_count
 from tiercast.sources import filesystem
 from tiercast.sources.keyed_table import KeyedTable
 
@@ -97,26 +96,11 @@ class StreamJob:
     def _start(self, writer: DataStreamWriter, name: str) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", self._checkpoint(name))
-        with _stream_settings(self.spark):
+        # A query copies the session's settings as it starts.
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        settings["spark.sql.shuffle.partitions"] = str(task_count(self.spark))
+        with session_settings(self.spark, settings):
             self.queries.append(writer.start())
 
     def _checkpoint(self, name: str) -> str:
         return filesystem.join(self.folder, "_checkpoints", name)
-
-
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Settings for a query to copy as it starts; the session gets its own back afterwards."""
-    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
-    settings["spark.sql.shuffle.partitions"] = str(task_count(spark))
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
