@@ -43,6 +43,31 @@ def test_worked_cases(spark, model, history, season_length, expected, used):
     assert set(zip(rows.model, rows.cutoff)) == {(used, day(len(history)))}
 
 
+@pytest.mark.parametrize(
+    ("model", "shortest"), [("AutoETS", 28), ("AutoARIMA", 28), ("HoltWinters", 14)]
+)
+def test_exact_shapes_continue_at_any_length_and_magnitude(spark, model, shortest):
+    shapes = {
+        "falling through zero": lambda t: 10.1 - 0.7 * t,
+        "barely rising": lambda t: 1e7 + 0.01 * t,
+        "tiny line": lambda t: 1e-9 * (t + 1),
+        "one day a week": lambda t: 99.99 * (t % 7 == 3),
+        "negative week": lambda t: -1.1 * (t % 7) ** 2,
+        "faint week": lambda t: 1e6 + 0.01 * (t % 7),
+        "rising week": lambda t: 1e12 * (t + 5 * (t % 7 > 4)),
+    }
+    series = {
+        f"{name}, {n} days": [shape(t) for t in range(n + 28)]
+        for name, shape in shapes.items()
+        for n in (shortest, shortest + 3, 200)
+    }
+    panel = daily_panel(spark, {name: values[:-28] for name, values in series.items()})
+    forecasts = by_series(forecast(panel, ForecastSettings(model, 28, "D", 7)))
+    for name, values in series.items():
+        tolerance = 1e-4 * (max(values) - min(values))
+        assert list(forecasts[name].y_hat) == pytest.approx(values[-28:], abs=tolerance), name
+
+
 @pytest.mark.parametrize(
     "settings", [{"model": "Tarot"}, {"horizon": 0}, {"freq": "X"}, {"season_length": 0}]
 )

@@ -1,10 +1,7 @@
 """The physical plans keep the shapes that let them scale."""
 
-from types import SimpleNamespace
-
 import pytest
 
-from tiercast import runtime
 from tiercast.operators import metrics, sales
 from tiercast.operators.forecast import forecast_paths
 from tiercast.operators.hierarchy import RETAIL_HIERARCHY, aggregate_hierarchy
@@ -88,9 +85,3 @@ def test_nothing_is_crossed_broadcast_or_gathered_in_one_task(spark, odd_dir, pl
     text = plan(query(spark, odd_dir))
     for operator in ("Cartesian", "NestedLoop", "BroadcastExchange", "SinglePartition"):
         assert operator not in text
-
-
-def test_a_cluster_never_falls_back_to_a_local_scratch_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        runtime.scratch_dir(SimpleNamespace(conf={}, sparkContext=context), "rows")

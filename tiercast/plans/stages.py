@@ -15,6 +15,7 @@ from tiercast.operators import backtest, metrics, nodes, sales
 from tiercast.operators.forecast import ForecastSettings, forecast
 from tiercast.operators.hierarchy import Hierarchy, aggregate_hierarchy
 from tiercast.operators.panel import distinct_panel
+from tiercast.runtime import alongside
 from tiercast.sources.csv_files import read_csv, write_csv
 from tiercast.sources.filesystem import join
 from tiercast.sources.folds import list_folds, read_folds, write_fold
@@ -74,13 +75,16 @@ def build_hierarchy(
         spec = read_named_specs(spark, input_dir)[spec_name]
     hierarchy = Hierarchy.from_spec(spec, series.drop("unique_id").columns)
 
-    catalog = write_table(nodes.node_catalog(members, hierarchy), join(output_dir, NODE_TABLE))
-    write_table(nodes.summing_matrix(series, catalog, hierarchy), join(output_dir, SUMMING_MATRIX))
+    def write_structure() -> None:
+        catalog = write_table(nodes.node_catalog(members, hierarchy), join(output_dir, NODE_TABLE))
+        matrix = nodes.summing_matrix(series, catalog, hierarchy)
+        write_table(matrix, join(output_dir, SUMMING_MATRIX))
 
-    node_panel = aggregate_hierarchy(panel, series, hierarchy)
-    if ordered:
-        node_panel = nodes.sort_node_panel(node_panel, catalog)
-    return write_table(node_panel.select("unique_id", "ds", "y"), join(output_dir, NODE_PANEL))
+    with alongside(spark, write_structure):
+        node_panel = aggregate_hierarchy(panel, series, hierarchy)
+        if ordered:
+            node_panel = nodes.sort_node_panel(node_panel, nodes.node_sizes(series, hierarchy))
+        return write_table(node_panel.select("unique_id", "ds", "y"), join(output_dir, NODE_PANEL))
 
 
 def prepare_backtest(

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tiercast.sources import filesystem
@@ -58,6 +60,18 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return fetched
 
 
+@contextmanager
+def alongside(spark: SparkSession, side_job: Callable[[], object]) -> Iterator[None]:
+    """Run small jobs during the block instead of leaving the cluster idle for them.
+
+    The block ends only when ``side_job`` has, and raises its error if it failed.
+    """
+    with ThreadPoolExecutor(1) as pool:
+        outcome = pool.submit(inheritable_thread_target(spark)(side_job))
+        yield
+        outcome.result()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for a while, and then give the session its own back."""
