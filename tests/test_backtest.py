@@ -46,6 +46,14 @@ def test_bad_plans_are_rejected_before_reading(spark, tmp_path, freq, lags):
         stages.prepare_backtest(spark, "nowhere", str(tmp_path), str(tmp_path), freq, lags)
 
 
+def test_a_mistaken_output_path_is_left_untouched(spark, odd_dir, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    panel = f"{odd_dir}/daily_series.parquet"
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        stages.prepare_backtest(spark, panel, str(tmp_path / "train"), str(tmp_path), "D", [1])
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_replacing_folds_drops_all_earlier_rows_of_those_lags_only(spark, tmp_path):
     schema, folder = "lag int, value string", str(tmp_path / "folds")
     folds.replace_folds(frame(spark, [(1, "old"), (1, "older"), (-2, "kept")], schema), folder)

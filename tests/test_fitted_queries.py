@@ -162,3 +162,13 @@ def test_held_out_units_do_not_affect_the_pooled_model(spark, odd_dir):
     assert len(honest) == 28 * sales.count() and honest.y.isna().any()
     assert honest.y_hat.between(0, 100).all()
     assert list(leaked.y_hat) == close(list(honest.y_hat))
+
+
+def test_the_pooled_model_learns_a_weekly_shape_shared_by_all_series(spark, odd_dir):
+    sales, prices, calendar = read_retail_inputs(spark, odd_dir, "parquet")
+    size = "bigint(1 + length(id) % 5)"
+    shaped = {f"d_{n}": F.expr(f"{size} * {1 + n % 7}") for n in range(1, SALES_DAYS + 1)}
+    # Leaves two whole windows to train on, the first of which has no history.
+    kept = sales.withColumns(shaped).drop(*list(shaped)[: SALES_DAYS - 3 * 21])
+    rows = pooled.forecast_holdout(kept, prices.limit(0), calendar, 21).toPandas()
+    assert np.corrcoef(rows.y, rows.y_hat)[0, 1] > 0.9

@@ -118,6 +118,20 @@ def test_forecasts_beyond_the_horizon_are_quarantined(odd_dir, deliver):
     assert table.read().agg({"n_pairs": "max"}).first()[0] == 20
 
 
+def test_a_job_with_an_interval_keeps_running_through_several_batches(spark, odd_dir, tmp_path):
+    landing = str(tmp_path / "landing")
+    read_table(spark, odd_dir, "daily_series").repartition(4).write.parquet(landing)
+    job = StreamJob(spark, str(tmp_path / "job"), interval="100 milliseconds")
+    actuals = read_feed(spark, landing, PANEL, files_per_batch=1)
+    table = feeds.keep_forecasts(job, actuals, WEEKLY_BASELINE)
+    try:
+        job.queries[0].processAllAvailable()
+        assert job.queries[0].isActive and table.version() == 3
+    finally:
+        job.stop()
+    assert_matches_sql(table.read(), odd_dir, streams_sql.CURRENT_FORECASTS_SQL)
+
+
 def test_a_table_without_its_checkpoint_is_refused(spark, odd_dir, tmp_path):
     job = StreamJob(spark, str(tmp_path))
     KeyedTable(spark, job.path(feeds.TABLE), ["id"]).upsert(spark.range(1))

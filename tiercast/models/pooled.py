@@ -40,6 +40,8 @@ _NUMERIC_TERMS = (
     "last_week",
     *UNIT_SPANS,
     f"if(abs(price_move) < {MAX_PRICE_MOVE}D, level * price_move, 0D)",
+    # Series without recent sales get intercepts of their own, so as not to bend the shared one.
+    "double(level = 0)",
     "double(level = 0 AND price IS NOT NULL)",
 )
 
@@ -108,6 +110,7 @@ def _schedule(calendar: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _conditions(n_events: int) -> list[str]:
+    """What can set a day apart; a series is ``delisted`` if its whole window has no price."""
     return [
         "price IS NULL",
         "delisted",

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
+from tiercast.sources import filesystem
+
 MAX_COLUMNS = 200_000
 
 _DIALECT = {
@@ -38,4 +40,5 @@ def read_csv(
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder ``path`` with one CSV file per partition, leaving text untouched."""
+    filesystem.require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").options(**_DIALECT).csv(path)

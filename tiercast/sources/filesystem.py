@@ -27,6 +27,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but an earlier Spark write, whole or broken off."""
+    if is_committed(spark, path):
+        return
+    foreign = [name for name in list_names(spark, path) if not name.startswith(("part-", "_", "."))]
+    if foreign:
+        raise FileExistsError(f"Refusing to replace {path}, which holds {foreign[0]}")
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The total length of the files under ``folder``."""
     system, location = _resolve(spark, folder)

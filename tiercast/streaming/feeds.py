@@ -48,18 +48,19 @@ def keep_node_revenue(
 
     New scans are summed per item, store and day before they are priced and rolled up.
     """
-    table = KeyedTable(job.spark, job.path(TABLE), ["unique_id", "ds"])
+    keys = ["unique_id", "ds"]
 
     def add_revenue(days: DataFrame) -> DataFrame:
+        table = job.tables[TABLE]
         revenue = scans.scanned_node_revenue(days, *inputs, hierarchy)
         if table.version() is None:
             return revenue
-        stored = within(table.read(), time_bounds(days)).selectExpr(*table.keys, "y AS so_far")
+        stored = within(table.read(), time_bounds(days)).selectExpr(*keys, "y AS so_far")
         total = F.expr("y + coalesce(so_far, 0D)")
-        return revenue.join(stored, table.keys, "left").withColumn("y", total).drop("so_far")
+        return revenue.join(stored, keys, "left").withColumn("y", total).drop("so_far")
 
     new_scans = scans.counted_scans(feed)
-    return job.upsert(new_scans, TABLE, table.keys, reduce=scans.daily_units, finish=add_revenue)
+    return job.upsert(new_scans, TABLE, keys, reduce=scans.daily_units, finish=add_revenue)
 
 
 def keep_latest_corrections(

@@ -59,7 +59,7 @@ class StreamJob:
         there is a ``finish``, the result is stored and handed to it as an ordinary table, which it
         may read freely and join with adaptive execution.
         """
-        table = KeyedTable(self.spark, self.path(name), keys)
+        table = self.tables[name] = KeyedTable(self.spark, self.path(name), keys)
         staged_path = filesystem.join(self.folder, "staged", name)
         resuming = filesystem.exists(self.spark, self._checkpoint(name))
         if table.version() is not None and not resuming:
@@ -77,7 +77,6 @@ class StreamJob:
             table.upsert(changes)
 
         self._start(rows.writeStream.outputMode("update").foreachBatch(write_batch), name)
-        self.tables[name] = table
         return table
 
     def wait(self) -> None:
