@@ -5,4 +5,11 @@ built from, ``models`` the forecasters, ``streaming`` the continuous jobs and ``
 ready-made analyses of a folder of tables.
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Functions travel inside the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

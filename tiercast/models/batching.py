@@ -6,19 +6,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-import tiercast
-
 Kernel = Callable[..., Mapping[str, np.ndarray]]
 
-# Functions travel inside the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(tiercast)
-
 
 def run_kernel_per_form(
     kernel: Kernel, schema: str, values: Column | str, forms: Column | str, **options: object

@@ -11,26 +11,33 @@ from tiercast.runtime import collect_bounded, materialize
 
 MAX_MEDIANS = 1_000
 
+# ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
+SERIAL_ROW_BITS = 33
+
 
 def with_position(
     rows: DataFrame, order: Sequence[Column | str], name: str, weight: str | None = None
 ) -> DataFrame:
-    """Add each row's zero-based position in ``order``, which must not tie.
+    """Add each row's zero-based position in ``order``; rows that tie come in any order.
 
     With a ``weight``, a row stands for that many and gets the position of the first. Rows are cut
     into ranges and numbered within them. The ranges are stored first: their bounds come from a
     random sample, so a recomputation after a lost executor would cut them differently.
     """
-    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged, "ranges")
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = materialize(ranged.withColumn("_serial", F.monotonically_increasing_id()), "ranges")
+    ranged = ranged.withColumn("_range", F.shiftright("_serial", SERIAL_ROW_BITS).cast("int"))
 
     size = F.lit(1) if weight is None else F.col(weight)
     sizes = dict(ranged.groupBy("_range").agg(F.sum(size)).collect())
     offsets = accumulate((sizes.get(k, 0) for k in range(max(sizes, default=0))), initial=0)
 
-    earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    position = F.get(array_literal(offsets, "bigint"), "_range") + F.sum(size).over(earlier) - size
-    return ranged.withColumn(name, position).drop("_range")
+    if weight is None:
+        within = F.col("_serial") % 2**SERIAL_ROW_BITS
+    else:
+        within = F.sum(size).over(Window.partitionBy("_range").orderBy("_serial")) - size
+    position = F.get(array_literal(offsets, "bigint"), "_range") + within
+    return ranged.withColumn(name, position).drop("_range", "_serial")
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

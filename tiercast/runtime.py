@@ -11,37 +11,50 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from tiercast.sources import filesystem
 
+# Each stored step splits the hot keys of its joins and gives its shuffle files back at once.
+STEP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give work that costs far more than its input bytes suggest.
 
     Adaptive execution sizes tasks by bytes, which starves model fitting and array explosions.
-    On one machine, tasks beyond the core count only add overhead.
+    On one machine, tasks beyond the core count only add overhead, unless the session asks for them.
     """
     cores = spark.sparkContext.defaultParallelism
-    if _is_local(spark):
+    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         return cores
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root is None:
-        if not _is_local(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.gettempdir()
-    path = filesystem.join(root, f"tiercast-{label}-{uuid.uuid4().hex}")
+    path = _new_scratch_path(spark, label)
     filesystem.make_transient_dir(spark, path)
     return path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into shared storage, where the result outlives any executor."""
-    spark = rows.sparkSession
-    path = filesystem.join(scratch_dir(spark, label), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_dir(rows.sparkSession, label), None)
+
+
+@contextmanager
+def stored_steps(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Yield a ``materialize`` for the steps of a long job, whose tables go when the block ends.
+
+    What is needed after the block must pass through ``materialize``, or an outer block's function.
+    """
+    with filesystem.temporary_dir(spark, _new_scratch_path(spark, label)) as folder:
+        with session_settings(spark, STEP_SETTINGS):
+            yield lambda rows: _write_and_read(rows, folder, "zstd")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -88,5 +101,20 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def _new_scratch_path(spark: SparkSession, label: str) -> str:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root is None:
+        if not _is_local(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.gettempdir()
+    return filesystem.join(root, f"tiercast-{label}-{uuid.uuid4().hex}")
+
+
+def _write_and_read(rows: DataFrame, folder: str, compression: str | None) -> DataFrame:
+    path = filesystem.join(folder, uuid.uuid4().hex)
+    rows.write.parquet(path, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"

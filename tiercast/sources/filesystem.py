@@ -1,5 +1,8 @@
 """Small-file access through Hadoop, so that every path Spark can read works here too."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -71,6 +74,17 @@ def make_transient_dir(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+@contextmanager
+def temporary_dir(spark: SparkSession, path: str) -> Iterator[str]:
+    """Make a folder that did not exist before, and remove it when the block ends."""
+    make_transient_dir(spark, path)
+    try:
+        yield path
+    finally:
+        system, location = _resolve(spark, path)
+        system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
