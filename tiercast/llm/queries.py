@@ -9,9 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast.llm import bpe
+from tiercast.llm.bottom_k import Similarity
 from tiercast.llm.columns import text_or_empty
+from tiercast.llm.line_dedup import dedup_lines
 from tiercast.llm.mixing import MixSettings, plan_mix
+from tiercast.llm.near_dedup import label_near_duplicates
 from tiercast.llm.neighbours import SearchSettings, nearest_neighbours
+from tiercast.llm.pii.detect import find_personal_data, train_span_classifiers
+from tiercast.llm.pii.kinds import BASE_KINDS
 from tiercast.llm.sharding import assign_shards
 from tiercast.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tiercast.llm.url_filter import judge_urls
@@ -29,6 +34,22 @@ URL_RULES = """
 """
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the base kinds."""
+    documents = read_table(spark, data_dir, "documents")
+    found = find_personal_data(documents, train_span_classifiers(documents))
+
+    def listed(spans: str) -> Column:
+        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+
+    counts = [
+        F.expr(f"bigint(size(filter(spans, s -> s.kind = '{kind.name}'))) AS n_{kind.name}")
+        for kind in BASE_KINDS
+    ]
+    base_digest = F.sha2(listed("filter(spans, s -> NOT s.learned)"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, base_digest, listed("spans").alias("spans"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of 150% of the corpus takes, and its source's target."""
     planned = plan_mix(read_table(spark, data_dir, "documents"), SOURCE_MIX)
@@ -47,6 +68,16 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_and_check(read_table(spark, data_dir, "documents")).drop("token_ids")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without later copies of line runs, and which of its lines went."""
+    return dedup_lines(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "text",
+        "aggregate(removed, 0L, (n, run) -> n + run.end - run.start) AS n_removed_lines",
+        "array_join(transform(removed, run -> concat_ws(':', run.start, run.end)), ',') AS removed",
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in a shuffle into 24 shards, with its stored size and its checksum."""
     placed = assign_shards(read_table(spark, data_dir, "documents"), N_SHARDS)
@@ -84,6 +115,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those whose word pairs are at least 80% alike."""
+    documents = read_table(spark, data_dir, "documents")
+    labelled = label_near_duplicates(documents, Similarity(shingle_words=2, threshold=0.8))
+    return labelled.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from the two thirds of the ids that are not held out.
 
