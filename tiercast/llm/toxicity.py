@@ -31,17 +31,20 @@ class TrainingSettings:
 
     About ``max_positives`` toxic and ``max_unlabelled`` other documents are sampled, and each is
     read whole. Terms are words and their stems of ``stem_lengths`` letters. The model gets the
-    ``max_terms`` terms most enriched in toxic text, if their G statistic reaches ``min_evidence``.
+    ``max_terms`` terms with the highest G statistic, of those that reach ``min_evidence`` and are
+    ``min_lift`` times as common in toxic text, or halfway to the most that the prior allows. A unit
+    of weight costs as much as ``sparsity`` missed examples.
     """
 
     max_positives: int = 10_000
     max_unlabelled: int = 30_000
     max_terms: int = 2_000
     min_evidence: float = 8.0
-    stem_lengths: tuple[int, ...] = (4, 6)
+    min_lift: float = 3.0
+    stem_lengths: tuple[int, ...] = (4, 5, 6)
     steps: int = 400
     learning_rate: float = 0.1
-    weight_decay: float = 1e-5
+    sparsity: float = 0.03
 
 
 @dataclass(frozen=True)
@@ -77,7 +80,7 @@ def train_toxicity(
     with stored_steps(unlabelled.sparkSession, "toxicity") as store:
         toxic = _sample(store(positives.select("doc_id", "text")), settings.max_positives, True)
         sample = store(toxic.union(_sample(unlabelled, settings.max_unlabelled, False)))
-        terms = _enriched_terms(sample, settings)
+        terms = _enriched_terms(sample, prior, settings)
         if not terms:
             return ToxicityModel({}, _logit(prior), settings.stem_lengths)
         examples = _sparse_examples(sample, terms, settings.stem_lengths)
@@ -118,7 +121,7 @@ def _sample(documents: DataFrame, size: int, is_positive: bool) -> DataFrame:
     return chosen.select(F.lit(is_positive).alias("positive"), text_or_empty().alias("text"))
 
 
-def _enriched_terms(sample: DataFrame, settings: TrainingSettings) -> list[str]:
+def _enriched_terms(sample: DataFrame, prior: float, settings: TrainingSettings) -> list[str]:
     """The terms that clearly more of the toxic examples hold than chance would have it."""
 
     def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +142,9 @@ def _enriched_terms(sample: DataFrame, settings: TrainingSettings) -> list[str]:
     n, toxic = F.col("n"), F.col("toxic")
     other_part = F.coalesce((n - toxic) * F.log((n - toxic) / (n * (1 - share))), F.lit(0.0))
     evidence = 2 * (toxic * F.log(toxic / (n * share)) + other_part)
-    enriched = holders.where((toxic > n * share) & (evidence >= settings.min_evidence))
+    lift = min(settings.min_lift, (1 + 1 / prior) / 2)
+    is_common_in_toxic = toxic / share >= lift * (n - toxic) / (1 - share)
+    enriched = holders.where(is_common_in_toxic & (evidence >= settings.min_evidence))
     best = enriched.orderBy(evidence.desc(), "term").limit(settings.max_terms)
     return [row.term for row in best.collect()]
 
@@ -162,7 +167,7 @@ def _sparse_examples(sample: DataFrame, terms: list[str], stem_lengths: Iterable
 def _minimize_risk(
     examples: pa.Table, n_terms: int, prior: float, settings: TrainingSettings
 ) -> np.ndarray:
-    """The weights and then the bias, by Adam on the non-negative risk under logistic loss."""
+    """The weights and then the bias, by Adam on the non-negative risk under sigmoid loss."""
     cells = examples["cells"].combine_chunks()
     rows = np.repeat(np.arange(len(cells)), cells.value_lengths().to_numpy())
     columns = cells.flatten().field("column").to_numpy()
@@ -170,18 +175,18 @@ def _minimize_risk(
     positive, counts = examples["positive"].to_numpy(), examples["count"].to_numpy()
     toxic_mass = prior * counts * positive / counts[positive].sum()
     clean_mass = counts * ~positive / counts[~positive].sum() - toxic_mass
+    cost_of_weight = settings.sparsity * prior / counts[positive].sum()
 
     fitted = np.append(np.zeros(n_terms), _logit(prior))
     mean, square = np.zeros_like(fitted), np.zeros_like(fitted)
     for step in range(1, settings.steps + 1):
         margins = np.bincount(rows, values * fitted[columns], len(cells)) + fitted[-1]
         scores = _sigmoid(margins)
-        if clean_mass @ np.logaddexp(0, margins) >= 0:
-            slopes = toxic_mass * (scores - 1) + clean_mass * scores
-        else:
-            slopes = -clean_mass * scores
+        # A negative risk on clean text is overfitting, and the step then goes to undo it.
+        mass = clean_mass - toxic_mass if clean_mass @ scores >= 0 else -clean_mass
+        slopes = mass * scores * (1 - scores)
         by_term = np.bincount(columns, values * slopes[rows], n_terms)
-        gradient = np.append(by_term + settings.weight_decay * fitted[:-1], slopes.sum())
+        gradient = np.append(by_term + cost_of_weight, slopes.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.001 * (gradient**2 - square)
         spread = np.sqrt(square / (1 - 0.999**step)) + 1e-8
