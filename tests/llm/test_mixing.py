@@ -66,8 +66,9 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark):
         assert abs(sum(row.size * len(row.copies) for row in rows) - rows[0].target) <= 20
         assert np.ptp([len(row.copies) for row in rows if row.size]) <= 1
     targets = {source: rows[0].target for source, rows in by_source.items()}
-    assert targets["small"] == 2 * by_source["small"][0].source_size and targets["unwanted"] == 0
-    assert targets[None] == pytest.approx(2 * targets["big"])
+    capped = {source: 2 * by_source[source][0].source_size for source in ("small", None)}
+    rest = sum(row.size for row in plan) - sum(capped.values())
+    assert targets == {**capped, "big": rest, "unwanted": 0}
 
 
 def test_the_mix_is_shuffled_and_the_same_however_the_input_is_spread(spark):

@@ -49,13 +49,16 @@ class SearchSettings:
         if not 1 <= self.projections <= 255 or not 0 < self.miss_rate < 1:
             raise ValueError("Expected 1 to 255 projections and a miss rate between 0 and 1")
 
-    @property
-    def threshold(self) -> int:
+    def threshold(self, n_dimensions: int) -> int:
         """The collisions that a vector needs to be verified."""
-        chance = 2 * NormalDist().cdf(WINDOW_REACH) - 1
-        mean = self.projections * chance
-        collisions = NormalDist(mean, math.sqrt(mean * (1 - chance)))
-        return min(max(1, round(collisions.inv_cdf(self.miss_rate))), self.projections)
+        normal = NormalDist()
+        chance = 2 * normal.cdf(WINDOW_REACH) - 1
+        # The projections of a whole orthogonal set share one length, so their count varies less.
+        in_whole_sets = self.projections - self.projections % n_dimensions
+        steadied = in_whole_sets * 2 * (WINDOW_REACH * normal.pdf(WINDOW_REACH)) ** 2
+        spread = math.sqrt(self.projections * chance * (1 - chance) - steadied)
+        needed = self.projections * chance + normal.inv_cdf(self.miss_rate) * spread
+        return min(max(1, math.floor(needed)), self.projections)
 
 
 class CollisionIndex:
@@ -66,7 +69,7 @@ class CollisionIndex:
     """
 
     def __init__(self, vectors: np.ndarray, settings: SearchSettings) -> None:
-        self.threshold = settings.threshold
+        self.threshold = settings.threshold(vectors.shape[1] + 1)
         scaled = vectors / np.abs(vectors).max()
         self.scaled = scaled / np.linalg.norm(scaled, axis=1).max()
         lift = np.sqrt(np.maximum(0, 1 - np.square(self.scaled).sum(axis=1)))
