@@ -2,15 +2,16 @@
 
 import datetime as dt
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import by_series, daily_panel, data_files, day, frame
+from tests.builders import PANEL, by_series, daily_panel, data_files, day, frame
 from tiercast.models.batching import run_kernel
 from tiercast.operators.backtest import training_folds
-from tiercast.operators.forecast import ForecastSettings, forecast
+from tiercast.operators.forecast import ForecastSettings, forecast, forecast_paths
 from tiercast.operators.per_series import apply_per_series
 from tiercast.plans import stages
 from tiercast.runtime import session_settings
@@ -69,13 +70,39 @@ def test_exact_shapes_continue_at_any_length_and_magnitude(spark, model, shortes
 
 
 @pytest.mark.parametrize(
-    "settings", [{"model": "Tarot"}, {"horizon": 0}, {"freq": "X"}, {"season_length": 0}]
+    "settings",
+    [
+        {"model": "Tarot"},
+        {"horizon": 0},
+        {"freq": "X"},
+        {"season_length": 0},
+        {"model": "HoltWinters"},
+        {"model": "Holt", "model_options": {"max_order": 3}},
+        {"model": "AutoARIMA", "model_options": {"max_order": -1}},
+    ],
 )
 def test_bad_settings_are_rejected_at_once(settings):
     with pytest.raises(ValueError):
         ForecastSettings(**settings)
 
 
+@pytest.mark.parametrize("model", ["Holt", "AutoETS", "AutoARIMA"])
+def test_thirteen_years_on_a_line_are_enough_to_continue_it(spark, model):
+    years = [("a", dt.date(2000 + k, 1, 1), 10.0 + 5 * k) for k in range(13)]
+    rows = by_series(forecast(frame(spark, years, PANEL), ForecastSettings(model, 2, "YS")))["a"]
+    assert list(rows.y_hat) == pytest.approx([75, 80])
+
+
+def test_higher_order_limits_find_a_third_order_process(spark):
+    y = np.random.default_rng(1).normal(size=1_500)
+    for t in range(3, len(y)):
+        y[t] -= 0.7 * y[t - 3]
+    options = {"max_order": 3, "max_differences": 0}
+    settings = ForecastSettings("AutoARIMA", 3, "D", model_options=options)
+    (fit,) = forecast_paths(daily_panel(spark, {"a": y.tolist()}), settings).collect()
+    assert fit.orders[:2] == [3, 0] and fit.ar == pytest.approx([0, 0, -0.7], abs=0.08)
+
+
 def test_without_a_fallback_an_unfitted_series_fails_the_job(spark):
     settings = ForecastSettings("SeasonalNaive", 1, "D", 7, fallback=False)
     with pytest.raises(PySparkException, match="cannot be fitted to series short"):
@@ -153,3 +180,14 @@ def test_a_failing_routine_falls_back_or_fails_the_job(spark):
     assert sorted(rescued.collect()) == [("bad", -1), ("good", 0.5)]
     with pytest.raises(PySparkException, match="ZeroDivisionError"):
         apply_per_series(panel, inverse, "x double").collect()
+
+
+def test_a_malformed_result_falls_back_for_its_series_only(spark):
+    def routine(history):
+        results = [pd.DataFrame({"x": [1]}), pd.DataFrame({"x": ["text"]}), history, None]
+        return results[int(history.y[0])]
+
+    panel = daily_panel(spark, {"good": [0], "mistyped": [1], "misnamed": [2], "nothing": [3]})
+    options = {"n_partitions": 1, "fallback": lambda history: history.assign(x=-1.0)}
+    found = dict(apply_per_series(panel, routine, "x double", **options).collect())
+    assert found == {"good": 1, "mistyped": -1, "misnamed": -1, "nothing": -1}

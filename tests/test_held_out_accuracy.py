@@ -4,11 +4,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.builders import by_series, read_distinct, training_histories
+from tests.builders import by_series, day, frame, read_distinct, training_histories
 from tests.compare import connect
+from tiercast.models import pooled
 from tiercast.queries import forecasting, runs
 from tiercast.queries.common_sql import RETAIL_NODES
 from tiercast.queries.forecasting_sql import BASELINE_FORECASTS_SQL
+from tiercast.sources.tables import SCHEMAS
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +45,14 @@ def test_model_beats_repeating_the_last_week(spark, generated_dir, query):
     assert error_relative_to_last_week(query(spark, generated_dir), generated_dir, 28) < 1
 
 
+def test_no_form_fits_worse_than_one_that_it_contains(spark, generated_dir):
+    fits = forecasting.ets_model_selection(spark, generated_dir).toPandas()
+    pairs = fits.merge(fits, on=["unique_id", "error_type"], suffixes=("", "_inner"))
+    for part in ("trend_type", "season_type"):
+        pairs = pairs.query(f"{part}_inner == 'N' or {part}_inner == {part}")
+    assert len(pairs) > len(fits) and (pairs.loss <= pairs.loss_inner + 0.01).all()
+
+
 def test_model_comparison_ranks_smoothing_above_the_exactly_scored_baseline(spark, generated_dir):
     with connect(generated_dir) as database:
         (expected,) = database.sql(f"""
@@ -67,6 +77,27 @@ def test_pooled_model_beats_the_last_week_and_the_recent_mean(spark, generated_d
         assert ((rows.y - rows.y_hat) ** 2).sum() < np.nansum((held_out - baseline) ** 2)
 
 
+def test_pooled_model_learns_the_effect_of_a_deep_discount(spark):
+    # Every ninth week an item costs 70% less and sells three times as much.
+    on_offer = (np.arange(27)[:, None] + np.arange(40)) % 9 == 0
+    units = pd.DataFrame(np.where(on_offer, 30, 10).repeat(7, axis=1)).add_prefix("d_")
+    items = [f"item{k}" for k in range(len(units))]
+    wide = units.assign(id=items, item_id=items, dept_id="D", cat_id="C", store_id="S", state_id="X")
+    prices = [("S", items[k], week, 3.0 if low else 10.0) for (k, week), low in np.ndenumerate(on_offer)]
+    calendar = [(f"d_{t}", day(t), t // 7, t % 7 + 1, 1, None, None) for t in range(280)]
+    calendar_schema = (
+        "d string, date date, wm_yr_wk long, wday long, month long,"
+        " event_type_1 string, event_type_2 string"
+    )
+    rows = pooled.forecast_holdout(
+        spark.createDataFrame(wide),
+        frame(spark, prices, SCHEMAS["sell_prices"]),
+        frame(spark, calendar, calendar_schema),
+        horizon=28,
+    ).toPandas()
+    assert rows.groupby("y").y_hat.mean().to_dict() == pytest.approx({10: 10, 30: 30}, rel=0.1)
+
+
 def test_future_forecast_continues_every_node(spark, generated_dir):
     with connect(generated_dir) as database:
         revenue = database.sql(f"WITH {RETAIL_NODES} SELECT * FROM retail_nodes").df()

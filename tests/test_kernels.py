@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from tiercast.models.ets import FORMS
-from tiercast.models.kernels import arima, blending, decomposition, smoothing, theta
+from tiercast.models.kernels import arima, blending, decomposition, smoothing, solver, theta
 
 WEEKLY = {"season_length": 7, "horizon": 10}
 
@@ -57,6 +57,15 @@ def test_smoothing_reports_what_its_parameters_give(error, trend, season):
         assert 0 <= fit.get("beta", 0) <= fit["alpha"] <= 1 - fit.get("gamma", 0) + 1e-12
 
 
+def test_the_solver_follows_a_long_curved_valley_to_its_end():
+    def residuals(histories, points):
+        return [np.stack([100 * (y - x * x), 1 - x, 0.01 + 0 * x]) for x, y in points.swapaxes(1, 2)]
+
+    starts = np.array([[[-3.0, 9.0]]])
+    best, _ = solver.minimize(residuals, [np.zeros(3)], [starts], [smoothing.UNBOUNDED] * 2)
+    assert best[0] == pytest.approx([1, 1], abs=1e-3)
+
+
 def test_smoothing_recovers_the_weight_of_its_own_process():
     shocks = np.random.default_rng(3).normal(size=4000)
     y = 50 + shocks + 0.4 * (shocks.cumsum() - shocks)

@@ -12,16 +12,20 @@ from pyspark.sql import functions as F
 from tiercast.functions.literals import array_literal
 from tiercast.models.batching import run_kernel, run_kernel_per_form
 from tiercast.models.kernels.arima import choose_differences, fit_arma
-from tiercast.models.training import MIN_HISTORY, TrainingSet, aicc, is_constant, with_best_fit
+from tiercast.models.training import TrainingSet, aicc, is_constant, with_best_fit
 
-MIN_ARIMA_HISTORY = 2 * MIN_HISTORY
+# Differences and seasonal lags use up the first weeks of a daily series.
+MIN_ARIMA_WEEKS = 4
 
 
-def auto_arima(training: TrainingSet, max_order: int = 2, max_seasonal_order: int = 1) -> DataFrame:
+def auto_arima(
+    training: TrainingSet, max_order: int = 2, max_seasonal_order: int = 1, max_differences: int = 2
+) -> DataFrame:
     """Forecast with the best model, and show it multiplied out, differences included.
 
     The model is ``y(t) = intercept + sum(ar[j] * y(t-j)) + sum(ma[j] * e(t-j)) + e(t)`` with j
-    from 1, and ``orders`` is ``[p, d, q, P, D, Q]``.
+    from 1, and ``orders`` is ``[p, d, q, P, D, Q]``. The limits are those of p and q, of P and Q,
+    and of d + D; ``ForecastSettings.model_options`` sets them.
     """
     m = training.season_length
     fits = run_kernel_per_form(
@@ -33,13 +37,13 @@ def auto_arima(training: TrainingSet, max_order: int = 2, max_seasonal_order: in
         horizon=training.horizon,
     )
     series = (
-        _differenced(training, max_order + m * max_seasonal_order)
+        _differenced(training, max_order + m * max_seasonal_order, max_differences)
         .withColumn("forms", F.filter(_forms(m, max_order, max_seasonal_order), _suits))
         .withColumn("fits", fits)
     )
     best = with_best_fit(series, lambda form, fit: aicc(fit.loss, form.k, F.col("rest")))
 
-    repeated = F.when(F.expr(f"constant AND n >= {MIN_ARIMA_HISTORY}"), training.repeat_last())
+    repeated = F.when(F.expr("constant AND long_enough"), training.repeat_last())
     orders = "array(form.p, d.plain, form.q, form.seasonal_p, d.seasonal, form.seasonal_q)"
     return training.result(
         best.withColumn("ar", _ar_with_differences()),
@@ -69,7 +73,7 @@ def _extension(horizon: int) -> Column:
     return F.expr(f"reverse(slice({extended}, 1, {horizon}))")
 
 
-def _differenced(training: TrainingSet, max_ar_lag: int) -> DataFrame:
+def _differenced(training: TrainingSet, max_ar_lag: int, max_differences: int) -> DataFrame:
     """Histories with their differences ``d`` at ``lags``, which leave ``rest`` stationary values.
 
     ``recent`` holds the values that a forecast can reach back to, newest first.
@@ -78,8 +82,9 @@ def _differenced(training: TrainingSet, max_ar_lag: int) -> DataFrame:
     orders = run_kernel(
         choose_differences,
         "plain int, seasonal int",
-        F.expr(f"if(constant OR n < {MIN_ARIMA_HISTORY}, NULL, history)"),
+        F.expr("if(long_enough AND NOT constant, history, NULL)"),
         season_length=m,
+        max_differences=max_differences,
     )
     difference = (
         "(y, lag) -> zip_with(slice(y, lag + 1, size(y) - lag), slice(y, 1, size(y) - lag),"
@@ -88,6 +93,7 @@ def _differenced(training: TrainingSet, max_ar_lag: int) -> DataFrame:
     return (
         training.histories()
         .withColumn("constant", is_constant())
+        .withColumn("long_enough", F.col("n") >= training.min_history(2, MIN_ARIMA_WEEKS))
         .withColumn("d", orders)
         .selectExpr(
             "*",

@@ -15,19 +15,26 @@ Kernel = Callable[..., Mapping[str, np.ndarray]]
 
 
 def run_kernel_per_form(
-    kernel: Kernel, schema: str, values: Column | str, forms: Column | str, **options: object
+    kernel: Kernel,
+    schema: str,
+    values: Column | str,
+    forms: Column | str,
+    *,
+    takes_notes: bool = False,
+    **options: object,
 ) -> Column:
     """An array with a struct of ``kernel``'s outputs for each of a row's ``forms``.
 
     The kernel gets a list of ``values`` arrays, and a form's fields and the ``options`` by name.
     All rows of a batch that share a form are fitted in a single call. A struct is null where
-    ``values`` is null, the kernel raises a numerical error or an output is not finite.
+    ``values`` is null, the kernel raises a numerical error or an output is not finite. A kernel
+    that ``takes_notes`` also gets ``notes``, one dictionary per row that lasts from form to form.
     """
     fit_type = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(fit_type)
 
     def fit(arrays: pa.Array, form_lists: pa.Array) -> pa.Array:
-        return _fit_batch(partial(kernel, **options), arrow_type, arrays, form_lists)
+        return _fit_batch(partial(kernel, **options), arrow_type, arrays, form_lists, takes_notes)
 
     encoded = F.transform(forms, lambda form: F.to_json(form))
     return F.arrow_udf(fit, ArrayType(fit_type))(values, encoded)
@@ -44,7 +51,11 @@ def to_numpy_rows(arrays: pa.Array) -> list[np.ndarray]:
 
 
 def _fit_batch(
-    kernel: Kernel, arrow_type: pa.StructType, arrays: pa.Array, form_lists: pa.Array
+    kernel: Kernel,
+    arrow_type: pa.StructType,
+    arrays: pa.Array,
+    form_lists: pa.Array,
+    takes_notes: bool,
 ) -> pa.Array:
     values = to_numpy_rows(arrays)
     counts = form_lists.value_lengths().fill_null(0).to_numpy()
@@ -56,11 +67,17 @@ def _fit_batch(
     candidates = candidates[arrays.is_valid().to_numpy(zero_copy_only=False)[rows[candidates]]]
     codes = forms.indices.to_numpy()[candidates]
 
+    notes = [{} for _ in values]
+
+    def fit(form: dict, group: np.ndarray) -> Mapping[str, np.ndarray]:
+        extra = {"notes": [notes[row] for row in rows[group]]} if takes_notes else {}
+        return kernel([values[row] for row in rows[group]], **form, **extra)
+
     fits = [pa.nulls(1, arrow_type)]
     fit_number = np.zeros(len(rows), dtype=np.int64)
     for code, form in enumerate(forms.dictionary.to_pylist()):
-        group = {k: values[rows[k]] for k in candidates[codes == code]}
-        for fitted, outputs in _fit_group(partial(kernel, **json.loads(form)), group):
+        group = candidates[codes == code]
+        for fitted, outputs in _fit_group(partial(fit, json.loads(form)), group):
             columns = [outputs[field.name] for field in arrow_type]
             finite = np.isfinite(np.column_stack(columns)).all(axis=1)
             fit_number[fitted] = finite * (sum(map(len, fits)) + np.arange(len(fitted)))
@@ -70,17 +87,19 @@ def _fit_batch(
 
 
 def _fit_group(
-    kernel: Kernel, group: dict[int, np.ndarray]
-) -> Iterator[tuple[list[int], Mapping[str, np.ndarray]]]:
+    fit: Kernel, group: np.ndarray
+) -> Iterator[tuple[np.ndarray, Mapping[str, np.ndarray]]]:
     """Fit candidates together, or one by one after an error so that it costs only its own."""
+    if not len(group):
+        return
     try:
         with np.errstate(all="ignore"):
-            outputs = kernel(list(group.values()))
+            outputs = fit(group)
     except (ArithmeticError, np.linalg.LinAlgError):
-        for candidate in group if len(group) > 1 else ():
-            yield from _fit_group(kernel, {candidate: group[candidate]})
+        for single in group[:, None] if len(group) > 1 else ():
+            yield from _fit_group(fit, single)
     else:
-        yield list(group), outputs
+        yield group, outputs
 
 
 def _to_arrow(column: np.ndarray) -> pa.Array:

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from tiercast.functions.literals import array_literal
 from tiercast.models.batching import run_kernel_per_form
 from tiercast.models.kernels.smoothing import fit_ets, fit_slot_level
-from tiercast.models.training import MIN_HISTORY, TrainingSet, aicc, is_constant, with_best_fit
+from tiercast.models.training import TrainingSet, aicc, is_constant, with_best_fit
 
 Form = tuple[str, str, str]
 
 # An additive error with a multiplicative season is numerically unstable, and is left out.
+# A form comes after those that it contains, so that its search can start from their optima.
 FORMS: tuple[Form, ...] = tuple(
     (error, trend, season)
     for error in ("A", "M")
@@ -30,7 +31,8 @@ _TREND_FIELDS = "alpha double, beta double, level0 double, trend0 double, sse do
 
 def auto_ets(training: TrainingSet) -> DataFrame:
     """Forecast with the best of ``FORMS``; a constant history needs no fit to be repeated."""
-    repeated = F.when(F.expr(f"constant AND n >= {MIN_HISTORY}"), training.repeat_last())
+    shortest = training.min_history(_parameter_count("N", "N", training.season_length))
+    repeated = F.when(F.expr(f"constant AND n >= {shortest}"), training.repeat_last())
     path = F.coalesce("fit.path", repeated)
     return training.result(_search(training), path, "form", F.expr("scores[best] AS aicc"))
 
@@ -81,19 +83,20 @@ def seasonal_smoothing(training: TrainingSet) -> DataFrame:
 
 def _search(training: TrainingSet) -> DataFrame:
     series = training.histories().withColumn("constant", is_constant())
-    forms = F.when(~F.col("constant"), _suitable(FORMS, training.season_length))
+    forms = F.when(~F.col("constant"), _suitable(FORMS, training))
     series = series.withColumn("forms", forms).withColumn("fits", _fits(training, "loss double"))
     return with_best_fit(series, lambda form, fit: aicc(fit.loss, form.k, F.col("n")))
 
 
 def _fit_one_form(training: TrainingSet, form: Form, fields: str) -> DataFrame:
-    series = training.histories().withColumn("forms", _suitable([form], training.season_length))
+    series = training.histories().withColumn("forms", _suitable([form], training))
     series = series.withColumn("fit", F.get(_fits(training, fields), 0))
     return series.select(*training.keys, "last_ds", "last_value", "fit.*")
 
 
-def _suitable(forms: Sequence[Form], season_length: int) -> Column:
+def _suitable(forms: Sequence[Form], training: TrainingSet) -> Column:
     """The forms that a history is long enough for and whose signs allow it."""
+    season_length = training.season_length
     counted = [
         {"error": e, "trend": t, "season": s, "k": _parameter_count(t, s, season_length)}
         for e, t, s in forms
@@ -103,7 +106,7 @@ def _suitable(forms: Sequence[Form], season_length: int) -> Column:
     def suits(form: Column) -> Column:
         additive = (form.error == "A") & (form.season != "M")
         return (
-            (F.col("n") >= F.greatest(F.lit(MIN_HISTORY), form.k + 2))
+            (F.col("n") >= F.greatest(F.lit(training.min_history(0)), form.k + 2))
             & ((form.season == "N") | F.expr(f"n >= {2 * season_length}"))
             & (additive | F.expr("array_min(history) > 0"))
         )
@@ -118,6 +121,7 @@ def _fits(training: TrainingSet, fields: str) -> Column:
         f"path array<double>, {fields}",
         "history",
         F.transform("forms", lambda form: form.dropFields("k")),
+        takes_notes=True,
         season_length=training.season_length,
         horizon=training.horizon,
     )

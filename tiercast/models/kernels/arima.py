@@ -21,8 +21,6 @@ STRONG_SEASON = 0.64
 # The 5% critical value of the KPSS test of level stationarity (Kwiatkowski et al., 1992).
 KPSS_CRITICAL_VALUE = 0.463
 
-MAX_DIFFERENCES = 2
-
 # Partial autocorrelations inside (-1, 1) keep a polynomial stationary or invertible.
 PARTIAL_BOUNDS = (-0.995, 0.995)
 
@@ -30,13 +28,15 @@ PARTIAL_BOUNDS = (-0.995, 0.995)
 START_PARTIALS = ((0.1, -0.1), (0.0, 0.8), (0.95, 0.8))
 
 
-def choose_differences(histories: Histories, *, season_length: int) -> dict[str, np.ndarray]:
+def choose_differences(
+    histories: Histories, *, season_length: int, max_differences: int = 2
+) -> dict[str, np.ndarray]:
     """The seasonal (D) and then the plain (d) differences that make each history stationary."""
     plain, seasonal = np.zeros((2, len(histories)), dtype=np.int32)
     for k, values in enumerate(rescale(histories)[0]):
-        if _is_strongly_seasonal(values, season_length):
+        if max_differences and _is_strongly_seasonal(values, season_length):
             seasonal[k], values = 1, values[season_length:] - values[:-season_length]
-        while plain[k] + seasonal[k] < MAX_DIFFERENCES and _has_unit_root(values):
+        while plain[k] + seasonal[k] < max_differences and _has_unit_root(values):
             plain[k], values = plain[k] + 1, np.diff(values)
     return {"plain": plain, "seasonal": seasonal}
 
@@ -68,7 +68,7 @@ def fit_arma(
     starts[..., 0] = [[w.mean() if constant else 0.0] for w in histories]
     bounds = [(-np.inf, np.inf) if constant else (0.0, 0.0), *[PARTIAL_BOUNDS] * sum(orders)]
     residuals = partial(_residuals, orders, season_length)
-    best, sse = minimize(residuals, histories, starts, bounds)
+    best, sse = minimize(residuals, histories, [starts], bounds)
 
     ar, seasonal_ar, ma, seasonal_ma = _polynomials(orders, best)
     ar = _multiply_out(ar, seasonal_ar, season_length)

@@ -1,7 +1,8 @@
 """Exponential smoothing in error-correction form (Hyndman, Koehler, Snyder and Grose, 2002)."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from operator import add, itemgetter
 
 import numpy as np
 
@@ -26,18 +27,35 @@ GRID_ALPHAS = np.arange(1, 100) / 100
 
 
 def fit_ets(
-    histories: Histories, *, error: str, trend: str, season: str, season_length: int, horizon: int
+    histories: Histories,
+    *,
+    error: str,
+    trend: str,
+    season: str,
+    season_length: int,
+    horizon: int,
+    notes: Sequence[dict] | None = None,
 ) -> dict[str, np.ndarray]:
-    """Fit the weights and initial states of one form by maximum likelihood, and forecast."""
+    """Fit the weights and initial states of one form by maximum likelihood, and forecast.
+
+    ``notes`` holds, per history, the optimum of each form fitted so far, and gains this one. The
+    search may start from those of the forms that this one contains, and so never does worse.
+    """
     histories, scales = rescale(histories)
+    notes = notes or [{} for _ in histories]
     bounds = _search_bounds(trend, season, season_length)
-    starts = [_starts(history, trend, season, season_length) for history in histories]
+    cold = [_starts(history, trend, season, season_length) for history in histories]
+    warm = [_warm_starts(own[0], note, error, trend, season) for own, note in zip(cold, notes)]
+    # A damped trend often has one optimum near the simpler forms and another far from them.
+    searches = [cold, warm] if trend == "Ad" else [list(map(add, cold, warm))]
     best, sse = minimize(
         partial(_residuals, list(bounds), error, season),
         histories,
-        np.array([[[start[name] for name in bounds] for start in row] for row in starts]),
+        [np.array([[itemgetter(*bounds)(s) for s in row] for row in rows]) for rows in searches],
         list(bounds.values()),
     )
+    for note, optimum in zip(notes, best):
+        note[error, trend, season] = dict(zip(bounds, optimum))
 
     fitted = _model_parameters(list(bounds), season, best)
     lengths = np.array([len(history) for history in histories])
@@ -183,3 +201,18 @@ def _starts(
     adaptive = [common | {"alpha": alpha, "level0": first_level} for alpha in START_ALPHAS]
     drifting = [start | {"beta_share": 0.05, "gamma_share": 0.03} for start in adaptive[1:3]]
     return [rigid, *adaptive, *(drifting if (trend, season) != ("N", "N") else [])]
+
+
+def _warm_starts(
+    cold: dict[str, float], optima: dict, error: str, trend: str, season: str
+) -> list[dict[str, float]]:
+    """The optima of related forms, with the components that they lack neutral or estimated."""
+    neutral = {name: float(season == "M") for name in cold if name.startswith("season_")}
+    trendless, seasonless = optima.get((error, "N", season), {}), optima.get((error, trend, "N"), {})
+    return [
+        cold | {"trend0": 0.0} | trendless,
+        cold | neutral | seasonless,
+        cold | seasonless | trendless,
+        cold | optima.get((error, "A", season), {}),
+        cold | optima.get(("A", trend, season), {}),
+    ]

@@ -15,11 +15,17 @@ Histories = Sequence[np.ndarray]
 Residuals = Callable[[Histories, np.ndarray], Iterable[np.ndarray]]
 
 MAX_CELLS = 3_500_000
-MAX_ITERATIONS = 15
 PROBE = 1e-6
 
 # A search ends once n * ln(sse) can gain no more than this; AICc charges 2 per parameter.
-LOSS_TOLERANCE = 0.1
+LOSS_TOLERANCE = 1e-3
+
+# The (damping, length) of the steps that are tried together where the plain one disappoints.
+PLAIN_DAMPING = 1e-5
+STEP_LADDER = (
+    *((PLAIN_DAMPING, length) for length in (4.0, 2.0, 0.6, 0.3, 0.1)),
+    *((damping, 1.0) for damping in (1e-2, 1e-1, 1.0, 1e1, 1e2, 1e4)),
+)
 
 # Errors below this share of a series' magnitude are rounding noise.
 NOISE = 1e-10
@@ -54,35 +60,77 @@ def gaussian_loss(histories: Histories, sse: np.ndarray, scales: np.ndarray) ->
 def minimize(
     residuals: Residuals,
     histories: Histories,
-    starts: np.ndarray,
+    searches: Sequence[np.ndarray],
     bounds: Sequence[tuple[float, float]],
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Levenberg-Marquardt from each series' best start; returns its parameters and their sse."""
-    lower, upper = np.array(bounds).reshape(-1, 2).T
+    """Each series' best parameters and their sse.
+
+    A search is an (S, K, P) array of starts. It descends from the best of a series' K starts, and
+    the lowest end of all searches wins.
+    """
+    starts = np.stack([_best_of(residuals, histories, search) for search in searches], axis=1)
+    repeated = [history for history in histories for _ in searches]
+    box = np.array(bounds).reshape(-1, 2).T
+    ends, sse = _descend(residuals, repeated, starts.reshape(len(repeated), -1), box)
+    winners = np.nan_to_num(sse, nan=np.inf).reshape(-1, len(searches)).argmin(axis=1)
+    winners += np.arange(len(histories)) * len(searches)
+    return ends[winners], sse[winners]
+
+
+def _descend(
+    residuals: Residuals, histories: Histories, best: np.ndarray, box: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Levenberg-Marquardt, which improves ``best`` within the lower and upper bounds in ``box``.
+
+    A search has converged when the undamped step promises less than ``LOSS_TOLERANCE``, or when no
+    step of the ladder gains that much. Every other iteration gains more, and the loss has a floor,
+    so all searches end without a limit on their iterations.
+    """
     lengths = np.array([len(history) for history in histories])
-    active = np.arange(len(histories))
 
-    start_sse = [(r.T @ r).diagonal() for r in _evaluate(residuals, histories, starts)]
-    best = starts[active, np.nan_to_num(start_sse, nan=np.inf).argmin(axis=1)]
+    def of(series: np.ndarray) -> Histories:
+        return [histories[k] for k in series]
+
+    def move_if_better(series: np.ndarray, trials: np.ndarray) -> None:
+        trial_moments = _moments(residuals, of(series), trials)
+        better = trial_moments[:, 0, 0] < moments[series, 0, 0]
+        best[series[better]], moments[series[better]] = trials[better], trial_moments[better]
+
     moments = _moments(residuals, histories, best)
-    damping = np.full(len(histories), 1e-3)
-
-    for _ in range(MAX_ITERATIONS):
-        step, gain = _step(moments[active], damping[active], best[active], lower, upper)
-        sse, n = moments[active, 0, 0], lengths[active]
-        unsettled = (n * gain > LOSS_TOLERANCE * sse) & (sse > n * NOISE**2)
-        active = active[unsettled]
-        if not len(active):
+    active, erratic = np.arange(len(histories)), np.zeros(len(histories), bool)
+    while len(active):
+        step, promised = _step(moments[active], PLAIN_DAMPING, best[active], *box)
+        sse = moments[active, 0, 0]
+        least_gain = LOSS_TOLERANCE * sse / lengths[active]
+        unsettled = (promised > least_gain) & (sse > lengths[active] * NOISE**2)
+        if not unsettled.any():
             break
-        trial = np.clip(best[active] + step[unsettled], lower, upper)
-        trial_moments = _moments(residuals, [histories[k] for k in active], trial)
-        better = trial_moments[:, 0, 0] < moments[active, 0, 0]
-        best[active[better]] = trial[better]
-        moments[active[better]] = trial_moments[better]
-        damping[active] = np.where(better, damping[active] / 4, damping[active] * 8 + 0.1)
+        trials = np.clip(best[active] + step, *box)
+        searched = unsettled & erratic[active]
+        if searched.any():
+            some = active[searched]
+            trials[searched] = _best_of(residuals, of(some), _ladder(moments[some], best[some], box))
+        move_if_better(active[unsettled], trials[unsettled])
+
+        gain = sse - moments[active, 0, 0]
+        erratic[active] = (np.abs(gain - promised) > promised / 2) | (gain <= least_gain)
+        active = active[unsettled & ~(searched & (gain <= least_gain))]
     return best, moments[:, 0, 0]
 
 
+def _best_of(residuals: Residuals, histories: Histories, trials: np.ndarray) -> np.ndarray:
+    """Each series' trial with the least squared error."""
+    sse = [np.einsum("tk,tk->k", r, r) for r in _evaluate(residuals, histories, trials)]
+    return trials[np.arange(len(trials)), np.nan_to_num(sse, nan=np.inf).argmin(axis=1)]
+
+
+def _ladder(moments: np.ndarray, points: np.ndarray, box: np.ndarray) -> np.ndarray:
+    """Where the plain step and each of ``STEP_LADDER`` lead."""
+    rungs = ((PLAIN_DAMPING, 1.0), *STEP_LADDER)
+    steps = {damping: _step(moments, damping, points, *box)[0] for damping in dict(rungs)}
+    return np.stack([np.clip(points + n * steps[damping], *box) for damping, n in rungs], axis=1)
+
+
 def _evaluate(
     residuals: Residuals, histories: Histories, trials: np.ndarray
 ) -> Iterator[np.ndarray]:
@@ -106,18 +154,22 @@ def _moments(residuals: Residuals, histories: Histories, points: np.ndarray) ->
 
 
 def _step(
-    moments: np.ndarray,
-    damping: np.ndarray,
-    points: np.ndarray,
-    lower: np.ndarray,
-    upper: np.ndarray,
+    moments: np.ndarray, damping: float, points: np.ndarray, lower: np.ndarray, upper: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The damped Gauss-Newton step over parameters not held by a bound, and its expected gain."""
+    """The damped Gauss-Newton step over parameters not held by a bound, and the gain it promises."""
     moments = np.where(np.isfinite(moments).all(axis=(1, 2), keepdims=True), moments, 0.0)
     gradient, curvature = moments[:, 0, 1:], moments[:, 1:, 1:]
     spread = np.sqrt(np.einsum("sii->si", curvature) + 1e-6 * moments[:, :1, 0] + NOISE**2)
-    free = np.where(gradient > 0, points > lower, points < upper) / spread
-    system = curvature * free[:, :, None] * free[:, None]
-    system += (damping[:, None, None] + 1e-9) * np.eye(points.shape[1])
-    step = -free * np.linalg.solve(system, (free * gradient)[..., None])[..., 0]
-    return step, -(step * gradient).sum(axis=1)
+
+    def solve(is_free: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+        free = is_free / spread
+        system = curvature * free[:, :, None] * free[:, None] + damping * np.eye(points.shape[1])
+        return -free * np.linalg.solve(system, (free * slopes)[..., None])[..., 0]
+
+    is_free = np.where(gradient > 0, points > lower, points < upper)
+    step = solve(is_free, gradient)
+    # Parameters that would cross a bound stop at it, and the others make up for that.
+    crossing = (points + step < lower) | (points + step > upper)
+    stopped = crossing * (np.clip(points + step, lower, upper) - points)
+    rest = solve(is_free & ~crossing, gradient + np.einsum("sij,sj->si", curvature, stopped))
+    return stopped + rest, -(step * gradient).sum(axis=1)

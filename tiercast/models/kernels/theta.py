@@ -38,7 +38,7 @@ def fit_theta(
         [(alpha, share * z[:START_LEVEL_POINTS].mean(), STANDARD_WEIGHT) for alpha in START_ALPHAS]
         for z in adjusted
     ]
-    best, sse = minimize(partial(_residuals, dynamic), adjusted, np.array(starts), bounds)
+    best, sse = minimize(partial(_residuals, dynamic), adjusted, [np.array(starts)], bounds)
 
     ahead = np.array([np.resize(f, len(z) + horizon)[len(z) :] for z, f in zip(adjusted, factors)])
     paths = np.array([_extend(z, *point, dynamic, horizon) for z, point in zip(adjusted, best)])

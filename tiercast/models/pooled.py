@@ -31,15 +31,14 @@ MAX_CONDITION_PATTERNS = 100_000
 UNIT_SPANS = {"recent": 1, "medium": 3, "long": 13}
 PRICE_SPAN = 2
 
-# A price further from its usual value than this, in logs, is taken for a data error.
-MAX_PRICE_MOVE = 1.0
-
 # The terms that are numbers. Each condition adds another: the level where it holds, else 0.
 _NUMERIC_TERMS = (
     "1D",
     "last_week",
     *UNIT_SPANS,
-    f"if(abs(price_move) < {MAX_PRICE_MOVE}D, level * price_move, 0D)",
+    "level * price_move",
+    # Only prices near nothing or far above the usual reach this term, so they learn their own effect.
+    "level * pow(price_move, 5)",
     # Series without recent sales get intercepts of their own, so as not to bend the shared one.
     "double(level = 0)",
     "double(level = 0 AND price IS NOT NULL)",
@@ -163,12 +162,16 @@ def _mean_before(name: str, span: int) -> Column:
 
 
 def _cells(windows: DataFrame, days: Sequence[Day], schedule: DataFrame) -> DataFrame:
-    """The days of the windows, with all that the terms refer to."""
+    """The days of the windows, with all that the terms refer to.
+
+    ``price_move`` runs smoothly from -1, for a free item, through 0 at the usual price towards 1.
+    """
+    move = "try_divide(cell.prices - usual_price, abs(cell.prices) + abs(usual_price))"
     cells = windows.selectExpr("*", "posexplode(arrays_zip(units, prices)) AS (k, cell)").select(
         "*",
         day_field(days, "i", F.expr("start + k")).alias("i"),
         F.expr("cell.units AS y"),
         F.expr("cell.prices AS price"),
-        F.expr("ln(try_divide(cell.prices, usual_price)) AS price_move"),
+        F.expr(f"coalesce({move}, 0D) AS price_move"),
     )
     return cells.join(schedule, "i", "left")

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from tiercast.functions.literals import array_literal
 from tiercast.models.batching import run_kernel_per_form
 from tiercast.models.kernels.theta import fit_theta
-from tiercast.models.training import MIN_HISTORY, TrainingSet, with_best_fit
+from tiercast.models.training import TrainingSet, with_best_fit
+
+# The weight, the first level, the drift and the error variance.
+N_PARAMETERS = 4
 
 
 class Variant(NamedTuple):
@@ -42,7 +45,8 @@ def theta(training: TrainingSet, variants: Sequence[Variant] = VARIANTS) -> Data
         season_length=training.season_length,
         horizon=training.horizon,
     )
-    series = training.histories().withColumn("forms", F.when(F.col("n") >= MIN_HISTORY, forms))
+    long_enough = F.col("n") >= training.min_history(N_PARAMETERS)
+    series = training.histories().withColumn("forms", F.when(long_enough, forms))
     best = with_best_fit(series.withColumn("fits", fits), lambda _, fit: fit.sse)
     fitted = ("fit.factors", "fit.alpha", "fit.level0", "fit.slope", "fit.theta", "fit.sse")
     return training.result(best, F.col("fit.path"), F.expr("form.name AS variant"), *fitted)

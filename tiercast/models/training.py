@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 
 from tiercast.operators import blocks
 
-# Shorter histories say too little about weights and states, and are left to the naive fallback.
-MIN_HISTORY = 14
+# Within its first two weeks, a daily series' weekly rhythm would pass for a trend.
+WEEK = 7
+MIN_WEEKS = 2
 
 
 @dataclass(frozen=True)
 class TrainingSet:
     """Observations ``(*keys, ds, period, y)``, where ``period`` numbers the frequency's grid.
 
-    A series runs from its first to its last row. Absent periods and null values are 0.
+    A series runs from its first to its last row. Absent periods and null values are 0. A caller
+    that has each series' ``values`` and last ``ds`` in one row already gives those as ``packed``.
     """
 
     observations: DataFrame
@@ -24,17 +26,24 @@ class TrainingSet:
     horizon: int
     season_length: int
     n_partitions: int | None = None
+    packed: DataFrame | None = None
+
+    def min_history(self, n_parameters: int, weeks: int = MIN_WEEKS) -> int:
+        """The fewest values to fit that many parameters to, which is where AICc becomes defined."""
+        return max(n_parameters + 2, weeks * WEEK if self.season_length == WEEK else 0)
 
     def histories(self) -> DataFrame:
         """One row per series: its ``history`` of ``n`` values, ``last_ds`` and ``last_value``."""
-        series = blocks.pack(
-            self.observations,
-            self.keys,
-            F.col("period"),
-            F.col("y"),
-            keep_max=["ds"],
-            n_partitions=self.n_partitions,
-        )
+        series = self.packed
+        if series is None:
+            series = blocks.pack(
+                self.observations,
+                self.keys,
+                F.col("period"),
+                F.col("y"),
+                keep_max=["ds"],
+                n_partitions=self.n_partitions,
+            )
         return series.select(
             *self.keys,
             F.expr("ds AS last_ds"),

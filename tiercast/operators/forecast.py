@@ -1,6 +1,7 @@
 """Forecasting every series of a panel with a model chosen by name."""
 
-from dataclasses import dataclass
+import inspect
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ class ForecastSettings:
         n_partitions: The number of fitting tasks. It never changes the result.
         fallback: Whether a series that is too short or cannot be fitted repeats its last value.
             Otherwise it fails the job.
+        model_options: Further arguments of the model's function, such as AutoARIMA's ``max_order``.
     """
 
     model: str = "Naive"
@@ -35,6 +37,7 @@ class ForecastSettings:
     season_length: int = 1
     n_partitions: int | None = None
     fallback: bool = True
+    model_options: dict[str, int] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.model not in MODELS:
@@ -43,6 +46,11 @@ class ForecastSettings:
             value = getattr(self, name)
             if value is not None and value < 1:
                 raise ValueError(f"The {name} must be at least 1, not {value}")
+        if self.model == "HoltWinters" and self.season_length == 1:
+            raise ValueError("HoltWinters needs a season_length above 1; use Holt without a season")
+        _, *options = inspect.signature(MODELS[self.model]).parameters
+        if any(name not in options or value < 0 for name, value in self.model_options.items()):
+            raise ValueError(f"{self.model} takes the options {options}, none of them negative")
         Frequency.parse(self.freq)
 
 
@@ -63,12 +71,7 @@ def training_set(panel: DataFrame, settings: ForecastSettings) -> TrainingSet:
 
 def forecast_paths(panel: DataFrame, settings: ForecastSettings) -> DataFrame:
     """One row per series, with its forecasts in ``path`` and the ``model`` that made them."""
-    training = training_set(panel, settings)
-    problem = F.concat(F.lit(f"{settings.model} cannot be fitted to series "), "unique_id")
-    otherwise = training.repeat_last() if settings.fallback else F.raise_error(problem)
-    model = F.when(F.isnull("path"), FALLBACK_MODEL).otherwise(settings.model)
-    series = MODELS[settings.model](training)
-    return series.withColumns({"model": model, "path": F.coalesce("path", otherwise)})
+    return _fit_paths(training_set(panel, settings), settings)
 
 
 def unfold_paths(paths: DataFrame, freq: str) -> DataFrame:
@@ -93,11 +96,32 @@ def forecast(panel: DataFrame, settings: ForecastSettings) -> DataFrame:
     ``cutoff`` is a fold's earliest forecast time over all series. The fits are stored once, so
     neither finding it nor using the result again repeats them.
     """
-    fold = ["lag"] if "lag" in panel.columns else []
-    paths = forecast_paths(panel, settings).select(*fold, "unique_id", "last_ds", "path", "model")
+    return _forecast(training_set(panel, settings), settings)
+
+
+def forecast_daily_arrays(series: DataFrame, settings: ForecastSettings) -> DataFrame:
+    """``forecast`` for series that are one row each, with their daily ``values`` up to ``ds``."""
+    if settings.freq != "D":
+        raise ValueError(f"Daily series cannot be forecast at the frequency {settings.freq}")
+    days = series.selectExpr("*", "size(values) AS n", "posexplode(values) AS (k, y)")
+    panel = days.selectExpr("unique_id", "date_sub(ds, n - 1 - k) AS ds", "y")
+    return _forecast(replace(training_set(panel, settings), packed=series), settings)
+
+
+def _fit_paths(training: TrainingSet, settings: ForecastSettings) -> DataFrame:
+    problem = F.concat(F.lit(f"{settings.model} cannot be fitted to series "), "unique_id")
+    otherwise = training.repeat_last() if settings.fallback else F.raise_error(problem)
+    model = F.when(F.isnull("path"), FALLBACK_MODEL).otherwise(settings.model)
+    series = MODELS[settings.model](training, **settings.model_options)
+    return series.withColumns({"model": model, "path": F.coalesce("path", otherwise)})
+
+
+def _forecast(training: TrainingSet, settings: ForecastSettings) -> DataFrame:
+    fold = ["lag"] if "lag" in training.keys else []
+    paths = _fit_paths(training, settings).select(*training.keys, "last_ds", "path", "model")
     paths = materialize(paths, "forecasts")
 
-    time_type = panel.schema["ds"].dataType
+    time_type = paths.schema["last_ds"].dataType
     earliest = Frequency.parse(settings.freq).after(F.min("last_ds"), 1).cast(time_type)
     if fold:
         cutoffs = dict(collect_bounded(paths.groupBy("lag").agg(earliest), MAX_FOLDS, "folds"))

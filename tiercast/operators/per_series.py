@@ -29,9 +29,9 @@ def apply_per_series(
     """Call ``routine`` once per series, and return what it gives under the series' keys.
 
     The routine gets the whole series as a frame ``(ds, y)`` in time order, with gaps and nulls as
-    0, and returns a frame with the columns of ``schema``. If it raises, that series alone goes to
-    ``fallback``; without one the job fails. Series reach Python many to a batch, which is far
-    cheaper than one batch per group.
+    0, and returns a frame with the columns of ``schema``. If it raises or returns anything else,
+    that series alone goes to ``fallback``; without one the job fails. Series reach Python many to a
+    batch, which is far cheaper than one batch per group.
     """
     training = training_set(panel, ForecastSettings(freq=freq, n_partitions=n_partitions))
     keys = list(training.keys)
@@ -42,19 +42,23 @@ def apply_per_series(
     declared = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(declared)
 
-    def run(ds: np.ndarray, y: np.ndarray) -> pd.DataFrame:
-        history = {"ds": ds.astype("datetime64[ns]"), "y": y}
+    def attempt(function: Routine, ds: np.ndarray, y: np.ndarray) -> pa.Table:
+        result = function(pd.DataFrame({"ds": ds.astype("datetime64[ns]"), "y": y}))
+        columns = [pa.array(result[field.name], field.type) for field in arrow_schema]
+        return pa.table(columns, schema=arrow_schema)
+
+    def run(ds: np.ndarray, y: np.ndarray) -> pa.Table:
         try:
-            return routine(pd.DataFrame(history))
+            return attempt(routine, ds, y)
         except Exception:
             if fallback is None:
                 raise
-            return fallback(pd.DataFrame(history))
+            return attempt(fallback, ds, y)
 
     def run_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             results = list(map(run, to_numpy_rows(batch["ds"]), to_numpy_rows(batch["history"])))
-            rows = pa.Table.from_pandas(pd.concat(results), arrow_schema, preserve_index=False)
+            rows = pa.concat_tables(results).combine_chunks()
             owners = np.repeat(np.arange(len(results)), list(map(len, results)))
             for key in reversed(keys):
                 rows = rows.add_column(0, key, batch[key].take(owners))
