@@ -80,8 +80,6 @@ def test_member_pages_add_up_to_the_whole_list(series):
     assert sum(total, []) == list(range(series.count()))
 
 
-def test_outputs_that_cannot_scale_are_refused_beyond_their_bound(series):
-    with pytest.raises(ValueError, match="use member_pages"):
-        nodes.node_members(series, RETAIL_HIERARCHY, max_members=5)
+def test_the_dense_matrix_is_refused_beyond_its_bound(series):
     with pytest.raises(ValueError, match="at most 5 nodes"):
         nodes.dense_summing_matrix(series, RETAIL_HIERARCHY, max_nodes=5)

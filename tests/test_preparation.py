@@ -1,6 +1,7 @@
 """Stage 1 and the checks on its inputs."""
 
 import json
+import shutil
 
 import pandas as pd
 import pytest
@@ -11,6 +12,7 @@ from tests.compare import assert_same_rows
 from tests.odd_tables import PRICE_LINES, SALES_DAYS
 from tiercast.operators import audits
 from tiercast.plans import stages, upkeep
+from tiercast.queries import preparation
 from tiercast.sources import retail
 from tiercast.sources.csv_files import write_csv
 from tiercast.sources.tables import read_table
@@ -86,6 +88,15 @@ def test_a_bad_layout_is_named_before_any_work(spark, odd_dir):
         audits.audit_sales(sales, prices.drop("sell_price"), calendar)
 
 
+@pytest.mark.parametrize("query", [preparation.audit_raw_inputs, preparation.prepare_sales_capped])
+def test_a_price_file_without_its_price_column_is_refused(spark, odd_dir, tmp_path, query):
+    shutil.copytree(odd_dir, tmp_path, dirs_exist_ok=True)
+    prices = pd.read_parquet(tmp_path / "sell_prices.parquet")
+    prices.rename(columns={"sell_price": "price"}).to_parquet(tmp_path / "sell_prices.parquet")
+    with pytest.raises(ValueError, match=r"sell_prices table lacks the columns \['sell_price'\]"):
+        query(spark, str(tmp_path))
+
+
 def test_price_lines_are_accepted_or_quarantined(spark, odd_dir, tmp_path):
     lines = read_table(spark, odd_dir, "price_uploads")
     verdicts = upkeep.load_price_files(lines, str(tmp_path / "good"), str(tmp_path / "bad"))

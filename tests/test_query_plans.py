@@ -1,14 +1,21 @@
 """The physical plans keep the shapes that let them scale."""
 
+import datetime as dt
+from unittest.mock import Mock
+
 import pytest
+from pyspark.sql import functions as F
 
-from tiercast.operators import metrics, sales
+from tests.builders import frame
+from tiercast.operators import metrics, sales, scans
 from tiercast.operators.forecast import forecast_paths
 from tiercast.operators.hierarchy import RETAIL_HIERARCHY, aggregate_hierarchy
+from tiercast.plans import run, stages
 from tiercast.queries import backtesting, evaluation, hierarchy, preparation, reconciliation
 from tiercast.queries.defaults import daily_settings
+from tiercast.runtime import materialize
 from tiercast.sources.retail import read_retail_inputs
-from tiercast.sources.tables import read_table, read_tables
+from tiercast.sources.tables import read_table, read_tables, write_table
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -56,6 +63,42 @@ def test_candidates_are_fitted_once_and_not_shuffled(
     assert (text.count("EvalPython"), text.count("Exchange")) == (python_passes, shuffles)
 
 
+def test_a_capped_run_filters_the_prices_before_their_first_exchange(
+    spark, odd_dir, plan, tmp_path, monkeypatch
+):
+    write = Mock(wraps=stages.write_table)
+    monkeypatch.setattr(stages, "write_table", write)
+    stages.prepare_sales(spark, odd_dir, str(tmp_path), max_series=2, input_format="parquet")
+    _, below_filter = plan(write.call_args.args[0]).split("LeftSemi")
+    above_scan, scan, *_ = below_filter.split("FileScan")
+    assert "Exchange" not in above_scan and "sell_price" in scan
+
+
+def test_node_histories_take_one_exchange_after_the_level_sums(
+    spark, odd_dir, plan, tmp_path, monkeypatch
+):
+    store = Mock(wraps=materialize)
+    monkeypatch.setattr("tiercast.operators.forecast.materialize", store)
+    inputs = read_retail_inputs(spark, odd_dir, "parquet")
+    run.forecast_future(inputs, str(tmp_path), daily_settings("Holt"))
+    for rows, user in (
+        (store.call_args.args[0], "EvalPython"),
+        (backtesting.rolling_origin_backtest(spark, odd_dir), "Generate"),
+    ):
+        between = plan(rows).split(user, 1)[1].split("functions=[sum(slot_0")[0]
+        assert between.count("Exchange") == 1
+
+
+def test_the_hourly_panel_reads_only_its_hours_and_keeps_idle_stores(spark, plan, tmp_path):
+    times = {"idle": dt.datetime(2024, 1, 1, 9), "busy": dt.datetime(2024, 3, 1, 9, 30)}
+    rows = [(k, store, time, 2) for k, (store, time) in enumerate(times.items())]
+    schema = "scan_id long, store_id string, sold_at timestamp_ntz, units long"
+    hours = scans.hourly_store_panel(write_table(frame(spark, rows, schema), f"{tmp_path}/s"), 168)
+    assert "GreaterThanOrEqual(sold_at,2024-02-23T10:00)" in plan(hours, "formatted")
+    totals = hours.groupBy("unique_id").agg(F.count("*"), F.sum("y"))
+    assert sorted(totals.collect()) == [("busy", 168, 2), ("idle", 168, 0)]
+
+
 def test_scoring_reads_only_the_forecast_period(spark, odd_dir, plan):
     tables = read_tables(spark, odd_dir, "issued_forecasts", "daily_series")
     assert "GreaterThanOrEqual(ds,2024-02-01)" in plan(metrics.scorable_pairs(*tables), "formatted")

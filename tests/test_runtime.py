@@ -1,5 +1,6 @@
 """Scratch space and side jobs."""
 
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -14,6 +15,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(urlparse(file).path.startswith(urlparse(shared).path) for file in files)
 
 
+def test_stored_steps_leave_neither_tables_nor_settings_behind(spark):
+    settings_before = spark.conf.getAll
+    with runtime.stored_steps(spark, "steps") as store:
+        step = store(spark.range(3))
+        kept, files = runtime.materialize(step, "kept"), step.inputFiles()
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+    assert kept.count() == 3 and spark.conf.getAll == settings_before
+
+
+def test_an_explicit_partition_count_also_holds_on_one_machine(spark, spread_out):
+    assert runtime.task_count(spark) == 8
+
+
 def test_a_cluster_never_falls_back_to_a_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

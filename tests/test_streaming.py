@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import PANEL, read_distinct
+from tests.builders import PANEL, data_files, day, frame, read_distinct
 from tests.compare import assert_matches_sql
 from tiercast.operators.forecast import ForecastSettings
 from tiercast.operators.hierarchy import RETAIL_HIERARCHY
@@ -105,17 +106,39 @@ def test_forecasts(odd_dir, deliver):
 
 
 def test_accuracy(odd_dir, deliver):
-    _, table = deliver(partial(feeds.keep_accuracy, horizon=28), "issued_forecasts", "daily_series")
-    assert_matches_sql(table.read(), odd_dir, streams_sql.RUNNING_ACCURACY_SQL)
-
-
-def test_forecasts_beyond_the_horizon_are_quarantined(odd_dir, deliver):
-    start = partial(feeds.keep_accuracy, horizon=20)
-    job, table = deliver(start, "issued_forecasts", "daily_series")
-    issued = read_distinct(odd_dir, "issued_forecasts")
-    too_far = sum((ds - cutoff).days >= 20 for ds, cutoff in zip(issued.ds, issued.cutoff))
-    assert job.tables[feeds.QUARANTINE].read().count() == too_far
-    assert table.read().agg({"n_pairs": "max"}).first()[0] == 20
+    _, table = deliver(feeds.keep_accuracy, "issued_forecasts", "daily_series")
+    assert_matches_sql(table.read().drop("spans"), odd_dir, streams_sql.RUNNING_ACCURACY_SQL)
+
+
+def test_a_forecast_is_scored_however_far_ahead_it_lies(spark, tmp_path):
+    schema = "unique_id string, ds date, y_hat double, cutoff date"
+    issued = frame(spark, [("a", day(k), 10.0, day(0)) for k in (0, 40, 400)], schema)
+    issued.write.parquet(f"{tmp_path}/forecasts")
+    for arrivals in ([("a", day(40), 13.0)], [("a", day(0), 11.0), ("a", day(400), 18.0)]):
+        frame(spark, arrivals, PANEL).write.mode("append").parquet(f"{tmp_path}/actuals")
+        job = StreamJob(spark, f"{tmp_path}/job")
+        forecasts = read_feed(spark, f"{tmp_path}/forecasts", schema)
+        table = feeds.keep_accuracy(job, forecasts, read_feed(spark, f"{tmp_path}/actuals", PANEL))
+        job.wait()
+    assert table.read().select("n_pairs", "last_ds", "mae").collect() == [(3, day(400), 4.0)]
+
+
+def test_a_batch_reads_only_its_own_days_of_the_stored_panel(spark, odd_dir, inputs, tmp_path):
+    scans = read_table(spark, odd_dir, "till_scans")
+    late = scans.dropna().orderBy("scan_id").limit(1).withColumn("scan_id", F.lit(-1).cast("long"))
+    late_day = late.first().sold_at.date()
+    for arrivals in (scans, late):
+        arrivals.write.mode("append").parquet(f"{tmp_path}/scans")
+        job, feed = StreamJob(spark, f"{tmp_path}/job"), read_feed(spark, f"{tmp_path}/scans", scans.schema)
+        table = feeds.keep_node_revenue(job, feed, inputs, RETAIL_HIERARCHY)
+        job.wait()
+        other_days = [file for file in data_files(table.path) if f"ds={late_day}" not in file.parts]
+        assert other_days
+        for file in other_days:
+            # Damaged on purpose for this test, so that reading them would fail the batch.
+            file.write_bytes(b"not a Parquet file")
+    changes = pq.read_table(f"{table.path}/0000000001-changes")
+    assert len(changes) == len(RETAIL_HIERARCHY.levels)
 
 
 def test_a_job_with_an_interval_keeps_running_through_several_batches(spark, odd_dir, tmp_path):

@@ -75,12 +75,22 @@ def test_older_corrections_merged_later_change_nothing(spark, odd_dir, tmp_path)
     assert set(bad.d[bad.fault == "unknown_day"]) == {"d_89", "D_9", "d_", "d_0", "d_9 ", None}
 
 
-def test_a_refreshed_panel_equals_one_rebuilt_from_corrected_cells(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize(
+    "deliveries",
+    [
+        ("correction_id < 50", "true", "true"),
+        ("correction_id % 2 = 0", "correction_id % 2 = 1", "day(received_at) = 1"),
+        ("correction_id % 2 = 1", "correction_id % 2 = 0", "day(received_at) = 1"),
+    ],
+)
+def test_a_refreshed_panel_equals_one_rebuilt_from_corrected_cells(
+    spark, odd_dir, tmp_path, deliveries
+):
     inputs = read_retail_inputs(spark, odd_dir, "parquet")
     feed = read_table(spark, odd_dir, "unit_corrections")
     table = upkeep.store_node_revenue(inputs, RETAIL_HIERARCHY, str(tmp_path))
-    for so_far in (feed.where("correction_id < 50"), feed, feed):
-        report = upkeep.refresh_hierarchy(table, so_far, inputs, RETAIL_HIERARCHY)
+    for delivery in deliveries:
+        report = upkeep.refresh_hierarchy(table, feed.where(delivery), inputs, RETAIL_HIERARCHY)
     assert report.where("y_before IS DISTINCT FROM y_after").isEmpty()
 
     units = preparation.merge_unit_corrections(spark, odd_dir)

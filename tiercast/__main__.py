@@ -28,17 +28,24 @@ def main(argv: Sequence[str] | None = None) -> None:
         case "backtest":
             stages.prepare_backtest(spark, args.input, args.train, args.test, args.freq, args.lags)
         case "forecast":
-            stages.forecast_folds(spark, args.input, args.output, _settings(args))
+            stages.forecast_folds(spark, args.input, args.output, _settings(args), args.lags)
         case "evaluate":
-            stages.evaluate_forecasts(spark, args.input, args.test, args.train, args.output)
+            paths = args.input, args.test, args.train, args.output
+            stages.evaluate_forecasts(spark, *paths, args.lags)
         case "run":
             folders, inputs = (args.input, args.output), (args.max_series, args.input_format)
-            config = run.RunConfig(*folders, args.lags, _settings(args), *inputs)
+            config = run.RunConfig(*folders, args.lags, _settings(args), *inputs, args.ordered)
             run.run(spark, config, resume=args.resume)
 
 
 def _settings(args: argparse.Namespace) -> ForecastSettings:
-    return ForecastSettings(args.model, args.horizon, args.freq, args.season_length, args.tasks)
+    basics = args.model, args.horizon, args.freq, args.season_length, args.tasks
+    return ForecastSettings(*basics, model_options=dict(args.model_options))
+
+
+def _assignment(text: str) -> tuple[str, int]:
+    name, value = text.split("=")
+    return name, int(value)
 
 
 _OPTIONS = {
@@ -52,7 +59,9 @@ _OPTIONS = {
     "test": {"required": True, "help": "the test set"},
     "freq": {"default": ForecastSettings.freq, "help": "such as h, D, W-FRI, MS or Q"},
     "lags": {"type": int, "nargs": "+", "required": True, "help": "periods to hold out, per fold"},
+    "some-lags": {"type": int, "nargs": "+", "help": "only the folds of these lags"},
     "model": {"choices": tuple(MODELS), "default": ForecastSettings.model},
+    "model-options": {"type": _assignment, "nargs": "+", "default": [], "help": "as max_order=3"},
     "horizon": {"type": int, "default": ForecastSettings.horizon},
     "season-length": {"type": int, "default": ForecastSettings.season_length},
     "tasks": {"type": int, "help": "how many tasks fit the models"},
@@ -60,15 +69,15 @@ _OPTIONS = {
 }
 
 _RAW_OPTIONS = "input output input-format max-series"
-_MODEL_OPTIONS = "freq model horizon season-length tasks"
+_MODEL_OPTIONS = "freq model model-options horizon season-length tasks"
 
 _COMMANDS = {
     "prepare": ("raw files to a priced long table", _RAW_OPTIONS),
     "hierarchy": ("sum the series into every node", "input output spec-name ordered"),
     "backtest": ("cut a panel into training folds", "input train test freq lags"),
-    "forecast": ("forecast every series of every fold", f"input output {_MODEL_OPTIONS}"),
-    "evaluate": ("score a folder of forecasts", "input test train output"),
-    "run": ("all five stages", f"{_RAW_OPTIONS} lags {_MODEL_OPTIONS} resume"),
+    "forecast": ("forecast every series of the folds", f"input output some-lags {_MODEL_OPTIONS}"),
+    "evaluate": ("score a folder of forecasts", "input test train output some-lags"),
+    "run": ("all five stages", f"{_RAW_OPTIONS} lags {_MODEL_OPTIONS} ordered resume"),
 }
 
 
@@ -78,7 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, (purpose, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=purpose)
         for option in options.split():
-            command.add_argument(f"--{option}", **_OPTIONS[option])
+            command.add_argument(f"--{option.removeprefix('some-')}", **_OPTIONS[option])
     return parser
 
 

@@ -2,7 +2,7 @@
 
 import datetime
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,3 +17,16 @@ def array_literal(values: Iterable, element_type: str) -> Column:
 def time_literal(value: datetime.date | None, data_type: DataType | str) -> Column:
     """A date or wall-clock time that no time zone can shift on its way into the plan."""
     return F.lit(None if value is None else value.isoformat()).cast(data_type)
+
+
+def lookup_by_day(
+    day: Column,
+    first: datetime.date | None,
+    last: datetime.date | None,
+    value_of: Callable[[datetime.date], object],
+    value_type: str,
+) -> Column:
+    """``value_of`` a day, read from a constant table of the days ``first`` to ``last``, else null."""
+    n_days = (last - first).days + 1 if first and last else 0
+    values = (value_of(first + datetime.timedelta(k)) for k in range(n_days))
+    return F.get(array_literal(values, value_type), F.datediff(day, time_literal(first, "date")))

@@ -75,15 +75,13 @@ def fold_sizes(panel: DataFrame, freqs: Sequence[str], lags: Iterable[int]) -> D
 
 
 def rolling_origin_accuracy(
-    node_panel: DataFrame, lags: Iterable[int], horizon: int, season_length: int
+    nodes: DataFrame, lags: Iterable[int], horizon: int, season_length: int
 ) -> DataFrame:
-    """Seasonal naive accuracy per lag and level, on a daily panel whose nodes all end together.
+    """Seasonal naive accuracy per lag and level, for nodes with daily ``values`` up to ``ds``.
 
-    Each node crosses the shuffle once as an array, and every origin is read off that array, so
-    more lags cost no more I/O. Lags that leave less than a season to train on are skipped.
+    Every origin is read off a node's array, so more lags cost no more I/O. Lags that leave less
+    than a season to train on are skipped.
     """
-    keys = ["unique_id", "level"]
-    nodes = blocks.pack(node_panel, keys, F.unix_date("ds"), F.col("y"), keep_max=["ds"])
     origins = (
         nodes.withColumn("lag", F.explode(array_literal(check_lags(lags), "int")))
         .withColumn("n_train", F.size("values") - F.col("lag"))

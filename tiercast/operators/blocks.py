@@ -66,6 +66,15 @@ def from_blocks(blocks: DataFrame, keys: Sequence[str], along: str, value: str)
     return cells.where(F.isnotnull(value)).select(*keys, position, value)
 
 
+def concatenate(
+    blocks: DataFrame, keys: Sequence[str], along: str, n_partitions: int | None = None
+) -> DataFrame:
+    """Undo ``split`` for arrays without nulls: one row per key, with its ``values``."""
+    in_order = F.sort_array(F.collect_list(F.struct(along, _slot_array().alias("slots"))))
+    spread = blocks.repartition(n_partitions or task_count(blocks.sparkSession), *keys)
+    return spread.groupBy(*keys).agg(F.array_compact(F.flatten(in_order["slots"])).alias("values"))
+
+
 def pack(
     rows: DataFrame,
     keys: Sequence[str],

@@ -134,6 +134,15 @@ def aggregate_arrays(series: DataFrame, hierarchy: Hierarchy, values: Column) ->
     return _sum_blocks(folded, hierarchy, "position")
 
 
+def node_arrays(
+    series: DataFrame, hierarchy: Hierarchy, values: Column, n_partitions: int | None = None
+) -> DataFrame:
+    """Sum an array without nulls per series into ``(unique_id, level, values)`` for every node."""
+    folded = blocks.split(series, hierarchy.attributes, "position", values)
+    summed = roll_up(folded, hierarchy, ["position"], *blocks.sum_slots())
+    return blocks.concatenate(summed, ["unique_id", "level"], "position", n_partitions)
+
+
 def aggregate_hierarchies(
     panel: DataFrame, series: DataFrame, hierarchies: Mapping[str, Hierarchy]
 ) -> DataFrame:

@@ -5,14 +5,16 @@ forecast day, were issued together and form a *vintage*. Ratios are fractions, n
 """
 
 import datetime
+from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiercast.functions.arithmetic import ieee_divide
-from tiercast.functions.literals import array_literal, time_literal
+from tiercast.functions.literals import array_literal, lookup_by_day, time_literal
 from tiercast.operators.ordering import exact_medians
 from tiercast.operators.panel import TimeBounds, row_changes, time_bounds, within
 from tiercast.runtime import collect_bounded
@@ -118,25 +120,25 @@ def naive_scale(train: DataFrame) -> DataFrame:
 def naive_scale_by_vintage(history: DataFrame, cutoffs: Sequence[datetime.date]) -> DataFrame:
     """``naive_scale`` per series and ``cutoff``, over the daily history before that cutoff.
 
-    All that precedes the first cutoff is reduced to one row per series before it is handed to
-    each vintage, so the history is read once however many vintages there are.
+    A change is added up once, under the first cutoff after it, and running sums carry it on to the
+    later ones. The history is thus read and summed once however many vintages there are.
     """
-    first, last = (time_literal(pick(cutoffs, default=None), "date") for pick in (min, max))
-    changes = row_changes(history.where(F.col("ds") < last))
-    sums = changes.groupBy("unique_id", F.greatest("ds", F.date_sub(first, 1)).alias("ds")).agg(
+    cutoffs = sorted(cutoffs)
+    first, last = min(cutoffs, default=None), max(cutoffs, default=None)
+    passed = lookup_by_day(F.col("ds"), first, last, partial(bisect_right, cutoffs), "int")
+    changes = row_changes(history.where(F.col("ds") < time_literal(last, "date")))
+    sums = changes.groupBy("unique_id", F.coalesce(passed, F.lit(0)).alias("vintage")).agg(
         F.expr("count(change) AS n"),
-        F.expr("sum(abs(change)) AS absolute"),
-        F.expr("sum(change * change) AS squared"),
-    )
-    handed = sums.withColumn("cutoff", F.explode(array_literal(cutoffs, "date")))
-    return (
-        handed.where("ds < cutoff")
-        .groupBy("unique_id", "cutoff")
-        .agg(
-            F.expr("try_divide(sum(absolute), sum(n)) AS scale"),
-            F.expr("try_divide(sum(squared), sum(n)) AS squared_scale"),
-        )
+        F.expr("sum(abs(change)) AS scale"),
+        F.expr("sum(change * change) AS squared_scale"),
     )
+    so_far = Window.partitionBy("unique_id").orderBy("vintage")
+    n_changes = F.sum("n").over(so_far)
+    means = {m: F.try_divide(F.sum(m).over(so_far), n_changes) for m in ("scale", "squared_scale")}
+    n_served = F.lead("vintage", 1, len(cutoffs)).over(so_far) - F.col("vintage")
+    served = F.slice(array_literal(cutoffs, "date"), F.col("vintage") + 1, "n_served")
+    scales = sums.withColumns({**means, "n_served": n_served})
+    return scales.select("unique_id", F.explode(served).alias("cutoff"), *means)
 
 
 def score(

@@ -12,7 +12,6 @@ from tiercast.operators.salting import NodeSalting
 from tiercast.runtime import collect_bounded
 
 MEMBER_PAGE_SIZE = 65_536
-MAX_MEMBERS_PER_ROW = 4_000_000
 MAX_DENSE_NODES = 10_000
 
 
@@ -96,23 +95,6 @@ def member_pages(
     )
 
 
-def node_members(
-    series: DataFrame, hierarchy: Hierarchy, max_members: int = MAX_MEMBERS_PER_ROW
-) -> DataFrame:
-    """Each node's member positions in a single row.
-
-    The total's row lists every series, so the call is refused beyond ``max_members`` of them.
-    ``member_pages`` gives the same lists at any size.
-    """
-    if series.count() > max_members:
-        raise ValueError(f"More than {max_members} series do not fit one row; use member_pages")
-    pages = member_pages(series, hierarchy).groupBy("unique_id", "level")
-    return pages.agg(
-        F.sum(F.size("members")).alias("size"),
-        F.flatten(F.sort_array(F.collect_list("members"))).alias("members"),
-    )
-
-
 def sort_node_panel(panel: DataFrame, sizes: DataFrame) -> DataFrame:
     """Order a node panel by size, id and time, all descending, and number its rows.
 

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiercast.functions.literals import array_literal
-from tiercast.runtime import collect_bounded, materialize
+from tiercast.runtime import materialize
 
-MAX_MEDIANS = 1_000
+# The middle of a group is first narrowed down to a block of this many sorted values.
+MEDIAN_BLOCK = 65_536
 
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
 SERIAL_ROW_BITS = 33
@@ -50,15 +51,14 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     values = rows.unpivot(list(keys), list(columns), "_column", "_value")
     runs = values.where("_value IS NOT NULL").groupBy(*group, "_value").count()
     runs = with_position(runs, [*group, "_value"], "_first", weight="count")
+    runs = runs.withColumn("_block", F.struct(*group, F.expr(f"_first DIV {MEDIAN_BLOCK} AS n")))
 
-    sizes = runs.groupBy(*group).agg(F.sum("count").alias("n")).orderBy(*group)
-    counts = [row.n for row in collect_bounded(sizes, MAX_MEDIANS, "medians")]
-    middles = [
-        start + offset
-        for start, count in zip(accumulate(counts, initial=0), counts)
-        for offset in ((count - 1) // 2, count // 2)
-    ]
-    first, last = F.col("_first"), F.expr("_first + count - 1")
-    holds_middle = F.exists(array_literal(middles, "bigint"), lambda k: k.between(first, last))
+    blocks = runs.groupBy(*group, "_block").agg(
+        F.min("_first").alias("_first"), F.sum("count").alias("count")
+    )
+    whole = Window.partitionBy(*group)
+    middle = F.min("_first").over(whole) + (F.sum("count").over(whole) - 1) / 2
+    holds_middle = "_middle > _first - 1 AND _middle < _first + count"
+    middles = blocks.withColumn("_middle", middle).where(holds_middle).select("_block", "_middle")
     medians = [F.avg(F.when(F.col("_column") == c, F.col("_value"))).alias(c) for c in columns]
-    return runs.where(holds_middle).groupBy(*keys).agg(*medians)
+    return runs.join(middles, "_block").where(holds_middle).groupBy(*keys).agg(*medians)

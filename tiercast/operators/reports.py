@@ -1,13 +1,14 @@
 """Accuracy and health reports on daily forecasts."""
 
 import datetime
+from bisect import bisect_right
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiercast.functions.identifiers import ALL, or_unknown
-from tiercast.functions.literals import array_literal
+from tiercast.functions.literals import array_literal, lookup_by_day
 from tiercast.operators.calendar import calendar_lookup
 from tiercast.operators.hierarchy import Hierarchy, aggregate_hierarchy, roll_up, with_attributes
 from tiercast.operators.metrics import (
@@ -182,8 +183,12 @@ def revisions(forecasts: DataFrame) -> DataFrame:
 
 
 def _days_before(actuals: DataFrame, cutoffs: Sequence[datetime.date], days: int) -> DataFrame:
-    """The distinct actuals of the ``days`` before each cutoff, labelled with that ``cutoff``."""
-    first, last = min(cutoffs, default=None), max(cutoffs, default=None)
-    recent = within(actuals, TimeBounds(first and first - datetime.timedelta(days), last))
-    labelled = recent.distinct().withColumn("cutoff", F.explode(array_literal(cutoffs, "date")))
-    return labelled.where(f"datediff(cutoff, ds) BETWEEN 1 AND {days}")
+    """The distinct actuals of the ``days`` before each of the sorted cutoffs, with that ``cutoff``."""
+    reach = datetime.timedelta(days)
+
+    def cutoffs_after(day: datetime.date) -> Sequence[datetime.date]:
+        return cutoffs[bisect_right(cutoffs, day) : bisect_right(cutoffs, day + reach)]
+
+    span = TimeBounds(cutoffs[0] - reach, cutoffs[-1]) if cutoffs else TimeBounds(None, None)
+    served = lookup_by_day(F.col("ds"), *span, cutoffs_after, "array<date>")
+    return within(actuals, span).distinct().withColumn("cutoff", F.explode(served))

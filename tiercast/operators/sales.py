@@ -6,7 +6,7 @@ a thousand times as many rows, is produced last and never shuffled.
 
 import datetime
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -14,14 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.functions.identifiers import ATTRIBUTES, day_index, or_unknown, series_id
-from tiercast.functions.literals import array_literal
+from tiercast.functions.literals import array_literal, time_literal
 from tiercast.operators import blocks
-from tiercast.operators.hierarchy import Hierarchy, aggregate_arrays
+from tiercast.operators.hierarchy import Hierarchy, aggregate_arrays, node_arrays
 from tiercast.runtime import collect_bounded, materialize, task_count
+from tiercast.sources.tables import require_columns
 
 ID_COLUMNS = ("id", *ATTRIBUTES)
 SHELF_KEYS = ("item_id", "store_id")
 PRICE_KEYS = ("store_id", "item_id", "wm_yr_wk")
+MAX_BROADCAST_SERIES = 100_000
 
 _DAY_LABEL = re.compile(r"d_([0-9]+)")
 
@@ -35,13 +37,6 @@ class Day(NamedTuple):
     wm_yr_wk: int | None
 
 
-def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> None:
-    """Fail with the names of all columns that ``rows`` lacks."""
-    missing = sorted(set(names) - set(rows.columns))
-    if missing:
-        raise ValueError(f"The {table} table lacks the columns {missing}")
-
-
 def sales_days(sales: DataFrame, calendar: DataFrame) -> list[Day]:
     """Check the wide table's layout, and look its day columns up in the calendar, in date order."""
     require_columns(sales, ID_COLUMNS, "sales")
@@ -80,6 +75,14 @@ def cap_series(sales: DataFrame, max_series: int | None) -> DataFrame:
     return sales.where(series_id("id") <= F.lit(kept.agg(F.max("unique_id")).first()[0]))
 
 
+def prices_of(prices: DataFrame, series: DataFrame, max_series: int) -> DataFrame:
+    """The prices of ``series``, a table of at most ``max_series`` rows."""
+    shelves = series.select(*SHELF_KEYS)
+    if max_series <= MAX_BROADCAST_SERIES:
+        shelves = F.broadcast(shelves)
+    return prices.join(shelves, list(SHELF_KEYS), "left_semi")
+
+
 def unit_series(sales: DataFrame, days: Sequence[Day]) -> DataFrame:
     """One row per series, with its ids, its attributes and an array of ``units`` over ``days``."""
     # Inside transform the array is interpreted, which spares compiling code for every column.
@@ -164,6 +167,22 @@ def node_revenue(
     return nodes.select("unique_id", "level", day_field(days, "date").alias("ds"), "y")
 
 
+def node_histories(
+    sales: DataFrame,
+    prices: DataFrame,
+    days: Sequence[Day],
+    hierarchy: Hierarchy,
+    n_partitions: int | None = None,
+) -> DataFrame:
+    """``node_revenue`` as one row per node, with its daily ``values`` up to the date ``ds``."""
+    dates = [day.date for day in days]
+    if None in dates or (dates[-1] - dates[0]).days != len(dates) - 1:
+        raise ValueError("The day columns must be consecutive days of the calendar")
+    priced = priced_series(sales, prices, days)
+    nodes = node_arrays(priced, hierarchy, _daily_revenue(), n_partitions)
+    return nodes.withColumn("ds", time_literal(dates[-1], "date"))
+
+
 def level_revenue(
     sales: DataFrame, prices: DataFrame, calendar: DataFrame, level: Sequence[str]
 ) -> DataFrame:
@@ -192,10 +211,14 @@ def weekly_node_units(sales: DataFrame, calendar: DataFrame, hierarchy: Hierarch
     )
 
 
+def distinct_prices(prices: DataFrame) -> DataFrame:
+    """One ``sell_price`` per store, item and week."""
+    return prices.groupBy(*PRICE_KEYS).agg(F.max("sell_price").alias("sell_price"))
+
+
 def with_week_price(rows: DataFrame, prices: DataFrame) -> DataFrame:
     """Add the ``sell_price`` of each row's store, item and week; prices never carry forward."""
-    distinct = prices.groupBy(*PRICE_KEYS).agg(F.max("sell_price").alias("sell_price"))
-    return rows.join(distinct, list(PRICE_KEYS), "left")
+    return rows.join(distinct_prices(prices), list(PRICE_KEYS), "left")
 
 
 def _weeks(days: Sequence[Day]) -> Column:

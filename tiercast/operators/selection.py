@@ -15,7 +15,8 @@ from tiercast.operators.metrics import error_aggregates, scorable_pairs, with_ac
 from tiercast.operators.panel import time_bounds
 from tiercast.runtime import collect_bounded
 
-MAX_SOURCES = 32
+# A blend is solved from a matrix with a row and a column per source.
+MAX_BLENDED_SOURCES = 32
 
 # Errors this close to each other tie.
 TIE = 1e-9
@@ -23,10 +24,12 @@ TIE = 1e-9
 
 def leaderboard(candidates: DataFrame, actuals: DataFrame) -> DataFrame:
     """Accuracy, series won and ``place`` of each source, on the points that all of them cover."""
-    sources = _sources(candidates)
-    forecast = F.explode(F.map_from_arrays(array_literal(sources, "string"), "y_hats"))
-    points = _common_points(candidates, actuals, sources)
-    points = points.select("unique_id", "y", forecast.alias("model", "y_hat"))
+    point = ["unique_id", "cutoff", "ds"]
+    values = candidates.where("y_hat IS NOT NULL").groupBy(*point, "model")
+    pairs = with_actuals(values.agg(F.max("y_hat").alias("y_hat")), actuals, time_bounds(candidates))
+    counted = pairs.withColumn("n_sources", F.count("*").over(Window.partitionBy(*point)))
+    n_sources = candidates.select("model").distinct().count()
+    points = counted.where(f"y IS NOT NULL AND n_sources = {n_sources}")
     by_series = points.groupBy("unique_id", "model").agg(
         *error_aggregates("n_pairs", "mae", "abs_error", "squared_error", "abs_actual")
     )
@@ -120,8 +123,8 @@ def conformal_intervals(forecasts: DataFrame, actuals: DataFrame, percent: int =
 
 
 def _sources(candidates: DataFrame) -> list[str]:
-    names = collect_bounded(candidates.select("model").distinct(), MAX_SOURCES, "forecast sources")
-    return sorted(row.model for row in names)
+    names = candidates.select("model").distinct()
+    return sorted(row.model for row in collect_bounded(names, MAX_BLENDED_SOURCES, "sources"))
 
 
 def _common_points(candidates: DataFrame, actuals: DataFrame, sources: Sequence[str]) -> DataFrame:

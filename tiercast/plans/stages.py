@@ -45,8 +45,10 @@ def prepare_sales(
     """Stage 1: write the priced long table, the series table and the hierarchy spec."""
     wide, prices, calendar = read_retail_inputs(spark, input_dir, input_format)
     wide = sales.cap_series(wide, max_series)
+    series = write_table(sales.series_table(wide), join(output_dir, SERIES_TABLE))
+    if max_series:
+        prices = sales.prices_of(prices, series, max_series)
     long_table = write_table(sales.long_sales(wide, prices, calendar), join(output_dir, LONG_TABLE))
-    write_table(sales.series_table(wide), join(output_dir, SERIES_TABLE))
     write_spec(spark, RETAIL_SPEC, join(output_dir, SPEC_FILE))
     return long_table
 
@@ -137,10 +139,11 @@ def evaluate_forecasts(
 ) -> DataFrame:
     """Stage 5: write each series' metrics, and their median and mean as one CSV file.
 
-    All forecasts under ``forecast_path`` are pooled, or those of ``lags``. The scaled errors take
-    their scale from ``train_path``, or without one from the test set before the earliest cutoff.
+    All forecasts under ``forecast_path`` but retired folds are pooled, or those of ``lags``. The
+    scaled errors take their scale from ``train_path``, or without one from the test set before the
+    earliest cutoff.
     """
-    if lags is None:
+    if lags is None and not list_folds(spark, forecast_path, retired=True):
         forecasts = spark.read.parquet(forecast_path)
     else:
         forecasts = read_folds(spark, forecast_path, lags)

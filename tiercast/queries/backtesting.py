@@ -60,7 +60,7 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     wide, prices, calendar = read_retail_inputs(spark, data_dir, "parquet")
     # The baseline looks back one week, so day columns before the earliest origin's are not read.
     days = sales.sales_days(wide, calendar)[-(max(WEEKLY_LAGS) + WEEK) :]
-    revenue = sales.node_revenue(wide, prices, days, RETAIL_HIERARCHY)
+    revenue = sales.node_histories(wide, prices, days, RETAIL_HIERARCHY)
     return backtest.rolling_origin_accuracy(revenue, WEEKLY_LAGS, HORIZON, WEEK)
 
 

@@ -50,11 +50,6 @@ def node_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return nodes.node_catalog(read_table(spark, data_dir, "series_attributes"), RETAIL_HIERARCHY)
 
 
-def node_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The positions of each node's series, in one row per node."""
-    return nodes.node_members(read_table(spark, data_dir, "series_attributes"), RETAIL_HIERARCHY)
-
-
 def node_member_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions of each node's series, in rows that stay small however large the node."""
     return nodes.member_pages(read_table(spark, data_dir, "series_attributes"), RETAIL_HIERARCHY)

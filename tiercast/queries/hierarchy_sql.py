@@ -57,11 +57,6 @@ SELECT unique_id, level, pieces[1] AS item_id, pieces[2] AS dept_id, pieces[3] A
 FROM node_sizes
 """
 
-NODE_MEMBERS_SQL = f"""
-SELECT node AS unique_id, level, count(*) AS size, list_sort(list(bottom_index)) AS members
-FROM {_MEMBERS} GROUP BY node, level
-"""
-
 MEMBER_PAGES_SQL = f"""
 SELECT node AS unique_id, level, bottom_index // 65536 AS page,
     list_sort(list(bottom_index)) AS members

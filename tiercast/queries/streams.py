@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tiercast.operators.hierarchy import RETAIL_HIERARCHY
 from tiercast.plans.upkeep import REVENUE_DECIMALS
-from tiercast.queries.defaults import HORIZON, daily_settings
+from tiercast.queries.defaults import daily_settings
 from tiercast.runtime import scratch_dir
 from tiercast.sources.retail import read_retail_inputs
-from tiercast.sources.tables import SCHEMAS, read_feed, read_tables, table_path
+from tiercast.sources.tables import read_feed, read_table, read_tables, table_path
 from tiercast.streaming import feeds
 from tiercast.streaming.job import StreamJob
 
@@ -59,9 +59,9 @@ def stream_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running accuracy per series and vintage, while forecasts and actuals both still arrive."""
     job, forecasts = _new_job(spark), _feed(spark, data_dir, "issued_forecasts")
-    table = feeds.keep_accuracy(job, forecasts, _feed(spark, data_dir, "daily_series"), HORIZON)
+    table = feeds.keep_accuracy(job, forecasts, _feed(spark, data_dir, "daily_series"))
     job.wait()
-    return table.read()
+    return table.read().drop("spans")
 
 
 def _new_job(spark: SparkSession) -> StreamJob:
@@ -69,4 +69,4 @@ def _new_job(spark: SparkSession) -> StreamJob:
 
 
 def _feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_feed(spark, table_path(data_dir, name), SCHEMAS[name])
+    return read_feed(spark, table_path(data_dir, name), read_table(spark, data_dir, name).schema)

@@ -1,15 +1,18 @@
 """A Parquet table that takes upserts without rewriting its untouched rows."""
 
+import json
 import re
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tiercast.sources import filesystem
 
 _PART_NAME = re.compile(r"([0-9]{10})-(changes|merged|snapshot)")
+_SCHEMA_FILE = "_schema.json"
 
 # The snapshot is rewritten only once the changes have grown to this share of its size.
 REWRITE_SHARE = 0.25
@@ -24,16 +27,26 @@ class KeyedTable:
 
     To keep reads cheap, every ``compact_after`` folders of changes are merged into one, or into a
     new snapshot if they are large. Nothing is ever deleted, since readers may still be on older
-    folders; see ``superseded_paths``.
+    folders; see ``superseded_paths``. Every folder is partitioned by the keys in ``partition_by``.
+    A ``sole_writer`` remembers what it wrote, and lists the growing folder only after a compaction.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        compact_after: int = 16,
+        partition_by: Sequence[str] = (),
+        sole_writer: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.compact_after = compact_after
+        self.partition_by = list(partition_by)
+        self.sole_writer = sole_writer
+        self._known_live: list[str] = []
 
     def version(self) -> int | None:
         """The latest committed version; None before the first write."""
@@ -85,12 +98,24 @@ class KeyedTable:
         paths = [self._path_of(name) for name in self._live_parts()]
         if not paths:
             raise FileNotFoundError(f"No table is stored at {self.path}")
-        snapshot = self.spark.read.parquet(paths[0])
-        return [snapshot, *map(self.spark.read.schema(snapshot.schema).parquet, paths[1:])]
+        schema_path = self._path_of(_SCHEMA_FILE)
+        if filesystem.exists(self.spark, schema_path):
+            schema = StructType.fromJson(json.loads(filesystem.read_text(self.spark, schema_path)))
+        else:
+            schema = self.spark.read.parquet(paths[0]).schema
+        return [self.spark.read.schema(schema).parquet(p).select(*schema.names) for p in paths]
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        if version == 0:
+            # A partitioned folder without rows has no file to tell the schema.
+            filesystem.write_text(self.spark, self._path_of(_SCHEMA_FILE), rows.schema.json())
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self._path_of(f"{version:010d}-{kind}"))
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+        name = f"{version:010d}-{kind}"
+        writer.parquet(self._path_of(name), partitionBy=self.partition_by)
+        self._known_live = [*self._known_live, name] if kind == "changes" else []
 
     def _path_of(self, name: str) -> str:
         return filesystem.join(self.path, name)
@@ -100,6 +125,11 @@ class KeyedTable:
 
     def _live_parts(self) -> list[str]:
         """The latest committed snapshot, the latest merge after it and the changes after that."""
+        if not (self.sole_writer and self._known_live):
+            self._known_live = self._list_live_parts()
+        return self._known_live
+
+    def _list_live_parts(self) -> list[str]:
         live: list[str] = []
         for name in reversed(self._parts()):
             covered = live and live[-1].endswith("merged") and not name.endswith("snapshot")

@@ -1,5 +1,7 @@
 """Parquet tables and feeds, with the schemas of the ones that have fixed columns."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -32,10 +34,24 @@ def table_path(folder: str, name: str) -> str:
     return filesystem.join(folder, f"{name}.parquet")
 
 
+def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> None:
+    """Fail with the names of all columns that ``rows`` lacks."""
+    missing = sorted(set(names) - set(rows.columns))
+    if missing:
+        raise ValueError(f"The {table} table lacks the columns {missing}")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table under its declared schema, or the one in its files if it has none."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(folder, name))
+    """Read a table under its declared schema, or the one in its files if it has none.
+
+    Files that lack a declared column are refused, since Spark would read it as all null.
+    """
+    stored = spark.read.parquet(table_path(folder, name))
+    if name not in SCHEMAS:
+        return stored
+    declared = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    require_columns(stored, declared.columns, name)
+    return declared
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -13,7 +13,6 @@ from tiercast.operators import corrections, sales, scans
 from tiercast.operators.forecast import ForecastSettings, forecast_paths, unfold_paths
 from tiercast.operators.hierarchy import Hierarchy
 from tiercast.operators.metrics import error_aggregates
-from tiercast.operators.panel import time_bounds, within
 from tiercast.sources.keyed_table import KeyedTable
 from tiercast.sources.retail import RetailInputs
 from tiercast.streaming.job import StreamJob
@@ -24,6 +23,9 @@ QUARANTINE = "quarantine"
 
 STREAMING_MODELS = ("Naive", "SeasonalNaive")
 
+# The days of one series whose forecasts and actuals share a row of state.
+SPAN_DAYS = 28
+
 
 def append_priced_sales(
     job: StreamJob, wide: DataFrame, prices: DataFrame, calendar: DataFrame
@@ -46,21 +48,25 @@ def keep_node_revenue(
 ) -> KeyedTable:
     """Keep every node's daily revenue.
 
-    New scans are summed per item, store and day before they are priced and rolled up.
+    New scans are summed per item, store and day before they are priced and rolled up. A batch reads
+    only the prices and the stored revenue of the days that it has scans for. Prices and attributes
+    are those at the start of the job.
     """
-    keys = ["unique_id", "ds"]
+    keys, lookups = ["unique_id", "ds"], scans.ScanLookups.prepare(*inputs)
 
     def add_revenue(days: DataFrame) -> DataFrame:
-        table = job.tables[TABLE]
-        revenue = scans.scanned_node_revenue(days, *inputs, hierarchy)
+        table, is_touched = job.tables[TABLE], scans.is_on_days_of(days)
+        revenue = scans.scanned_node_revenue(days, is_touched, lookups, hierarchy)
         if table.version() is None:
             return revenue
-        stored = within(table.read(), time_bounds(days)).selectExpr(*keys, "y AS so_far")
+        stored = table.read().where(is_touched).selectExpr(*keys, "y AS so_far")
         total = F.expr("y + coalesce(so_far, 0D)")
         return revenue.join(stored, keys, "left").withColumn("y", total).drop("so_far")
 
     new_scans = scans.counted_scans(feed)
-    return job.upsert(new_scans, TABLE, keys, reduce=scans.daily_units, finish=add_revenue)
+    return job.upsert(
+        new_scans, TABLE, keys, reduce=scans.daily_units, finish=add_revenue, partition_by=["ds"]
+    )
 
 
 def keep_latest_corrections(
@@ -81,24 +87,17 @@ def keep_forecasts(job: StreamJob, actuals: DataFrame, settings: ForecastSetting
     return job.upsert(rows.select("unique_id", "ds", "y_hat", "model"), TABLE, ["unique_id"])
 
 
-def keep_accuracy(
-    job: StreamJob, forecasts: DataFrame, actuals: DataFrame, horizon: int
-) -> KeyedTable:
+def keep_accuracy(job: StreamJob, forecasts: DataFrame, actuals: DataFrame) -> KeyedTable:
     """Keep the accuracy of each series and vintage, whichever side of a pair arrives first.
 
     A join of the two streams would keep a state row per input row. Instead, one state row holds a
-    series' vintages from a span of ``horizon`` days, with the actuals of that span and the next.
-    That is all they can pair with; forecasts beyond their horizon are set aside.
+    series' forecasts and actuals for a span of days. A vintage may reach any number of days ahead:
+    its row keeps the error sums of each span in ``spans``, and its scores are their total.
     """
-    keys = ["unique_id", "cutoff"]
-    in_horizon = F.expr(f"datediff(ds, cutoff) BETWEEN 0 AND {horizon - 1}")
-    predicted = forecasts.where(in_horizon & F.isnotnull("y_hat")).selectExpr(
-        "unique_id", f"floor(unix_date(cutoff) / {horizon}) span", "(cutoff, ds, y_hat) forecast"
-    )
-    own_span = f"floor(unix_date(ds) / {horizon})"
-    observed = actuals.where("y IS NOT NULL").selectExpr(
-        "unique_id", f"explode(array({own_span}, {own_span} - 1)) AS span", "(ds, y) AS actual"
-    )
+    keys, span = ["unique_id", "cutoff"], f"floor(unix_date(ds) / {SPAN_DAYS}) AS span"
+    predicted = forecasts.where("y_hat IS NOT NULL")
+    predicted = predicted.selectExpr("unique_id", span, "(cutoff, ds, y_hat) AS forecast")
+    observed = actuals.where("y IS NOT NULL").selectExpr("unique_id", span, "(ds, y) AS actual")
     spans = (
         predicted.unionByName(observed, allowMissingColumns=True)
         .groupBy("unique_id", "span")
@@ -108,12 +107,24 @@ def keep_accuracy(
         )
     )
 
-    def rescore(changed: DataFrame) -> DataFrame:
+    def sum_errors(changed: DataFrame) -> DataFrame:
         pairs = changed.selectExpr("*", "inline(forecasts)").withColumn("y", F.expr("actuals[ds]"))
-        n_pairs, *scores = error_aggregates("n_pairs", "mae", "rmse", "wape")
-        vintages = pairs.where("y IS NOT NULL").groupBy(*keys)
-        return vintages.agg(n_pairs, F.max("ds").alias("last_ds"), *scores)
+        sums = error_aggregates("n_pairs", "abs_error", "squared_error", "abs_actual")
+        by_span = pairs.where("y IS NOT NULL").groupBy(*keys, "span")
+        return by_span.agg(F.max("ds").alias("last_ds"), *sums)
+
+    def rescore(sums: DataFrame) -> DataFrame:
+        table = job.tables[TABLE]
+        if table.version() is not None:
+            stored = table.read().join(sums, keys, "left_semi").select(*keys, F.inline("spans"))
+            sums = sums.unionByName(stored.join(sums, [*keys, "span"], "left_anti"))
+        return sums.groupBy(*keys).agg(
+            F.expr("sum(n_pairs) AS n_pairs"),
+            F.expr("max(last_ds) AS last_ds"),
+            F.expr("sum(abs_error) / sum(n_pairs) AS mae"),
+            F.expr("sqrt(sum(squared_error) / sum(n_pairs)) AS rmse"),
+            F.expr("try_divide(sum(abs_error), sum(abs_actual)) AS wape"),
+            F.collect_list(F.struct(*sums.drop(*keys).columns)).alias("spans"),
+        )
 
-    too_far = forecasts.where(~in_horizon)
-    job.upsert(too_far, QUARANTINE, [*keys, "ds"], reduce=lambda batch: batch.distinct())
-    return job.upsert(spans, TABLE, keys, reduce=rescore)
+    return job.upsert(spans, TABLE, keys, reduce=sum_errors, finish=rescore)

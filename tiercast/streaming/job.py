@@ -52,6 +52,7 @@ class StreamJob:
         *,
         reduce: Transform | None = None,
         finish: Transform | None = None,
+        partition_by: Sequence[str] = (),
     ) -> KeyedTable:
         """Start upserting a stream into the table ``name``, one version per micro-batch.
 
@@ -59,7 +60,9 @@ class StreamJob:
         there is a ``finish``, the result is stored and handed to it as an ordinary table, which it
         may read freely and join with adaptive execution.
         """
-        table = self.tables[name] = KeyedTable(self.spark, self.path(name), keys)
+        table = self.tables[name] = KeyedTable(
+            self.spark, self.path(name), keys, partition_by=partition_by, sole_writer=True
+        )
         staged_path = filesystem.join(self.folder, "staged", name)
         resuming = filesystem.exists(self.spark, self._checkpoint(name))
         if table.version() is not None and not resuming:
