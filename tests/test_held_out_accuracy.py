@@ -82,8 +82,12 @@ def test_pooled_model_learns_the_effect_of_a_deep_discount(spark):
     on_offer = (np.arange(27)[:, None] + np.arange(40)) % 9 == 0
     units = pd.DataFrame(np.where(on_offer, 30, 10).repeat(7, axis=1)).add_prefix("d_")
     items = [f"item{k}" for k in range(len(units))]
-    wide = units.assign(id=items, item_id=items, dept_id="D", cat_id="C", store_id="S", state_id="X")
-    prices = [("S", items[k], week, 3.0 if low else 10.0) for (k, week), low in np.ndenumerate(on_offer)]
+    wide = units.assign(
+        id=items, item_id=items, dept_id="D", cat_id="C", store_id="S", state_id="X"
+    )
+    prices = [
+        ("S", items[k], week, 3.0 if low else 10.0) for (k, week), low in np.ndenumerate(on_offer)
+    ]
     calendar = [(f"d_{t}", day(t), t // 7, t % 7 + 1, 1, None, None) for t in range(280)]
     calendar_schema = (
         "d string, date date, wm_yr_wk long, wday long, month long,"

@@ -59,7 +59,9 @@ def test_smoothing_reports_what_its_parameters_give(error, trend, season):
 
 def test_the_solver_follows_a_long_curved_valley_to_its_end():
     def residuals(histories, points):
-        return [np.stack([100 * (y - x * x), 1 - x, 0.01 + 0 * x]) for x, y in points.swapaxes(1, 2)]
+        return [
+            np.stack([100 * (y - x * x), 1 - x, 0.01 + 0 * x]) for x, y in points.swapaxes(1, 2)
+        ]
 
     starts = np.array([[[-3.0, 9.0]]])
     best, _ = solver.minimize(residuals, [np.zeros(3)], [starts], [smoothing.UNBOUNDED] * 2)

@@ -51,6 +51,8 @@ def test_medians_of_many_groups_whose_middles_straddle_blocks(spark, monkeypatch
     monkeypatch.setattr("tiercast.operators.ordering.MEDIAN_BLOCK", 4)
     rng = random.Random(2)
     groups = {key or None: rng.choices(range(9), k=rng.randint(1, 12)) for key in range(1_500)}
-    table = frame(spark, [(k, float(x)) for k, xs in groups.items() for x in xs], "key int, x double")
+    table = frame(
+        spark, [(k, float(x)) for k, xs in groups.items() for x in xs], "key int, x double"
+    )
     found = dict(exact_medians(table, ["key"], ["x"]).collect())
     assert found == {key: statistics.median(values) for key, values in groups.items()}

@@ -16,8 +16,8 @@ TOTAL = "<...>_<...>_<...>_<...>_<...>"
 def folder(spark, tmp_path_factory):
     """Over 42 days, a is 9, 11, 9, 11, ... and b is 28, 32, 28, 32, ...
 
-    The vintage of day 28 says 12 for a on 28 days, and 30 for b on two. That of day 40 says 10 for a
-    on two days, and 5 for an unknown c on one.
+    The vintage of day 28 says 12 for a on 28 days, and 30 for b on two. That of day 40 says 10 for
+    a on two days, and 5 for an unknown c on one.
     """
     issued = [("a", day(t), 12.0, day(28)) for t in range(28, 56)]
     issued += [("b", day(t), 30.0, day(28)) for t in (28, 29)]

@@ -129,7 +129,8 @@ def test_a_batch_reads_only_its_own_days_of_the_stored_panel(spark, odd_dir, inp
     late_day = late.first().sold_at.date()
     for arrivals in (scans, late):
         arrivals.write.mode("append").parquet(f"{tmp_path}/scans")
-        job, feed = StreamJob(spark, f"{tmp_path}/job"), read_feed(spark, f"{tmp_path}/scans", scans.schema)
+        job = StreamJob(spark, f"{tmp_path}/job")
+        feed = read_feed(spark, f"{tmp_path}/scans", scans.schema)
         table = feeds.keep_node_revenue(job, feed, inputs, RETAIL_HIERARCHY)
         job.wait()
         other_days = [file for file in data_files(table.path) if f"ds={late_day}" not in file.parts]

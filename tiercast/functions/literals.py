@@ -26,7 +26,7 @@ def lookup_by_day(
     value_of: Callable[[datetime.date], object],
     value_type: str,
 ) -> Column:
-    """``value_of`` a day, read from a constant table of the days ``first`` to ``last``, else null."""
+    """``value_of`` a day, from a constant table of the days ``first`` to ``last``; else null."""
     n_days = (last - first).days + 1 if first and last else 0
     values = (value_of(first + datetime.timedelta(k)) for k in range(n_days))
     return F.get(array_literal(values, value_type), F.datediff(day, time_literal(first, "date")))

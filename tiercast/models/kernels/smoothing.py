@@ -208,7 +208,8 @@ def _warm_starts(
 ) -> list[dict[str, float]]:
     """The optima of related forms, with the components that they lack neutral or estimated."""
     neutral = {name: float(season == "M") for name in cold if name.startswith("season_")}
-    trendless, seasonless = optima.get((error, "N", season), {}), optima.get((error, trend, "N"), {})
+    trendless = optima.get((error, "N", season), {})
+    seasonless = optima.get((error, trend, "N"), {})
     return [
         cold | {"trend0": 0.0} | trendless,
         cold | neutral | seasonless,

@@ -109,7 +109,8 @@ def _descend(
         searched = unsettled & erratic[active]
         if searched.any():
             some = active[searched]
-            trials[searched] = _best_of(residuals, of(some), _ladder(moments[some], best[some], box))
+            ladder = _ladder(moments[some], best[some], box)
+            trials[searched] = _best_of(residuals, of(some), ladder)
         move_if_better(active[unsettled], trials[unsettled])
 
         gain = sse - moments[active, 0, 0]
@@ -156,7 +157,7 @@ def _moments(residuals: Residuals, histories: Histories, points: np.ndarray) ->
 def _step(
     moments: np.ndarray, damping: float, points: np.ndarray, lower: np.ndarray, upper: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The damped Gauss-Newton step over parameters not held by a bound, and the gain it promises."""
+    """The damped Gauss-Newton step over parameters not held by a bound, and its promised gain."""
     moments = np.where(np.isfinite(moments).all(axis=(1, 2), keepdims=True), moments, 0.0)
     gradient, curvature = moments[:, 0, 1:], moments[:, 1:, 1:]
     spread = np.sqrt(np.einsum("sii->si", curvature) + 1e-6 * moments[:, :1, 0] + NOISE**2)

@@ -37,7 +37,7 @@ _NUMERIC_TERMS = (
     "last_week",
     *UNIT_SPANS,
     "level * price_move",
-    # Only prices near nothing or far above the usual reach this term, so they learn their own effect.
+    # Only extreme prices reach this term, so they learn an effect of their own.
     "level * pow(price_move, 5)",
     # Series without recent sales get intercepts of their own, so as not to bend the shared one.
     "double(level = 0)",

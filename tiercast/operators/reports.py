@@ -183,7 +183,7 @@ def revisions(forecasts: DataFrame) -> DataFrame:
 
 
 def _days_before(actuals: DataFrame, cutoffs: Sequence[datetime.date], days: int) -> DataFrame:
-    """The distinct actuals of the ``days`` before each of the sorted cutoffs, with that ``cutoff``."""
+    """The distinct actuals of the ``days`` before each sorted cutoff, with that ``cutoff``."""
     reach = datetime.timedelta(days)
 
     def cutoffs_after(day: datetime.date) -> Sequence[datetime.date]:

@@ -26,7 +26,8 @@ def leaderboard(candidates: DataFrame, actuals: DataFrame) -> DataFrame:
     """Accuracy, series won and ``place`` of each source, on the points that all of them cover."""
     point = ["unique_id", "cutoff", "ds"]
     values = candidates.where("y_hat IS NOT NULL").groupBy(*point, "model")
-    pairs = with_actuals(values.agg(F.max("y_hat").alias("y_hat")), actuals, time_bounds(candidates))
+    values = values.agg(F.max("y_hat").alias("y_hat"))
+    pairs = with_actuals(values, actuals, time_bounds(candidates))
     counted = pairs.withColumn("n_sources", F.count("*").over(Window.partitionBy(*point)))
     n_sources = candidates.select("model").distinct().count()
     points = counted.where(f"y IS NOT NULL AND n_sources = {n_sources}")
