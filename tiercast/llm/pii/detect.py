@@ -42,10 +42,10 @@ def find_personal_data(
 ) -> DataFrame:
     """Add the ``spans`` of personal data in each whole text, ordered by kind and then by start.
 
-    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, a ``confidence``, and
-    says whether it is ``learned``. Valid matches of the base kinds always stay. A learned span needs
-    ``min_confidence`` and must not lie inside another. Null and empty texts have no spans, and every
-    row is judged on its own.
+    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, a ``confidence``,
+    and says whether it is ``learned``. Valid matches of the base kinds always stay. A learned span
+    needs one labeler's vote and ``min_confidence``, and must not lie inside another span. Null and
+    empty texts have no spans, and every row is judged on its own.
     """
 
     def accepted(kind: Kind) -> Column:
@@ -82,8 +82,14 @@ def _confidence(candidate: Column, kind: Kind, classifiers: Mapping[str, SpanCla
         return kind.check(candidate["value"]).cast("double") if kind.check else F.lit(1.0)
     classifier = classifiers[kind.name]
     weights = array_literal(classifier.weights, "double")
-    terms = F.zip_with(evidence(candidate, kind), weights, lambda x, weight: x * weight)
-    return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(classifier.bias), lambda a, b: a + b)))
+
+    def classify(observed: Column) -> Column:
+        terms = F.zip_with(observed, weights, lambda x, weight: x * weight)
+        margin = F.aggregate(terms, F.lit(classifier.bias), lambda a, b: a + b)
+        has_support = F.array_contains(F.slice(observed, 1, len(LABELERS)), 1)
+        return F.when(has_support, 1 / (1 + F.exp(-margin))).otherwise(0.0)
+
+    return let(evidence(candidate, kind), classify)
 
 
 def _outermost(spans: Column) -> Column:

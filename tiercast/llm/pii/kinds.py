@@ -83,7 +83,9 @@ def _is_card(value: Column) -> Column:
 
 
 def _is_ip(value: Column) -> Column:
-    return F.forall(F.split(value, r"\."), lambda part: (part.try_cast("int") <= 255).eqNullSafe(True))
+    return F.forall(
+        F.split(value, r"\."), lambda part: (part.try_cast("int") <= 255).eqNullSafe(True)
+    )
 
 
 def _is_phone(value: Column) -> Column:

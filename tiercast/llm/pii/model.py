@@ -1,8 +1,9 @@
 """From counted votes to a span classifier, without a single hand-made label.
 
 Expectation-maximisation estimates how often each labeler is right from where labelers agree and
-disagree (Dawid and Skene, 1979; Ratner and others, 2016). The resulting soft labels train a logistic
-classifier. Both need only how often each pattern of evidence occurs, a table of bounded size.
+disagree (Dawid and Skene, 1979; Ratner and others, 2016). The resulting soft labels train a
+logistic classifier. Both need only how often each pattern of evidence occurs, a table of bounded
+size.
 """
 
 from dataclasses import dataclass
@@ -23,7 +24,7 @@ RIDGE = 2.0
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """One kind's labeler ``reliabilities``, and the log-odds that it gives a candidate's evidence."""
+    """One kind's labeler ``reliabilities``, and the log-odds that it gives to evidence."""
 
     reliabilities: dict[str, float]
     weights: tuple[float, ...]
