@@ -77,6 +77,7 @@ def near_duplicate_leaders(texts: list[str | None], width: int) -> list[int]:
     links = [
         (i, j)
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
-        if a and 5 * min(len(a), len(b)) >= 4 * max(len(a), len(b)) and 5 * len(a & b) >= 4 * len(a | b)
+        if a and 5 * min(len(a), len(b)) >= 4 * max(len(a), len(b))
+        if 5 * len(a & b) >= 4 * len(a | b)
     ]
     return first_reachable(len(texts), links)

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for their own working columns and results.
-CLASHING_COLUMNS = ("key", "Size", "count", "shard", "score", "spans", "_given_0", "_range", "a.b`c")
+CLASHING_COLUMNS = (
+    "key", "Size", "count", "shard", "score", "spans", "_given_0", "_range", "a.b`c"
+)
 
 ODD_TEXTS = [
     None,

@@ -48,10 +48,14 @@ def test_later_copies_go_and_first_ones_stay(spark, min_lines, min_chars):
 
     result = dedup_lines(table, min_lines, min_chars)
     assert result.columns == [*table.columns, "removed"]
-    expected = without_repeated_runs([t if t != long_text else "" for _, t in rows], min_lines, min_chars)
+    expected = without_repeated_runs(
+        [t if t != long_text else "" for _, t in rows], min_lines, min_chars
+    )
     expected[120] = long_text
     actual = result.collect()
-    assert Counter((r.doc_id, r.text) for r in actual) == Counter(zip((i for i, _ in rows), expected))
+    assert Counter((r.doc_id, r.text) for r in actual) == Counter(
+        zip((i for i, _ in rows), expected)
+    )
     assert [r.removed for r in actual if r.doc_id == 121] == [[(0, 20_000)]]
 
 

@@ -16,7 +16,9 @@ def sha256(*parts):
 
 
 def versions(spark, pairs):
-    table = spark.createDataFrame([(k, *p) for k, p in enumerate(pairs)], "doc_id int, a string, b string")
+    table = spark.createDataFrame(
+        [(k, *p) for k, p in enumerate(pairs)], "doc_id int, a string, b string"
+    )
     return table.select("doc_id", merkle_tree("a").alias("old"), merkle_tree("b").alias("new"))
 
 
@@ -49,8 +51,13 @@ def test_differing_branches_locate_the_edits(spark):
     edited = LINES[:20] + ["inserted\n"] + LINES[20:150] + ["replaced\n"] + LINES[151:]
     texts = {"removed": "".join(LINES), "added": "".join(edited)}
     trees = versions(spark, [tuple(texts.values()), ("same", "same"), (None, "")])
-    edits = {(e.doc_id, e.change, texts[e.change][e.start : e.end]) for e in locate_edits(trees).collect()}
-    assert edits == {(0, "added", "inserted\n"), (0, "added", "replaced\n"), (0, "removed", LINES[150])}
+    edits = {
+        (e.doc_id, e.change, texts[e.change][e.start : e.end])
+        for e in locate_edits(trees).collect()
+    }
+    assert edits == {
+        (0, "added", "inserted\n"), (0, "added", "replaced\n"), (0, "removed", LINES[150])
+    }
 
     old, new = trees.select("old.sections.hash", "new.sections.hash").first()
     assert len(old) > 15 and len(set(old) - set(new)) <= 3

@@ -19,7 +19,9 @@ ROWS = [
 ]
 
 
-@given(st.lists(st.tuples(st.integers(1, 9), st.integers(0, 999)), max_size=8), st.integers(0, 5_000))
+@given(
+    st.lists(st.tuples(st.integers(1, 9), st.integers(0, 999)), max_size=8), st.integers(0, 5_000)
+)
 def test_targets_equal_repeated_resharing(sources, total):
     capped = set()
     while True:

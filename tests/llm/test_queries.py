@@ -69,7 +69,9 @@ def test_document_shards(spark, folder, docs):
 
 
 def test_embedding_neighbours(spark, folder):
-    matrix = np.stack(pd.read_parquet(f"{folder}/embeddings.parquet").sort_values("vec_id").embedding)
+    matrix = np.stack(
+        pd.read_parquet(f"{folder}/embeddings.parquet").sort_values("vec_id").embedding
+    )
     products = matrix @ matrix.T - 9 * np.eye(len(matrix))
     true = {(q, v) for q in range(0, len(matrix), 20) for v in np.argsort(-products[q])[:20]}
     found = queries.embedding_neighbours(spark, folder).select("query_id", "vec_id").collect()
@@ -79,7 +81,8 @@ def test_embedding_neighbours(spark, folder):
 def test_toxicity_scores_on_held_out_labels(spark, data_root):
     folder = data_root / "sf0.1"
     labels = pd.read_parquet(folder / "labels.parquet").set_index("doc_id")
-    result = by_id(queries.toxicity_scores(spark, str(folder)).where("held_out")).join(labels, how="inner")
+    held_out = queries.toxicity_scores(spark, str(folder)).where("held_out")
+    result = by_id(held_out).join(labels, how="inner")
     hits = (result.predicted * result.toxic).sum()
     assert hits >= 0.9 * result.toxic.sum() and hits >= 0.95 * result.predicted.sum()
 
@@ -103,7 +106,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     texts = [prose(k, 60) + " grumph snarg" * (k % 5 == 0) for k in range(200)]
     texts += [f"own line\n{texts[1]}", texts[2], texts[3] + " and more", prose(999, 50_000)]
     rows = [(i, text, "web" if i else None, -1) for i, text in with_odd_rows(texts)]
-    write_labels(spark, tmp_path, [(k, int(k % 5 == 0)) for k in range(200)] + [(None, 1), (1, None)])
+    write_labels(
+        spark, tmp_path, [(k, int(k % 5 == 0)) for k in range(200)] + [(None, 1), (1, None)]
+    )
 
     table = documents(spark, rows, ", source string, n_chars long")
     columns, outputs = table.columns, {}
@@ -115,7 +120,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
     assert {row[0] for row in rows} - ids["toxicity"] == set(range(0, 200, 5))
     assert ids["toxicity"] - ids["line_dedup"] == {201}
-    assert [(r.text, r.n_chars) for r in outputs["line_dedup"] if r.doc_id == 200] == [("own line", 8)]
+    shortened = [(row.text, row.n_chars) for row in outputs["line_dedup"] if row.doc_id == 200]
+    assert shortened == [("own line", 8)]
     assert ids["line_dedup"] - ids["near_dedup"] == {202}
     assert {1, 2} == set(Counter((row.doc_id, row.text) for row in outputs["mixing"]).values())
     encoded = Counter((row.doc_id, row.decoded_sha256) for row in outputs["byte_bpe"])

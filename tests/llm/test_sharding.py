@@ -42,7 +42,9 @@ def test_only_the_rows_and_the_seed_decide(spark):
 
 
 def test_written_shards_follow_slot_order(spark, tmp_path):
-    write_shards(assign_shards(documents(spark, ROWS).select("doc_id", "text"), 3), f"{tmp_path}/out")
+    write_shards(
+        assign_shards(documents(spark, ROWS).select("doc_id", "text"), 3), f"{tmp_path}/out"
+    )
     files = sorted((tmp_path / "out" / "shard=0").glob("*.parquet"))
     slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
     assert slots == list(range(len(ROWS[::3])))

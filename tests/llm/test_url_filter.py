@@ -22,10 +22,18 @@ RULES = [
     (None, "/", "block"),
     *((f"site{k}.example", "/", "block") for k in range(400)),
 ]
-HOSTS = ["test", "A.Test", "b.a.test", "ba.test", "contest", "tie.example", "a.test:80", "É.test", ""]
+HOSTS = [
+    "test", "A.Test", "b.a.test", "ba.test", "contest", "tie.example", "a.test:80", "É.test", ""
+]
 PATHS = ["", "/", "/en", "/en/", "/EN/", "/en/news/1?x=/a#b", "?/en/", "#x", "//en/", "/a\nb"]
 URLS = [f"https://{host}{path}" for host, path in product(HOSTS, PATHS)]
-URLS += [None, "", "a.test/en/", "x?u=ftp://a.test/en/", "http://" + "a." * 9_999 + "test" + "/en" * 9_999]
+URLS += [
+    None,
+    "",
+    "a.test/en/",
+    "x?u=ftp://a.test/en/",
+    "http://" + "a." * 9_999 + "test" + "/en" * 9_999,
+]
 
 
 def expected_verdict(url):
@@ -43,8 +51,12 @@ def expected_verdict(url):
 
 
 def judged(spark, urls, rules, **options):
-    pages = spark.createDataFrame([(u, "given", 0) for u in urls], "url string, prefix string, HOST int")
-    return judge_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string"), **options)
+    pages = spark.createDataFrame(
+        [(u, "given", 0) for u in urls], "url string, prefix string, HOST int"
+    )
+    return judge_urls(
+        pages, spark.createDataFrame(rules, "host string, path string, verdict string"), **options
+    )
 
 
 @pytest.mark.parametrize(("prefix_bytes", "broadcast_bytes"), [(4, 2**20), (1, 0)])

@@ -43,7 +43,7 @@ def set_aside(rows: DataFrame, /, **working: Column) -> DataFrame:
 
 
 def restore(worked: DataFrame, original: DataFrame, /, **added: Column) -> DataFrame:
-    """Undo ``set_aside``: the columns of ``original``, with ``added`` ones replacing or following."""
+    """Undo ``set_aside``: the columns of ``original``, which ``added`` ones replace or follow."""
     columns = {
         name.lower(): F.col(f"_given_{k}").alias(name) for k, name in enumerate(original.columns)
     }

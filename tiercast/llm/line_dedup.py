@@ -20,9 +20,9 @@ def dedup_lines(documents: DataFrame, min_lines: int = 1, min_chars: int = 50) -
     is part of a longer repeat. The corpus is ordered by id, null last, and then by line. The first
     copy of every line therefore stays, and repeats within one document go too.
 
-    The added ``removed`` lists the deleted runs as zero-based ``start`` and exclusive ``end`` lines.
-    No row is dropped: a text may become empty, and a null one stays null. Rows that repeat both id
-    and text are one document and get the same result.
+    The added ``removed`` lists the deleted runs as zero-based ``start`` and exclusive ``end``
+    lines. No row is dropped: a text may become empty, and a null one stays null. Rows that repeat
+    both id and text are one document and get the same result.
     """
     with stored_steps(documents.sparkSession, "lines") as store:
         stretches = store(_repeated_stretches(documents, store, min_lines, min_chars))
@@ -47,7 +47,10 @@ def _repeated_stretches(
     lines = documents.where("text <> ''").select(document_key().alias("key"), "text")
     lines = lines.select("key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     lines = lines.selectExpr(
-        "key", "line", "unhex(left(sha2(content, 256), 32)) AS digest", "length(content) + 1 AS size"
+        "key",
+        "line",
+        "unhex(left(sha2(content, 256), 32)) AS digest",
+        "length(content) + 1 AS size",
     )
     repeated = lines.groupBy("digest").count().where("count > 1")
     line_ids = store(repeated.select("digest", F.monotonically_increasing_id().alias("symbol")))
@@ -60,7 +63,9 @@ def _repeated_stretches(
     )
     n_chars = F.expr("aggregate(all.size, 0L, (total, size) -> total + size)")
     return stretches.where((F.size("all") >= min_lines) & (n_chars >= min_chars)).selectExpr(
-        "key", "all[0].line AS start", "transform(all, one -> struct(one.symbol, one.size)) AS lines"
+        "key",
+        "all[0].line AS start",
+        "transform(all, one -> struct(one.symbol, one.size)) AS lines",
     )
 
 

@@ -80,7 +80,9 @@ def _sections(leaves: Column) -> Column:
         )
 
     def cut(ends: Column) -> Column:
-        return F.transform(ends, lambda end, k: section(F.coalesce(F.get(ends, k - 1), F.lit(0)), end))
+        return F.transform(
+            ends, lambda end, k: section(F.coalesce(F.get(ends, k - 1), F.lit(0)), end)
+        )
 
     return let(F.filter(F.transform(leaves, end_if_last), lambda end: end.isNotNull()), cut)
 

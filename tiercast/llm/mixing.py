@@ -3,8 +3,8 @@
 Each source becomes a *stream*: its documents in a pseudo-random order, again and again until its
 target is reached. The stream is cut into blocks of equally many words, which are the source's
 quota. A splitting tree halves the shards recursively and parts all quotas between the halves by a
-multivariate hypergeometric draw, just as a global shuffle of the blocks would. Each shard then takes
-its share of a source's permuted blocks, and shuffles its own documents.
+multivariate hypergeometric draw, just as a global shuffle of the blocks would. Each shard then
+takes its share of a source's permuted blocks, and shuffles its own documents.
 """
 
 import math
@@ -126,7 +126,9 @@ def plan_mix(documents: DataFrame, settings: MixSettings) -> DataFrame:
 
     def deal(source_numbers: pa.Array, draws: pa.Array) -> pa.Array:
         counts = draws.value_lengths().to_numpy()
-        shards = tree.shards(np.repeat(source_numbers.to_numpy(), counts), draws.flatten().to_numpy())
+        shards = tree.shards(
+            np.repeat(source_numbers.to_numpy(), counts), draws.flatten().to_numpy()
+        )
         return pa.ListArray.from_arrays(np.append(0, counts.cumsum()).astype(np.int32), shards)
 
     dealt = drawn.withColumn("shards", F.arrow_udf(deal, "array<int>")("number", "draws"))
@@ -139,19 +141,19 @@ def plan_mix(documents: DataFrame, settings: MixSettings) -> DataFrame:
 
 
 def mix_sources(documents: DataFrame, settings: MixSettings) -> DataFrame:
-    """The mix itself: a row for each copy that ``plan_mix`` takes, with its ``epoch`` and ``shard``.
+    """A row for each copy that ``plan_mix`` takes, with its ``epoch`` and ``shard``.
 
     The rows of a shard lie together in one partition, shuffled, and are ready to be written.
     """
-    planned = plan_mix(
-        set_aside(documents, **{name: F.col(name) for name in ("doc_id", "text", "source")}), settings
-    )
-    copies = planned.select("*", F.inline("copies"))
+    rows = set_aside(documents, **{name: F.col(name) for name in ("doc_id", "text", "source")})
+    copies = plan_mix(rows, settings).select("*", F.inline("copies"))
     shuffled = copies.repartition("shard").sortWithinPartitions("shard", "order")
     return restore(shuffled, documents, epoch=F.col("epoch"), shard=F.col("shard"))
 
 
-def _plan_sources(buckets: DataFrame, settings: MixSettings) -> tuple[DataFrame, SplittingTree, int]:
+def _plan_sources(
+    buckets: DataFrame, settings: MixSettings
+) -> tuple[DataFrame, SplittingTree, int]:
     """Each source's target and quota, the tree that splits the quotas, and the words per block."""
     totals = buckets.groupBy("source").agg(F.sum("words"))
     sizes = dict(collect_bounded(totals, MAX_SOURCES, "sources"))
@@ -176,7 +178,7 @@ def _plan_sources(buckets: DataFrame, settings: MixSettings) -> tuple[DataFrame,
 
 
 def _with_stream_offsets(rows: DataFrame, buckets: DataFrame, sources: DataFrame) -> DataFrame:
-    """Add the source's plan, and the ``offset`` in words at which a row starts in its first epoch."""
+    """Add the source's plan, and each row's ``offset`` in words within the first epoch."""
     same_source = F.expr("source <=> name")
     earlier_buckets = Window.partitionBy("number").orderBy("bucket")
     start = F.sum("words").over(earlier_buckets) - F.col("words")

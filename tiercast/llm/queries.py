@@ -40,7 +40,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_personal_data(documents, train_span_classifiers(documents))
 
     def listed(spans: str) -> Column:
-        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+        return F.expr(
+            f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+        )
 
     counts = [
         F.expr(f"bigint(size(filter(spans, s -> s.kind = '{kind.name}'))) AS n_{kind.name}")
@@ -51,7 +53,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix of 150% of the corpus takes, and its source's target."""
+    """Each document's words in a mix of 150% of the corpus, and its source's target."""
     planned = plan_mix(read_table(spark, data_dir, "documents"), SOURCE_MIX)
     return planned.select(
         "doc_id",

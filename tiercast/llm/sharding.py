@@ -23,7 +23,7 @@ class ShardLayout:
             raise ValueError(f"Expected at least one shard, not {self.n_shards}")
 
     def place(self, row_number: Column) -> Column:
-        """The ``shard`` and ``slot`` of a global row number: its permuted position, dealt in turn."""
+        """The ``shard`` and ``slot`` of a row number: its permuted position, dealt in turn."""
         position = permute(row_number, F.lit(self.n_rows), F.lit(self.seed))
         return F.struct(
             (position % self.n_shards).cast("int").alias("shard"),
@@ -44,7 +44,9 @@ def assign_shards(documents: DataFrame, n_shards: int, seed: int = 0) -> DataFra
     """
     content = F.to_json(F.struct(*map(column_named, documents.columns)))
     # Identical rows are interchangeable, so their origin may split a large run of them.
-    order = {"id": F.col("doc_id"), "content": F.xxhash64(content), "origin": F.spark_partition_id()}
+    order = {
+        "id": F.col("doc_id"), "content": F.xxhash64(content), "origin": F.spark_partition_id()
+    }
     numbered = with_position(set_aside(documents, **order), list(order), "row_number")
 
     layout = ShardLayout(numbered.count(), n_shards, seed)

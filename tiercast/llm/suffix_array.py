@@ -4,8 +4,6 @@ Sequences come as one row per element. ``suffix`` is the element's address, cons
 sequence; ``remaining`` counts the elements from it to the sequence's end; ``symbol`` is an integer.
 """
 
-from functools import partial
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,18 +48,15 @@ def longest_earlier_matches(
     """Each ``suffix`` that starts like one of a lower address, and the longest such ``length``.
 
     Suffixes that share a prefix form an interval of the array. Its earliest member holds the first
-    copy and stands for the interval in the one around it; the other members are later copies. Blocks
-    close the intervals inside them, and hand on two suffixes per distinct length at most.
+    copy and stands for the interval in the one around it; the other members are later copies.
+    Blocks close the intervals inside them, and hand on two suffixes per distinct length at most.
     """
     unsettled = store(array)
     n_suffixes, settled = unsettled.count(), None
     while True:
         is_whole = block_size >= n_suffixes
-        blocks = unsettled.withColumn("block", F.expr(f"position DIV {block_size}")).groupBy("block")
-        close = partial(_close_intervals, is_whole=is_whole)
-        closed = store(
-            blocks.applyInArrow(lambda rows: close(rows), "position long, suffix long, lcp long")
-        )
+        blocks = unsettled.withColumn("block", F.expr(f"position DIV {block_size}"))
+        closed = store(_close_blocks(blocks, is_whole))
         copies = closed.where("position IS NULL AND lcp > 0").selectExpr("suffix", "lcp AS length")
         settled = copies if settled is None else settled.union(copies)
         if is_whole:
@@ -107,6 +102,13 @@ def _extend_prefixes(pairs: DataFrame, level: DataFrame, stride: int) -> DataFra
     return extended.drop("at", "suffix_ranks", "other_suffix_ranks")
 
 
+def _close_blocks(blocks: DataFrame, is_whole: bool) -> DataFrame:
+    def close(rows: pa.Table) -> pa.Table:
+        return _close_intervals(rows, is_whole)
+
+    return blocks.groupBy("block").applyInArrow(close, "position long, suffix long, lcp long")
+
+
 def _close_intervals(rows: pa.Table, is_whole: bool) -> pa.Table:
     """The suffixes still open, and without a position the later copies with their lengths."""
     columns = rows.sort_by("position").select(["position", "suffix", "lcp"]).to_pydict()
@@ -123,4 +125,6 @@ def _close_intervals(rows: pa.Table, is_whole: bool) -> pa.Table:
         stack.append((position, suffix, lcp))
     if is_whole:
         close_deeper_than(0)
-    return pa.table([pa.array(column, pa.int64()) for column in zip(*stack, *copies)], list(columns))
+    return pa.table(
+        [pa.array(column, pa.int64()) for column in zip(*stack, *copies)], list(columns)
+    )

@@ -1,8 +1,8 @@
 """A toxicity classifier learned from confirmed toxic documents and unlabelled text.
 
 Moderation yields examples of what is toxic, but no reliable examples of what is not. The risk on
-clean text is therefore estimated as the risk on unlabelled text, less the share of it that the class
-prior attributes to toxic text. That estimate is kept from going negative, which would reward
+clean text is therefore estimated as the risk on unlabelled text, less the share of it that the
+class prior attributes to toxic text. That estimate is kept from going negative, which would reward
 memorising the examples (Kiryo, Niu, du Plessis and Sugiyama, 2017).
 
 Spark samples the examples, screens the vocabulary and scores the corpus. Only the sparse matrix of

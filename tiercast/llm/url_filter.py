@@ -58,7 +58,9 @@ def judge_urls(
 def _filed_rules(rules: DataFrame, prefix_bytes: int) -> DataFrame:
     """Each distinct rule with the hashes of its host and the whole folders of its path."""
     clean = rules.where("host <> ''").select(
-        _lower(F.col("host")).alias("rule_host"), text_or_empty("path").alias("rule_path"), "verdict"
+        _lower(F.col("host")).alias("rule_host"),
+        text_or_empty("path").alias("rule_path"),
+        "verdict",
     )
     path = F.col("rule_path")
     digest = _digest(F.col("rule_host"), _leading_folders(path, _count(path, "/")))
