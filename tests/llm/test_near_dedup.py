@@ -30,8 +30,11 @@ def corpus():
     return texts + [prose(5, 50_000), prose(5, 49_000)]
 
 
-@pytest.mark.parametrize("width", [2, 5])
-def test_groups_equal_those_of_all_pairs(spark, width):
+@pytest.mark.parametrize(("width", "tiny_blocks"), [(2, False), (5, False), (2, True)])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, tiny_blocks):
+    if tiny_blocks:
+        monkeypatch.setattr("tiercast.llm.near_dedup.BLOCK_WEIGHT", 1_500)
+        monkeypatch.setattr("tiercast.llm.near_dedup.HUGE_LIST_BLOCKS", 2)
     rows = with_odd_rows(corpus())
     table = documents(spark, rows[::-1]).repartition(3)
     result = label_near_duplicates(table, Similarity(shingle_words=width))
@@ -64,5 +67,7 @@ def test_components_of_paths_stars_and_random_links(spark):
     links += [(299, k) for k in range(200, 300)] + [(5, 5), (1, 0)]
     links += [(generator.randrange(300, 500), generator.randrange(300, 500)) for _ in range(150)]
     with stored_steps(spark, "test") as store:
-        roots = connected_components(spark.createDataFrame(links, "x long, y long"), store).collect()
+        roots = connected_components(
+            spark.createDataFrame(links, "x long, y long"), store
+        ).collect()
     assert sorted(roots) == [(k, r) for k, r in enumerate(first_reachable(500, links)) if k != r]

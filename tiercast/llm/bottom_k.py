@@ -1,9 +1,9 @@
-"""Word shingles, their bottom-k sketches, and what sketches prove about Jaccard similarity."""
+"""Word shingles, their bottom-k sketches, and what sketches tell about Jaccard similarity."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tiercast.llm.columns import let
+# A sketch's bitmap has this many 64-bit words. Each value flips one bit.
+BITMAP_WORDS = 4
 
 
 @dataclass(frozen=True)
@@ -42,70 +43,99 @@ class Similarity:
         return set(map(b" ".join, zip(*(words[k:] for k in range(width)))))
 
     def summary(self, text: Column) -> Column:
-        """A struct of the set's ``size``, a ``digest`` of the whole set, and its ``sketch``."""
+        """A struct of the set's ``size`` and ``digest``, and its ``sketch`` with its ``bitmap``."""
 
         def summarize(texts: pa.Array) -> pa.Array:
-            sizes, digests, sketches = [], [], []
-            for shingles in (self.shingles(text.as_py()) for text in texts):
-                hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, shingles), np.uint64)
-                values = np.sort(hashes.view(np.int64))
-                sizes.append(len(shingles))
-                digests.append(xxhash.xxh3_128_digest(values))
-                sketches.append(values[: self.sketch_size].copy())
-            columns = [sizes, digests, pa.array(sketches, pa.list_(pa.int64()))]
-            return pa.StructArray.from_arrays(columns, ["size", "digest", "sketch"])
-
-        schema = "size long, digest binary, sketch array<long>"
-        return F.arrow_udf(summarize, schema)(text.cast("binary"))
-
-    def confirms(self, text: Column, other: Column) -> Column:
-        """Whether two texts are similar, decided on their full sets in whole numbers."""
-        numerator, denominator = Fraction(str(self.threshold)).as_integer_ratio()
-
-        def verdicts(texts: pa.Array, others: pa.Array) -> Iterator[bool]:
-            shingles = lru_cache(maxsize=4)(self.shingles)
-            for left, right in zip(texts, others):
-                a, b = shingles(left.as_py()), shingles(right.as_py())
-                shared = len(a & b)
-                yield denominator * shared >= numerator * (len(a) + len(b) - shared) > 0
-
-        def confirm(texts: pa.Array, others: pa.Array) -> pa.Array:
-            return pa.array(verdicts(texts, others), pa.bool_())
-
-        return F.arrow_udf(confirm, "boolean")(text.cast("binary"), other.cast("binary"))
-
-    def estimate_allows(self, sketch: Column, other: Column, smaller_size: Column) -> Column:
-        """Whether enough values of the sketch of the union lie in both sketches."""
-
-        def enough(union: Column) -> Column:
-            shared = F.filter(F.array_intersect(sketch, other), lambda v: v <= F.element_at(union, -1))
-            return F.size(shared) >= self._fewest_in_union_sketch(F.size(union), smaller_size)
+            sizes, digests, *arrays = zip(*(self._summarize(text.as_py()) for text in texts))
+            columns = [sizes, digests, *(pa.array(rows, pa.list_(pa.int64())) for rows in arrays)]
+            return pa.StructArray.from_arrays(columns, ["size", "digest", "sketch", "bitmap"])
 
-        return let(F.slice(F.sort_array(F.array_union(sketch, other)), 1, self.sketch_size), enough)
+        schema = "size long, digest binary, sketch array<long>, bitmap array<long>"
+        return F.arrow_udf(summarize, schema)(text.cast("binary"))
 
-    def sizes_allow(self, size: Column, other: Column) -> Column:
-        """Whether sets of these sizes can be similar at all."""
-        return F.least(size, other) >= self.threshold * F.greatest(size, other) - 1e-6
+    def slack(self, size: Column) -> Column:
+        """By how many values the union sketch of a set and a similar one may understate them."""
+        return self._slack(F.lit(self.threshold), size / self.threshold)
 
     def least_overlap(self, size: Column) -> Column:
         """How many values the sketch of a set shares with that of any similar set."""
-        return self._fewest_in_union_sketch(F.least(size, F.lit(self.sketch_size)), size)
-
-    def least_pair_overlap(self, size: Column, other: Column) -> Column:
-        """The same for a similar set of known size, which is a tighter bound."""
-        shared = self.threshold / (1 + self.threshold) * (size + other)
-
-        def in_sketch(n: Column) -> Column:
-            return self._fewest_drawn(F.least(n, F.lit(self.sketch_size)), shared / n, n)
-
-        return F.least(in_sketch(size), in_sketch(other))
-
-    def _fewest_in_union_sketch(self, draws: Column, size: Column) -> Column:
-        return self._fewest_drawn(draws, F.lit(self.threshold), size / self.threshold)
-
-    def _fewest_drawn(self, draws: Column, share: Column, population: Column) -> Column:
-        """A low bound on the hits of a sketch, which is exact where the sketch holds everything."""
+        return self.threshold * self._kept(size) - self.slack(size)
+
+    def may_be_similar(self, a: Column, b: Column) -> Column:
+        """Whether two sets can be similar, given their ``size``, ``bitmap`` and ``depth``.
+
+        The depth is how many values a sketch has left, from the rarest one that both share.
+        """
+        sizes = a["size"], b["size"]
+        shared = self.threshold / (1 + self.threshold) * sum(sizes)
+        overlap = F.least(*(self._kept(n) * shared / n - self._slack(shared / n, n) for n in sizes))
+        flipped = sum(
+            F.bit_count(a["bitmap"][k].bitwiseXOR(b["bitmap"][k])) for k in range(BITMAP_WORDS)
+        )
+        return (
+            (F.least(*sizes) >= shared - 1e-6)
+            & (F.least(a["depth"], b["depth"]) >= overlap)
+            & (flipped <= sum(map(self._kept, sizes)) - 2 * overlap)
+        )
+
+    def link(self, rows: pa.Table) -> pa.Table:
+        """Join each visitor among ``rows`` to the hosts that it is similar to.
+
+        A row has a ``node``, ``is_host``, and a ``sketch``, its ``slack`` and a binary ``text``.
+        The result ties each linked ``node`` to the ``root`` of its group. Nodes that are in one
+        group already are not compared.
+        """
+        nodes, group = np.unique(rows["node"].to_numpy(), return_inverse=True)
+        own_group, texts = group.copy(), rows["text"].to_pylist()
+        shingles = cache(lambda row: self.shingles(texts[row]))
+        numerator, denominator = Fraction(str(self.threshold)).as_integer_ratio()
+        for visitor, host in self._likely_pairs(rows, group):
+            if group[visitor] != group[host]:
+                a, b = shingles(visitor), shingles(host)
+                shared = len(a & b)
+                if denominator * shared >= numerator * (len(a) + len(b) - shared):
+                    low, high = sorted(group[[visitor, host]])
+                    group[group == high] = low
+        moved = group != own_group
+        return pa.table({"node": nodes[own_group[moved]], "root": nodes[group[moved]]})
+
+    def _likely_pairs(self, rows: pa.Table, group: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The visitors and hosts of different groups whose union sketch shows enough overlap."""
+        sketches = rows["sketch"].combine_chunks()
+        lengths, slack = sketches.value_lengths().to_numpy(), rows["slack"].to_numpy()
+        values, numbers = np.unique(sketches.flatten().to_numpy(), return_inverse=True)
+        places = np.arange(self.sketch_size, dtype=np.int32)
+        numbered = np.full((len(rows), self.sketch_size), len(values))
+        numbered[places < lengths[:, None]] = numbers
+
+        is_host = rows["is_host"].to_numpy()
+        for visitor in np.flatnonzero(~is_host).tolist():
+            hosts = np.flatnonzero(is_host & (group != group[visitor]))
+            place_of = np.full(len(values) + 1, -1, np.int32)
+            place_of[numbered[visitor, : lengths[visitor]]] = places[: lengths[visitor]]
+            in_visitor = place_of[numbered[hosts]]
+            is_shared = in_visitor >= 0
+            so_far = is_shared.cumsum(axis=1, dtype=np.int32)
+            # In the union, a shared value comes after both sketches' smaller ones, each once.
+            in_union_sketch = places + in_visitor - (so_far - 1) < self.sketch_size
+            hits = (is_shared & in_union_sketch).sum(axis=1)
+            drawn = np.minimum(lengths[visitor] + lengths[hosts] - so_far[:, -1], self.sketch_size)
+            needed = self.threshold * drawn - np.minimum(slack[visitor], slack[hosts])
+            yield from ((visitor, host) for host in hosts[hits >= needed].tolist())
+
+    def _summarize(self, text: bytes) -> tuple[int, bytes, np.ndarray, np.ndarray]:
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.shingles(text)), np.uint64)
+        values = np.sort(hashes.view(np.int64))
+        sketch, n_bits = values[: self.sketch_size].copy(), 64 * BITMAP_WORDS
+        bitmap = np.packbits(np.bincount(sketch % n_bits, minlength=n_bits) % 2).view(np.int64)
+        return len(values), xxhash.xxh3_128_digest(values), sketch, bitmap
+
+    def _kept(self, size: Column) -> Column:
+        return F.least(size, F.lit(self.sketch_size))
+
+    def _slack(self, share: Column, population: Column) -> Column:
+        """The allowance for sampling, which is mere rounding where a sketch holds everything."""
         variance = self.sketch_size * share * F.greatest(1 - share, F.lit(0))
         undrawn = F.greatest(1 - self.sketch_size / population, F.lit(0))
-        bound = draws * share - self.sigmas * F.sqrt(variance * undrawn)
-        return F.greatest(F.ceil(bound - 1e-6), F.lit(1))
+        # The extra value covers the skew of shares near 1.
+        return self.sigmas * F.sqrt(variance * undrawn) + F.ceil(undrawn) + 1e-6

@@ -3,16 +3,16 @@
 1. Documents with equal shingle sets become one *node*.
 2. Each node enters the inverted lists of its rarest sketch values. It enters enough of them to meet
    every similar node, so that the long lists of common shingles are never needed.
-3. Nodes that overlap in those lists are candidates. The sketch of their union filters them, and the
-   exact Jaccard index of their full sets decides.
-4. Linked nodes merge into groups, and members of one group are not compared again. A crowded list
-   is first compared with a single pivot, which settles a large group of near copies in linear time.
-   Whatever that leaves apart is then compared in full, so no list is ever cut short.
+3. The nodes of a crowded list form *blocks* of bounded size, and any other node is a block of its
+   own. A node *visits* each block that it meets in a list, so a group never becomes rows of pairs.
+4. A task compares a block with a bounded batch of its visitors. The sketch of their union filters
+   the pairs, and the exact Jaccard index of their full sets decides.
+5. A list of very many blocks first visits only one of them, which joins a huge group of near copies
+   in linear time. Only the nodes left outside that group then visit all blocks.
 """
 
 import math
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from tiercast.llm.bottom_k import Similarity
 from tiercast.llm.columns import document_key, restore, set_aside, text_or_empty
 from tiercast.llm.components import connected_components
-from tiercast.runtime import Store, materialize, stored_steps
+from tiercast.runtime import Store, materialize, stored_steps, task_count
 
-# A list is crowded if more nodes than this lie outside its largest group.
+# A list of more nodes than this is crowded.
 CROWD = 8
-# The full comparison of a long list is split into blocks of this many nodes.
-NODES_PER_BLOCK = 256
-# Candidates must meet in one more list for each this many values that they have to share.
-VALUES_PER_MEETING = 32
+# The shingles and sketch values in a block, or in a batch of its visitors.
+BLOCK_WEIGHT = 300_000
+# A list is huge if the nodes outside its largest group would fill more blocks than this.
+HUGE_LIST_BLOCKS = 16
 
 
 def label_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -49,7 +49,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """Exactly one row of each component, unchanged: that with the smallest id."""
     leaders = _with_leaders(documents, similarity).where("key = leader")
     only_one = Window.partitionBy("key").orderBy(F.to_json(F.struct(*leaders.columns)))
-    return restore(leaders.withColumn("copy", F.row_number().over(only_one)).where("copy = 1"), documents)
+    numbered = leaders.withColumn("copy", F.row_number().over(only_one))
+    return restore(numbered.where("copy = 1"), documents)
 
 
 def _with_leaders(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -58,7 +59,7 @@ def _with_leaders(documents: DataFrame, similarity: Similarity) -> DataFrame:
     with stored_steps(documents.sparkSession, "minhash") as store:
         summaries = texts.select("key", similarity.summary(F.col("text")).alias("set"))
         summaries = store(summaries.select("key", "set.*"))
-        sets = summaries.where("size > 0").groupBy("digest", "size")
+        sets = summaries.where("size > 0").groupBy("digest", "size", "bitmap")
         sets = sets.agg(F.min("key").alias("key"), F.first("sketch").alias("sketch"))
         nodes = store(sets.withColumn("node", F.monotonically_increasing_id()))
 
@@ -74,7 +75,7 @@ def _with_leaders(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 @dataclass(frozen=True)
 class _GroupSearch:
-    """The search for links. A *posting* is one node in the inverted list of one sketch ``value``."""
+    """The search for links. A *posting* is a node in the inverted list of a sketch ``value``."""
 
     nodes: DataFrame
     texts: DataFrame
@@ -83,110 +84,120 @@ class _GroupSearch:
 
     def roots(self) -> DataFrame:
         """The ``root`` of each ``node`` that is linked with a smaller one."""
-        postings = self.store(self._postings())
+        postings = self.store(self._with_blocks(self.store(self._postings())))
         roots = self.nodes.selectExpr("node", "node AS root").limit(0)
-        work_before = math.inf
-        for attempt in count():
-            grouped = _with_groups(postings.select("value", "node", "size", "depth"), roots)
-            lists = self.store(_unsettled_lists(grouped, attempt))
-            postings = self.store(grouped.join(lists, "value"))
-
-            is_crowded = F.col("outsiders") > CROWD
-            work = lists.where(is_crowded).agg(F.expr("sum(double(outsiders) * length)")).first()[0]
-            use_pivots = work is not None and 2 * work <= work_before
-            meetings = _with_pivot(postings.where(is_crowded)) if use_pivots else _across(postings)
-            roots = connected_components(roots.union(self._links(meetings)), self.store)
-            if not use_pivots:
-                return roots
-            work_before = work
+        weight_before = math.inf
+        while 0 < (weight := self._weight_in_huge_lists(postings)) <= weight_before / 2:
+            hosts = _hosts(postings.where("is_huge"))
+            fullest = hosts.groupBy("value").agg(F.max_by(F.struct("*"), "n_hosts").alias("one"))
+            roots = self._grow(roots, postings, self.store(fullest.select("one.*")))
+            postings, weight_before = self.store(self._settle(postings, roots)), weight
+        return self._grow(roots, postings, _hosts(postings))
+
+    def _weight(self) -> Column:
+        return F.col("size") + self.similarity.sketch_size
+
+    def _weight_in_huge_lists(self, postings: DataFrame) -> int:
+        unsettled = postings.where("is_huge AND NOT is_settled")
+        return unsettled.agg(F.sum(self._weight())).first()[0] or 0
 
     def _postings(self) -> DataFrame:
         """Each node's values, but for its commonest ones, which cannot alone make it similar.
 
         ``depth`` counts the node's values that are at least as common as this one.
         """
-        values = self.nodes.select("node", "size", F.explode("sketch").alias("value"))
+        values = self.nodes.select("node", F.explode("sketch").alias("value"))
         shared = self.store(values.groupBy("value").count().where("count > 1"))
-        commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "value")
-        ranked = values.join(shared, "value").withColumn("depth", F.row_number().over(commonest_first))
-        skipped = self.similarity.least_overlap(F.col("size")) - self._meetings("size")
-        return ranked.where(F.col("depth") > skipped).drop("count")
-
-    def _meetings(self, size: str) -> Column:
-        """In how many of its lists a node of that size meets any similar node."""
-        return 1 + F.floor(self.similarity.least_overlap(F.col(size)) / VALUES_PER_MEETING)
-
-    def _candidates(self, meetings: DataFrame) -> DataFrame:
-        """The pairs of nodes ``low`` and ``high`` whose postings ``a`` and ``b`` meet often enough."""
-        sizes = F.col("a.size"), F.col("b.size")
-        needed = F.least(self._meetings("a.size"), self._meetings("b.size"))
-        skipped = self.similarity.least_pair_overlap(*sizes) - needed
-        telling = meetings.where("a.group <> b.group").where(
-            self.similarity.sizes_allow(*sizes) & (F.least("a.depth", "b.depth") > skipped)
+        depth = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "value"))
+        ranked = values.join(shared, "value").select("node", "value", depth.alias("depth"))
+        described = ranked.join(self.nodes.select("node", "size", "bitmap"), "node")
+        return described.where(F.col("depth") >= self.similarity.least_overlap(F.col("size")))
+
+    def _with_blocks(self, postings: DataFrame) -> DataFrame:
+        """Give each node a ``block`` of its longest list, which its near copies tend to share."""
+        lists = postings.groupBy("value").agg(
+            F.count("*").alias("length"), _n_parts(self._weight()).alias("n_blocks")
+        )
+        listed = postings.join(self.store(lists.where("length > 1")), "value")
+        home = F.max(F.struct("length", "value", "n_blocks")).over(Window.partitionBy("node"))
+        shared_block = "xxhash64(home.value, pmod(xxhash64(node), home.n_blocks))"
+        return listed.withColumn("home", home).selectExpr(
+            *postings.columns,
+            f"if(home.length > {CROWD}, {shared_block}, node) AS block",
+            f"length > {CROWD} AND n_blocks > {HUGE_LIST_BLOCKS} AS is_huge",
+            "false AS is_settled",
+        )
+
+    def _settle(self, postings: DataFrame, roots: DataFrame) -> DataFrame:
+        """Mark the postings of each list's largest group, which need not visit one another."""
+        grouped = _with_groups(postings, roots)
+        groups = grouped.groupBy("value", "group").agg(F.sum(self._weight()).alias("weight"))
+        outside = F.sum("weight") - F.max("weight")
+        lists = groups.groupBy("value").agg(
+            F.max_by("group", "weight").alias("largest"),
+            (outside > HUGE_LIST_BLOCKS * BLOCK_WEIGHT).alias("is_huge"),
+        )
+        marked = grouped.drop("is_huge").join(self.store(lists), "value")
+        return marked.withColumn("is_settled", F.expr("group = largest")).select(*postings.columns)
+
+    def _grow(self, roots: DataFrame, postings: DataFrame, hosts: DataFrame) -> DataFrame:
+        """The roots after all unsettled nodes have visited the ``hosts`` in their lists."""
+        visitors = postings.where("NOT is_settled").select("value", _posting().alias("visitor"))
+        # Two unsettled nodes would otherwise visit each other.
+        is_due = F.expr("any_settled OR visitor.block <= block")
+        may_link = (F.col("n_hosts") > 1) | (
+            F.expr("visitor.node <> host.node")
+            & self.similarity.may_be_similar(F.col("visitor"), F.col("host"))
+        )
+        meetings = visitors.join(hosts, "value").where(is_due & may_link)
+        visits = self.store(meetings.select("block", "visitor.node", "visitor.size").distinct())
+
+        batches = self._batches(visits, postings.select("block", "node").distinct())
+        similarity = self.similarity
+        links = batches.groupBy("block", "batch").applyInArrow(
+            lambda rows: similarity.link(rows), "node long, root long"
+        )
+        return connected_components(roots.union(links), self.store)
+
+    def _batches(self, visits: DataFrame, members: DataFrame) -> DataFrame:
+        """Each ``batch`` of a block's visitors with the block's members, as ``link`` takes them."""
+        counts = self.store(visits.groupBy("block").agg(_n_parts(self._weight()).alias("n")))
+        visitors = visits.join(counts, "block").selectExpr(
+            "node", "block", "pmod(xxhash64(block, node), n) AS batch", "false AS is_host"
         )
-        overlaps = telling.groupBy(
-            F.least("a.node", "b.node").alias("low"),
-            F.greatest("a.node", "b.node").alias("high"),
-            needed.alias("needed"),
+        hosts = members.join(counts, "block").selectExpr(
+            "node", "block", "explode(sequence(0, n - 1)) AS batch", "true AS is_host"
         )
-        return overlaps.count().where("count >= needed").select("low", "high")
-
-    def _links(self, meetings: DataFrame) -> DataFrame:
-        """The candidates that pass the estimate and then the exact test."""
-        pairs = self.store(self._candidates(meetings))
-        paired = pairs.select(F.explode(F.array("low", "high")).alias("node")).distinct()
-        involved = self.nodes.join(paired, "node").join(self.texts, "key").dropDuplicates(["node"])
-        involved = self.store(involved.select("node", "size", "sketch", "text"))
-
-        def with_both(rows: DataFrame, *columns: str) -> DataFrame:
-            for end in ("low", "high"):
-                own = involved.select(F.col("node").alias(end), F.struct(*columns).alias(f"of_{end}"))
-                rows = rows.join(own, end)
-            return rows
-
-        is_likely = self.similarity.estimate_allows(
-            F.col("of_low.sketch"), F.col("of_high.sketch"), F.least("of_low.size", "of_high.size")
+        role = F.struct("block", "batch", "is_host")
+        roles = visitors.union(hosts).groupBy("node").agg(F.collect_list(role).alias("roles"))
+        involved = roles.join(self.nodes, "node").join(self.texts, "key").dropDuplicates(["node"])
+        rows = involved.select(
+            F.inline("roles"),
+            "node",
+            "sketch",
+            self.similarity.slack(F.col("size")).alias("slack"),
+            F.col("text").cast("binary"),
         )
-        likely = with_both(pairs, "size", "sketch").where(is_likely).select("low", "high")
-        is_similar = self.similarity.confirms(F.col("of_low.text"), F.col("of_high.text"))
-        return with_both(likely, "text").where(is_similar).select("low", "high")
+        return rows.repartition(task_count(rows.sparkSession), "block", "batch")
 
 
 def _with_groups(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return rows.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
+    rooted = rows.join(roots, "node", "left")
+    return rooted.withColumn("group", F.coalesce("root", "node")).drop("root")
 
 
-def _posting() -> Column:
-    return F.struct("node", "size", "depth", "group")
-
-
-def _unsettled_lists(postings: DataFrame, attempt: int) -> DataFrame:
-    """The lists that hold several groups, each with its ``largest`` group and a random ``pivot``."""
-    lot = F.struct(F.xxhash64("node", F.lit(attempt)), _posting().alias("posting"))
-    groups = postings.groupBy("value", "group").agg(F.count("*").alias("n"), F.min(lot).alias("lot"))
-    lists = groups.groupBy("value").agg(
-        F.sum("n").alias("length"),
-        (F.sum("n") - F.max("n")).alias("outsiders"),
-        F.max_by("group", "n").alias("largest"),
-        F.min("lot")["posting"].alias("pivot"),
-    )
-    return lists.where("outsiders > 0")
+def _n_parts(weight: Column) -> Column:
+    return F.ceil(F.sum(weight) / BLOCK_WEIGHT)
 
 
-def _with_pivot(postings: DataFrame) -> DataFrame:
-    return postings.select(_posting().alias("a"), F.col("pivot").alias("b"))
+def _posting() -> Column:
+    return F.struct("node", "block", "size", "bitmap", "depth")
 
 
-def _across(postings: DataFrame) -> DataFrame:
-    """Each posting outside its list's largest group, beside those of the other groups."""
-    n_blocks = F.ceil(F.col("length") / NODES_PER_BLOCK)
-    members = postings.select(
-        "value", F.pmod(F.xxhash64("node"), n_blocks).alias("block"), _posting().alias("b")
-    )
-    outsiders = postings.where("group <> largest").select(
-        "value",
-        F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"),
-        _posting().alias("a"),
-        "largest",
+def _hosts(postings: DataFrame) -> DataFrame:
+    """One row per list and block, with one ``host`` out of the ``n_hosts`` that they share."""
+    return postings.groupBy("value", "block").agg(
+        F.count("*").alias("n_hosts"),
+        F.first(_posting()).alias("host"),
+        F.max("is_settled").alias("any_settled"),
     )
-    return outsiders.join(members, ["value", "block"]).where("b.group = largest OR a.group < b.group")
