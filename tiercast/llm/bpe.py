@@ -11,31 +11,24 @@ Decoding joins ids to the table of token bytes, which is small enough to go to e
 
 import base64
 import heapq
-from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.llm.columns import document_key, restore, set_aside, text_or_empty
+from tiercast.llm.pretokens import SPLIT_PATTERN, Splitter
 from tiercast.runtime import materialize, stored_steps, task_count
 
-# The split pattern of the GPT-2 family of vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # Together these bound the broadcast part of the lexicon.
 FREQUENT_WORDS = 2**18
 MAX_FREQUENT_BYTES = 32
-# A task hands on its partial counts when it has seen this many distinct words.
-WORDS_PER_COUNTER = 2**19
 
 IDS_TYPE = pa.list_(pa.int32())
 
@@ -126,24 +119,16 @@ def merge_bytes(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(end_of) if end > 0]
 
 
-def _split(texts: pa.Array, pattern: str) -> Iterator[list[str]]:
-    splitter = regex.compile(pattern)
-    return (splitter.findall(text.as_py(), concurrent=False) for text in texts)
-
-
 def _lexicon(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each distinct ``word`` of the corpus, with its ``count`` and its ``ids``."""
     spark, pattern = texts.sparkSession, vocabulary.pattern
     ranks = spark.sparkContext.broadcast(dict(vocabulary.ranks))
 
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counter()
+        splitter = Splitter(pattern)
         for batch in batches:
-            for words in _split(batch["text"], pattern):
-                counts.update(words)
-                if len(counts) >= WORDS_PER_COUNTER:
-                    yield _drain(counts)
-        yield _drain(counts)
+            counts = splitter.split(batch["text"]).flatten().value_counts()
+            yield pa.record_batch(counts.flatten(), ["word", "count"])
 
     def merge(words: pa.Array) -> pa.Array:
         table = ranks.value
@@ -155,12 +140,6 @@ def _lexicon(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return counted.withColumn("ids", F.arrow_udf(merge, "array<int>")("word"))
 
 
-def _drain(counts: Counter) -> pa.RecordBatch:
-    columns = [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())]
-    counts.clear()
-    return pa.record_batch(columns, ["word", "count"])
-
-
 def _broadcast_frequent(lexicon: DataFrame, n_words: int) -> Broadcast:
     """An Arrow table of the most frequent short words and their ids."""
     short = lexicon.where(F.octet_length("word") <= MAX_FREQUENT_BYTES)
@@ -175,47 +154,44 @@ def _broadcast_frequent(lexicon: DataFrame, n_words: int) -> Broadcast:
     return lexicon.sparkSession.sparkContext.broadcast(table.combine_chunks())
 
 
-def _numbered(
-    batches: Iterable[pa.Array], pattern: str, frequent: pa.Table
-) -> Iterator[Iterator[tuple[list[str], np.ndarray]]]:
-    """Per batch and text, its words and their numbers: from 1 for frequent words, else 0."""
-    number_of = {word: k for k, word in enumerate(frequent["word"].to_pylist(), 1)}
-    for texts in batches:
-        yield (
-            (words, np.fromiter(map(number_of.get, words, repeat(0)), "<i4", len(words)))
-            for words in _split(texts, pattern)
-        )
+def _word_numbers(words: pa.ListArray, frequent: pa.Table) -> np.ndarray:
+    """The number of every word of a batch: from 1 for frequent words, and 0 for the others."""
+    return pc.index_in(words.flatten(), frequent["word"]).fill_null(-1).to_numpy() + 1
 
 
 def _rare_words(pattern: str, frequent: Broadcast) -> Column:
     """The words of ``text`` that are not frequent, each with its position."""
-    rare_type = pa.list_(pa.struct([("position", pa.int32()), ("word", pa.string())]))
 
     def rare_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in _numbered(batches, pattern, frequent.value):
-            rare = [
-                [(k, words[k]) for k in np.flatnonzero(numbers == 0).tolist()]
-                for words, numbers in texts
+        for words in map(Splitter(pattern).split, batches):
+            rare = np.flatnonzero(_word_numbers(words, frequent.value) == 0).astype(np.int32)
+            text_starts = words.offsets.to_numpy()
+            offsets = np.searchsorted(rare, text_starts).astype(np.int32)
+            fields = [
+                rare - np.repeat(text_starts[:-1], np.diff(offsets)), words.flatten().take(rare)
             ]
-            yield pa.array(rare, rare_type)
+            yield pa.ListArray.from_arrays(
+                offsets, pa.StructArray.from_arrays(fields, ["position", "word"])
+            )
 
     return F.arrow_udf(rare_words, "array<struct<position: int, word: string>>")("text")
 
 
 def _outline(pattern: str, frequent: Broadcast) -> Column:
-    """The numbers of the words of ``text``, packed to cross the shuffle in a third of its size."""
+    """The numbers of the words of ``text``, packed to cross the shuffle in place of the text."""
 
     def outline(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compress = zstandard.ZstdCompressor(level=1).compress
-        for texts in _numbered(batches, pattern, frequent.value):
-            byte_planes = (numbers.view(np.uint8).reshape(-1, 4).T for _, numbers in texts)
-            yield pa.array([compress(planes.tobytes()) for planes in byte_planes], pa.binary())
+        for words in map(Splitter(pattern).split, batches):
+            numbers = _word_numbers(words, frequent.value).astype("<i4")
+            texts = np.split(numbers.view(np.uint8).reshape(-1, 4), words.offsets.to_numpy()[1:-1])
+            yield pa.array([compress(planes.T.tobytes()) for planes in texts], pa.binary())
 
     return F.arrow_udf(outline, "binary")("text")
 
 
 def _reassembled(frequent: Broadcast) -> Column:
-    """All ids of a document, from its ``outline`` and the positions and ids of its ``rare`` words."""
+    """All ids of a document, from its ``outline`` and its ``rare`` positions with their ids."""
 
     def reassemble(outlines: pa.Array, positions: pa.Array, rare_ids: pa.Array) -> pa.Array:
         known = frequent.value["ids"].combine_chunks().cast(IDS_TYPE)
