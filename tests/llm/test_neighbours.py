@@ -34,7 +34,9 @@ def test_recall_and_exact_scores(spark, shape):
     true = {(q, v) for q in range(0, 3_000, 50) for v in np.argsort(-products[q])[:10]}
     assert len(found) == len(true)
     assert len(true & {(row.query_id, row.vec_id) for row in found}) >= 0.95 * len(true)
-    assert [row.score for row in found] == pytest.approx([products[r.query_id, r.vec_id] for r in found])
+    assert [row.score for row in found] == pytest.approx(
+        [products[r.query_id, r.vec_id] for r in found]
+    )
 
 
 def test_most_vectors_stay_below_the_collision_threshold():
@@ -42,13 +44,15 @@ def test_most_vectors_stay_below_the_collision_threshold():
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     index, queries = CollisionIndex(matrix, SearchSettings()), matrix[:20]
     radii = np.sqrt(2 - 2 * np.sort(queries @ matrix.T)[:, -21])
-    counts = index._collisions(index.directions[:, :-1] @ queries.T, radii)
+    counts = np.array([*index._collisions(index.directions[:, :-1] @ queries.T, radii)])
     assert np.mean(counts >= index.threshold) < 0.15
 
 
 def test_odd_vectors_ties_and_few_candidates(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
-    rows = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, -1.0]), (2, [2.0, -1.0]), (1, [-1e300, 0.0])]
+    rows = [
+        (0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, -1.0]), (2, [2.0, -1.0]), (1, [-1e300, 0.0])
+    ]
     rows += [(4, [9.0]), (None, [9.0, 9.0]), *enumerate(unusable, 10)]
     vectors = table(spark, rows)
     found = nearest_neighbours(vectors.where("vec_id = 0 OR vec_id > 3"), vectors).collect()

@@ -10,12 +10,13 @@ the index. The work thus grows with queries times vectors, but only a small part
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tiercast.runtime import task_count
@@ -26,6 +27,7 @@ PAGES = 255
 WINDOW_REACH = 1.6
 # Queries whose collision counts fit the processor's cache together.
 QUERIES_PER_PASS = 32
+SMALLEST_RADIUS = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,7 @@ class SearchSettings:
     projections: int = 128
     miss_rate: float = 0.05
     vectors_per_block: int = 16_384
-    queries_per_block: int = 512
+    queries_per_block: int = 4_096
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -86,11 +88,17 @@ class CollisionIndex:
         """Per query, the positions of its ``k`` nearest vectors and of any that tie with them."""
         units = queries / np.abs(queries).max(axis=1, keepdims=True)
         units /= np.linalg.norm(units, axis=1, keepdims=True)
-        centres = self.directions[:, :-1] @ units.T
         k = min(k, len(self.scaled))
+        # The first few queries find a typical radius, which spares the others the smaller ones.
+        first, radii = self._expand(units[:QUERIES_PER_PASS], k, SMALLEST_RADIUS)
+        others, _ = self._expand(units[QUERIES_PER_PASS:], k, np.quantile(radii, 0.75))
+        return first + others
 
-        nearest = [np.empty(0, np.intp)] * len(queries)
-        radii, active = np.full(len(queries), 1 / 16), np.arange(len(queries))
+    def _expand(self, units: np.ndarray, k: int, radius: float) -> tuple[list, np.ndarray]:
+        """Widen each query's windows from ``radius``; returns neighbours and last radii."""
+        centres = self.directions[:, :-1] @ units.T
+        nearest = [np.empty(0, np.intp)] * len(units)
+        radii, active = np.full(len(units), radius), np.arange(len(units))
         while len(active):
             unfinished = []
             for query, counts in zip(active, self._collisions(centres[:, active], radii[active])):
@@ -100,7 +108,7 @@ class CollisionIndex:
                     kth_count = max(1, int(np.partition(counts, -k)[-k]))
                     radius = radii[query] * min(4, 1.2 * self.threshold / kth_count)
                 else:
-                    products = self.scaled[candidates] @ units[query]
+                    products = self.scaled.take(candidates, axis=0) @ units[query]
                     kth_product = np.partition(products, -k)[-k]
                     nearest[query] = candidates[products >= kth_product - 1e-12]
                     radius = math.sqrt(max(0, 2 - 2 * kth_product))
@@ -108,23 +116,25 @@ class CollisionIndex:
                     radii[query] = radius
                     unfinished.append(query)
             active = np.array(unfinished, np.intp)
-        return nearest
+        return nearest, radii
 
-    def _collisions(self, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
-        """In how many projections each vector lies within the window of each query."""
+    def _collisions(self, centres: np.ndarray, radii: np.ndarray) -> Iterator[np.ndarray]:
+        """Per query, in how many projections each vector lies within its window."""
         reach = WINDOW_REACH * radii
-        ends = [np.searchsorted(a, [c - reach, c + reach]) for a, c in zip(self.sorted_arrays, centres)]
+        ends = [
+            np.searchsorted(a, [c - reach, c + reach]) for a, c in zip(self.sorted_arrays, centres)
+        ]
         low, high = np.stack(ends, axis=1)
         first_pages = (low // self.page_size).astype(np.uint8)
         n_pages = (-(-high // self.page_size) - first_pages).astype(np.uint8)
 
-        counts = np.zeros((len(radii), len(self.scaled)), np.uint8)
         for start in range(0, len(radii), QUERIES_PER_PASS):
             some = slice(start, start + QUERIES_PER_PASS)
+            counts = np.zeros((len(radii[some]), len(self.scaled)), np.uint8)
             for pages, first, n in zip(self.pages, first_pages[:, some], n_pages[:, some]):
                 # Pages before the window wrap around to large numbers.
-                counts[some] += (pages - first[:, None] < n[:, None]).view(np.uint8)
-        return counts
+                counts += (pages - first[:, None] < n[:, None]).view(np.uint8)
+            yield from counts
 
 
 def nearest_neighbours(
@@ -137,13 +147,14 @@ def nearest_neighbours(
     null, or its vector is null, zero or not wholly finite. Vectors only meet those of their own
     length. Of rows that share an id, the one with the greatest vector stands for all.
     """
-    queries, vectors = _usable(queries), _usable(vectors)
     query_blocks = max(1, math.ceil(queries.count() / settings.queries_per_block))
     index_blocks = max(1, math.ceil(vectors.count() / settings.vectors_per_block))
     tasks = min(query_blocks * index_blocks, task_count(vectors.sparkSession))
 
-    def cells(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int"))
+    def cells(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
+        dealt = _usable(rows).withColumn(
+            own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int")
+        )
         repeated = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
         cell = ["length", "query_block", "index_block"]
         return repeated.repartition(tasks, *cell).groupBy(*cell)
@@ -172,7 +183,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _directions(n_dimensions: int, settings: SearchSettings) -> np.ndarray:
-    """Random directions in orthogonal sets, scaled so that projections keep distances on average."""
+    """Random directions in orthogonal sets, scaled to keep distances on average."""
     random = np.random.default_rng(settings.seed)
     per_set = min(n_dimensions, settings.projections)
     sets = [
