@@ -18,7 +18,7 @@ from tiercast.llm.neighbours import SearchSettings, nearest_neighbours
 from tiercast.llm.pii.detect import find_personal_data, train_span_classifiers
 from tiercast.llm.pii.kinds import BASE_KINDS
 from tiercast.llm.sharding import assign_shards
-from tiercast.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from tiercast.llm.toxicity import ToxicityModel, confirmed_examples, score_toxicity, train_toxicity
 from tiercast.llm.url_filter import judge_urls
 from tiercast.sources.tables import read_table, read_tables
 
@@ -133,8 +133,7 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     known = labels.where(~_held_out() & F.isnotnull("doc_id")).select("doc_id", "toxic")
     prior = known.distinct().agg(F.avg("toxic")).first()[0] or 0.0
     training = documents.where(~_held_out()).select("doc_id", "text")
-    positives = training.join(known.where("toxic = 1"), "doc_id", "left_semi")
-    return train_toxicity(positives, training, prior)
+    return train_toxicity(confirmed_examples(training, known.where("toxic = 1")), training, prior)
 
 
 def encode_and_check(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -63,6 +63,18 @@ class ToxicityModel:
         return float(_sigmoid(margin))
 
 
+def confirmed_examples(
+    documents: DataFrame, toxic_ids: DataFrame, settings: TrainingSettings = TrainingSettings()
+) -> DataFrame:
+    """The documents of a sample of at most ``max_positives`` of the ``doc_id`` in ``toxic_ids``.
+
+    Sampling the ids first bounds them, so they are broadcast and no text is shuffled.
+    """
+    ids = toxic_ids.select("doc_id").distinct()
+    sampled = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_positives)
+    return documents.join(F.broadcast(sampled), "doc_id", "left_semi")
+
+
 def train_toxicity(
     positives: DataFrame,
     unlabelled: DataFrame,
