@@ -146,7 +146,8 @@ def mix_sources(documents: DataFrame, settings: MixSettings) -> DataFrame:
     The rows of a shard lie together in one partition, shuffled, and are ready to be written.
     """
     rows = set_aside(documents, **{name: F.col(name) for name in ("doc_id", "text", "source")})
-    copies = plan_mix(rows, settings).select("*", F.inline("copies"))
+    # For an inner generator Spark would filter on the array first, and walk the tree twice.
+    copies = plan_mix(rows, settings).select("*", F.inline_outer("copies")).dropna(subset="shard")
     shuffled = copies.repartition("shard").sortWithinPartitions("shard", "order")
     return restore(shuffled, documents, epoch=F.col("epoch"), shard=F.col("shard"))
 
