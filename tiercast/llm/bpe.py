@@ -11,7 +11,7 @@ Decoding joins ids to the table of token bytes, which is small enough to go to e
 
 import base64
 import heapq
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,14 +23,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.llm.columns import document_key, restore, set_aside, text_or_empty
-from tiercast.llm.pretokens import SPLIT_PATTERN, Splitter
+from tiercast.llm.pretokens import SPLIT_PATTERN, Splitter, portions
 from tiercast.runtime import materialize, stored_steps, task_count
 
 # Together these bound the broadcast part of the lexicon.
 FREQUENT_WORDS = 2**18
 MAX_FREQUENT_BYTES = 32
+# A task holds the words of this much text at a time.
+PORTION_BYTES = 2**22
 
 IDS_TYPE = pa.list_(pa.int32())
+RARE_WORDS_TYPE = "array<struct<position: int, word: string>>"
 
 
 @dataclass(frozen=True)
@@ -66,16 +69,18 @@ def encode(
     with stored_steps(spark, "bpe") as store:
         lexicon = store(_lexicon(texts, vocabulary))
         frequent = _broadcast_frequent(lexicon, frequent_words)
-        rare = texts.select("key.*", F.inline(_rare_words(pattern, frequent)))
+        located = _from_words(_rare_words, RARE_WORDS_TYPE, pattern, frequent)
+        rare = texts.select("key.*", F.inline(located))
         rare_ids = store(rare.join(lexicon.drop("count"), "word").drop("word"))
         per_document = rare_ids.groupBy(*key_fields).agg(
-            F.collect_list(F.struct("position", "ids")).alias("rare")
+            F.collect_set(F.struct("position", "ids")).alias("rare")
         )
         per_document = materialize(per_document, "rare-words")
 
     keyed = per_document.select(F.struct(*key_fields).alias("key"), "rare")
-    outlines = texts.select("key", _outline(pattern, frequent).alias("outline"))
-    joined = outlines.join(keyed, "key", "left")
+    outline = _from_words(_outlines, "binary", pattern, frequent).alias("outline")
+    # A broadcast here would put both Python steps, and so two workers, into every task.
+    joined = texts.select("key", outline).join(keyed.hint("merge"), "key", "left")
     return joined.select("key.doc_id", _reassembled(frequent).alias("token_ids"))
 
 
@@ -127,8 +132,10 @@ def _lexicon(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = Splitter(pattern)
         for batch in batches:
-            counts = splitter.split(batch["text"]).flatten().value_counts()
-            yield pa.record_batch(counts.flatten(), ["word", "count"])
+            words = (splitter.split(x).flatten() for x in portions(batch["text"], PORTION_BYTES))
+            counts = pa.Table.from_struct_array(pa.chunked_array(map(pc.value_counts, words)))
+            totals = counts.group_by("values", use_threads=False).aggregate([("counts", "sum")])
+            yield from totals.rename_columns(["word", "count"]).to_batches()
 
     def merge(words: pa.Array) -> pa.Array:
         table = ranks.value
@@ -154,40 +161,41 @@ def _broadcast_frequent(lexicon: DataFrame, n_words: int) -> Broadcast:
     return lexicon.sparkSession.sparkContext.broadcast(table.combine_chunks())
 
 
-def _word_numbers(words: pa.ListArray, frequent: pa.Table) -> np.ndarray:
-    """The number of every word of a batch: from 1 for frequent words, and 0 for the others."""
-    return pc.index_in(words.flatten(), frequent["word"]).fill_null(-1).to_numpy() + 1
+def _from_words(
+    describe: Callable[[pa.ListArray, np.ndarray], pa.Array],
+    result_type: str,
+    pattern: str,
+    frequent: Broadcast,
+) -> Column:
+    """A value per ``text``, from its words and their numbers: from 1 if frequent, or else 0."""
 
-
-def _rare_words(pattern: str, frequent: Broadcast) -> Column:
-    """The words of ``text`` that are not frequent, each with its position."""
-
-    def rare_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for words in map(Splitter(pattern).split, batches):
-            rare = np.flatnonzero(_word_numbers(words, frequent.value) == 0).astype(np.int32)
-            text_starts = words.offsets.to_numpy()
-            offsets = np.searchsorted(rare, text_starts).astype(np.int32)
-            fields = [
-                rare - np.repeat(text_starts[:-1], np.diff(offsets)), words.flatten().take(rare)
-            ]
-            yield pa.ListArray.from_arrays(
-                offsets, pa.StructArray.from_arrays(fields, ["position", "word"])
-            )
-
-    return F.arrow_udf(rare_words, "array<struct<position: int, word: string>>")("text")
-
-
-def _outline(pattern: str, frequent: Broadcast) -> Column:
-    """The numbers of the words of ``text``, packed to cross the shuffle in place of the text."""
-
-    def outline(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compress = zstandard.ZstdCompressor(level=1).compress
-        for words in map(Splitter(pattern).split, batches):
-            numbers = _word_numbers(words, frequent.value).astype("<i4")
-            texts = np.split(numbers.view(np.uint8).reshape(-1, 4), words.offsets.to_numpy()[1:-1])
-            yield pa.array([compress(planes.T.tobytes()) for planes in texts], pa.binary())
-
-    return F.arrow_udf(outline, "binary")("text")
+    def describe_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        splitter = Splitter(pattern)
+        for texts in batches:
+            results = []
+            for words in map(splitter.split, portions(texts, PORTION_BYTES)):
+                numbers = pc.index_in(words.flatten(), frequent.value["word"]).fill_null(-1)
+                results.append(describe(words, numbers.to_numpy() + 1))
+            yield pa.concat_arrays(results)
+
+    return F.arrow_udf(describe_batches, result_type)("text")
+
+
+def _rare_words(words: pa.ListArray, numbers: np.ndarray) -> pa.Array:
+    """Each text's words that are not frequent, with their positions."""
+    rare, text_starts = np.flatnonzero(numbers == 0).astype(np.int32), words.offsets.to_numpy()
+    offsets = np.searchsorted(rare, text_starts).astype(np.int32)
+    fields = [rare - np.repeat(text_starts[:-1], np.diff(offsets)), words.flatten().take(rare)]
+    located = pa.StructArray.from_arrays(fields, ["position", "word"])
+    return pa.ListArray.from_arrays(offsets, located)
+
+
+def _outlines(words: pa.ListArray, numbers: np.ndarray) -> pa.Array:
+    """The numbers of each text's words, packed to cross the shuffle in place of the text."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    number_bytes = numbers.astype("<i4").view(np.uint8).reshape(-1, 4)
+    texts = np.split(number_bytes, words.offsets.to_numpy()[1:-1])
+    return pa.array([compress(planes.T.tobytes()) for planes in texts], pa.binary())
 
 
 def _reassembled(frequent: Broadcast) -> Column:

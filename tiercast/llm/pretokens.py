@@ -1,9 +1,12 @@
 """Splitting batches of texts into the pre-tokens that BPE encodes one by one."""
 
 import sys
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 # The split pattern of the GPT-2 family of vocabularies, and the endings that it cuts off.
@@ -11,7 +14,15 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 OTHER, SPACE, LETTER, NUMBER = range(4)
-TEXTS_PER_PASS = 64
+# The arrays of this much text fit the processor's cache.
+BYTES_PER_PASS = 2**18
+
+
+def portions(texts: pa.Array, n_bytes: int) -> Iterator[pa.Array]:
+    """Consecutive runs of whole texts, of about ``n_bytes`` each."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy())
+    cuts = np.flatnonzero(np.diff(ends // n_bytes, prepend=-1)).tolist()
+    return (texts[start:stop] for start, stop in pairwise([*cuts, len(texts)]))
 
 
 class Splitter:
@@ -35,8 +46,7 @@ class Splitter:
         if self.matcher.pattern != SPLIT_PATTERN:
             matches = ([m[0] for m in self.matcher.finditer(text.as_py())] for text in texts)
             return pa.array(matches, pa.list_(pa.string()))
-        starts = range(0, len(texts), TEXTS_PER_PASS)
-        passes = [self._split_by_class(texts.slice(k, TEXTS_PER_PASS).to_pylist()) for k in starts]
+        passes = [self._split_by_class(x.to_pylist()) for x in portions(texts, BYTES_PER_PASS)]
         return pa.chunked_array(passes, pa.list_(pa.string())).combine_chunks()
 
     def _split_by_class(self, texts: list[str]) -> pa.ListArray:
