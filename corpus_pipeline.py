@@ -16,9 +16,23 @@ from tiercast.llm.toxicity import drop_toxic
 from tiercast.runtime import materialize, stored_steps
 from tiercast.sources.tables import read_table
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 2**23
+
+
+def bound_python_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, unless the session has chosen a size.
+
+    Workers keep the memory of their largest batch through all later stages. The setting stays in
+    force, because a stage's result is computed only when its caller writes it.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that is trained on these documents and the folder's labels."""
+    bound_python_batches(spark)
     model = toxicity_model(docs, read_table(spark, sf_dir, "labels"))
     return drop_toxic(docs, model, TOXICITY_THRESHOLD)
 
@@ -33,6 +47,7 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group whose five-word shingles are at least 80% alike."""
+    bound_python_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -44,6 +59,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, with their number and digests of the ids and of their decoding."""
+    bound_python_batches(spark)
     return encode_and_check(docs)
 
 
