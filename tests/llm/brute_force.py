@@ -1,7 +1,7 @@
 """Plain single-machine statements of what the operators compute."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 # The patterns of the base kinds of personal data, as one would first write them.
@@ -34,14 +34,21 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 
 def without_repeated_runs(texts: list[str | None], min_lines: int, min_chars: int) -> list:
-    """The texts, in corpus order, without the long enough runs of lines that started earlier."""
+    """The texts, in corpus order, without the long or boilerplate runs that started earlier."""
+    copies = Counter(line for text in texts if text for line in text.split("\n"))
+    boilerplate = {
+        line
+        for line, n in copies.items()
+        if n * (len(line) + 1) >= min_chars and any(map(str.isalnum, line))
+    }
     earlier, results = defaultdict(list), []
     for text in texts:
         lines, deleted = text.split("\n") if text else [], set()
         for start, line in enumerate(lines):
             rest = lines[start:]
             n = max((common_prefix(rest, other) for other in earlier[line]), default=0)
-            if n >= min_lines and sum(len(x) + 1 for x in rest[:n]) >= min_chars:
+            is_long = sum(len(x) + 1 for x in rest[:n]) >= min_chars
+            if n >= min_lines and (is_long or boilerplate.intersection(rest[:n])):
                 deleted.update(range(start, start + n))
             earlier[line].append(rest)
         results.append(text and "\n".join(x for k, x in enumerate(lines) if k not in deleted))

@@ -59,6 +59,25 @@ def test_later_copies_go_and_first_ones_stay(spark, min_lines, min_chars):
     assert [r.removed for r in actual if r.doc_id == 121] == [[(0, 20_000)]]
 
 
+def deduplicated(spark, rows, **options):
+    result = dedup_lines(documents(spark, rows), **options)
+    return sorted((row.doc_id, row.text) for row in result.collect())
+
+
+# The footers are made up for this test.
+@pytest.mark.parametrize(("footer", "min_lines"), [("All rights reserved.", 1), ("Home\n首页", 2)])
+def test_a_short_footer_of_many_documents_stays_only_in_the_first(spark, footer, min_lines):
+    rows = [(k, f"{prose(k, 12)}\n{footer}") for k in range(200)]
+    expected = [rows[0], *((k, prose(k, 12)) for k in range(1, 200))]
+    assert deduplicated(spark, rows, min_lines=min_lines) == expected
+
+
+def test_trivial_and_rare_short_lines_stay(spark):
+    rows = [(k, f"a{k}\n\nb{k}\n}}\nc{k}" + "\nSee you." * (k < 2)) for k in range(100)]
+    rows += [rows[1]] * 10
+    assert deduplicated(spark, rows) == sorted(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "nothing\nrepeats"), (2, None)]])
 def test_nothing_to_delete(spark, rows):
     result = dedup_lines(documents(spark, rows)).collect()

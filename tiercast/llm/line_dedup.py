@@ -11,14 +11,18 @@ from tiercast.llm.columns import document_key, let, restore, running, set_aside
 from tiercast.llm.suffix_array import longest_earlier_matches, suffix_array
 from tiercast.runtime import Store, materialize, stored_steps
 
+LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
+
 
 def dedup_lines(documents: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
     """Delete from ``text`` every run of lines that also starts earlier in the corpus.
 
     Lines are parted by line feeds and compared exactly. A run counts if it has ``min_lines`` lines
-    and ``min_chars`` characters, with one for each line's end, so that a short line stays unless it
-    is part of a longer repeat. The corpus is ordered by id, null last, and then by line. The first
-    copy of every line therefore stays, and repeats within one document go too.
+    and either ``min_chars`` characters, with one for each line's end, or a line of boilerplate.
+    That is a line with a letter or digit whose copies in the corpus have ``min_chars`` characters
+    together. Blank lines, bare punctuation and rare short lines thus stay unless they are part of
+    a longer repeat. The corpus is ordered by id, null last, and then by line. The first copy of
+    every line therefore stays, and repeats within one document go too.
 
     The added ``removed`` lists the deleted runs as zero-based ``start`` and exclusive ``end``
     lines. No row is dropped: a text may become empty, and a null one stays null. Rows that repeat
@@ -43,19 +47,23 @@ def dedup_lines(documents: DataFrame, min_lines: int = 1, min_chars: int = 50) -
 def _repeated_stretches(
     documents: DataFrame, store: Store, min_lines: int, min_chars: int
 ) -> DataFrame:
-    """The ``key``, ``start`` and ``lines`` of each stretch that is long enough to hold a run."""
+    """The ``key``, ``start`` and ``lines`` of each stretch that is long enough to hold a run.
+
+    A short line of boilerplate gets the ``size`` ``min_chars``, so any run with it is long enough.
+    """
     lines = documents.where("text <> ''").select(document_key().alias("key"), "text")
     lines = lines.select("key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     lines = lines.selectExpr(
-        "key",
-        "line",
+        "*",
         "unhex(left(sha2(content, 256), 32)) AS digest",
         "length(content) + 1 AS size",
     )
     repeated = lines.groupBy("digest").count().where("count > 1")
-    line_ids = store(repeated.select("digest", F.monotonically_increasing_id().alias("symbol")))
+    repeated = repeated.join(_short_boilerplate(lines, min_chars), "digest", "left")
+    line_ids = store(repeated.drop("count").withColumn("symbol", F.monotonically_increasing_id()))
 
-    in_order = F.sort_array(F.collect_set(F.struct("line", "symbol", "size")))
+    size = F.greatest("size", "least_size").alias("size")
+    in_order = F.sort_array(F.collect_set(F.struct("line", "symbol", size)))
     numbered = lines.join(line_ids, "digest").groupBy("key").agg(in_order.alias("all"))
     numbered = numbered.select("key", F.posexplode("all").alias("number", "one"))
     stretches = numbered.groupBy("key", F.expr("one.line - number")).agg(
@@ -69,6 +77,16 @@ def _repeated_stretches(
     )
 
 
+def _short_boilerplate(lines: DataFrame, min_chars: int) -> DataFrame:
+    """The ``digest`` and ``least_size`` of each line that is long enough only with its copies."""
+    short = lines.where((F.col("size") < min_chars) & F.col("content").rlike(LETTER_OR_DIGIT))
+    # A repeated row is the same document again, and adds no copies.
+    copies = short.select("digest", "size", "key", "line").distinct()
+    totals = copies.groupBy("digest").agg(F.sum("size").alias("n_chars"))
+    common = totals.where(F.col("n_chars") >= min_chars)
+    return common.select("digest", F.lit(min_chars).alias("least_size"))
+
+
 def _first_stretch_lines(stretches: DataFrame) -> DataFrame:
     """The lines of the first copy of each distinct stretch, with addresses in corpus order."""
     firsts = stretches.groupBy("lines").agg(F.min(F.struct("key", "start")).alias("first"))
