@@ -30,15 +30,14 @@ class TrainingSettings:
     """How to fit.
 
     About ``max_positives`` toxic and ``max_unlabelled`` other documents are sampled, and each is
-    read whole. Terms are words and their stems of ``stem_lengths`` letters. The model gets the
-    ``max_terms`` terms with the highest G statistic, of those that reach ``min_evidence`` and are
-    ``min_lift`` times as common in toxic text, or halfway to the most that the prior allows. A unit
-    of weight costs as much as ``sparsity`` missed examples.
+    read whole. Terms are words and their stems of ``stem_lengths`` letters. The model gets every
+    term whose G statistic over the distinct texts reaches ``min_evidence`` and that is ``min_lift``
+    times as common in toxic text, or halfway to the most that the prior allows. A unit of weight
+    costs as much as ``sparsity`` missed examples.
     """
 
     max_positives: int = 10_000
     max_unlabelled: int = 30_000
-    max_terms: int = 2_000
     min_evidence: float = 8.0
     min_lift: float = 3.0
     stem_lengths: tuple[int, ...] = (4, 5, 6)
@@ -91,7 +90,8 @@ def train_toxicity(
     prior = float(np.clip(prior, 1e-6, 1 - 1e-6))
     with stored_steps(unlabelled.sparkSession, "toxicity") as store:
         toxic = _sample(store(positives.select("doc_id", "text")), settings.max_positives, True)
-        sample = store(toxic.union(_sample(unlabelled, settings.max_unlabelled, False)))
+        drawn = toxic.union(_sample(unlabelled, settings.max_unlabelled, False))
+        sample = store(drawn.groupBy("positive", "text").agg(F.count("*").alias("copies")))
         terms = _enriched_terms(sample, prior, settings)
         if not terms:
             return ToxicityModel({}, _logit(prior), settings.stem_lengths)
@@ -134,7 +134,10 @@ def _sample(documents: DataFrame, size: int, is_positive: bool) -> DataFrame:
 
 
 def _enriched_terms(sample: DataFrame, prior: float, settings: TrainingSettings) -> list[str]:
-    """The terms that clearly more of the toxic examples hold than chance would have it."""
+    """The terms that clearly more of the toxic examples hold than chance would have it.
+
+    The ``copies`` of a text are no fresh evidence, so each text counts once in its class.
+    """
 
     def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,8 +160,7 @@ def _enriched_terms(sample: DataFrame, prior: float, settings: TrainingSettings)
     lift = min(settings.min_lift, (1 + 1 / prior) / 2)
     is_common_in_toxic = toxic / share >= lift * (n - toxic) / (1 - share)
     enriched = holders.where(is_common_in_toxic & (evidence >= settings.min_evidence))
-    best = enriched.orderBy(evidence.desc(), "term").limit(settings.max_terms)
-    return [row.term for row in best.collect()]
+    return sorted(row.term for row in enriched.select("term").collect())
 
 
 def _sparse_examples(sample: DataFrame, terms: list[str], stem_lengths: Iterable[int]) -> pa.Table:
@@ -172,7 +174,8 @@ def _sparse_examples(sample: DataFrame, terms: list[str], stem_lengths: Iterable
         return pa.array(rows, cell_type)
 
     row = F.arrow_udf(cells, "array<struct<column: int, n: int>>")("text").alias("cells")
-    distinct = sample.select("positive", row).groupBy("positive", "cells").count()
+    equal_rows = sample.select("positive", row, "copies").groupBy("positive", "cells")
+    distinct = equal_rows.agg(F.sum("copies").alias("count"))
     return distinct.orderBy("positive", "cells").toArrow()
 
 
