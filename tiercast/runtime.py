@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -57,6 +57,19 @@ def stored_steps(spark: SparkSession, label: str) -> Iterator[Store]:
             yield lambda rows: _write_and_read(rows, folder, "zstd")
 
 
+@contextmanager
+def stored_state(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Like ``stored_steps``, for a loop's state: storing a table frees the one before it."""
+    with ExitStack() as latest:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                folder = filesystem.temporary_dir(spark, _new_scratch_path(spark, label))
+                return _write_and_read(rows, latest.enter_context(folder), "zstd")
+
+        yield store
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but quicker to plan against and bulkier to store; meant for loops."""
     context = rows.sparkSession.sparkContext
