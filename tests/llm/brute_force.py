@@ -1,8 +1,11 @@
 """Plain single-machine statements of what the operators compute."""
 
+import math
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, groupby
+
+import numpy as np
 
 # The patterns of the base kinds of personal data, as one would first write them.
 BASE_PATTERNS = {
@@ -88,3 +91,48 @@ def near_duplicate_leaders(texts: list[str | None], width: int) -> list[int]:
         if 5 * len(a & b) >= 4 * len(a | b)
     ]
     return first_reachable(len(texts), links)
+
+
+def words_of(text: str | None) -> list[str]:
+    """The runs of anything but ASCII white space."""
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def periodic_runs(words: list[str], min_words: int) -> list[tuple[int, int, int]]:
+    """The start, length and smallest period of each run, from trying every period everywhere."""
+    ids, smallest = np.unique(words, return_inverse=True)[1], {}
+    for period in range(1, len(words) // 2 + 1):
+        repeating = np.flatnonzero(ids[:-period] == ids[period:]).tolist()
+        if len(repeating) < period:
+            continue
+        for _, stretch in groupby(enumerate(repeating), lambda pair: pair[1] - pair[0]):
+            positions = [position for _, position in stretch]
+            if len(positions) + period >= max(min_words, 2 * period):
+                smallest.setdefault((positions[0], len(positions) + period), period)
+    runs = [(start, length, period) for (start, length), period in smallest.items()]
+    return sorted(runs, key=lambda run: (run[0], run[2]))
+
+
+def without_repeats(words: list[str], runs: list[tuple[int, int, int]]) -> list[str]:
+    """The words that no run holds after its first period."""
+    dropped = {k for start, length, period in runs for k in range(start + period, start + length)}
+    return [word for k, word in enumerate(words) if k not in dropped]
+
+
+def product_codes(
+    vectors: list[list[float]], n_parts: int, n_entries: int, iterations: int
+) -> tuple[list[bytes], list[int], np.ndarray]:
+    """Codes, errors and codebooks by Lloyd's algorithm, started from the first vectors."""
+    integers = np.array([[math.floor(4096 * float(x)) for x in vector] for vector in vectors])
+    codes, errors, codebooks = [], 0, []
+    for parts in np.split(integers, n_parts, axis=1):
+        entries = parts[:n_entries].copy()
+        for iteration in range(iterations + 1):
+            distances = ((parts[:, None] - entries) ** 2).sum(axis=2)
+            nearest = distances.argmin(axis=1)
+            for index in set(nearest) if iteration < iterations else ():
+                entries[index] = parts[nearest == index].sum(axis=0) // (nearest == index).sum()
+        codes.append(nearest.tolist())
+        errors += distances.min(axis=1)
+        codebooks.append(entries)
+    return list(map(bytes, zip(*codes))), errors.tolist(), np.array(codebooks)

@@ -97,6 +97,28 @@ def test_near_duplicate_groups(spark, folder, docs):
     assert result.component_id.tolist() == docs.index[leaders].tolist()
 
 
+def test_embedding_codes(spark, folder, tmp_path):
+    table = pd.read_parquet(f"{folder}/embeddings.parquet").sort_values("vec_id")
+    table["label"] = table.label.astype("Int32").mask(table.vec_id % 3 == 0)
+    table.to_parquet(tmp_path / "embeddings.parquet", index=False)
+    table["code"], table["error"], codebooks = brute_force.product_codes(table.embedding, 8, 16, 6)
+    expected = zip(
+        table.vec_id,
+        table.code.map(bytes.hex),
+        table.error,
+        table.groupby("label", dropna=False).error.transform("sum"),
+        [sha256(",".join(map(str, codebooks.ravel())))] * len(table),
+    )
+    assert sorted(queries.embedding_codes(spark, str(tmp_path)).collect()) == list(expected)
+
+
+def test_shingle_join_groups(spark, folder, docs):
+    result = by_id(queries.shingle_join_groups(spark, folder))
+    leaders = brute_force.near_duplicate_leaders(docs.text.tolist(), 5)
+    assert result.component_id.tolist() == docs.index[leaders].tolist()
+    assert result.n_shingles.tolist() == [len(brute_force.shingle_set(t, 5)) for t in docs.text]
+
+
 def write_labels(spark, folder, rows):
     spark.createDataFrame(rows, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
 

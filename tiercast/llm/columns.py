@@ -1,6 +1,6 @@
 """Column expressions and column bookkeeping that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,9 +36,13 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def set_aside(rows: DataFrame, /, **working: Column) -> DataFrame:
-    """Add working columns, and park the given ones under names that cannot clash with them."""
-    parked = [column_named(name).alias(f"_given_{k}") for k, name in enumerate(rows.columns)]
+def set_aside(rows: DataFrame, without: Sequence[str] = (), /, **working: Column) -> DataFrame:
+    """Add working columns, and park the given ones under names that cannot clash with them.
+
+    The columns in ``without`` can be worked on, but are then dropped.
+    """
+    kept = rows.drop(*without).columns if without else rows.columns
+    parked = [column_named(name).alias(f"_given_{k}") for k, name in enumerate(kept)]
     return rows.select(*parked, *(column.alias(name) for name, column in working.items()))
 
 

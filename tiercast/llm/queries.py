@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tiercast.llm import bpe
 from tiercast.llm.bottom_k import Similarity
 from tiercast.llm.columns import text_or_empty
+from tiercast.llm.jaccard_join import jaccard_components
 from tiercast.llm.line_dedup import dedup_lines
 from tiercast.llm.mixing import MixSettings, plan_mix
 from tiercast.llm.near_dedup import label_near_duplicates
@@ -20,6 +21,8 @@ from tiercast.llm.pii.kinds import BASE_KINDS
 from tiercast.llm.sharding import assign_shards
 from tiercast.llm.toxicity import ToxicityModel, confirmed_examples, score_toxicity, train_toxicity
 from tiercast.llm.url_filter import judge_urls
+from tiercast.llm.vector_codes import CodeSettings, compress_vectors
+from tiercast.operators.salting import join_dimensions
 from tiercast.sources.tables import read_table, read_tables
 
 SOURCE_MIX = MixSettings(
@@ -28,6 +31,7 @@ SOURCE_MIX = MixSettings(
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 TOXICITY_THRESHOLD = 0.7
 N_SHARDS = 24
+EMBEDDING_CODES = CodeSettings(n_parts=8, n_entries=16, iterations=6, scale=4096)
 URL_RULES = """
     VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
            ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow') AS rules(host, path, verdict)
@@ -124,6 +128,27 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's eight-part code and its error, beside the summed error of its label."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, codebooks, _ = compress_vectors(vectors, EMBEDDING_CODES)
+    # As JSON the null label is a join key like any other.
+    coded = coded.withColumn("label", F.to_json(F.array("label")))
+    totals = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return join_dimensions(coded, {"label": totals}, "inner").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def shingle_join_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under the exact join of five-word shingles that are 80% alike."""
+    return jaccard_components(read_table(spark, data_dir, "documents"))
+
+
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from the two thirds of the ids that are not held out.
 
