@@ -35,7 +35,7 @@ NODE_LOAD = 2**10
 # A batch of cells has the load of this many tiles, and looks up this many phrases at a time.
 BATCH_TILES = 8
 LOOKUPS = 2**20
-# The hosts of a list in the first wave, and the factor by which each further wave grows.
+# The postings of a list that host the first wave, and the factor by which each further one grows.
 FIRST_WAVE, WAVE_GROWTH = 4, 32
 
 
@@ -55,8 +55,8 @@ class JoinSettings:
     tile_load: int = 2**18
 
     def __post_init__(self) -> None:
-        if min(self.shingle_words, self.n_fragments, self.tile_load) < 1:
-            raise ValueError("Shingles, fragments and tiles need sizes of at least 1")
+        if min(self.shingle_words, self.n_fragments, self.tile_load) < 1 or self.n_fragments > 62:
+            raise ValueError("Expected sizes of at least 1, and at most 62 fragments")
         if not 0 < self.threshold <= 1:
             raise ValueError(f"Expected a threshold above 0 and at most 1, not {self.threshold}")
 
@@ -86,7 +86,7 @@ def jaccard_join(documents: DataFrame, settings: JoinSettings = JoinSettings())
     """
     with stored_steps(documents.sparkSession, "jaccard") as store:
         index = _Index(documents, settings, store)
-        links = store(index.links(index.rare_pairs(), index.prefixes(), F.isnotnull("wave")))
+        links = store(index.links(index.rare_pairs(), index.prefixes(), math.inf))
         for end in "ab":
             described = index.nodes.select("node", F.struct("set_id", "copies"))
             links = links.join(described.toDF(end, f"{end}_set"), end)
@@ -108,16 +108,16 @@ def jaccard_join(documents: DataFrame, settings: JoinSettings = JoinSettings())
 def jaccard_components(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id it can reach.
 
-    The components are those of ``jaccard_join``, and odd rows count as they do there. But the hosts
-    of long lists come in growing waves, and nodes that earlier waves have connected are not paired
-    again, so a group of near copies of any size takes about linear time.
+    The components are those of ``jaccard_join``, and odd rows count as they do there. But a node
+    meets a long list in growing waves, and stops once it has joined the list's largest group. Near
+    copies thus take about linear time. Only a node that narrowly misses them all meets them all.
     """
     with stored_steps(documents.sparkSession, "jaccard") as store:
         index = _Index(documents, settings, store)
         rare, lists = index.rare_pairs(), index.prefixes()
         roots = rare.select("a", "b").limit(0)
         for wave in count():
-            links = index.links(rare, lists, F.col("wave") == wave)
+            links = index.links(rare, lists, wave)
             roots = connected_components(roots.union(links.select("a", "b")), store)
             rare, lists = rare.limit(0), _open_lists(lists, roots, wave, store)
             if lists.isEmpty():
@@ -170,27 +170,30 @@ class _Index:
     def prefixes(self) -> DataFrame:
         """The postings outside fragment 0 at which a link's overlap can begin.
 
-        Each *visits* its list. It is also a *host*, with a ``wave``, if the rest of its set could
-        link with a set as large. The smaller set of a link hosts the first phrase that both have.
+        One ``is_early`` if the rest of its set could link with a set as large. The smaller set of a
+        link is early at the first phrase that both have. Early postings get the first ``wave``.
         """
         rest, size, is_enough = F.col("rest"), F.col("set.size"), self.settings.is_enough
-        visitors = self.postings.where((F.col("fragment") > 0) & is_enough(rest, size + rest))
-        visitors = visitors.withColumn("is_host", is_enough(rest, 2 * size))
-        lists = visitors.groupBy("phrase").agg(F.count_if("is_host").alias("n_hosts"))
-        listed = visitors.join(self.store(lists.where("n_hosts > 0")), "phrase")
-        rank = F.col("n_hosts") * (F.xxhash64("set.node", F.lit("wave")) / 2.0**64 + 0.5)
+        prefixes = self.postings.where((F.col("fragment") > 0) & is_enough(rest, size + rest))
+        prefixes = prefixes.withColumn("is_early", is_enough(rest, 2 * size))
+        lists = prefixes.groupBy("phrase").agg(
+            F.count_if("is_early").alias("n_early"), F.expr("count_if(NOT is_early) AS n_late")
+        )
+        listed = prefixes.join(self.store(lists.where("n_early > 0")), "phrase")
+        draw = "(xxhash64(set.node, 'wave') / pow(2, 64) + 0.5)"
+        rank = F.expr(f"if(is_early, n_early * {draw}, n_early + n_late * {draw})")
         wave = F.ceil(F.log(float(WAVE_GROWTH), F.greatest(rank / FIRST_WAVE, F.lit(1))))
-        roles = {"wave": F.when(F.col("is_host"), wave), "is_settled": F.lit(False)}
-        return self.store(listed.withColumns(roles).select("phrase", "set", "rest", *roles))
+        roles = ["is_early", wave.alias("wave"), F.lit(False).alias("is_settled")]
+        return self.store(listed.select("phrase", "set", "rest", *roles))
 
-    def links(self, rare: DataFrame, lists: DataFrame, is_host: Column) -> DataFrame:
-        """The links among the ``rare`` pairs, and between the visitors and hosts of ``lists``."""
-        pairs = rare.unionByName(self._meetings(lists, is_host))
-        pairs = pairs.groupBy("a", "b", "sizes", "bound", "loads").agg(
+    def links(self, rare: DataFrame, lists: DataFrame, wave: float) -> DataFrame:
+        """The links among the ``rare`` pairs, and among those that meet in ``lists`` by a wave."""
+        pairs = rare.unionByName(self._meetings(lists, wave))
+        pairs = pairs.groupBy("a", "b", "sizes", "fragments", "loads").agg(
             F.min("cell").alias("cell"), F.max("overlap").alias("overlap")
         )
         pairs = self.store(pairs)
-        partial = self._partial_overlaps(pairs.where("bound > 0"))
+        partial = self._partial_overlaps(pairs.where("fragments > 0"))
         totals = pairs.unionByName(partial, allowMissingColumns=True).groupBy("a", "b")
         totals = totals.agg(F.sum("overlap").alias("overlap"), F.max("sizes").alias("sizes"))
         return totals.where(self.settings.is_enough(F.col("overlap"), F.col("sizes")))
@@ -222,22 +225,30 @@ class _Index:
         return hopeful.select("phrase", "weight", "fragment", "rest", "set")
 
     def _pair(self) -> list[Column]:
-        """The nodes ``set`` and ``other``, with a ``bound`` on their overlap after fragment 0."""
-        fragments = range(self.settings.n_fragments)
-        bound = " + ".join(f"least(set.segments[{k}], other.segments[{k}])" for k in fragments)
+        """The nodes ``set`` and ``other``, with a ``bound`` on their overlap after fragment 0.
+
+        ``fragments`` has a bit for each later fragment in which both have a segment.
+        """
+        numbers = range(self.settings.n_fragments)
+        bounds = [f"least(set.segments[{k}], other.segments[{k}])" for k in numbers]
+        bits = [f"if({bound} > 0, {2 << k}L, 0L)" for k, bound in enumerate(bounds)]
         return [
             F.expr("least(set.node, other.node) AS a"),
             F.expr("greatest(set.node, other.node) AS b"),
             F.expr("set.size + other.size AS sizes"),
             F.expr("set.load + other.load AS loads"),
-            F.expr(f"{bound} AS bound"),
+            F.expr(f"{' + '.join(bounds)} AS bound"),
+            F.expr(f"{' + '.join(bits)} AS fragments"),
         ]
 
-    def _meetings(self, lists: DataFrame, is_host: Column) -> DataFrame:
-        """The visitors and hosts of a list that may link. Two settled ones never meet."""
-        sides = F.expr("explode(if(is_settled, array(false), array(false, true)))")
-        visitors = lists.withColumns({"side": F.col("is_settled"), "role": F.lit(0)})
-        hosts = lists.where(is_host).withColumns({"side": sides, "role": F.lit(1)})
+    def _meetings(self, lists: DataFrame, wave: float) -> DataFrame:
+        """The unsettled postings with the hosts of a wave that they may link with.
+
+        Two postings of which neither is early lie on different sides, and never meet.
+        """
+        sides = "explode(if(is_early, array(false, true), array(true))) AS side"
+        visitors = lists.where("NOT is_settled").selectExpr("*", "is_early AS side", "0 AS role")
+        hosts = lists.where(F.col("wave") <= wave).selectExpr("*", sides, "1 AS role")
         loads = [F.expr(f"sum(if(role = {role}, set.load, 0))") for role in (0, 1)]
         n_tiles = F.array(*(F.ceil(load / self.settings.tile_load) for load in loads))
         grids = visitors.union(hosts).groupBy("phrase", "side").agg(n_tiles.alias("n_tiles"))
@@ -270,8 +281,8 @@ class _Index:
         common = self.postings.where("fragment > 0").groupBy("set.node", "fragment")
         segments = common.agg(F.expr("sort_array(collect_list((phrase, weight))) AS postings"))
         needed = ends.select(batch, "node").distinct().join(segments.hint("merge"), "node")
-        fragment = F.explode(F.sequence(F.lit(1), F.lit(self.settings.n_fragments)))
-        asked = pairs.select(batch, "a", "b", fragment.alias("fragment"))
+        shared = f"filter(sequence(1, {self.settings.n_fragments}), k -> bit_get(fragments, k) = 1)"
+        asked = pairs.select(batch, "a", "b", F.expr(f"explode({shared}) AS fragment"))
         asked, needed = (
             rows.repartition(self.n_tasks, "batch", "fragment").groupBy("batch", "fragment")
             for rows in (asked, needed)
