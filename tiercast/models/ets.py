@@ -6,6 +6,7 @@ A *form* has an additive (A) or multiplicative (M) error, no trend (N) or a plai
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,17 +27,35 @@ FORMS: tuple[Form, ...] = tuple(
     if (error, season) != ("A", "M")
 )
 
+# Any weight fits a constant history. Its stored model gets this one, so as to follow later change.
+CONSTANT_ALPHA = 0.1
+
 _TREND_FIELDS = "alpha double, beta double, level0 double, trend0 double, sse double"
 
 
 def auto_ets(training: TrainingSet) -> DataFrame:
     """Forecast with the best of ``FORMS``; a constant history needs no fit to be repeated."""
-    shortest = training.min_history(_parameter_count("N", "N", training.season_length))
-    repeated = F.when(F.expr(f"constant AND n >= {shortest}"), training.repeat_last())
-    path = F.coalesce("fit.path", repeated)
+    path = F.coalesce("fit.path", F.when(_repeats(training), training.repeat_last()))
     return training.result(_search(training), path, "form", F.expr("scores[best] AS aicc"))
 
 
+def initial_states(training: TrainingSet) -> DataFrame:
+    """Each ``history`` with the weights of its best form, and the states before its first value."""
+    weights = "alpha double, beta double, gamma double, phi double"
+    series = _search(training, weights, "level0 double, trend0 double, season0 array<double>")
+    fitted = F.expr(
+        "(form.season AS season_type, fit.alpha, fit.beta, fit.gamma, fit.phi,"
+        " fit.level0 AS level, fit.trend0 AS trend, fit.season0 AS season)"
+    )
+    flat = F.expr(
+        f"('N' AS season_type, {CONSTANT_ALPHA}D AS alpha, 0D AS beta, 0D AS gamma, 1D AS phi,"
+        f" last_value AS level, 0D AS trend, array_repeat(0D, {training.season_length}) AS season)"
+    )
+    state = F.when(F.isnotnull("fit"), fitted).when(_repeats(training), flat)
+    series = series.withColumn("state", state)
+    return series.select(*training.keys, "last_ds", "last_value", "history", "state.*")
+
+
 def compare_forms(training: TrainingSet) -> DataFrame:
     """One row per series and form that ``auto_ets`` tries, with its scores and the winner."""
     tried = "posexplode(arrays_zip(forms, fits, scores)) AS (position, tried)"
@@ -60,8 +79,8 @@ def holt(training: TrainingSet) -> DataFrame:
 
 def holt_winters(training: TrainingSet) -> DataFrame:
     """Smoothing with a linear trend and an additive season."""
-    fields = f"{_TREND_FIELDS}, gamma double, offsets0 array<double>"
-    return _fit_one_form(training, ("A", "A", "A"), fields).withColumnRenamed("offsets0", "season0")
+    fields = f"{_TREND_FIELDS}, gamma double, season0 array<double>"
+    return _fit_one_form(training, ("A", "A", "A"), fields)
 
 
 def seasonal_smoothing(training: TrainingSet) -> DataFrame:
@@ -81,16 +100,24 @@ def seasonal_smoothing(training: TrainingSet) -> DataFrame:
     return training.result(series, F.col("steps.level"), *fitted)
 
 
-def _search(training: TrainingSet) -> DataFrame:
+def _repeats(training: TrainingSet) -> Column:
+    shortest = training.min_history(_parameter_count("N", "N", training.season_length))
+    return F.expr(f"constant AND n >= {shortest}")
+
+
+def _search(training: TrainingSet, *fields: str) -> DataFrame:
     series = training.histories().withColumn("constant", is_constant())
     forms = F.when(~F.col("constant"), _suitable(FORMS, training))
-    series = series.withColumn("forms", forms).withColumn("fits", _fits(training, "loss double"))
+    fits = _fits(training, ", ".join(["loss double", *fields]))
+    series = series.withColumn("forms", forms).withColumn("fits", fits)
     return with_best_fit(series, lambda form, fit: aicc(fit.loss, form.k, F.col("n")))
 
 
 def _fit_one_form(training: TrainingSet, form: Form, fields: str) -> DataFrame:
-    series = training.histories().withColumn("forms", _suitable([form], training))
-    series = series.withColumn("fit", F.get(_fits(training, fields), 0))
+    """The forms that it contains are fitted first, so that it starts from their optima."""
+    nested = [inner for inner in FORMS if all(a in ("N", b) for a, b in zip(inner, form))]
+    series = training.histories().withColumn("forms", _suitable(nested, training))
+    series = series.withColumn("fit", F.get(_fits(training, fields), len(nested) - 1))
     return series.select(*training.keys, "last_ds", "last_value", "fit.*")
 
 
@@ -117,7 +144,7 @@ def _suitable(forms: Sequence[Form], training: TrainingSet) -> Column:
 
 def _fits(training: TrainingSet, fields: str) -> Column:
     return run_kernel_per_form(
-        fit_ets,
+        _fit_with_all_parameters,
         f"path array<double>, {fields}",
         "history",
         F.transform("forms", lambda form: form.dropFields("k")),
@@ -127,6 +154,13 @@ def _fits(training: TrainingSet, fields: str) -> Column:
     )
 
 
+def _fit_with_all_parameters(histories: Sequence[np.ndarray], **form) -> dict[str, np.ndarray]:
+    """``fit_ets``, with neutral values for the components that the form lacks."""
+    fit, zeros = fit_ets(histories, **form), np.zeros((len(histories), form["season_length"]))
+    neutral = dict.fromkeys(("beta", "gamma", "trend0"), zeros[:, 0]) | {"phi": 1 + zeros[:, 0]}
+    return neutral | fit | {"season0": fit.get("offsets0", fit.get("factors0", zeros))}
+
+
 def _parameter_count(trend: str, season: str, season_length: int) -> int:
     """Weights, free initial states and the error variance."""
     return 3 + {"N": 0, "A": 2, "Ad": 3}[trend] + (0 if season == "N" else season_length)
