@@ -5,11 +5,13 @@ import math
 import numpy as np
 import pytest
 
-from tests.builders import read_distinct
+from tests.builders import daily_panel, day, frame, read_distinct
 from tests.compare import connect
+from tiercast.operators import selection
 from tiercast.queries import evaluation, preparation, reconciliation
 from tiercast.queries.hierarchy_sql import SUMMING_MATRIX_SQL
 from tiercast.queries.reconciliation_sql import COHERENCE_GAPS_SQL
+from tiercast.sources.tables import SCHEMAS
 
 
 @pytest.mark.parametrize("salted", [False, True])
@@ -55,6 +57,17 @@ def test_no_blend_on_a_fine_grid_beats_the_learned_one(spark, data_dir):
         assert blend_mse <= ((errors @ grid) ** 2).mean(axis=0).min() * 1.00001 + 1e-9
 
 
+def test_any_number_of_sources_can_be_blended(spark):
+    # Each source misses on one day of its own, so the best blend weighs them all alike.
+    rows = [("a", day(t), 5.0 + (t == k), day(0), f"m{k}") for k in range(40) for t in range(40)]
+    rows.append(("a", day(40), 0.0, day(40), "m0"))
+    candidates = frame(spark, rows, SCHEMAS["candidate_forecasts"])
+    series = frame(spark, [("a", "north")], "unique_id string, store_id string")
+    actuals = daily_panel(spark, {"a": [5.0] * 40})
+    blend = selection.blend_weights(candidates, actuals, series, "store_id").collect()
+    assert [row.weight for row in blend] == pytest.approx([1 / 40] * 40)
+
+
 def test_error_quantiles_lie_within_half_a_percent_of_their_rank(spark, data_dir):
     pairs = (
         read_distinct(data_dir, "issued_forecasts")

@@ -80,6 +80,17 @@ def test_holt_winters(spark, data_dir, histories):
     assert found < 0.7 * weekly_change
 
 
+def test_holt_and_holt_winters_fit_no_worse_than_the_forms_that_they_contain(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    forms = forecasting.ets_model_selection(spark, folder).toArrow().to_pandas()
+    forms = forms.query("error_type == 'A' and trend_type != 'Ad'")
+    seasons = {forecasting.forecast_holt: ["N"], forecasting.forecast_holt_winters: ["N", "A"]}
+    for query, contained in seasons.items():
+        fits = query(spark, folder).select("unique_id", "sse").distinct().toArrow().to_pandas()
+        fits = fits[fits.sse > 1e-9].merge(forms[forms.season_type.isin(contained)])
+        assert len(fits) > 1_000 and (fits.n * np.log(fits.sse) - fits.loss).max() < 0.01
+
+
 def test_seasonal_smoothing(spark, data_dir, histories):
     result = forecasting.forecast_seasonal_smoothing(spark, data_dir)
     for y, y_hat, rows in fitted_series(result, histories, lambda y: len(y) >= 7):
@@ -172,3 +183,10 @@ def test_the_pooled_model_learns_a_weekly_shape_shared_by_all_series(spark, odd_
     kept = sales.withColumns(shaped).drop(*list(shaped)[: SALES_DAYS - 3 * 21])
     rows = pooled.forecast_holdout(kept, prices.limit(0), calendar, 21).toPandas()
     assert np.corrcoef(rows.y, rows.y_hat)[0, 1] > 0.9
+
+
+def test_the_pooled_model_takes_any_number_of_event_types(spark, odd_dir):
+    sales, prices, calendar = read_retail_inputs(spark, odd_dir, "parquet")
+    eventful = calendar.withColumn("event_type_1", F.expr("string(unix_date(date) % 70)"))
+    y_hat = pooled.forecast_holdout(sales, prices, eventful, 7).toPandas().y_hat
+    assert len(y_hat) == 7 * sales.count() and np.isfinite(y_hat).all()

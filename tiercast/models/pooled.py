@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiercast.functions.literals import array_literal
-from tiercast.operators.calendar import calendar_lookup
+from tiercast.operators.calendar import MAX_CALENDAR_DAYS, calendar_lookup
 from tiercast.operators.sales import (
     SHELF_KEYS,
     Day,
@@ -24,7 +24,6 @@ from tiercast.operators.sales import (
 )
 from tiercast.runtime import collect_bounded, materialize
 
-MAX_EVENT_TYPES = 32
 MAX_CONDITION_PATTERNS = 100_000
 
 # Over how many earlier windows units and prices are averaged.
@@ -72,11 +71,11 @@ def _regress(cells: DataFrame, conditions: Sequence[str]) -> np.ndarray:
     sums only those variables' products per pattern of conditions, not a wide feature vector.
     """
     variables = [*_NUMERIC_TERMS, "level", "y"]
-    pattern = " | ".join(f"if({test}, {1 << bit}L, 0L)" for bit, test in enumerate(conditions))
+    pattern = ", ".join(f"({test}) IS TRUE" for test in conditions)
     upper = np.triu_indices(len(variables))
     sums = (
         cells.selectExpr(
-            f"{pattern} AS pattern",
+            f"array({pattern}) AS pattern",
             "1 / (1 + level) AS weight",
             *(f"coalesce(double({variable}), 0D) AS x{k}" for k, variable in enumerate(variables)),
         )
@@ -86,10 +85,10 @@ def _regress(cells: DataFrame, conditions: Sequence[str]) -> np.ndarray:
 
     *numeric, level, target = np.eye(len(variables))
     moments = np.zeros((len(numeric) + len(conditions) + 1,) * 2)
-    for bits, *products in collect_bounded(sums, MAX_CONDITION_PATTERNS, "patterns"):
+    for flags, *products in collect_bounded(sums, MAX_CONDITION_PATTERNS, "patterns"):
         cross = np.zeros((len(variables),) * 2)
         cross[upper] = cross.T[upper] = products
-        gated = [level * (bits >> bit & 1) for bit in range(len(conditions))]
+        gated = [level * holds for holds in flags]
         to_terms = np.array([*numeric, *gated, target])
         moments += to_terms @ cross @ to_terms.T
     return np.linalg.lstsq(moments[:-1, :-1], moments[:-1, -1], rcond=1e-10)[0]
@@ -99,7 +98,7 @@ def _schedule(calendar: DataFrame) -> tuple[DataFrame, int]:
     """The calendar with a flag per event type and the states that pay benefits on each day."""
     types = F.array("event_type_1", "event_type_2").cast("array<string>")
     known = calendar.select(F.explode(types)).dropna().distinct()
-    known = sorted(row[0] for row in collect_bounded(known, MAX_EVENT_TYPES, "event types"))
+    known = sorted(row[0] for row in collect_bounded(known, 2 * MAX_CALENDAR_DAYS, "event types"))
     events = F.transform(array_literal(known, "string"), lambda t: F.array_position(types, t) > 0)
     flags = [name for name in calendar.columns if name.startswith("snap_")]
     paying = [F.when(F.col(flag) == 1, flag.removeprefix("snap_").upper()) for flag in flags]

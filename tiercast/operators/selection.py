@@ -3,20 +3,14 @@
 *Candidates* are forecasts from several sources, named in a ``model`` column.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiercast.functions.literals import array_literal, time_literal
+from tiercast.functions.literals import time_literal
 from tiercast.models.batching import run_kernel
 from tiercast.models.kernels.blending import least_error_weights
 from tiercast.operators.metrics import error_aggregates, scorable_pairs, with_actuals
 from tiercast.operators.panel import time_bounds
-from tiercast.runtime import collect_bounded
-
-# A blend is solved from a matrix with a row and a column per source.
-MAX_BLENDED_SOURCES = 32
 
 # Errors this close to each other tie.
 TIE = 1e-9
@@ -79,19 +73,24 @@ def blend_weights(
     Only days before the latest cutoff are used. A group of any size is reduced to the mean
     products of its sources' errors, and the weights are solved from that small matrix.
     """
-    sources = _sources(candidates)
-    past = candidates.where(F.col("ds") < _latest_cutoff(candidates))
-    points = _common_points(past, actuals, sources).join(series, "unique_id")
-
-    errors = [f"(y - y_hats[{k}])" for k in range(len(sources))]
-    products = ", ".join(f"avg({min(a, b)} * {max(a, b)})" for a in errors for b in errors)
-    groups = points.groupBy(attribute).agg(
-        F.count("*").alias("n_points"), F.expr(f"CAST(array({products}) AS array<double>) moments")
+    past = candidates.where((F.col("ds") < _latest_cutoff(candidates)) & F.isnotnull("y_hat"))
+    points = past.groupBy("unique_id", "cutoff", "ds")
+    points = points.agg(F.collect_set(F.struct("model", "y_hat")).alias("sources"))
+    complete = points.where(F.size("sources") == candidates.select("model").distinct().count())
+    known = with_actuals(complete, actuals, time_bounds(past)).where("y IS NOT NULL")
+
+    pairs = known.join(series, "unique_id").withColumn("a", F.explode("sources"))
+    pairs = pairs.withColumn("b", F.explode("sources"))
+    moments = pairs.groupBy(attribute, "a.model", F.col("b.model").alias("other")).agg(
+        F.expr("count(*) AS n_points"), F.expr("avg((y - a.y_hat) * (y - b.y_hat)) AS moment")
+    )
+    groups = moments.groupBy(attribute, "n_points").agg(
+        F.sort_array(F.collect_list(F.struct("model", "other", "moment"))).alias("cells")
     )
     schema = "weight array<double>, model_mse array<double>, blend_mse double"
-    solved = groups.withColumn("blend", run_kernel(least_error_weights, schema, "moments"))
+    solved = groups.withColumn("blend", run_kernel(least_error_weights, schema, "cells.moment"))
     per_source = F.arrays_zip(
-        array_literal(sources, "string").alias("model"), "blend.weight", "blend.model_mse"
+        F.array_distinct("cells.model").alias("model"), "blend.weight", "blend.model_mse"
     )
     return solved.select(attribute, "n_points", "blend.blend_mse", F.inline(per_source)).select(
         attribute, "model", "weight", "n_points", "model_mse", "blend_mse"
@@ -123,20 +122,6 @@ def conformal_intervals(forecasts: DataFrame, actuals: DataFrame, percent: int =
     )
 
 
-def _sources(candidates: DataFrame) -> list[str]:
-    names = candidates.select("model").distinct()
-    return sorted(row.model for row in collect_bounded(names, MAX_BLENDED_SOURCES, "sources"))
-
-
-def _common_points(candidates: DataFrame, actuals: DataFrame, sources: Sequence[str]) -> DataFrame:
-    """The points that have an actual and a value from every source, in ``y_hats``."""
-    values = [F.max(F.when(F.col("model") == source, F.col("y_hat"))) for source in sources]
-    y_hats = F.array(*values).cast("array<double>").alias("y_hats")
-    points = candidates.groupBy("unique_id", "cutoff", "ds").agg(y_hats)
-    complete = points.where("forall(y_hats, y_hat -> y_hat IS NOT NULL)")
-    return with_actuals(complete, actuals, time_bounds(candidates)).where("y IS NOT NULL")
-
-
 def _latest_cutoff(forecasts: DataFrame) -> Column:
     return time_literal(time_bounds(forecasts, "cutoff").last, forecasts.schema["cutoff"].dataType)
 
