@@ -37,17 +37,16 @@ def auto_arima(
         horizon=training.horizon,
     )
     series = (
-        _differenced(training, max_order + m * max_seasonal_order, max_differences)
+        differenced(training, max_order + m * max_seasonal_order, max_differences)
         .withColumn("forms", F.filter(_forms(m, max_order, max_seasonal_order), _suits))
         .withColumn("fits", fits)
     )
     best = with_best_fit(series, lambda form, fit: aicc(fit.loss, form.k, F.col("rest")))
 
-    repeated = F.when(F.expr("constant AND long_enough"), training.repeat_last())
     orders = "array(form.p, d.plain, form.q, form.seasonal_p, d.seasonal, form.seasonal_q)"
     return training.result(
-        best.withColumn("ar", _ar_with_differences()),
-        F.coalesce(_extension(training.horizon), repeated),
+        best.withColumn("ar", ar_with_differences()),
+        forecast_path(training),
         F.expr(f"if(fit IS NULL, NULL, {orders}) AS orders"),
         "fit.intercept",
         "ar",
@@ -55,7 +54,7 @@ def auto_arima(
     )
 
 
-def _ar_with_differences() -> Column:
+def ar_with_differences() -> Column:
     """The fit's autoregressive weights, multiplied by ``1 - B^lag`` for each of ``lags``."""
     times_difference = (
         "(weights, lag) -> zip_with(weights, concat(array_repeat(0D, lag), weights),"
@@ -65,15 +64,16 @@ def _ar_with_differences() -> Column:
     return F.expr(f"filter({polynomial}, (weight, lag) -> lag > 0)")
 
 
-def _extension(horizon: int) -> Column:
-    """The forecasts, each made from ``recent`` values and the forecasts before it."""
+def forecast_path(training: TrainingSet) -> Column:
+    """The forecasts, each made from ``recent`` values and those before it; a constant repeats."""
     weighted = "transform(ar, (weight, lag) -> weight * past[lag])"
     next_value = f"aggregate({weighted}, fit.intercept + shock, (total, term) -> total + term)"
     extended = f"aggregate(fit.shocks, recent, (past, shock) -> array_prepend(past, {next_value}))"
-    return F.expr(f"reverse(slice({extended}, 1, {horizon}))")
+    repeated = F.when(F.expr("constant AND long_enough"), training.repeat_last())
+    return F.coalesce(F.expr(f"reverse(slice({extended}, 1, {training.horizon}))"), repeated)
 
 
-def _differenced(training: TrainingSet, max_ar_lag: int, max_differences: int) -> DataFrame:
+def differenced(training: TrainingSet, max_ar_lag: int, max_differences: int) -> DataFrame:
     """Histories with their differences ``d`` at ``lags``, which leave ``rest`` stationary values.
 
     ``recent`` holds the values that a forecast can reach back to, newest first.

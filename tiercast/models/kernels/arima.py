@@ -51,8 +51,9 @@ def fit_arma(
     constant: bool,
     season_length: int,
     horizon: int,
+    skip: int = 0,
 ) -> dict[str, np.ndarray]:
-    """Fit one set of orders to differenced histories.
+    """Fit one set of orders to differenced histories, whose first ``skip`` errors are 0.
 
     ``ar`` and ``ma`` are multiplied out by lag. ``shocks`` holds, per step ahead, what the
     history's last errors still add through ``ma``.
@@ -67,7 +68,7 @@ def fit_arma(
     starts[..., 1:] = partials
     starts[..., 0] = [[w.mean() if constant else 0.0] for w in histories]
     bounds = [(-np.inf, np.inf) if constant else (0.0, 0.0), *[PARTIAL_BOUNDS] * sum(orders)]
-    residuals = partial(_residuals, orders, season_length)
+    residuals = partial(_residuals, orders, season_length, skip=skip)
     best, sse = minimize(residuals, histories, [starts], bounds)
 
     ar, seasonal_ar, ma, seasonal_ma = _polynomials(orders, best)
@@ -78,6 +79,7 @@ def fit_arma(
         row[: len(weights)] = np.convolve(errors[:, 0], np.append(0.0, weights))[len(errors) :]
     return {
         "loss": gaussian_loss(histories, sse, scales),
+        "sse": sse * scales**2,
         "intercept": best[:, 0] * (1 - ar.sum(axis=1)) * scales,
         "ar": ar,
         "ma": ma + 0.0,
@@ -124,17 +126,19 @@ def _multiply_out(plain: np.ndarray, seasonal: np.ndarray, season_length: int) -
 
 
 def _residuals(
-    orders: tuple[int, ...], season_length: int, histories: Histories, points: np.ndarray
+    orders: tuple[int, ...], season_length: int, histories: Histories, points: np.ndarray, skip: int
 ) -> list[np.ndarray]:
     ar, seasonal_ar, ma, seasonal_ma = _polynomials(orders, points)
     padding = -max(map(len, histories)) % season_length
     lanes = to_lanes(histories, points.shape[1], padding)
     lanes -= points[..., 0].ravel()
     seasons = lanes.reshape(-1, season_length, lanes.shape[1])
-    for steps, ar_weights, ma_weights in ((lanes, ar, ma), (seasons, seasonal_ar, seasonal_ma)):
+    for steps, ar_weights in ((lanes, ar), (seasons, seasonal_ar)):
         terms = [weight * steps[:-lag] for lag, weight in enumerate(ar_weights, start=1)]
         for lag, term in enumerate(terms, start=1):
             steps[lag:] -= term
+    lanes[:skip] = 0
+    for steps, ma_weights in ((lanes, ma), (seasons, seasonal_ma)):
         feedback = list(enumerate(ma_weights, start=1))
         rows = list(steps) if feedback else []
         for t, row in enumerate(rows):

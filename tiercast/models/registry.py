@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tiercast.models import arima, baseline, ets, theta
+from tiercast.models import arima, arima_search, baseline, ets, theta
 from tiercast.models.training import TrainingSet
 
 FALLBACK_MODEL = "Naive"
@@ -24,4 +24,5 @@ MODELS: dict[str, Callable[[TrainingSet], DataFrame]] = {
     "DynamicTheta": partial(theta.theta, variants=[theta.DYNAMIC]),
     "DynamicOptimizedTheta": partial(theta.theta, variants=[theta.DYNAMIC_OPTIMIZED]),
     "AutoARIMA": arima.auto_arima,
+    "StepwiseARIMA": arima_search.stepwise_arima,
 }

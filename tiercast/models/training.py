@@ -19,6 +19,7 @@ class TrainingSet:
 
     A series runs from its first to its last row. Absent periods and null values are 0. A caller
     that has each series' ``values`` and last ``ds`` in one row already gives those as ``packed``.
+    Observations that are partitioned by series already can be fitted ``in_place``.
     """
 
     observations: DataFrame
@@ -27,6 +28,7 @@ class TrainingSet:
     season_length: int
     n_partitions: int | None = None
     packed: DataFrame | None = None
+    in_place: bool = False
 
     def min_history(self, n_parameters: int, weeks: int = MIN_WEEKS) -> int:
         """The fewest values to fit that many parameters to, which is where AICc becomes defined."""
@@ -43,6 +45,7 @@ class TrainingSet:
                 F.col("y"),
                 keep_max=["ds"],
                 n_partitions=self.n_partitions,
+                in_place=self.in_place,
             )
         return series.select(
             *self.keys,

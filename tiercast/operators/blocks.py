@@ -83,26 +83,26 @@ def pack(
     *,
     keep_max: Sequence[str] = (),
     n_partitions: int | None = None,
+    in_place: bool = False,
 ) -> DataFrame:
     """One row per key, with the ``values`` from its ``start`` position to its last one.
 
-    Positions without a row hold null. Each column in ``keep_max`` keeps its greatest value.
+    Positions without a row hold null. Each column in ``keep_max`` keeps its greatest value. The
+    keys are spread evenly over tasks, unless they are to stay ``in_place``.
     """
     maxima = [F.max(name).alias(name) for name in keep_max]
     positioned = rows.withColumns({"_block": position, "_at": position})
     bounds = [F.expr("min(_at) AS start"), F.expr("max(_at) AS stop")]
     blocks = to_blocks(positioned, keys, "_block", value, *bounds, *maxima)
 
+    if not in_place:
+        blocks = blocks.repartition(n_partitions or task_count(rows.sparkSession), *keys)
     block = F.struct("_block", _slot_array().alias("slots"))
-    series = (
-        blocks.repartition(n_partitions or task_count(rows.sparkSession), *keys)
-        .groupBy(*keys)
-        .agg(
-            F.sort_array(F.collect_list(block)).alias("blocks"),
-            F.min("start").alias("start"),
-            F.max("stop").alias("stop"),
-            *maxima,
-        )
+    series = blocks.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(block)).alias("blocks"),
+        F.min("start").alias("start"),
+        F.max("stop").alias("stop"),
+        *maxima,
     )
     skipped = f"int(if(k = 0, 0, b._block - blocks[k - 1]._block - {WIDTH}))"
     joined = f"flatten(transform(blocks, (b, k) -> concat(array_repeat(NULL, {skipped}), b.slots)))"

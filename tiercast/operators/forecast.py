@@ -90,13 +90,14 @@ def forecast_with_parameters(panel: DataFrame, settings: ForecastSettings) -> Da
     return unfold_paths(forecast_paths(panel, settings), settings.freq)
 
 
-def forecast(panel: DataFrame, settings: ForecastSettings) -> DataFrame:
+def forecast(panel: DataFrame, settings: ForecastSettings, *, in_place: bool = False) -> DataFrame:
     """Rows ``(unique_id, ds, y_hat, cutoff, model)``, per ``lag`` if the panel has that column.
 
     ``cutoff`` is a fold's earliest forecast time over all series. The fits are stored once, so
-    neither finding it nor using the result again repeats them.
+    neither finding it nor using the result again repeats them. A panel that is partitioned by
+    series already can be fitted ``in_place``, without being spread over other tasks.
     """
-    return _forecast(training_set(panel, settings), settings)
+    return _forecast(replace(training_set(panel, settings), in_place=in_place), settings)
 
 
 def forecast_daily_arrays(series: DataFrame, settings: ForecastSettings) -> DataFrame:
@@ -108,12 +109,17 @@ def forecast_daily_arrays(series: DataFrame, settings: ForecastSettings) -> Data
     return _forecast(replace(training_set(panel, settings), packed=series), settings)
 
 
-def _fit_paths(training: TrainingSet, settings: ForecastSettings) -> DataFrame:
+def with_fallback(paths: DataFrame, training: TrainingSet, settings: ForecastSettings) -> DataFrame:
+    """Name each path's ``model``, and stand in for those that the model could not make."""
     problem = F.concat(F.lit(f"{settings.model} cannot be fitted to series "), "unique_id")
     otherwise = training.repeat_last() if settings.fallback else F.raise_error(problem)
     model = F.when(F.isnull("path"), FALLBACK_MODEL).otherwise(settings.model)
-    series = MODELS[settings.model](training, **settings.model_options)
-    return series.withColumns({"model": model, "path": F.coalesce("path", otherwise)})
+    return paths.withColumns({"model": model, "path": F.coalesce("path", otherwise)})
+
+
+def _fit_paths(training: TrainingSet, settings: ForecastSettings) -> DataFrame:
+    paths = MODELS[settings.model](training, **settings.model_options)
+    return with_fallback(paths, training, settings)
 
 
 def _forecast(training: TrainingSet, settings: ForecastSettings) -> DataFrame:

@@ -36,12 +36,12 @@ def within(rows: DataFrame, bounds: TimeBounds, column: str = "ds") -> DataFrame
     return rows.where(F.col(column).between(first, last))
 
 
-def distinct_panel(panel: DataFrame) -> DataFrame:
+def distinct_panel(panel: DataFrame, n_partitions: int | None = None) -> DataFrame:
     """The panel without copies, partitioned by series and in time order within each.
 
     Windows and aggregates by series need no further shuffle.
     """
-    return _unfold(_fold(panel).sortWithinPartitions("unique_id", "ds"), "y")
+    return _unfold(_fold(panel, n_partitions).sortWithinPartitions("unique_id", "ds"), "y")
 
 
 def row_changes(panel: DataFrame) -> DataFrame:
@@ -137,10 +137,10 @@ def future_dates(panel: DataFrame, horizon: int, freqs: Sequence[str]) -> DataFr
     return steps.select("unique_id", F.inline(F.array(*points)))
 
 
-def _fold(panel: DataFrame) -> DataFrame:
+def _fold(panel: DataFrame, n_partitions: int | None = None) -> DataFrame:
     """Blocks partitioned by series. An empty slot means no row, so a null y travels as NaN."""
     folded = blocks.to_blocks(panel, ["unique_id"], "ds", F.coalesce("y", F.lit(math.nan)))
-    return folded.repartition(task_count(panel.sparkSession), "unique_id")
+    return folded.repartition(n_partitions or task_count(panel.sparkSession), "unique_id")
 
 
 def _unfold(folded: DataFrame, value: str) -> DataFrame:
