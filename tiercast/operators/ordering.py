@@ -30,17 +30,26 @@ def with_position(
     ranged = ranged.withColumn("_range", F.shiftright("_serial", SERIAL_ROW_BITS).cast("int"))
 
     size = F.lit(1) if weight is None else F.col(weight)
-    sizes = dict(ranged.groupBy("_range").agg(F.sum(size)).collect())
+    totals = ranged.groupBy("_range").agg(F.sum(size))
+    sizes, (_, total_type) = dict(totals.collect()), totals.dtypes[1]
     offsets = accumulate((sizes.get(k, 0) for k in range(max(sizes, default=0))), initial=0)
 
     if weight is None:
         within = F.col("_serial") % 2**SERIAL_ROW_BITS
     else:
         within = F.sum(size).over(Window.partitionBy("_range").orderBy("_serial")) - size
-    position = F.get(array_literal(offsets, "bigint"), "_range") + within
+    position = F.get(array_literal(offsets, total_type), "_range") + within
     return ranged.withColumn(name, position).drop("_range", "_serial")
 
 
+def with_stored_position(table: DataFrame, name: str) -> DataFrame:
+    """Add each row's zero-based position in a Parquet table, whose files go by name."""
+    rows = table.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
+    files = with_position(rows.groupBy("_file").count(), ["_file"], "_first", weight="count")
+    placed = rows.join(files.drop("count"), "_file")
+    return placed.select(*table.columns, (F.col("_first") + F.col("_row")).alias(name))
+
+
 def exact_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The median of each column per key, skipping nulls; NaN sorts above infinity.
 

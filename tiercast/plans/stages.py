@@ -11,14 +11,21 @@ from pyspark.sql.types import DoubleType, StringType
 
 from tiercast.functions.frequency import Frequency
 from tiercast.functions.identifiers import RETAIL_SPEC
+from tiercast.models.arima_search import search_orders
 from tiercast.operators import backtest, metrics, nodes, sales
-from tiercast.operators.forecast import ForecastSettings, forecast
-from tiercast.operators.hierarchy import Hierarchy, aggregate_hierarchy
+from tiercast.operators.forecast import (
+    ForecastSettings,
+    forecast,
+    training_set,
+    unfold_paths,
+    with_fallback,
+)
+from tiercast.operators.hierarchy import RETAIL_HIERARCHY, Hierarchy, aggregate_hierarchy
 from tiercast.operators.panel import distinct_panel
 from tiercast.runtime import alongside
 from tiercast.sources.csv_files import read_csv, write_csv
 from tiercast.sources.filesystem import join
-from tiercast.sources.folds import list_folds, read_folds, write_fold
+from tiercast.sources.folds import lag_of, list_folds, read_folds, write_fold
 from tiercast.sources.retail import read_retail_inputs
 from tiercast.sources.specs import read_named_specs, read_spec, write_spec
 from tiercast.sources.tables import read_tables, write_table
@@ -30,6 +37,8 @@ SPEC_FILE = "hierarchy_spec.json"
 NODE_PANEL = "hts.parquet"
 NODE_TABLE = "hts_ids.parquet"
 SUMMING_MATRIX = "summing_matrix.parquet"
+FORECAST_TABLE = "forecasts.parquet"
+TRIAL_TABLE = "trials.parquet"
 METRICS_TABLE = "metrics.parquet"
 METRICS_SUMMARY = "overall_metrics.csv"
 
@@ -65,7 +74,7 @@ def build_hierarchy(
 
     The input is stage 1's output. Data that is already in long form skips that stage by giving a
     ``spec_name``; the tables ``daily_series``, ``series_attributes`` and ``hierarchy_specs`` are
-    then read instead. No later stage needs the panel ``ordered`` as by ``sort_node_panel``.
+    then read instead. No later stage needs the tables ``ordered`` as by ``sort_node_panel``.
     """
     if spec_name is None:
         panel = sales.revenue_panel(spark.read.parquet(join(input_dir, LONG_TABLE)))
@@ -76,17 +85,26 @@ def build_hierarchy(
         members = nodes.with_unlisted(series, panel)
         spec = read_named_specs(spark, input_dir)[spec_name]
     hierarchy = Hierarchy.from_spec(spec, series.drop("unique_id").columns)
+    node_panel = aggregate_hierarchy(panel, series, hierarchy)
+    return _write_hierarchy(node_panel, series, members, hierarchy, output_dir, ordered)
 
-    def write_structure() -> None:
-        catalog = write_table(nodes.node_catalog(members, hierarchy), join(output_dir, NODE_TABLE))
-        matrix = nodes.summing_matrix(series, catalog, hierarchy)
-        write_table(matrix, join(output_dir, SUMMING_MATRIX))
 
-    with alongside(spark, write_structure):
-        node_panel = aggregate_hierarchy(panel, series, hierarchy)
-        if ordered:
-            node_panel = nodes.sort_node_panel(node_panel, nodes.node_sizes(series, hierarchy))
-        return write_table(node_panel.select("unique_id", "ds", "y"), join(output_dir, NODE_PANEL))
+def build_hierarchy_from_raw(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    *,
+    max_series: int | None = None,
+    input_format: str = "csv",
+    ordered: bool = False,
+) -> DataFrame:
+    """Stages 1 and 2 at once: write all their outputs but the long table, the largest by far."""
+    wide, prices, calendar = read_retail_inputs(spark, input_dir, input_format)
+    wide, days = sales.cap_series(wide, max_series), sales.sales_days(wide, calendar)
+    series = write_table(sales.series_table(wide), join(output_dir, SERIES_TABLE))
+    write_spec(spark, RETAIL_SPEC, join(output_dir, SPEC_FILE))
+    node_panel = sales.node_revenue(wide, prices, days, RETAIL_HIERARCHY)
+    return _write_hierarchy(node_panel, series, series, RETAIL_HIERARCHY, output_dir, ordered)
 
 
 def prepare_backtest(
@@ -108,11 +126,16 @@ def prepare_backtest(
     Frequency.parse(freq)
     panel = spark.read.parquet(panel_path)
     test_set = write_table(distinct_panel(panel) if drop_copies else panel, test_path)
-    for lag, fold in backtest.training_folds(test_set, freq, lags).items():
-        write_fold(fold, train_dir, lag)
+    write_training_folds(test_set, train_dir, freq, lags)
     return read_folds(spark, train_dir, lags)
 
 
+def write_training_folds(panel: DataFrame, train_dir: str, freq: str, lags: Iterable[int]) -> None:
+    """Stage 3 for a stored panel without copies, which can serve as its own test set."""
+    for lag, fold in backtest.training_folds(panel, freq, lags).items():
+        write_fold(fold, train_dir, lag)
+
+
 def forecast_folds(
     spark: SparkSession,
     train_dir: str,
@@ -128,6 +151,30 @@ def forecast_folds(
     return read_folds(spark, output_dir, lags)
 
 
+def forecast_fold(
+    spark: SparkSession, train_path: str, output_dir: str, settings: ForecastSettings
+) -> DataFrame:
+    """Stage 4 for the one fold at ``train_path``, whose name ends in its lag.
+
+    That lag's forecasts are replaced. No other fold is read or written.
+    """
+    lag = lag_of(train_path)
+    write_fold(forecast(spark.read.parquet(train_path), settings), output_dir, lag)
+    return read_folds(spark, output_dir, [lag])
+
+
+def search_arima_orders(panel: DataFrame, output_dir: str, settings: ForecastSettings) -> DataFrame:
+    """Stage 4 by ``StepwiseARIMA``: write the forecasts and all trials, and return the trials."""
+    if settings.model != "StepwiseARIMA":
+        raise ValueError(f"Only StepwiseARIMA searches orders step by step, not {settings.model}")
+    training = training_set(panel, settings)
+    trials, paths = search_orders(training, **settings.model_options)
+    forecasts = unfold_paths(with_fallback(paths, training, settings), settings.freq)
+    forecasts = forecasts.select(*training.keys, "ds", "y_hat", "model")
+    write_table(forecasts, join(output_dir, FORECAST_TABLE))
+    return write_table(trials, join(output_dir, TRIAL_TABLE))
+
+
 def evaluate_forecasts(
     spark: SparkSession,
     forecast_path: str,
@@ -162,3 +209,25 @@ def evaluate_forecasts(
 def read_summary(spark: SparkSession, output_dir: str) -> DataFrame:
     """Stage 5's summary as written, NaN and infinity included."""
     return read_csv(spark, join(output_dir, METRICS_SUMMARY), {"agg": StringType()}, DoubleType())
+
+
+def _write_hierarchy(
+    node_panel: DataFrame,
+    series: DataFrame,
+    members: DataFrame,
+    hierarchy: Hierarchy,
+    output_dir: str,
+    ordered: bool,
+) -> DataFrame:
+    def write(rows: DataFrame, name: str, *order: str) -> DataFrame:
+        return write_table(rows.orderBy(*order) if ordered else rows, join(output_dir, name))
+
+    def write_structure() -> None:
+        catalog = write(nodes.node_catalog(members, hierarchy), NODE_TABLE, "node_index")
+        matrix = nodes.summing_matrix(series, catalog, hierarchy)
+        write(matrix, SUMMING_MATRIX, "node_index", "bottom_index")
+
+    with alongside(series.sparkSession, write_structure):
+        if ordered:
+            node_panel = nodes.sort_node_panel(node_panel, nodes.node_sizes(series, hierarchy))
+        return write_table(node_panel.select("unique_id", "ds", "y"), join(output_dir, NODE_PANEL))
