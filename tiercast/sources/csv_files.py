@@ -38,6 +38,14 @@ def read_csv(
     return reader.csv(path, schema=StructType(fields), enforceSchema=False)
 
 
+def read_written_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read back what ``write_csv`` put under ``folder``, line breaks and empty texts included."""
+    # With a null mark that no text has, only a field without quotes is null.
+    options = {"maxColumns": MAX_COLUMNS, "mode": "FAILFAST", "multiLine": True, "nullValue": "\0"}
+    reader = spark.read.options(**_DIALECT, **options, lineSep="\n")
+    return reader.csv(folder, schema=schema, enforceSchema=False).select(*schema.names)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder ``path`` with one CSV file per partition, leaving text untouched."""
     filesystem.require_replaceable(rows.sparkSession, path)
