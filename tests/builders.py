@@ -82,6 +82,11 @@ def by_series(forecasts: DataFrame) -> dict[str, pd.DataFrame]:
     return dict(iter(forecasts.toArrow().to_pandas().sort_values("ds").groupby("unique_id")))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def data_files(folder: Path | str) -> set[Path]:
     """The files that Spark has written under ``folder``; every write gives them new names."""
     return set(Path(folder).rglob("part-*"))

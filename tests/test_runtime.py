@@ -41,3 +41,16 @@ def test_a_failed_side_job_fails_a_block_that_has_already_returned(spark):
 
     with pytest.raises(ZeroDivisionError):
         stage()
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    def is_stored(files):
+        return all(Path(urlparse(file).path).exists() for file in files)
+
+    with runtime.stored_state(spark, "loop") as store:
+        first = store(spark.range(3))
+        first_files = first.inputFiles()
+        second = store(first.selectExpr("id + 1 AS id"))
+        assert sorted(row.id for row in second.collect()) == [1, 2, 3]
+        assert is_stored(second.inputFiles()) and not is_stored(first_files)
+    assert not is_stored(second.inputFiles())

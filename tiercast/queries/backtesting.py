@@ -8,8 +8,8 @@ from tiercast.operators import backtest, metrics, panel, sales
 from tiercast.operators.forecast import ForecastSettings, forecast
 from tiercast.operators.hierarchy import RETAIL_HIERARCHY, Hierarchy, roll_up
 from tiercast.operators.salting import join_dimensions
-from tiercast.plans import stages
-from tiercast.queries.defaults import HORIZON, LAGS, WEEK
+from tiercast.plans import bucketed_backtest, stages
+from tiercast.queries.defaults import HORIZON, LAGS, WEEK, daily_settings
 from tiercast.runtime import materialize, scratch_dir
 from tiercast.sources.filesystem import join
 from tiercast.sources.folds import read_folds, replace_folds
@@ -19,6 +19,7 @@ from tiercast.sources.tables import read_table, read_tables, table_path
 CALENDAR_FREQS = ("D", "W", "W-FRI", "MS", "QS", "YS", "M", "Q", "Y")
 PLANNED_LAGS = (0, 1, 3, 28, 35)
 WEEKLY_LAGS = range(28, 365, WEEK)
+N_BUCKETS = 16
 
 ORDER_HIERARCHY = Hierarchy.from_spec(
     [["p_type"], ["r_name", "n_name"]], attributes=["p_type", "n_name", "r_name"]
@@ -32,6 +33,14 @@ def prepare_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.prepare_backtest(spark, *paths, "D", LAGS)
 
 
+def backtest_bucketed_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal naive scores per fold and series, from a panel that is stored in buckets once."""
+    folder, settings = scratch_dir(spark, "bucketed"), daily_settings("SeasonalNaive")
+    path = join(folder, "panel")
+    bucketed_backtest.store_panel(read_table(spark, data_dir, "daily_series"), path, N_BUCKETS)
+    return bucketed_backtest.backtest_in_place(spark, path, folder, LAGS, settings)
+
+
 def backtest_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where training would end, and on how much data, for a range of frequencies and lags."""
     daily = read_table(spark, data_dir, "daily_series")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiercast.operators import charts, metrics, reports, selection
 from tiercast.operators.hierarchy import RETAIL_HIERARCHY
-from tiercast.plans import stages
+from tiercast.plans import publishing, stages
 from tiercast.queries.defaults import HORIZON, WEEK
 from tiercast.runtime import scratch_dir
 from tiercast.sources.tables import read_table, read_tables, table_path
@@ -122,6 +122,12 @@ def actual_forecast_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.latest_points(charts.overlay(daily, issued), CHART_POINTS)
 
 
+def publish_forecasts_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The issued forecasts as read back from the planners' CSV files, one column per day ahead."""
+    tables = read_tables(spark, data_dir, "issued_forecasts", "series_attributes")
+    return publishing.publish_wide(*tables, scratch_dir(spark, "published"), HORIZON)
+
+
 def series_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """All actuals and forecasts of the first, the middle and the last series by id."""
     issued, daily = _issued_and_actuals(spark, data_dir)

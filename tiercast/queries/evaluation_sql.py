@@ -238,3 +238,9 @@ picked AS (
 )
 SELECT * FROM picked JOIN stacked USING (unique_id)
 """
+
+WIDE_FORECASTS_SQL = f"""
+SELECT cutoff, unique_id, item_id, dept_id, cat_id, store_id, state_id,
+    {", ".join(f"max(y_hat) FILTER (ds = cutoff + {k}) AS f{k + 1}" for k in range(28))}
+FROM issued_forecasts LEFT JOIN series_attributes USING (unique_id) GROUP BY ALL
+"""

@@ -6,9 +6,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiercast.functions.literals import time_literal
 from tiercast.models import ets, pooled
-from tiercast.operators import scans, selection
-from tiercast.operators.backtest import training_folds
+from tiercast.operators import model_states, scans, selection
+from tiercast.operators.backtest import train_ends, training_fold, training_folds
+from tiercast.operators.cold_start import forecast_from_peers
 from tiercast.operators.forecast import (
     ForecastSettings,
     forecast,
@@ -17,13 +19,17 @@ from tiercast.operators.forecast import (
 )
 from tiercast.operators.panel import resample
 from tiercast.operators.per_series import apply_per_series
+from tiercast.operators.seasons import decompose
 from tiercast.plans import stages
+from tiercast.plans.model_store import ModelStore
 from tiercast.queries.defaults import HORIZON, LAGS, daily_settings
 from tiercast.runtime import scratch_dir
 from tiercast.sources.filesystem import join
+from tiercast.sources.folds import fold_path, read_folds
 from tiercast.sources.retail import read_retail_inputs
-from tiercast.sources.tables import read_table, table_path, write_table
+from tiercast.sources.tables import read_table, read_tables, table_path, write_table
 
+HOURS_PER_DAY = 24
 HOURS_PER_WEEK = 168
 COMPARED_MODELS = ("SeasonalNaive", "CrostonClassic", "Theta", "AutoETS")
 
@@ -46,6 +52,38 @@ def forecast_by_model_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("requested", "unique_id", "ds", "y_hat", "cutoff", "model")
 
 
+def forecast_stored_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored naive backtest after its oldest fold alone has been redone with a season."""
+    folder, redone = scratch_dir(spark, "folds"), LAGS[-1]
+    train, test, output = (join(folder, name) for name in ("train", "test", "forecasts"))
+    stages.prepare_backtest(spark, table_path(data_dir, "daily_series"), train, test, "D", LAGS)
+    stages.forecast_folds(spark, train, output, daily_settings("Naive"))
+    stages.forecast_fold(spark, fold_path(train, redone), output, daily_settings("SeasonalNaive"))
+    stages.evaluate_forecasts(spark, output, test, fold_path(train, redone), folder, [redone])
+    return read_folds(spark, output)
+
+
+def advance_fitted_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's forecasts from models fitted four weeks ago, beside those models as fitted."""
+    daily = read_table(spark, data_dir, "daily_series")
+    fitted_to = train_ends(daily, ["D"], [HORIZON]).first().train_end
+    store = ModelStore(spark, scratch_dir(spark, "models"))
+    store.fit(training_fold(daily, fitted_to), daily_settings(model_states.MODEL))
+    as_fitted = store.table.read()
+    store.advance(daily.where(daily.ds > time_literal(fitted_to, "date")) if fitted_to else daily)
+
+    is_modelled = F.col("model") == model_states.MODEL
+    shown = [F.when(is_modelled, F.col(name)).alias(name) for name in model_states.FITTED]
+    forecasts = store.forecast(HORIZON).join(as_fitted, "unique_id", "left")
+    return forecasts.select("unique_id", "ds", "y_hat", "model", *shown)
+
+
+def forecast_new_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts for the listed series without history, from their nearest peers."""
+    tables = read_tables(spark, data_dir, "daily_series", "series_attributes")
+    return forecast_from_peers(*tables, HORIZON).withColumn("y_hat", F.round("y_hat", 9))
+
+
 def forecast_naive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default forecast: next month repeats each series' last whole month."""
     return forecast(_whole_months(spark, data_dir), ForecastSettings()).drop("model")
@@ -64,6 +102,13 @@ def forecast_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast(hours, settings).selectExpr("unique_id AS store_id", "ds", "y_hat", "cutoff")
 
 
+def forecast_multi_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's hourly units as trend, daily and weekly season, with the last week held out."""
+    hours = scans.hourly_store_panel(read_table(spark, data_dir, "till_scans"))
+    parts = decompose(hours, [HOURS_PER_DAY, HOURS_PER_WEEK], "h", held_out=HOURS_PER_WEEK)
+    return parts.toDF("store_id", "ds", "held_out", "y", "trend", "daily", "weekly", "y_hat")
+
+
 def forecast_intermittent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Croston forecasts, with the smoothed size of and wait between sales."""
     return _fit(spark, data_dir, "CrostonClassic", "n_sales", "sale_size", "sale_wait")
@@ -106,6 +151,19 @@ def forecast_auto_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit(spark, data_dir, "AutoARIMA", "orders", "intercept", "ar", "ma")
 
 
+def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ARIMA model that the stepwise search tries on each series, and the winner."""
+    fold, folder = _latest_fold(spark, data_dir), scratch_dir(spark, "order-search")
+    trials = stages.search_arima_orders(fold, folder, daily_settings("StepwiseARIMA"))
+    places = {"p": 0, "q": 2, "sp": 3, "sq": 5, "d": 1, "sd": 4}
+    return trials.select(
+        "unique_id",
+        *(F.col("orders")[place].alias(name) for name, place in places.items()),
+        F.col("step").alias("round"),
+        *("m", "intercept", "ar", "ma", "mse", "aicc", "chosen"),
+    )
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Several models ranked by their error on the last four weeks, to pick one for production."""
     fold = _latest_fold(spark, data_dir)

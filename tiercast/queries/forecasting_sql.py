@@ -89,3 +89,43 @@ levels AS (
 SELECT unique_id, ds, if(fails, last_y, level) AS y_hat, if(fails, 'Naive', 'Custom') AS model
 FROM ahead JOIN levels USING (unique_id)
 """
+
+
+def _repeated_season(lag: int, season_length: int, model: str) -> str:
+    return f"""(
+    WITH {zero_filled_history(lag)}
+    SELECT {lag} AS lag, a.unique_id, a.ds, if(a.n < {season_length}, last_y, h.y) AS y_hat,
+        min(a.ds) OVER () AS cutoff, if(a.n < {season_length}, 'Naive', '{model}') AS model
+    FROM ahead a LEFT JOIN history h ON h.unique_id = a.unique_id
+        AND t = a.n - {season_length} + 1 + (step - 1) % {season_length}
+)"""
+
+
+PARTLY_REDONE_FOLDS_SQL = f"""
+{_repeated_season(28, 1, "Naive")} UNION ALL {_repeated_season(35, 7, "SeasonalNaive")}
+"""
+
+PEER_FORECASTS_SQL = f"""
+WITH {ACTUALS},
+days AS (
+    SELECT *, (SELECT max(ds) FROM actuals) + unnest(range(1, 29))::INT AS ds FROM series_attributes
+    WHERE unique_id NOT IN (SELECT unique_id FROM actuals WHERE y IS NOT NULL)
+),
+evidence AS (
+    SELECT *, unnest([1, 2, 3, 4]) AS remove FROM actuals JOIN series_attributes USING (unique_id)
+    WHERE y IS NOT NULL AND ds > (SELECT max(ds) FROM actuals) - 28
+),
+nearest AS (
+    SELECT d.unique_id, d.ds, remove, avg(y) AS mean, count(DISTINCT e.unique_id) AS n
+    FROM days d JOIN evidence e ON dayofweek(d.ds) = dayofweek(e.ds)
+    WHERE [
+        d.item_id = e.item_id, d.dept_id = e.dept_id AND d.store_id = e.store_id,
+        d.dept_id = e.dept_id, true
+    ][remove]
+    GROUP BY d.unique_id, d.ds, remove
+    QUALIFY remove = min(remove) OVER (PARTITION BY d.unique_id, d.ds)
+)
+SELECT unique_id, ds, round(mean, 9) AS y_hat,
+    ['item', 'dept_store', 'dept', 'total'][remove] AS basis, coalesce(n, 0) AS n_peers
+FROM days LEFT JOIN nearest USING (unique_id, ds)
+"""

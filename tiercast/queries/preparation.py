@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast.functions.identifiers import RETAIL_SPEC
-from tiercast.operators import audits, nodes, panel, sales, scans
+from tiercast.operators import audits, nodes, panel, sales, scans, segments
+from tiercast.operators.autocorrelation import correlogram
+from tiercast.operators.outliers import clean_outliers
 from tiercast.plans import stages, upkeep
 from tiercast.runtime import scratch_dir
 from tiercast.sources.filesystem import join
@@ -14,6 +16,7 @@ from tiercast.sources.retail import read_retail_inputs
 from tiercast.sources.tables import read_table, read_tables
 
 TRIAL_SERIES = 1000
+LONGEST_YEAR = 366
 
 
 def prepare_sales_capped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +96,22 @@ def merge_unit_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     table = upkeep.store_units(wide, calendar, join(folder, "table"))
     upkeep.merge_unit_corrections(table, feed, wide, calendar, join(folder, "quarantine"))
     return table.read().drop("received_at")
+
+
+def clean_panel_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wholesale value cut back to the usual range of its weekday in the weeks before."""
+    cleaned = clean_outliers(read_table(spark, data_dir, "daily_series"))
+    return cleaned.withColumns({name: F.round(name, 6) for name in ("usual", "spread", "y_clean")})
+
+
+def segment_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each retail series' demand pattern and revenue tier."""
+    wide, prices, calendar = read_retail_inputs(spark, data_dir, "parquet")
+    priced = sales.priced_series(wide, prices, sales.sales_days(wide, calendar))
+    return segments.revenue_tiers(segments.demand_patterns(priced))
+
+
+def series_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wholesale series' correlogram over the lags of up to a year."""
+    lags = correlogram(read_table(spark, data_dir, "daily_series"), LONGEST_YEAR)
+    return lags.withColumns({name: F.round(name, 9) for name in ("acf", "pacf", "ljung_box")})

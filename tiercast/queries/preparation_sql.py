@@ -145,3 +145,50 @@ SELECT regexp_replace(id, '_evaluation', '') AS unique_id, d[3:]::BIGINT AS i,
     if(correction_id IS NULL, cells.unit_sales, winners.unit_sales) AS unit_sales, correction_id
 FROM cells FULL JOIN winners USING (id, d)
 """
+
+CLEANED_PANEL_SQL = f"""
+WITH {ACTUALS},
+past AS (
+    SELECT unique_id, ds + 7 * unnest(range(1, 13))::INT AS ds, y AS value
+    FROM actuals WHERE y IS NOT NULL
+),
+usuals AS (
+    SELECT unique_id, ds, median(value) AS centre FROM past GROUP BY ALL HAVING count(*) >= 6
+),
+ranges AS (
+    SELECT unique_id, ds, centre, median(abs(value - centre)) AS width
+    FROM past JOIN usuals USING (unique_id, ds) GROUP BY ALL
+)
+SELECT unique_id, ds, y, round(centre, 6) AS usual, round(width, 6) AS spread,
+    round(CASE
+        WHEN width >= 0.000001 AND y < centre - 6 * width THEN centre - 6 * width
+        WHEN width >= 0.000001 AND y > centre + 6 * width THEN centre + 6 * width
+        ELSE y END, 6) AS y_clean
+FROM actuals LEFT JOIN ranges USING (unique_id, ds)
+"""
+
+SERIES_SEGMENTS_SQL = f"""
+WITH {PRICED_CELLS},
+sold AS (
+    SELECT unique_id, count(*) AS n, min(i) AS first_i, max(i) AS last_i,
+        var_pop(unit_sales) / avg(unit_sales) ** 2 AS cv2
+    FROM cells WHERE unit_sales > 0 GROUP BY unique_id
+),
+series AS (
+    SELECT unique_id, coalesce(n, 0) AS n_sales, cv2,
+        count(unit_sales) FILTER (i BETWEEN first_i AND last_i) / n AS adi,
+        round(coalesce(sum(dollar_sales), 0), 4) AS revenue
+    FROM priced_cells LEFT JOIN sold USING (unique_id) GROUP BY unique_id, n, cv2
+)
+SELECT unique_id, n_sales, adi, cv2,
+    CASE
+        WHEN n_sales = 0 THEN 'none'
+        WHEN round(adi, 9) < 1.32 THEN if(round(cv2, 9) < 0.49, 'smooth', 'erratic')
+        ELSE if(round(cv2, 9) < 0.49, 'intermittent', 'lumpy') END AS pattern,
+    revenue,
+    if(revenue > 0, coalesce(sum(revenue) OVER higher, 0) / sum(greatest(revenue, 0)) OVER (), NULL)
+        AS share_above,
+    CASE WHEN share_above < 0.8 THEN 'A' WHEN share_above < 0.95 THEN 'B' ELSE 'C' END AS tier
+FROM series
+WINDOW higher AS (ORDER BY revenue DESC RANGE UNBOUNDED PRECEDING EXCLUDE GROUP)
+"""

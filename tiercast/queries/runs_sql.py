@@ -1,6 +1,6 @@
 """The whole runs with baseline models, stated in DuckDB SQL."""
 
-from tiercast.queries.common_sql import EIGHT_METRICS, RETAIL_NODES
+from tiercast.queries.common_sql import COUNTED_SCANS, EIGHT_METRICS, RETAIL_NODES, under_nodes
 
 SEASONAL_NAIVE_NODE_METRICS_SQL = f"""
 WITH {RETAIL_NODES},
@@ -22,3 +22,45 @@ WITH {RETAIL_NODES}
 SELECT age AS lag, unique_id, n.ds + unnest(range(1, 29))::INT AS ds, y AS y_hat, n.ds + 1 AS cutoff
 FROM retail_nodes n WHERE age IN (28, 35)
 """
+
+ORDERED_RETAIL_PANEL_SQL = f"""
+WITH {RETAIL_NODES},
+sizes AS (
+    SELECT node AS unique_id, count(*) AS size,
+        row_number() OVER (ORDER BY size DESC, node DESC) - 1 AS node_index
+    FROM {under_nodes("wide_units")} GROUP BY node
+)
+SELECT unique_id, ds, round(y, 6) AS y, size, node_index,
+    row_number() OVER (ORDER BY size DESC, unique_id DESC, ds DESC) - 1 AS row_index
+FROM retail_nodes JOIN sizes USING (unique_id)
+"""
+
+CYCLE_TRACK_RECORD_SQL = f"""
+WITH {RETAIL_NODES}, {COUNTED_SCANS},
+sold AS (
+    SELECT item_id, dept_id, cat_id, store_id, state_id, ds, received_at::DATE AS known_on,
+        units * sell_price AS y
+    FROM counted_scans
+    JOIN wide_units USING (item_id, store_id)
+    JOIN retail_calendar ON date = ds
+    JOIN prices USING (item_id, store_id, wm_yr_wk)
+    WHERE ds > (SELECT max(ds) FROM retail_nodes)
+),
+entries AS (
+    SELECT node, ds AS sold_on, known_on, sum(y) AS y FROM {under_nodes("sold")} GROUP BY ALL
+    UNION ALL SELECT unique_id, ds, ds, y FROM retail_nodes WHERE age < 7
+),
+turns AS (
+    SELECT unique_id, ds AS t, ds + unnest([1, 29, 57]) AS cutoff FROM retail_nodes WHERE age = 0
+),
+days AS (SELECT *, unnest(range(28))::INT AS k FROM turns),
+issued AS (
+    SELECT cutoff, unique_id, t, cutoff + k AS ds, round(coalesce(sum(y), 0), 6) AS y_hat
+    FROM days
+    LEFT JOIN entries ON node = unique_id AND sold_on = cutoff - 7 + k % 7 AND known_on < cutoff
+    GROUP BY ALL
+)
+SELECT cutoff, unique_id, ds, y_hat, if(ds < t + 57, round(coalesce(sum(y), 0), 6), NULL) AS y
+FROM issued LEFT JOIN entries ON node = unique_id AND sold_on = ds
+GROUP BY cutoff, unique_id, ds, y_hat, t
+"""
