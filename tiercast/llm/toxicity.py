@@ -5,24 +5,35 @@ clean text is therefore estimated as the risk on unlabelled text, less the share
 class prior attributes to toxic text. That estimate is kept from going negative, which would reward
 memorising the examples (Kiryo, Niu, du Plessis and Sugiyama, 2017).
 
+A text is read in overlapping windows and is as toxic as its worst one, in training as in scoring.
+Chance terms therefore do not add up over a long text, and a toxic passage is not diluted by one.
+
 Spark samples the examples, screens the vocabulary and scores the corpus. Only the sparse matrix of
 the bounded sample is fetched for NumPy to fit.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.llm.columns import restore, set_aside, text_or_empty
-from tiercast.runtime import stored_steps
+from tiercast.llm.word_arrays import group_starts
+from tiercast.runtime import Store, collect_bounded, stored_steps
 
 TOKEN = re.compile(r"\w+")
+# The model goes to every task, so training fails instead of making a larger one.
+MAX_TERMS = 1_000_000
+# A fit ends after this many steps without a gain.
+PATIENCE = 100
+CACHED_WORDS = 2**16
 
 
 @dataclass(frozen=True)
@@ -32,34 +43,52 @@ class TrainingSettings:
     About ``max_positives`` toxic and ``max_unlabelled`` other documents are sampled, and each is
     read whole. Terms are words and their stems of ``stem_lengths`` letters. The model gets every
     term whose G statistic over the distinct texts reaches ``min_evidence`` and that is ``min_lift``
-    times as common in toxic text, or halfway to the most that the prior allows. A unit of weight
-    costs as much as ``sparsity`` missed examples.
+    times as common in toxic text, or halfway to the most that the prior allows. The fetched
+    examples have about ``max_cells_per_row`` term counts each on average, or fewer.
+
+    Windows have ``window_words`` and overlap by half. A unit of weight costs as much as
+    ``sparsity`` missed examples. A fit ends when it stops gaining the share ``tolerance`` of the
+    risk of missing all toxic text.
     """
 
     max_positives: int = 10_000
     max_unlabelled: int = 30_000
+    max_cells_per_row: int = 200
     min_evidence: float = 8.0
     min_lift: float = 3.0
     stem_lengths: tuple[int, ...] = (4, 5, 6)
-    steps: int = 400
+    window_words: int = 400
     learning_rate: float = 0.1
-    sparsity: float = 0.03
+    sparsity: float = 0.01
+    tolerance: float = 1e-3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear model on the logarithms of term counts."""
+    """A linear model on the logarithms of a window's term counts."""
 
     weights: Mapping[str, float]
     bias: float
     stem_lengths: tuple[int, ...]
+    window_words: int
 
     def score(self, text: str) -> float:
         """How likely a text is toxic, from 0 to 1."""
-        counts = _term_counts(text, self.stem_lengths)
-        known = sorted(counts.keys() & self.weights.keys())
-        margin = self.bias + sum(self.weights[term] * np.log1p(counts[term]) for term in known)
-        return float(_sigmoid(margin))
+        return self.scorer()(text)
+
+    def scorer(self) -> Callable[[str], float]:
+        """``score`` for many texts, which remembers the terms of the words that it has seen."""
+        used = {term: weight for term, weight in self.weights.items() if weight}
+        cells_of = _cell_counter(list(used), self.stem_lengths, self.window_words)
+        weights = list(used.values())
+
+        def score(text: str) -> float:
+            evidence = Counter()
+            for window, column, n in cells_of(text):
+                evidence[window] += weights[column] * np.log1p(n)
+            return float(_sigmoid(self.bias + max(evidence.values(), default=0.0)))
+
+        return score
 
 
 def confirmed_examples(
@@ -88,48 +117,79 @@ def train_toxicity(
     if not 0 <= prior <= 1:
         raise ValueError(f"The prior must lie between 0 and 1, not {prior}")
     prior = float(np.clip(prior, 1e-6, 1 - 1e-6))
+    reading = settings.stem_lengths, settings.window_words
     with stored_steps(unlabelled.sparkSession, "toxicity") as store:
         toxic = _sample(store(positives.select("doc_id", "text")), settings.max_positives, True)
         drawn = toxic.union(_sample(unlabelled, settings.max_unlabelled, False))
         sample = store(drawn.groupBy("positive", "text").agg(F.count("*").alias("copies")))
         terms = _enriched_terms(sample, prior, settings)
         if not terms:
-            return ToxicityModel({}, _logit(prior), settings.stem_lengths)
-        examples = _sparse_examples(sample, terms, settings.stem_lengths)
-    *weights, bias = _minimize_risk(examples, len(terms), prior, settings).tolist()
-    return ToxicityModel(dict(zip(terms, weights)), bias, settings.stem_lengths)
+            return ToxicityModel({}, _logit(prior), *reading)
+        examples = _sparse_examples(sample, terms, settings, store)
+    *weights, bias = Risk(examples, len(terms), prior).minimize(settings).tolist()
+    return ToxicityModel(dict(zip(terms, weights)), bias, *reading)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add each row's ``score``, which depends on its whole text and on nothing else."""
+    """Add each row's ``score``, which depends on its whole text and on nothing else.
+
+    A null or empty text gets the model's least score. Repeated rows stay, with equal scores, and an
+    empty table stays empty.
+    """
     return restore(_scored(documents, model), documents, score=F.col("score"))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
-    """The rows that score below ``threshold``, unchanged."""
+    """The rows that score below ``threshold``, unchanged; odd ones count as in scoring."""
     return restore(_scored(documents, model).where(F.col("score") < threshold), documents)
 
 
 def _scored(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array([model.score(text.as_py()) for text in texts], pa.float64())
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scorer = model.scorer()
+        for texts in batches:
+            yield pa.array([scorer(text.as_py()) for text in texts], pa.float64())
 
     return set_aside(documents, score=F.arrow_udf(score, "double")(text_or_empty()))
 
 
-def _term_counts(text: str, stem_lengths: Iterable[int]) -> Counter:
-    words = TOKEN.findall(text.casefold())
-    counts = Counter(words)
-    for length in stem_lengths:
-        counts.update([word[:length] + "-" for word in words if len(word) > length])
-    return counts
+def _terms(words: Iterable[str], stem_lengths: Iterable[int]) -> set[str]:
+    distinct = set(words)
+    return distinct | {word[:n] + "-" for n in stem_lengths for word in distinct if len(word) > n}
+
+
+def _cell_counter(
+    terms: Sequence[str], stem_lengths: Sequence[int], window_words: int
+) -> Callable[[str], list[tuple[int, int, int]]]:
+    """A function that counts ``terms`` in a text, as sorted (window, term number, count)."""
+    column_of, stride = {term: k for k, term in enumerate(terms)}, max(window_words // 2, 1)
+
+    @lru_cache(CACHED_WORDS)
+    def columns(word: str) -> list[int]:
+        return [column_of[term] for term in _terms([word], stem_lengths) if term in column_of]
+
+    def cells_of(text: str) -> list[tuple[int, int, int]]:
+        found = list(map(columns, TOKEN.findall(text.casefold())))
+        last = max((len(found) - 1) // stride - 1, 0)
+        counts = Counter(
+            (window, column)
+            for position, own in enumerate(found)
+            for column in own
+            for window in {max(position // stride - 1, 0), min(position // stride, last)}
+        )
+        return sorted((*cell, n) for cell, n in counts.items())
+
+    return cells_of
+
+
+def _ticket(*columns: Column | str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(2**52)) / 2**52
 
 
 def _sample(documents: DataFrame, size: int, is_positive: bool) -> DataFrame:
     """About ``size`` texts, the same ones on every run."""
     share = size / max(documents.count(), 1)
-    ticket = F.pmod(F.xxhash64("doc_id", "text", F.lit(is_positive)), F.lit(2**52)) / 2**52
-    chosen = documents.where(ticket < share)
+    chosen = documents.where(_ticket("doc_id", "text", F.lit(is_positive)) < share)
     return chosen.select(F.lit(is_positive).alias("positive"), text_or_empty().alias("text"))
 
 
@@ -144,7 +204,8 @@ def _enriched_terms(sample: DataFrame, prior: float, settings: TrainingSettings)
             for positive in (True, False):
                 holders = Counter()
                 for text in batch["text"].filter(np.asarray(batch["positive"]) == positive):
-                    holders.update(_term_counts(text.as_py(), settings.stem_lengths).keys())
+                    words = TOKEN.findall(text.as_py().casefold())
+                    holders.update(_terms(words, settings.stem_lengths))
                 n = np.fromiter(holders.values(), np.int64)
                 terms = pa.array(holders.keys(), pa.string())
                 yield pa.record_batch([terms, n, n * positive], ["term", "n", "n_toxic"])
@@ -160,55 +221,86 @@ def _enriched_terms(sample: DataFrame, prior: float, settings: TrainingSettings)
     lift = min(settings.min_lift, (1 + 1 / prior) / 2)
     is_common_in_toxic = toxic / share >= lift * (n - toxic) / (1 - share)
     enriched = holders.where(is_common_in_toxic & (evidence >= settings.min_evidence))
-    return sorted(row.term for row in enriched.select("term").collect())
+    return sorted(row.term for row in collect_bounded(enriched.select("term"), MAX_TERMS, "terms"))
 
 
-def _sparse_examples(sample: DataFrame, terms: list[str], stem_lengths: Iterable[int]) -> pa.Table:
-    """The distinct rows of the sample's term matrix, each with its class and its ``count``."""
-    column_of = {term: k for k, term in enumerate(terms)}
-    cell_type = pa.list_(pa.struct([("column", pa.int32()), ("n", pa.int32())]))
+def _sparse_examples(
+    sample: DataFrame, terms: list[str], settings: TrainingSettings, store: Store
+) -> pa.Table:
+    """The distinct rows of the sample's term matrix, each with its class and its ``count``.
 
-    def cells(texts: pa.Array) -> pa.Array:
-        counts = (_term_counts(text.as_py(), stem_lengths) for text in texts)
-        rows = [sorted((column_of[t], c[t]) for t in c.keys() & column_of.keys()) for c in counts]
-        return pa.array(rows, cell_type)
-
-    row = F.arrow_udf(cells, "array<struct<column: int, n: int>>")("text").alias("cells")
-    equal_rows = sample.select("positive", row, "copies").groupBy("positive", "cells")
-    distinct = equal_rows.agg(F.sum("copies").alias("count"))
+    A row with k times ``max_cells_per_row`` is drawn with the chance 1/k and then counts k times,
+    which bounds the matrix and leaves the risk unbiased.
+    """
+    cell_type = pa.list_(pa.struct([(name, pa.int32()) for name in ("window", "column", "n")]))
+
+    def cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        cells_of = _cell_counter(terms, settings.stem_lengths, settings.window_words)
+        for texts in batches:
+            yield pa.array((cells_of(text.as_py()) for text in texts), cell_type)
+
+    row = F.arrow_udf(cells, "array<struct<window: int, column: int, n: int>>")("text")
+    rows = store(sample.withColumns({"cells": row, "ticket": _ticket("text")}).drop("text"))
+    excess = F.greatest(F.size("cells") / settings.max_cells_per_row, F.lit(1))
+    drawn = rows.where(F.col("ticket") * excess < 1).groupBy("positive", "cells")
+    distinct = drawn.agg((F.sum("copies") * excess).alias("count"))
     return distinct.orderBy("positive", "cells").toArrow()
 
 
-def _minimize_risk(
-    examples: pa.Table, n_terms: int, prior: float, settings: TrainingSettings
-) -> np.ndarray:
-    """The weights and then the bias, by Adam on the non-negative risk under sigmoid loss."""
-    cells = examples["cells"].combine_chunks()
-    rows = np.repeat(np.arange(len(cells)), cells.value_lengths().to_numpy())
-    columns = cells.flatten().field("column").to_numpy()
-    values = np.log1p(cells.flatten().field("n").to_numpy())
-    positive, counts = examples["positive"].to_numpy(), examples["count"].to_numpy()
-    toxic_mass = prior * counts * positive / counts[positive].sum()
-    clean_mass = counts * ~positive / counts[~positive].sum() - toxic_mass
-    cost_of_weight = settings.sparsity * prior / counts[positive].sum()
-
-    fitted = np.append(np.zeros(n_terms), _logit(prior))
-    mean, square = np.zeros_like(fitted), np.zeros_like(fitted)
-    for step in range(1, settings.steps + 1):
-        margins = np.bincount(rows, values * fitted[columns], len(cells)) + fitted[-1]
-        scores = _sigmoid(margins)
-        # A negative risk on clean text is overfitting, and the step then goes to undo it.
-        mass = clean_mass - toxic_mass if clean_mass @ scores >= 0 else -clean_mass
-        slopes = mass * scores * (1 - scores)
-        by_term = np.bincount(columns, values * slopes[rows], n_terms)
-        gradient = np.append(by_term + cost_of_weight, slopes.sum())
-        mean += 0.1 * (gradient - mean)
-        square += 0.001 * (gradient**2 - square)
-        spread = np.sqrt(square / (1 - 0.999**step)) + 1e-8
-        fitted -= settings.learning_rate * mean / (1 - 0.9**step) / spread
-        # Every term is a sign of toxicity, so no amount of other text may excuse one.
-        np.maximum(fitted[:-1], 0, out=fitted[:-1])
-    return fitted
+class Risk:
+    """The positive-unlabelled risk of examples under sigmoid loss, by weights and then bias."""
+
+    def __init__(self, examples: pa.Table, n_terms: int, prior: float) -> None:
+        cells = examples["cells"].combine_chunks()
+        rows = np.repeat(np.arange(len(cells)), cells.value_lengths().to_numpy())
+        windows, self.columns, counts = (field.to_numpy() for field in cells.flatten().flatten())
+        opens_window = group_starts(rows, windows)
+        self.windows, self.rows = opens_window.cumsum() - 1, rows[opens_window]
+        self.values, self.n_terms, self.prior = np.log1p(counts), n_terms, prior
+
+        positive, copies = examples["positive"].to_numpy(), examples["count"].to_numpy()
+        self.missed_example = prior / max(copies[positive].sum(), 1)
+        self.toxic_mass = self.missed_example * copies * positive
+        self.clean_mass = copies * ~positive / max(copies[~positive].sum(), 1) - self.toxic_mass
+
+    def estimate(self, scores: np.ndarray) -> float:
+        """The risk on toxic text, plus that on clean text where it is not negative."""
+        return self.toxic_mass @ (1 - scores) + max(self.clean_mass @ scores, 0)
+
+    def minimize(self, settings: TrainingSettings) -> np.ndarray:
+        """Adam on the non-negative risk, until ``PATIENCE`` steps gain less than the tolerance."""
+        cost_of_weight = settings.sparsity * self.missed_example
+        fitted = np.append(np.zeros(self.n_terms), _logit(self.prior))
+        mean, square = np.zeros_like(fitted), np.zeros_like(fitted)
+        best, least_loss, last_gain = fitted, np.inf, 0
+        for step in count(1):
+            scores, shares = self.scores(fitted)
+            loss = self.estimate(scores) + cost_of_weight * fitted[:-1].sum()
+            if loss < least_loss - settings.tolerance * self.prior:
+                best, least_loss, last_gain = fitted, loss, step
+            elif step - last_gain >= PATIENCE:
+                return best
+            # A negative risk on clean text is overfitting, and the step then goes to undo it.
+            is_overfitted = self.clean_mass @ scores < 0
+            mass = -self.clean_mass if is_overfitted else self.clean_mass - self.toxic_mass
+            slopes = mass * scores * (1 - scores)
+            by_cell = self.values * (slopes[self.rows] * shares)[self.windows]
+            by_term = np.bincount(self.columns, by_cell, self.n_terms)
+            gradient = np.append(by_term + cost_of_weight, slopes.sum())
+            mean += 0.1 * (gradient - mean)
+            square += 0.001 * (gradient**2 - square)
+            spread = np.sqrt(square / (1 - 0.999**step)) + 1e-8
+            fitted = fitted - settings.learning_rate * mean / (1 - 0.9**step) / spread
+            # Every term is a sign of toxicity, so no amount of other text may excuse one.
+            np.maximum(fitted[:-1], 0, out=fitted[:-1])
+
+    def scores(self, fitted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each example's score, and each window's share in it; the worst ones share it equally."""
+        evidence = np.bincount(self.windows, self.values * fitted[self.columns])
+        worst = np.zeros(len(self.toxic_mass))
+        np.maximum.at(worst, self.rows, evidence)
+        is_worst = evidence == worst[self.rows]
+        return _sigmoid(worst + fitted[-1]), is_worst / np.bincount(self.rows, is_worst)[self.rows]
 
 
 def _sigmoid(margin: np.ndarray | float) -> np.ndarray:
