@@ -63,5 +63,10 @@ def test_differing_branches_locate_the_edits(spark):
     assert len(old) > 15 and len(set(old) - set(new)) <= 3
 
 
+def test_every_line_of_a_very_long_text_may_be_edited(spark):
+    texts = ["".join(f"{word} {k}\n" for k in range(50_000)) for word in ("old", "new")]
+    assert locate_edits(versions(spark, [texts])).count() == 100_000
+
+
 def test_an_empty_table(spark):
     assert locate_edits(versions(spark, [])).collect() == []

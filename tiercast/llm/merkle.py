@@ -44,15 +44,19 @@ def likeness(tree: Column, other: Column) -> Column:
     return F.when(tree["root"] == other["root"], 1.0).otherwise(shared)
 
 
-def locate_edits(versions: DataFrame) -> DataFrame:
-    """The paragraphs that differ between the trees ``old`` and ``new`` of each ``doc_id``.
+def edits(old: Column, new: Column) -> Column:
+    """The paragraphs that differ between two trees, found by opening only differing branches.
 
-    A row's ``change`` is ``removed``, with ``start`` and ``end`` in the old text, or ``added``,
+    Each one's ``change`` is ``removed``, with ``start`` and ``end`` in the old text, or ``added``,
     with those in the new. A paragraph that was only moved or repeated is no edit.
     """
-    old, new = F.col("old"), F.col("new")
-    edits = F.concat(_only_in(old, new, "removed"), _only_in(new, old, "added"))
-    return versions.where(old["root"] != new["root"]).select("doc_id", F.inline(edits))
+    found = F.concat(_only_in(old, new, "removed"), _only_in(new, old, "added"))
+    return F.when(old["root"] != new["root"], found).otherwise(F.array())
+
+
+def locate_edits(versions: DataFrame) -> DataFrame:
+    """One row for each of the ``edits`` between the trees ``old`` and ``new`` of a ``doc_id``."""
+    return versions.select("doc_id", F.inline(edits(F.col("old"), F.col("new"))))
 
 
 def _leaves(paragraphs: Column) -> Column:
@@ -115,10 +119,17 @@ def _only_in(tree: Column, other: Column, change: str) -> Column:
 
 
 def _unmatched(nodes: Column, others: Column) -> Column:
-    """The nodes whose hash none of the others has."""
+    """The nodes whose hash none of the others has, by a binary search for each."""
+
+    def is_missing(wanted: Column, ordered: Column) -> Column:
+        def advance(at: Column, bit: Column) -> Column:
+            ahead = at + F.call_function("shiftleft", F.lit(1), bit)
+            return F.when(F.get(ordered, ahead) <= wanted, ahead).otherwise(at)
+
+        bits = F.sequence(F.length(F.bin(F.size(ordered))) - 1, F.lit(0))
+        return ~F.get(ordered, F.aggregate(bits, F.lit(0), advance)).eqNullSafe(wanted)
 
-    def pick(own: Column) -> Column:
-        missing = F.array_except(own["hash"], others["hash"])
-        return let(missing, lambda m: F.filter(own, lambda node: F.array_contains(m, node["hash"])))
+    def pick(ordered: Column) -> Column:
+        return F.filter(nodes, lambda node: is_missing(node["hash"], ordered))
 
-    return let(nodes, pick)
+    return let(F.sort_array(others["hash"]), pick)
