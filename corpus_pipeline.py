@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names. A null text counts
+as empty, and an empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from tiercast.llm.mixing import mix_sources
 from tiercast.llm.near_dedup import drop_near_duplicates
 from tiercast.llm.queries import SOURCE_MIX, TOXICITY_THRESHOLD, encode_and_check, toxicity_model
 from tiercast.llm.toxicity import drop_toxic
-from tiercast.runtime import materialize, stored_steps
+from tiercast.runtime import materialize, session_settings, stored_steps
 from tiercast.sources.tables import read_table
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -23,22 +24,30 @@ ARROW_BATCH_BYTES = 2**23
 def bound_python_batches(spark: SparkSession) -> None:
     """Send texts to Python in small batches, unless the session has chosen a size.
 
-    Workers keep the memory of their largest batch through all later stages. The setting stays in
-    force, because a stage's result is computed only when its caller writes it.
+    Workers keep the memory of their largest batch through all later stages. The setting outlasts
+    a stage, whose result is computed only when its caller writes it, but does not outlast ``run``.
     """
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that is trained on these documents and the folder's labels."""
+    """Drop what a classifier rejects that is trained on these documents and the folder's labels.
+
+    Texts are judged whole, window by window. Null labels count as none. Repeated rows share their
+    fate, and texts without words have the least score there is.
+    """
     bound_python_batches(spark)
     model = toxicity_model(docs, read_table(spark, sf_dir, "labels"))
     return drop_toxic(docs, model, TOXICITY_THRESHOLD)
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of line runs, and the documents of which that leaves no word."""
+    """Delete later copies of line runs, and the documents of which that leaves no word.
+
+    The smallest id keeps a run, null last. Rows that repeat id and text are one document and all
+    stay, as do texts that were null or empty to begin with.
+    """
     shortened = dedup_lines(set_aside(docs, doc_id=F.col("doc_id"), text=F.col("text")))
     remaining = shortened.where((F.size("removed") == 0) | F.col("text").rlike(r"\S"))
     lengths = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
@@ -46,21 +55,33 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group whose five-word shingles are at least 80% alike."""
+    """Keep the first of each group whose five-word shingles are at least 80% alike.
+
+    The first has the smallest id, null last. A repeated row stays once, and a text without words is
+    alike to no other.
+    """
     bound_python_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents until the sources have their target weights."""
+    """Repeat or leave out whole documents until the sources have their target weights.
+
+    A null source is one of its own, repeated rows each count, and texts without words are left out.
+    Each partition of the result holds whole shards of the mix, shuffled.
+    """
     rows = set_aside(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")})
     return restore(mix_sources(rows, SOURCE_MIX), docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, with their number and digests of the ids and of their decoding."""
+    """Each row's token ids, with their number and digests of the ids and of their decoding.
+
+    Rows keep the shuffled order of the mix, and carry it as ``shard`` and ``position``. Repeated
+    rows stay repeated, and an empty text has no tokens.
+    """
     bound_python_batches(spark)
-    return encode_and_check(docs)
+    return encode_and_check(docs, keep_order=True)
 
 
 STAGES = [
@@ -76,7 +97,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, writing each result as Parquet for the next."""
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (_, last_stage) = STAGES
-    with stored_steps(spark, "corpus") as store:
+    batches = {ARROW_BATCH_SETTING: spark.conf.get(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))}
+    with session_settings(spark, batches), stored_steps(spark, "corpus") as store:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir), "tokens")

@@ -1,19 +1,25 @@
 """The ready-made corpus queries and the pipeline, on whole tables."""
 
 import hashlib
+import os
+import zlib
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
+import tiktoken
 
 import corpus_pipeline
 from tests.compare import assert_matches_sql
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose, with_odd_rows
 from tiercast.llm import queries
+from tiercast.llm.bpe import Vocabulary
 from tiercast.llm.queries_sql import URL_VERDICTS_SQL
 from tiercast.runtime import materialize
+from tiercast.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -49,12 +55,20 @@ def test_source_mix(spark, folder, docs):
     sources = result.groupby("source").agg({"taken": "sum", "target": "first", "size": "max"})
     assert sources.target.sum() == pytest.approx(1.5 * result["size"].sum())
     assert ((sources.taken - sources.target).abs() <= sources["size"] / 2).all()
+    per_weight = sources.target / np.resize([5, 2, 1], len(sources))
+    is_capped = sources.target == 2 * result.groupby("source")["size"].sum()
+    assert list(per_weight[~is_capped]) == pytest.approx([per_weight.max()] * (~is_capped).sum())
     assert len(result) == len(docs) and (result.taken <= 2 * result["size"]).all()
 
 
 def test_token_round_trip(spark, folder, docs):
     result = by_id(queries.token_round_trip(spark, folder))
     assert result.decoded_sha256.tolist() == docs.text.map(sha256).tolist()
+    known = Vocabulary.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.VOCABULARY_FILE}")
+    options = {"pat_str": known.pattern, "mergeable_ranks": known.ranks, "special_tokens": {}}
+    ids = docs.text.map(tiktoken.Encoding("plain", **options).encode_ordinary)
+    assert result.n_tokens.tolist() == ids.map(len).tolist()
+    assert list(result.ids_sha256) == [hashlib.sha256(np.array(x, "<u4")).hexdigest() for x in ids]
 
 
 def test_deduplicated_lines(spark, folder, docs):
@@ -66,6 +80,7 @@ def test_document_shards(spark, folder, docs):
     result = by_id(queries.document_shards(spark, folder))
     assert sorted(result.slot * 24 + result.shard) == list(range(len(docs)))
     assert result["size"].tolist() == [len(text.encode()) + 8 for text in docs.text]
+    assert result.text_crc32.tolist() == [zlib.crc32(text.encode()) for text in docs.text]
 
 
 def test_embedding_neighbours(spark, folder):
@@ -83,6 +98,7 @@ def test_toxicity_scores_on_held_out_labels(spark, data_root):
     labels = pd.read_parquet(folder / "labels.parquet").set_index("doc_id")
     held_out = queries.toxicity_scores(spark, str(folder)).where("held_out")
     result = by_id(held_out).join(labels, how="inner")
+    assert set(result.index) == {k for k in labels.index if zlib.crc32(b"%d" % k) % 3 == 1}
     hits = (result.predicted * result.toxic).sum()
     assert hits >= 0.9 * result.toxic.sum() and hits >= 0.95 * result.predicted.sum()
 
@@ -150,6 +166,17 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert encoded == Counter((row.doc_id, sha256(row.text)) for row in outputs["mixing"])
 
 
+def test_tokens_keep_the_shuffled_order_of_the_mix(spark, folder, monkeypatch):
+    # With few frequent words, nearly every document goes through the join with its rare ones.
+    monkeypatch.setattr(queries.bpe, "encode", partial(queries.bpe.encode, frequent_words=100))
+    mix = corpus_pipeline.mix_to_weights(spark, read_table(spark, folder, "documents"), folder)
+    mix = materialize(mix, "mix")
+    tokens = corpus_pipeline.encode_tokens(spark, mix, folder).toArrow().to_pandas()
+    assert list(tokens.doc_id) == [row.doc_id for row in mix.select("doc_id").collect()]
+    assert list(tokens.position) == list(tokens.groupby("shard").cumcount())
+    assert tokens.doc_id.duplicated().sum() > 400 and (tokens.doc_id.diff() == 0).sum() < 5
+
+
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     write_labels(spark, tmp_path, [])
     documents(spark, [], ", source string").write.parquet(f"{tmp_path}/documents.parquet")

@@ -1,9 +1,12 @@
 """The Feistel permutation and the shards that it deals."""
 
+import math
+import struct
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose, runs_python, with_odd_rows
@@ -33,6 +36,25 @@ def test_shards_are_even_gapless_and_computable(spark, spread_out):
     assert all(row.located == row.row_number and row["_range"] == "given" for row in rows)
 
 
+def plain_position(index, n, key):
+    side = math.ceil(math.sqrt(n))
+    while True:
+        for number in range(1, 9):
+            left, right = divmod(index, side)
+            mixed = 42
+            for layout, value in (("<i", key), ("<i", number), ("<q", right)):
+                mixed = xxhash.xxh64_intdigest(struct.pack(layout, value), mixed)
+            index = right * side + (left + mixed - (mixed >> 63 << 64)) % side
+        if index < n:
+            return index
+
+
+def test_places_equal_a_plain_feistel_network_over_the_sorted_ids(spark):
+    placed = assign_shards(documents(spark, [(-3 * k, "text") for k in range(250)]), 7, seed=5)
+    expected = [divmod(plain_position(k, 250, 5), 7) for k in range(250)]
+    assert [(row.slot, row.shard) for row in sorted(placed.collect())] == expected
+
+
 def test_only_the_rows_and_the_seed_decide(spark):
     def places(rows, partitions, seed):
         placed = assign_shards(documents(spark, rows).repartition(partitions), 7, seed)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tiercast.llm.columns import document_key, restore, set_aside, text_or_empty
 from tiercast.llm.pretokens import SPLIT_PATTERN, Splitter, portions
+from tiercast.operators.ordering import SERIAL_ROW_BITS
 from tiercast.runtime import materialize, stored_steps, task_count
 
 # Together these bound the broadcast part of the lexicon.
@@ -56,12 +57,18 @@ class Vocabulary:
 
 
 def encode(
-    documents: DataFrame, vocabulary: Vocabulary, frequent_words: int = FREQUENT_WORDS
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    frequent_words: int = FREQUENT_WORDS,
+    keep_order: bool = False,
 ) -> DataFrame:
     """The ``doc_id`` and ``token_ids`` of each row, without special tokens.
 
     An empty or null text has no tokens, and repeated rows stay repeated. Further columns are
     dropped. ``frequent_words`` moves work from the shuffle to the broadcast and changes no id.
+
+    Rows come in no useful order, unless told to ``keep_order`` at the cost of one more shuffle.
+    Each then has the ``shard``, or partition, that it came in and its ``position`` there.
     """
     spark, pattern = documents.sparkSession, vocabulary.pattern
     texts = documents.select(document_key().alias("key"), text_or_empty().alias("text"))
@@ -79,9 +86,14 @@ def encode(
 
     keyed = per_document.select(F.struct(*key_fields).alias("key"), "rare")
     outline = _from_words(_outlines, "binary", pattern, frequent).alias("outline")
+    position = F.monotonically_increasing_id() % 2**SERIAL_ROW_BITS
+    place = {"shard": F.spark_partition_id(), "position": position} if keep_order else {}
+    outlined = texts.withColumns(place).select("key", outline, *place)
     # A broadcast here would put both Python steps, and so two workers, into every task.
-    joined = texts.select("key", outline).join(keyed.hint("merge"), "key", "left")
-    return joined.select("key.doc_id", _reassembled(frequent).alias("token_ids"))
+    joined = outlined.join(keyed.hint("merge"), "key", "left")
+    if keep_order:
+        joined = joined.repartitionById(task_count(spark), "shard").sortWithinPartitions(*place)
+    return joined.select("key.doc_id", *place, _reassembled(frequent).alias("token_ids"))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -161,7 +161,9 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     return train_toxicity(confirmed_examples(training, known.where("toxic = 1")), training, prior)
 
 
-def encode_and_check(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def encode_and_check(
+    documents: DataFrame, tokenizer_dir: str | None = None, keep_order: bool = False
+) -> DataFrame:
     """Each row's ``token_ids``, with their number and the digests that prove the round trip.
 
     The vocabulary lies in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
@@ -173,12 +175,13 @@ def encode_and_check(documents: DataFrame, tokenizer_dir: str | None = None) ->
         packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
         return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
 
-    return bpe.decode(bpe.encode(documents, vocabulary), vocabulary).select(
+    encoded = bpe.encode(documents, vocabulary, keep_order=keep_order)
+    return bpe.decode(encoded, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.arrow_udf(digest, "string")("token_ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        "token_ids",
+        *encoded.drop("doc_id").columns,
     )
 
 
