@@ -3,7 +3,6 @@
 import datetime as dt
 
 import numpy as np
-import pytest
 
 from tests.builders import by_series, daily_panel, frame, plan_of, training_histories
 from tiercast.operators.seasons import decompose
