@@ -86,11 +86,14 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in a shuffle into 24 shards, with its stored size and its checksum."""
-    placed = assign_shards(read_table(spark, data_dir, "documents"), N_SHARDS)
-    return placed.select(
+    # The texts themselves need not cross the shuffle that numbers the rows.
+    described = read_table(spark, data_dir, "documents").select(
         "doc_id",
         (F.octet_length(text_or_empty()).cast("long") + 8).alias("size"),
         F.crc32(text_or_empty()).alias("text_crc32"),
+    )
+    return assign_shards(described, N_SHARDS).select(
+        *described.columns,
         F.lit("rows").alias("law"),
         "shard",
         "slot",
