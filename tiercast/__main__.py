@@ -1,6 +1,7 @@
-"""Command line for the stages and the whole run: ``python -m tiercast --help``."""
+"""Command line for the stages, whole runs and recurring jobs: ``python -m tiercast --help``."""
 
 import argparse
+import datetime
 import logging
 from collections.abc import Sequence
 
@@ -8,8 +9,10 @@ from pyspark.sql import SparkSession
 
 from tiercast.models.registry import MODELS
 from tiercast.operators.forecast import ForecastSettings
-from tiercast.plans import run, stages
+from tiercast.plans import bucketed_backtest, cycle, planning, publishing, run, stages
+from tiercast.plans.model_store import ModelStore
 from tiercast.sources.retail import FILE_FORMATS
+from tiercast.sources.tables import read_tables, write_table
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -29,13 +32,40 @@ def main(argv: Sequence[str] | None = None) -> None:
             stages.prepare_backtest(spark, args.input, args.train, args.test, args.freq, args.lags)
         case "forecast":
             stages.forecast_folds(spark, args.input, args.output, _settings(args), args.lags)
+        case "forecast-fold":
+            stages.forecast_fold(spark, args.input, args.output, _settings(args))
         case "evaluate":
             paths = args.input, args.test, args.train, args.output
             stages.evaluate_forecasts(spark, *paths, args.lags)
         case "run":
-            folders, inputs = (args.input, args.output), (args.max_series, args.input_format)
-            config = run.RunConfig(*folders, args.lags, _settings(args), *inputs, args.ordered)
-            run.run(spark, config, resume=args.resume)
+            run.run(spark, _config(args), resume=args.resume)
+        case "run-reconciled":
+            planning.run_reconciled(spark, _config(args))
+        case "run-best-model":
+            planning.run_best_model(spark, _config(args), [args.model, *args.rivals])
+        case "roll":
+            tables = read_tables(spark, args.input, "till_scans", "sell_prices", "retail_calendar")
+            cycle.roll_forward(args.output, cycle.Delivery(*tables), args.cutoff, _settings(args))
+        case "fit-models":
+            settings = ForecastSettings("AutoETS", 1, args.freq, args.season_length, args.tasks)
+            ModelStore(spark, args.store).fit(spark.read.parquet(args.input), settings)
+        case "advance-models":
+            store = ModelStore(spark, args.store)
+            store.advance(spark.read.parquet(args.input))
+            write_table(store.forecast(args.horizon), args.output)
+        case "bucket":
+            bucketed_backtest.store_panel(spark.read.parquet(args.input), args.output, args.buckets)
+        case "backtest-buckets":
+            paths = args.input, args.output
+            bucketed_backtest.backtest_in_place(spark, *paths, args.lags, _settings(args))
+        case "publish":
+            forecasts, series = map(spark.read.parquet, (args.input, args.series))
+            publishing.publish_wide(forecasts, series, args.output, args.horizon)
+
+
+def _config(args: argparse.Namespace) -> run.RunConfig:
+    folders, inputs = (args.input, args.output), (args.max_series, args.input_format)
+    return run.RunConfig(*folders, args.lags, _settings(args), *inputs, args.ordered)
 
 
 def _settings(args: argparse.Namespace) -> ForecastSettings:
@@ -66,18 +96,33 @@ _OPTIONS = {
     "season-length": {"type": int, "default": ForecastSettings.season_length},
     "tasks": {"type": int, "help": "how many tasks fit the models"},
     "resume": {"action": "store_true", "help": "skip the steps that an earlier run finished"},
+    "rivals": {"choices": tuple(MODELS), "nargs": "+", "required": True, "help": "further models"},
+    "cutoff": {"type": datetime.date.fromisoformat, "required": True, "help": "first forecast day"},
+    "store": {"required": True, "help": "the folder of the fitted models"},
+    "buckets": {"type": int, "required": True, "help": "how many files and tasks the panel gets"},
+    "series": {"required": True, "help": "the table of the series' attributes"},
 }
 
 _RAW_OPTIONS = "input output input-format max-series"
 _MODEL_OPTIONS = "freq model model-options horizon season-length tasks"
+_RUN_OPTIONS = f"{_RAW_OPTIONS} lags {_MODEL_OPTIONS} ordered"
 
 _COMMANDS = {
     "prepare": ("raw files to a priced long table", _RAW_OPTIONS),
     "hierarchy": ("sum the series into every node", "input output spec-name ordered"),
     "backtest": ("cut a panel into training folds", "input train test freq lags"),
     "forecast": ("forecast every series of the folds", f"input output some-lags {_MODEL_OPTIONS}"),
+    "forecast-fold": ("forecast the one fold at a path", f"input output {_MODEL_OPTIONS}"),
     "evaluate": ("score a folder of forecasts", "input test train output some-lags"),
-    "run": ("all five stages", f"{_RAW_OPTIONS} lags {_MODEL_OPTIONS} ordered resume"),
+    "run": ("all five stages", f"{_RUN_OPTIONS} resume"),
+    "run-reconciled": ("forecast all nodes and make them add up", _RUN_OPTIONS),
+    "run-best-model": ("forecast each node by its best model", f"{_RUN_OPTIONS} rivals"),
+    "roll": ("add scans to a run and forecast on", f"input output cutoff {_MODEL_OPTIONS}"),
+    "fit-models": ("fit and store smoothing models", "input store freq season-length tasks"),
+    "advance-models": ("update stored models and forecast", "input store output horizon"),
+    "bucket": ("store a panel in buckets of series", "input output buckets"),
+    "backtest-buckets": ("stages 3 to 5 on such a panel", f"input output lags {_MODEL_OPTIONS}"),
+    "publish": ("write daily forecasts as wide CSV files", "input series output horizon"),
 }
 
 
