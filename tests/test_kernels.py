@@ -127,15 +127,6 @@ def test_arma_recovers_a_known_process():
     assert not fit["shocks"][0, 8:].any()
 
 
-def test_differences_follow_the_kind_of_series():
-    noise = np.random.default_rng(6).normal(size=300)
-    pattern = np.resize([9.0, 1, 4, 0, 20, 3, 7], 300)
-    histories = [noise, noise.cumsum(), noise.cumsum().cumsum(), pattern + noise, np.arange(30.0)]
-    chosen = arima.choose_differences(histories, season_length=7)
-    assert list(chosen["plain"]) == [0, 1, 2, 0, 1]
-    assert list(chosen["seasonal"]) == [0, 0, 0, 1, 0]
-
-
 @settings(deadline=None, derandomize=True, database=None, max_examples=300)
 @given(
     arrays(np.int64, (6, 4), elements=st.integers(-3, 3)),

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.functions.literals import array_literal
-from tiercast.models.batching import run_kernel, run_kernel_per_form
-from tiercast.models.kernels.arima import choose_differences, fit_arma
+from tiercast.models.batching import run_kernel_per_form
+from tiercast.models.kernels.arima import fit_arma
 from tiercast.models.training import TrainingSet, aicc, is_constant, with_best_fit
+from tiercast.operators.stationarity import apply_differences, choose_differences, difference_lags
 
 # Differences and seasonal lags use up the first weeks of a daily series.
 MIN_ARIMA_WEEKS = 4
@@ -79,31 +80,21 @@ def differenced(training: TrainingSet, max_ar_lag: int, max_differences: int) ->
     ``recent`` holds the values that a forecast can reach back to, newest first.
     """
     m = training.season_length
-    orders = run_kernel(
-        choose_differences,
-        "plain int, seasonal int",
-        F.expr("if(long_enough AND NOT constant, history, NULL)"),
-        season_length=m,
-        max_differences=max_differences,
-    )
-    difference = (
-        "(y, lag) -> zip_with(slice(y, lag + 1, size(y) - lag), slice(y, 1, size(y) - lag),"
-        " (now, earlier) -> now - earlier)"
-    )
+    orders = choose_differences(F.col("history"), m, max_differences)
     return (
         training.histories()
         .withColumn("constant", is_constant())
         .withColumn("long_enough", F.col("n") >= training.min_history(2, MIN_ARIMA_WEEKS))
-        .withColumn("d", orders)
-        .selectExpr(
+        .withColumn("d", F.when(F.expr("long_enough AND NOT constant"), orders))
+        .select(
             "*",
-            f"concat(array_repeat({m}, d.seasonal), array_repeat(1, d.plain)) AS lags",
-            f"n - {m} * d.seasonal - d.plain AS rest",
+            difference_lags(F.col("d"), m).alias("lags"),
+            F.expr(f"n - {m} * d.seasonal - d.plain AS rest"),
         )
-        .selectExpr(
+        .select(
             "*",
-            f"aggregate(lags, history, {difference}) AS stationary",
-            f"slice(reverse(history), 1, n - rest + {max_ar_lag}) AS recent",
+            apply_differences(F.col("history"), F.col("lags")).alias("stationary"),
+            F.expr(f"slice(reverse(history), 1, n - rest + {max_ar_lag}) AS recent"),
         )
     )
 

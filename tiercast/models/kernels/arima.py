@@ -1,12 +1,10 @@
-"""Seasonal ARMA by conditional least squares, and the tests that choose the differences."""
+"""Seasonal ARMA by conditional least squares."""
 
 from functools import partial
 
 import numpy as np
 
-from tiercast.models.kernels.decomposition import moving_average, seasonal_offsets
 from tiercast.models.kernels.solver import (
-    NOISE,
     Histories,
     from_lanes,
     gaussian_loss,
@@ -15,12 +13,6 @@ from tiercast.models.kernels.solver import (
     to_lanes,
 )
 
-# Seasonal strength above which a season is differenced away (Wang, Smith and Hyndman, 2006).
-STRONG_SEASON = 0.64
-
-# The 5% critical value of the KPSS test of level stationarity (Kwiatkowski et al., 1992).
-KPSS_CRITICAL_VALUE = 0.463
-
 # Partial autocorrelations inside (-1, 1) keep a polynomial stationary or invertible.
 PARTIAL_BOUNDS = (-0.995, 0.995)
 
@@ -28,19 +20,6 @@ PARTIAL_BOUNDS = (-0.995, 0.995)
 START_PARTIALS = ((0.1, -0.1), (0.0, 0.8), (0.95, 0.8))
 
 
-def choose_differences(
-    histories: Histories, *, season_length: int, max_differences: int = 2
-) -> dict[str, np.ndarray]:
-    """The seasonal (D) and then the plain (d) differences that make each history stationary."""
-    plain, seasonal = np.zeros((2, len(histories)), dtype=np.int32)
-    for k, values in enumerate(rescale(histories)[0]):
-        if max_differences and _is_strongly_seasonal(values, season_length):
-            seasonal[k], values = 1, values[season_length:] - values[:-season_length]
-        while plain[k] + seasonal[k] < max_differences and _has_unit_root(values):
-            plain[k], values = plain[k] + 1, np.diff(values)
-    return {"plain": plain, "seasonal": seasonal}
-
-
 def fit_arma(
     histories: Histories,
     *,
@@ -87,24 +66,6 @@ def fit_arma(
     }
 
 
-def _is_strongly_seasonal(history: np.ndarray, season_length: int) -> bool:
-    if season_length == 1 or len(history) < 3 * season_length:
-        return False
-    trend, positions = moving_average(history, season_length)
-    detrended = history[positions] - trend
-    remainder = detrended - seasonal_offsets(history, season_length)[positions % season_length]
-    return detrended.std() > NOISE and 1 - remainder.var() / detrended.var() > STRONG_SEASON
-
-
-def _has_unit_root(values: np.ndarray) -> bool:
-    """The KPSS test, with a Bartlett window for the long-run variance."""
-    centred = values - values.mean()
-    window = int(3 * np.sqrt(len(values)) / 13) + 1
-    long_run = (np.convolve(centred, np.ones(window)) ** 2).sum() / window
-    wander = (centred.cumsum() ** 2).sum() / len(values)
-    return centred.std() > NOISE and wander > KPSS_CRITICAL_VALUE * long_run
-
-
 def _polynomials(orders: tuple[int, ...], points: np.ndarray) -> list[np.ndarray]:
     """Durbin-Levinson: the (lag, lane) weights c of each factor ``1 - sum(c[j] * B^(j + 1))``."""
     partials = points.reshape(-1, points.shape[-1]).T[1:].copy()

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tiercast.functions.identifiers import RETAIL_SPEC
 from tiercast.operators import audits, nodes, panel, sales, scans, segments
 from tiercast.operators.autocorrelation import correlogram
+from tiercast.operators.forecast import training_set
 from tiercast.operators.outliers import clean_outliers
+from tiercast.operators.stationarity import stationarity_report
 from tiercast.plans import stages, upkeep
+from tiercast.queries.defaults import daily_settings
 from tiercast.runtime import scratch_dir
 from tiercast.sources.filesystem import join
 from tiercast.sources.retail import read_retail_inputs
@@ -115,3 +118,13 @@ def series_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wholesale series' correlogram over the lags of up to a year."""
     lags = correlogram(read_table(spark, data_dir, "daily_series"), LONGEST_YEAR)
     return lags.withColumns({name: F.round(name, 9) for name in ("acf", "pacf", "ljung_box")})
+
+
+def series_stationarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wholesale series' weekly strength, unit-root test and the differences that it needs."""
+    daily = read_table(spark, data_dir, "daily_series")
+    training = training_set(daily, daily_settings("AutoARIMA"))
+    histories = training.histories().select("unique_id", "n", "history")
+    report = stationarity_report(histories, training.season_length)
+    statistics = ("seasonal_strength", "kpss", "kpss_after")
+    return report.withColumns({name: F.round(name, 9) for name in statistics})
