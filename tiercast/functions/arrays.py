@@ -43,3 +43,9 @@ def count_at_most(ordered: Column, value: Column) -> Column:
 
     bits = F.sequence(F.length(F.bin(F.size(ordered))) - 1, F.lit(0))
     return F.aggregate(bits, F.lit(0), advance)
+
+
+def sorted_contains(ordered: Column, value: Column) -> Column:
+    """Whether an ascending array holds ``value``, by binary search; false if either is null."""
+    found = let(value, lambda wanted: F.get(ordered, count_at_most(ordered, wanted) - 1) == wanted)
+    return F.coalesce(found, F.lit(False))
