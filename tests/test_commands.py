@@ -55,6 +55,9 @@ def test_stored_models_and_buckets_take_the_node_panel(folder):
     main(f"fit-models {panel} --store {folder}/models --freq D".split())
     main(f"advance-models {panel} --store {folder}/models --output {folder}/next".split())
     assert total(folder / "next", "model") == "AutoETS"
+    known = f"--history {folder}/run/hts.parquet --store {folder}/models"
+    main(f"refresh-models {panel} {known} --output {folder}/verdicts".split())
+    assert pd.read_parquet(folder / "verdicts").verdict.empty
 
     main(f"bucket {panel} --output {folder}/panel --buckets 3".split())
     main(f"backtest-buckets --input {folder}/panel --output {folder}/out --lags 1 {NAIVE}".split())

@@ -53,6 +53,9 @@ def main(argv: Sequence[str] | None = None) -> None:
             store = ModelStore(spark, args.store)
             store.advance(spark.read.parquet(args.input))
             write_table(store.forecast(args.horizon), args.output)
+        case "refresh-models":
+            later, history = map(spark.read.parquet, (args.input, args.history))
+            write_table(ModelStore(spark, args.store).refresh(later, history), args.output)
         case "bucket":
             bucketed_backtest.store_panel(spark.read.parquet(args.input), args.output, args.buckets)
         case "backtest-buckets":
@@ -99,6 +102,7 @@ _OPTIONS = {
     "rivals": {"choices": tuple(MODELS), "nargs": "+", "required": True, "help": "further models"},
     "cutoff": {"type": datetime.date.fromisoformat, "required": True, "help": "first forecast day"},
     "store": {"required": True, "help": "the folder of the fitted models"},
+    "history": {"required": True, "help": "the whole panel, the new rows included"},
     "buckets": {"type": int, "required": True, "help": "how many files and tasks the panel gets"},
     "series": {"required": True, "help": "the table of the series' attributes"},
 }
@@ -120,6 +124,7 @@ _COMMANDS = {
     "roll": ("add scans to a run and forecast on", f"input output cutoff {_MODEL_OPTIONS}"),
     "fit-models": ("fit and store smoothing models", "input store freq season-length tasks"),
     "advance-models": ("update stored models and forecast", "input store output horizon"),
+    "refresh-models": ("judge stored models and refit the stale", "input history store output"),
     "bucket": ("store a panel in buckets of series", "input output buckets"),
     "backtest-buckets": ("stages 3 to 5 on such a panel", f"input output lags {_MODEL_OPTIONS}"),
     "publish": ("write daily forecasts as wide CSV files", "input series output horizon"),

@@ -10,7 +10,7 @@ Fitting costs thousands of passes over a history. Advancing is one fold over the
 in built-in expressions.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.functions.frequency import Frequency
@@ -23,6 +23,9 @@ WEIGHTS = ("season_type", "alpha", "beta", "gamma", "phi")
 MOVING = ("level", "trend", "season")
 FITTED = (*WEIGHTS, *MOVING)
 
+# The two parts of the prediction that the state ``now`` makes within a fold.
+_BASE, _SEASON = "(now.level + phi * now.trend)", "now.season[0]"
+
 
 def fit_states(panel: DataFrame, settings: ForecastSettings) -> DataFrame:
     """Each series' best smoothing form, as it stands at the end of its history."""
@@ -37,12 +40,28 @@ def advance_states(states: DataFrame, later: DataFrame, settings: ForecastSettin
     Absent periods and nulls count as 0. Rows up to a state's ``last_ds`` are ignored, so the same
     rows can safely come again. A series without a state gets one without a model.
     """
+    return _fold(with_new_values(states, later, settings), "new_values")
+
+
+def with_new_values(states: DataFrame, later: DataFrame, settings: ForecastSettings) -> DataFrame:
+    """The states that ``advance_states`` moves, before they take in their ``new_values``."""
     grid = Frequency.parse(settings.freq)
     known = states.select("unique_id", F.col("last_ds").alias("seen"), *FITTED)
     arrived = training_set(later.drop("lag"), settings).histories().join(known, "unique_id", "left")
     n_new = grid.period(F.col("last_ds")) - grid.period(F.col("seen"))
     changed = arrived.withColumn("n_new", F.coalesce(n_new, "n")).where("n_new > 0")
-    return _fold(changed, "slice(concat(array_repeat(0D, n_new - n), history), -n_new, n_new)")
+    values = "slice(concat(array_repeat(0D, n_new - n), history), -n_new, n_new)"
+    return changed.withColumn("new_values", F.expr(values))
+
+
+def one_step_errors() -> Column:
+    """The ``total`` of a state's errors as it takes in ``new_values``, and of their ``squares``."""
+    error = f"(y - {_prediction(_BASE, _SEASON)})"
+    # The fold keeps the type of its start, and a field that cannot be null would read null as 0.
+    zero = "if(level IS NULL, NULL, 0D)"
+    start = f"struct({', '.join(MOVING)}, {zero} AS total, {zero} AS squares)"
+    sums = f"'total', now.total + {error}, 'squares', now.squares + pow({error}, 2)"
+    return F.expr(f"aggregate(new_values, {start}, (now, y) -> named_struct({_moved()}, {sums}))")
 
 
 def forecast_states(states: DataFrame, settings: ForecastSettings) -> DataFrame:
@@ -67,20 +86,24 @@ def _prediction(base: str, season: str) -> str:
     return f"if(season_type = 'M', {base} * {season}, {base} + {season})"
 
 
-def _fold(states: DataFrame, values: str) -> DataFrame:
-    """The states after ``values``. One that divides by 0 turns null, and loses its model."""
-    base, season = "(now.level + phi * now.trend)", "now.season[0]"
+def _moved() -> str:
+    """The names and values of the state that follows ``now`` once it has seen ``y``."""
 
     def error(multiplier: str) -> str:
-        relative = f"try_divide(y - {base} * {season}, {multiplier})"
-        return f"if(season_type = 'M', {relative}, y - {base} - {season})"
+        relative = f"try_divide(y - {_BASE} * {_SEASON}, {multiplier})"
+        return f"if(season_type = 'M', {relative}, y - {_BASE} - {_SEASON})"
 
     others = "slice(now.season, 2, size(now.season))"
-    step = f"""named_struct(
-        'level', {base} + alpha * {error(season)},
-        'trend', phi * now.trend + beta * {error(season)},
-        'season', concat({others}, array({season} + gamma * {error(base)}))
-    )"""
+    return f"""
+        'level', {_BASE} + alpha * {error(_SEASON)},
+        'trend', phi * now.trend + beta * {error(_SEASON)},
+        'season', concat({others}, array({_SEASON} + gamma * {error(_BASE)}))
+    """
+
+
+def _fold(states: DataFrame, values: str) -> DataFrame:
+    """The states after ``values``. One that divides by 0 turns null, and loses its model."""
+    step = f"named_struct({_moved()})"
     end = F.expr(f"aggregate({values}, struct({', '.join(MOVING)}), (now, y) -> {step})")
     advanced = states.withColumn("advanced", end)
     return advanced.select("unique_id", "last_ds", "last_value", *WEIGHTS, "advanced.*")

@@ -27,7 +27,7 @@ def stationarity_report(
     """Replace each row's ``history`` by the evidence for its differences.
 
     ``seasonal_strength`` is the share of the detrended variance that the season explains, and
-    ``kpss`` the statistic of the history as it is. ``sd`` seasonal and ``d`` plain differences leave
+    ``kpss`` the statistic of the history itself. ``sd`` seasonal and ``d`` plain differences leave
     ``kpss_after``, so a series above ``KPSS_CRITICAL_VALUE`` there needs more than it was allowed.
     A statistic is null where nothing varies, and the strength also for fewer than three seasons.
     """

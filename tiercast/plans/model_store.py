@@ -6,7 +6,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tiercast.operators.forecast import ForecastSettings
-from tiercast.operators.model_states import advance_states, fit_states, forecast_states
+from tiercast.operators.model_drift import STALE_VERDICTS, DriftRules, judge_models
+from tiercast.operators.model_states import MODEL, advance_states, fit_states, forecast_states
 from tiercast.runtime import materialize
 from tiercast.sources import filesystem
 from tiercast.sources.keyed_table import KeyedTable
@@ -46,6 +47,27 @@ class ModelStore:
             self.table.upsert(changed)
         return n_changed
 
+    def refresh(
+        self, later: DataFrame, history: DataFrame, rules: DriftRules = DriftRules()
+    ) -> DataFrame:
+        """Advance the models that predict ``later`` well, and fit the others to their ``history``.
+
+        ``history`` is the whole panel, ``later`` included, and is not read unless a model is stale.
+        Both changes make one version. Returns the verdicts of ``judge_models``, of which there are
+        none when the same rows come again.
+        """
+        states, settings = self.table.read(), replace(self._settings(), model=MODEL)
+        verdicts = materialize(judge_models(states, later, settings, rules), "verdicts")
+        if verdicts.isEmpty():
+            return verdicts
+        changed = advance_states(states, later, settings)
+        stale = verdicts.where(verdicts.verdict.isin(*STALE_VERDICTS)).select("unique_id")
+        if not stale.isEmpty():
+            refitted = fit_states(history.join(stale, "unique_id", "left_semi"), settings)
+            changed = changed.join(stale, "unique_id", "left_anti").unionByName(refitted)
+        self.table.upsert(changed)
+        return verdicts
+
     def forecast(self, horizon: int) -> DataFrame:
         """Every series' next ``horizon`` values, from its model as it stands now."""
         return forecast_states(self.table.read(), replace(self._settings(), horizon=horizon))

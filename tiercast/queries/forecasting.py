@@ -66,11 +66,9 @@ def forecast_stored_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 def advance_fitted_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's forecasts from models fitted four weeks ago, beside those models as fitted."""
     daily = read_table(spark, data_dir, "daily_series")
-    fitted_to = train_ends(daily, ["D"], [HORIZON]).first().train_end
-    store = ModelStore(spark, scratch_dir(spark, "models"))
-    store.fit(training_fold(daily, fitted_to), daily_settings(model_states.MODEL))
+    store, later = _models_of_four_weeks_ago(daily)
     as_fitted = store.table.read()
-    store.advance(daily.where(daily.ds > time_literal(fitted_to, "date")) if fitted_to else daily)
+    store.advance(later)
 
     is_modelled = F.col("model") == model_states.MODEL
     shown = [F.when(is_modelled, F.col(name)).alias(name) for name in model_states.FITTED]
@@ -78,6 +76,14 @@ def advance_fitted_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.select("unique_id", "ds", "y_hat", "model", *shown)
 
 
+def refit_stale_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How models fitted four weeks ago have done since; the stale ones are fitted again."""
+    daily = read_table(spark, data_dir, "daily_series")
+    store, later = _models_of_four_weeks_ago(daily)
+    figures = ("tracking_signal", "relative_error")
+    return store.refresh(later, daily).withColumns({name: F.round(name, 6) for name in figures})
+
+
 def forecast_new_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts for the listed series without history, from their nearest peers."""
     tables = read_tables(spark, data_dir, "daily_series", "series_attributes")
@@ -219,3 +225,11 @@ def _fit(spark: SparkSession, data_dir: str, model: str, *fitted: str) -> DataFr
 
 def _whole_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample(read_table(spark, data_dir, "daily_series"), "M").where(F.col("complete"))
+
+
+def _models_of_four_weeks_ago(daily: DataFrame) -> tuple[ModelStore, DataFrame]:
+    """A store of models fitted without the panel's last four weeks, and the rows of those weeks."""
+    fitted_to = train_ends(daily, ["D"], [HORIZON]).first().train_end
+    store = ModelStore(daily.sparkSession, scratch_dir(daily.sparkSession, "models"))
+    store.fit(training_fold(daily, fitted_to), daily_settings(model_states.MODEL))
+    return store, daily.where(daily.ds > time_literal(fitted_to, "date")) if fitted_to else daily
