@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiercast.functions.arrays import let
+
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -55,11 +57,6 @@ def restore(worked: DataFrame, original: DataFrame, /, **added: Column) -> DataF
     return worked.select(*columns.values())
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``body``, whose lambdas would otherwise redo it per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sum, maximum or other associative fold of an array.
 

@@ -7,7 +7,8 @@ equal stretches the first enters the suffix array, and the others are copies as
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiercast.llm.columns import document_key, let, restore, running, set_aside
+from tiercast.functions.arrays import let
+from tiercast.llm.columns import document_key, restore, running, set_aside
 from tiercast.llm.suffix_array import longest_earlier_matches, suffix_array
 from tiercast.runtime import Store, materialize, stored_steps
 

@@ -25,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiercast.llm.columns import let, restore, running, set_aside, text_or_empty
+from tiercast.functions.arrays import let
+from tiercast.llm.columns import restore, running, set_aside, text_or_empty
 from tiercast.llm.pretokens import portions
 from tiercast.llm.word_arrays import expand_ranges, group_starts, scramble, split_words
 

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tiercast.llm.columns import let
+from tiercast.functions.arrays import let
 
 FEISTEL_ROUNDS = 8
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tiercast.llm.columns import let
+from tiercast.functions.arrays import let
 
 # Frequent given names and family names in English, French, German and Spanish.
 GIVEN_NAMES = """
