@@ -9,6 +9,7 @@ import pytest
 from tests.llm.brute_force import base_spans
 from tests.llm.corpus import documents, runs_python, with_odd_rows
 from tiercast.llm.pii.detect import find_personal_data, train_span_classifiers
+from tiercast.llm.pii.kinds import LEARNED_KINDS
 from tiercast.llm.pii.labelers import LABELERS, TRAITS
 from tiercast.llm.pii.model import estimate_reliabilities, fit_span_classifier
 
@@ -97,3 +98,29 @@ def test_the_classifier_learns_traits_that_no_labeler_knows():
     classifier = fit_span_classifier(patterns, np.array([500.0, 500.0]), prior=0.25)
     weight = dict(zip(names, classifier.weights))
     assert weight["quoted"] > weight["long"] == 0 > weight["starts_line"]
+
+
+def test_a_gazetteer_table_adds_to_the_built_in_lists(spark):
+    entries = [("person", "first", "ZORVA")] * 2 + [("person", "last", "quibblé")]
+    entries += [("address", "first", "green"), ("person", "last", None), (None, None, "valley")]
+    gazetteer = spark.createDataFrame(entries, "kind string, place string, word string")
+    names = ["Zorva Quibblé", "Carlos Quibblé", "Carlos García"]
+    texts = [f"we met {name} there" for name in [*names, "Quibblé Zorva", "Green Valley"]]
+    table = documents(spark, with_odd_rows(texts))
+    classifiers = train_span_classifiers(table, gazetteer)
+    result = find_personal_data(table, classifiers, gazetteer=gazetteer)
+    assert result.columns == table.columns and not runs_python(result)
+    rows = result.collect()
+    assert Counter((row.doc_id, row.text) for row in rows) == Counter(with_odd_rows(texts))
+    assert sorted(row.text[s.start : s.end] for row in rows for s in row.spans) == sorted(names)
+
+
+def test_training_finds_a_name_that_the_assumed_reliabilities_reject(spark):
+    usual = ['guest = "Carlos García"', "we saw Green Valley there"] * 200
+    table = documents(spark, list(enumerate(['guest = "Carlos Quibble"', *usual])))
+    trained = train_span_classifiers(table)
+    no_evidence = np.zeros((0, len(LABELERS) + len(TRAITS))), np.zeros(0)
+    assumed = {kind.name: fit_span_classifier(*no_evidence, kind.prior) for kind in LEARNED_KINDS}
+    doubtful = table.where("doc_id = 0")
+    spans = [find_personal_data(doubtful, models).first().spans for models in (trained, assumed)]
+    assert [[s.kind for s in found] for found in spans] == [["person"], []]

@@ -6,8 +6,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiercast.functions.arrays import let
 from tiercast.functions.literals import array_literal
-from tiercast.llm.columns import let, restore, running, set_aside, text_or_empty
+from tiercast.llm.columns import restore, running, set_aside, text_or_empty
+from tiercast.llm.pii.gazetteer import entries_for, with_listed
 from tiercast.llm.pii.kinds import BASE_KINDS, LEARNED_KINDS, Kind
 from tiercast.llm.pii.labelers import LABELERS, TRAITS, candidates, evidence
 from tiercast.llm.pii.model import SpanClassifier, fit_span_classifier
@@ -15,19 +17,24 @@ from tiercast.llm.pii.model import SpanClassifier, fit_span_classifier
 KINDS = BASE_KINDS + LEARNED_KINDS
 
 
-def train_span_classifiers(documents: DataFrame) -> dict[str, SpanClassifier]:
+def train_span_classifiers(
+    documents: DataFrame, gazetteer: DataFrame | None = None
+) -> dict[str, SpanClassifier]:
     """A classifier for each learned kind, from the votes on every candidate in the corpus.
 
     Only the counts of distinct evidence are fetched, of which a kind has 6,144 patterns at most.
+    A ``gazetteer`` table, as its module describes it, adds to the built-in word lists.
     """
+    texts, listed = _working_rows(documents, gazetteer)
 
     def described(kind: Kind) -> Column:
+        name = F.lit(kind.name).alias("kind")
         return F.transform(
             candidates(text_or_empty(), kind),
-            lambda c: F.struct(F.lit(kind.name).alias("kind"), evidence(c, kind).alias("pattern")),
+            lambda c: F.struct(name, evidence(c, kind, listed).alias("pattern")),
         )
 
-    found = documents.select(F.inline(_for_each_kind(text_or_empty(), LEARNED_KINDS, described)))
+    found = texts.select(F.inline(_for_each_kind(text_or_empty(), LEARNED_KINDS, described)))
     histogram = sorted(found.groupBy("kind", "pattern").count().collect())
     classifiers = {}
     for kind in LEARNED_KINDS:
@@ -38,15 +45,20 @@ def train_span_classifiers(documents: DataFrame) -> dict[str, SpanClassifier]:
 
 
 def find_personal_data(
-    documents: DataFrame, classifiers: Mapping[str, SpanClassifier], min_confidence: float = 0.5
+    documents: DataFrame,
+    classifiers: Mapping[str, SpanClassifier],
+    min_confidence: float = 0.5,
+    gazetteer: DataFrame | None = None,
 ) -> DataFrame:
     """Add the ``spans`` of personal data in each whole text, ordered by kind and then by start.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, a ``confidence``,
     and says whether it is ``learned``. Valid matches of the base kinds always stay. A learned span
     needs one labeler's vote and ``min_confidence``, and must not lie inside another span. Null and
-    empty texts have no spans, and every row is judged on its own.
+    empty texts have no spans, and every row is judged on its own. Give the ``gazetteer`` that the
+    classifiers were trained with; the documents then need a ``doc_id``.
     """
+    texts, listed = _working_rows(documents, gazetteer)
 
     def accepted(kind: Kind) -> Column:
         def span(candidate: Column) -> Column:
@@ -54,7 +66,7 @@ def find_personal_data(
                 F.lit(kind.name).alias("kind"),
                 candidate["start"].alias("start"),
                 candidate["end"].alias("end"),
-                _confidence(candidate, kind, classifiers).alias("confidence"),
+                _confidence(candidate, kind, classifiers, listed).alias("confidence"),
                 F.lit(kind in LEARNED_KINDS).alias("learned"),
             )
 
@@ -65,7 +77,23 @@ def find_personal_data(
     names = array_literal([kind.name for kind in KINDS], "string")
     spans = _outermost(_for_each_kind(text_or_empty(), KINDS, accepted))
     spans = _sorted_by(spans, lambda s: [F.array_position(names, s["kind"]), s["start"]])
-    return restore(set_aside(documents, spans=spans), documents, spans=F.col("spans"))
+    return restore(texts, documents, spans=spans)
+
+
+def _working_rows(
+    documents: DataFrame, gazetteer: DataFrame | None
+) -> tuple[DataFrame, Column | None]:
+    """The documents with their columns set aside, and what the gazetteer lists for each."""
+    if gazetteer is None:
+        return set_aside(documents, text=F.col("text")), None
+
+    def wanted(kind: Kind) -> Column:
+        values = F.regexp_extract_all(text_or_empty(), F.lit(kind.pattern), 0)
+        return F.flatten(F.transform(values, lambda value: entries_for(value, kind)))
+
+    rows = set_aside(documents, doc_id=F.col("doc_id"), text=F.col("text"))
+    entries = _for_each_kind(text_or_empty(), LEARNED_KINDS, wanted)
+    return with_listed(rows, entries, gazetteer), F.col("listed")
 
 
 def _for_each_kind(text: Column, kinds: Sequence[Kind], find: Callable[[Kind], Column]) -> Column:
@@ -77,7 +105,9 @@ def _for_each_kind(text: Column, kinds: Sequence[Kind], find: Callable[[Kind], C
     return F.concat(*arrays)
 
 
-def _confidence(candidate: Column, kind: Kind, classifiers: Mapping[str, SpanClassifier]) -> Column:
+def _confidence(
+    candidate: Column, kind: Kind, classifiers: Mapping[str, SpanClassifier], listed: Column | None
+) -> Column:
     if kind in BASE_KINDS:
         return kind.check(candidate["value"]).cast("double") if kind.check else F.lit(1.0)
     classifier = classifiers[kind.name]
@@ -89,7 +119,7 @@ def _confidence(candidate: Column, kind: Kind, classifiers: Mapping[str, SpanCla
         has_support = F.array_contains(F.slice(observed, 1, len(LABELERS)), 1)
         return F.when(has_support, 1 / (1 + F.exp(-margin))).otherwise(0.0)
 
-    return let(evidence(candidate, kind), classify)
+    return let(evidence(candidate, kind, listed), classify)
 
 
 def _outermost(spans: Column) -> Column:

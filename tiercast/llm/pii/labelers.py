@@ -3,7 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tiercast.llm.columns import let, running_lengths
+from tiercast.functions.arrays import let
+from tiercast.llm.columns import running_lengths
+from tiercast.llm.pii.gazetteer import WORD_AT, is_listed
 from tiercast.llm.pii.kinds import COMMON_WORDS, HARMLESS_CUES, Kind
 
 CONTEXT_CHARS = 40
@@ -46,8 +48,11 @@ def candidates(text: Column, kind: Kind) -> Column:
     return let(F.regexp_extract_all(text, F.lit(kind.pattern), 0), locate_any)
 
 
-def evidence(candidate: Column, kind: Kind) -> Column:
-    """The vote of each of ``LABELERS``, 1 for, -1 against or 0, and then 1 or 0 for each trait."""
+def evidence(candidate: Column, kind: Kind, listed: Column | None = None) -> Column:
+    """The vote of each of ``LABELERS``, 1 for, -1 against or 0, and then 1 or 0 for each trait.
+
+    ``listed`` holds the entries of a user's gazetteer that the candidate's document has.
+    """
     value, before = candidate["value"], candidate["before"]
     abstain = F.lit(0)
 
@@ -65,6 +70,10 @@ def evidence(candidate: Column, kind: Kind) -> Column:
         "cue": finds(before, near_end, kind.cues),
         "harmless_cue": -finds(before, near_end, HARMLESS_CUES),
     }
+    if listed is not None:
+        for place in WORD_AT:
+            own_vote = is_listed(listed, value, kind, place).cast("int")
+            votes[f"{place}_word"] = F.greatest(votes[f"{place}_word"], own_vote)
     traits = [candidate[part].rlike(pattern).cast("int") for part, pattern in TRAITS.values()]
     return F.array(*(votes[name] for name in LABELERS), *traits)
 
