@@ -1,6 +1,8 @@
 """Merkle fingerprints: equality, likeness and where the edits are."""
 
 import hashlib
+import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +17,12 @@ def sha256(*parts):
     return hashlib.sha256(":".join(parts).encode()).hexdigest()
 
 
+def paragraph_hash(paragraph):
+    ends = {match.end() for match in re.finditer(r"[.!?。]+\s*|\Z", paragraph, re.ASCII)}
+    sentences = [paragraph[start:end] for start, end in pairwise([0, *sorted(ends)])]
+    return sha256("paragraph", *(sha256("sentence", sentence) for sentence in sentences))
+
+
 def versions(spark, pairs):
     table = spark.createDataFrame(
         [(k, *p) for k, p in enumerate(pairs)], "doc_id int, a string, b string"
@@ -24,6 +32,7 @@ def versions(spark, pairs):
 
 def test_the_leaves_spell_the_text_and_each_node_hashes_its_children(spark):
     rows = with_odd_rows(["".join(LINES), "a\n\nb\nc", "a\n\nb\nc\n", "line\n" * 50_000])
+    rows += [(-1, "One. Two?! 😀 three。four\n... \r\n.\nlast"), (-2, "Again. " * 20_000)]
     trees = documents(spark, rows).select("text", merkle_tree("text").alias("tree"))
     assert not runs_python(trees)
     roots = set()
@@ -31,7 +40,7 @@ def test_the_leaves_spell_the_text_and_each_node_hashes_its_children(spark):
         text, spelled = text or "", []
         for section in tree.sections:
             pieces = [text[p.start : p.end] for p in section.paragraphs]
-            assert section.hash == sha256("section", *(sha256("paragraph", p) for p in pieces))
+            assert section.hash == sha256("section", *map(paragraph_hash, pieces))
             spelled += pieces
         assert "".join(spelled) == text and not any("\n" in piece[:-1] for piece in spelled)
         assert tree.root == sha256("root", *(section.hash for section in tree.sections))
@@ -63,6 +72,12 @@ def test_differing_branches_locate_the_edits(spark):
     assert len(old) > 15 and len(set(old) - set(new)) <= 3
 
 
+def test_an_edit_within_a_line_costs_only_its_sentence(spark):
+    trees = versions(spark, [("Top\nOne. Two. Three.", "Top\nOne. Second. Three.")])
+    assert trees.select(likeness(F.col("old"), F.col("new"))).first()[0] == 2 * 15 / (20 + 23 + 2)
+    assert locate_edits(trees).collect() == [(0, "removed", 9, 14), (0, "added", 9, 17)]
+
+
 def test_every_line_of_a_very_long_text_may_be_edited(spark):
     texts = ["".join(f"{word} {k}\n" for k in range(50_000)) for word in ("old", "new")]
     assert locate_edits(versions(spark, [texts])).count() == 100_000

@@ -1,36 +1,42 @@
 """Document fingerprints: a Merkle tree over paragraphs and sections.
 
-A *paragraph* is a line with its line feed, so the leaves spell the text exactly. A *section* ends
-after a blank line, or after a paragraph whose own hash says so. Sections therefore stay short in
-text without blank lines, and an insertion moves no boundary outside its own section.
+A *paragraph* is a line with its line feed. Its *sentences* are the leaves, and spell it exactly. A
+*section* ends after a blank line, or after a paragraph whose own hash says so. Sections therefore
+stay short in text without blank lines, and an insertion moves no boundary outside its own section.
 
-Equal roots mean equal texts. Where roots differ, only the sections that differ are opened.
+Equal roots mean equal texts. Where roots differ, only the sections and paragraphs that differ are
+opened.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiercast.llm.columns import let, running_lengths, text_or_empty
+from tiercast.functions.arrays import let, sorted_contains
+from tiercast.llm.columns import running, running_lengths, text_or_empty
 
 MEAN_SECTION_PARAGRAPHS = 8
 HASH_DIGITS = 64
 
+# A sentence runs through its closing marks and the white space after them, or to the end.
+SENTENCE_PATTERN = r"(?s)[^.!?。]*+[.!?。]++\s*+|.+"
+
 
 def merkle_tree(text: Column | str) -> Column:
     """The tree of a text, as a struct of its ``root`` and its ``sections``.
 
-    A section has a ``hash`` and ``paragraphs``. A paragraph has a ``hash``, and a ``start`` and an
-    exclusive ``end`` in code points. The empty text, like null, has a root and no sections.
+    A section has a ``hash`` and ``paragraphs``. A paragraph has a ``hash``, a ``start`` and an
+    exclusive ``end`` in code points, and ``sentences`` with a ``hash`` and a ``length`` each. The
+    empty text, like null, has a root and no sections.
     """
     paragraphs = F.regexp_extract_all(text_or_empty(text), F.lit(r"[^\n]*+\n|[^\n]+"), 0)
-    sections = let(let(paragraphs, _leaves), _sections)
+    sections = let(let(paragraphs, _paragraph_nodes), _sections)
     return let(sections, lambda s: F.struct(_parent("root", s).alias("root"), s.alias("sections")))
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The share of two texts that lies in paragraphs which both have; 1 only if they are equal.
+    """The share of two texts that lies in sentences which both have; 1 only if they are equal.
 
-    Distinct paragraphs weigh their length and the roots weigh one, so order counts a little.
+    Distinct sentences weigh their length and the roots weigh one, so order counts a little.
     """
 
     def weight(leaves: Column) -> Column:
@@ -45,10 +51,10 @@ def likeness(tree: Column, other: Column) -> Column:
 
 
 def edits(old: Column, new: Column) -> Column:
-    """The paragraphs that differ between two trees, found by opening only differing branches.
+    """The sentences that differ between two trees, found by opening only differing branches.
 
     Each one's ``change`` is ``removed``, with ``start`` and ``end`` in the old text, or ``added``,
-    with those in the new. A paragraph that was only moved or repeated is no edit.
+    with those in the new. A sentence that was only moved or repeated is no edit.
     """
     found = F.concat(_only_in(old, new, "removed"), _only_in(new, old, "added"))
     return F.when(old["root"] != new["root"], found).otherwise(F.array())
@@ -59,27 +65,36 @@ def locate_edits(versions: DataFrame) -> DataFrame:
     return versions.select("doc_id", F.inline(edits(F.col("old"), F.col("new"))))
 
 
-def _leaves(paragraphs: Column) -> Column:
-    def leaf(paragraph: Column, end: Column) -> Column:
+def _paragraph_nodes(paragraphs: Column) -> Column:
+    def leaf(sentence: Column) -> Column:
+        digest = F.sha2(F.concat(F.lit("sentence:"), sentence), 256)
+        return F.struct(digest.alias("hash"), F.length(sentence).alias("length"))
+
+    def describe(paragraph: Column, end: Column) -> Column:
+        def branch(leaves: Column) -> Column:
+            return F.struct(
+                _parent("paragraph", leaves).alias("hash"),
+                (end - F.length(paragraph)).alias("start"),
+                end.alias("end"),
+                leaves.alias("sentences"),
+            )
+
         is_blank = F.btrim(paragraph, F.lit(" \t\r\n")) == ""
         is_anchor = F.pmod(F.xxhash64(paragraph), F.lit(MEAN_SECTION_PARAGRAPHS)) == 0
-        node = F.struct(
-            F.sha2(F.concat(F.lit("paragraph:"), paragraph), 256).alias("hash"),
-            (end - F.length(paragraph)).alias("start"),
-            end.alias("end"),
-        )
+        sentences = F.regexp_extract_all(paragraph, F.lit(SENTENCE_PATTERN), 0)
+        node = let(F.transform(sentences, leaf), branch)
         return F.struct(node.alias("node"), (is_blank | is_anchor).alias("ends_section"))
 
-    return F.zip_with(paragraphs, running_lengths(paragraphs), leaf)
+    return F.zip_with(paragraphs, running_lengths(paragraphs), describe)
 
 
-def _sections(leaves: Column) -> Column:
-    def end_if_last(leaf: Column, k: Column) -> Column:
-        return F.when(leaf["ends_section"] | (k + 1 == F.size(leaves)), k + 1)
+def _sections(paragraphs: Column) -> Column:
+    def end_if_last(paragraph: Column, k: Column) -> Column:
+        return F.when(paragraph["ends_section"] | (k + 1 == F.size(paragraphs)), k + 1)
 
     def section(first: Column, end: Column) -> Column:
         return let(
-            F.slice(leaves, first + 1, end - first)["node"],
+            F.slice(paragraphs, first + 1, end - first)["node"],
             lambda p: F.struct(_parent("section", p).alias("hash"), p.alias("paragraphs")),
         )
 
@@ -88,7 +103,7 @@ def _sections(leaves: Column) -> Column:
             ends, lambda end, k: section(F.coalesce(F.get(ends, k - 1), F.lit(0)), end)
         )
 
-    return let(F.filter(F.transform(leaves, end_if_last), lambda end: end.isNotNull()), cut)
+    return let(F.filter(F.transform(paragraphs, end_if_last), lambda end: end.isNotNull()), cut)
 
 
 def _parent(level: str, children: Column) -> Column:
@@ -99,21 +114,35 @@ def _paragraphs(sections: Column) -> Column:
     return F.flatten(sections["paragraphs"])
 
 
+def _leaves(tree: Column) -> Column:
+    return F.flatten(_paragraphs(tree["sections"])["sentences"])
+
+
 def _weighed_leaves(tree: Column) -> Column:
     """Distinct leaves as hash and length in one string, which set functions match by hashing."""
-    leaves = _paragraphs(tree["sections"])
     return F.array_distinct(
-        F.transform(leaves, lambda p: F.concat(p["hash"], (p["end"] - p["start"]).cast("string")))
+        F.transform(_leaves(tree), lambda s: F.concat(s["hash"], s["length"].cast("string")))
     )
 
 
+def _located_sentences(paragraph: Column) -> Column:
+    def locate(sentence: Column, reached: Column) -> Column:
+        end = paragraph["start"] + reached
+        start = end - sentence["length"]
+        return F.struct(sentence["hash"].alias("hash"), start.alias("start"), end.alias("end"))
+
+    sentences = paragraph["sentences"]
+    return F.zip_with(sentences, running(sentences["length"], lambda a, b: a + b), locate)
+
+
 def _only_in(tree: Column, other: Column, change: str) -> Column:
-    changed_sections = _unmatched(tree["sections"], other["sections"])
-    changed = _unmatched(_paragraphs(changed_sections), _paragraphs(other["sections"]))
+    sections = _unmatched(tree["sections"], other["sections"])
+    paragraphs = _unmatched(_paragraphs(sections), _paragraphs(other["sections"]))
+    sentences = _unmatched(F.flatten(F.transform(paragraphs, _located_sentences)), _leaves(other))
     return F.transform(
-        changed,
-        lambda p: F.struct(
-            F.lit(change).alias("change"), p["start"].alias("start"), p["end"].alias("end")
+        sentences,
+        lambda s: F.struct(
+            F.lit(change).alias("change"), s["start"].alias("start"), s["end"].alias("end")
         ),
     )
 
@@ -121,15 +150,7 @@ def _only_in(tree: Column, other: Column, change: str) -> Column:
 def _unmatched(nodes: Column, others: Column) -> Column:
     """The nodes whose hash none of the others has, by a binary search for each."""
 
-    def is_missing(wanted: Column, ordered: Column) -> Column:
-        def advance(at: Column, bit: Column) -> Column:
-            ahead = at + F.call_function("shiftleft", F.lit(1), bit)
-            return F.when(F.get(ordered, ahead) <= wanted, ahead).otherwise(at)
-
-        bits = F.sequence(F.length(F.bin(F.size(ordered))) - 1, F.lit(0))
-        return ~F.get(ordered, F.aggregate(bits, F.lit(0), advance)).eqNullSafe(wanted)
-
     def pick(ordered: Column) -> Column:
-        return F.filter(nodes, lambda node: is_missing(node["hash"], ordered))
+        return F.filter(nodes, lambda node: ~sorted_contains(ordered, node["hash"]))
 
     return let(F.sort_array(others["hash"]), pick)
