@@ -4,10 +4,12 @@ import random
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.brute_force import first_reachable, near_duplicate_leaders, shingle_set
 from tests.llm.corpus import documents, prose, with_odd_rows, words
-from tiercast.llm.bottom_k import Similarity
+from tiercast.llm.bottom_k import NumberedSets, Similarity
 from tiercast.llm.components import connected_components
 from tiercast.llm.near_dedup import drop_near_duplicates, label_near_duplicates
 from tiercast.runtime import stored_steps
@@ -46,6 +48,26 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, tiny_blocks)
     assert Counter(map(tuple, actual)) == Counter(expected)
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.sets(st.binary(max_size=1), min_size=1), min_size=1, max_size=6))
+def test_bulk_overlaps_equal_those_of_the_sets(sets):
+    numbered = NumberedSets(sets.__getitem__)
+    for row, own in enumerate(sets):
+        expected = [[len(own & other), len(own | other)] for other in sets[: row + 1]]
+        assert numbered.overlaps(row, list(range(row + 1))).T.tolist() == expected
+
+
+def test_links_are_found_among_templated_texts_just_below_the_threshold(spark):
+    template = [f"form{k}" for k in range(440)]
+    filled = [[*template, *(f"field{n}-{k}" for k in range(56))] for n in range(150)]
+    # These share just enough fields with one text each, which their sketches cannot show.
+    twins = [[*filled[n][:442], *(f"own{n}-{k}" for k in range(54))] for n in range(0, 150, 10)]
+    rows = list(enumerate(map(" ".join, filled + twins)))
+    result = label_near_duplicates(documents(spark, rows), Similarity(shingle_words=2))
+    leaders = [row.component_id for row in result.orderBy("doc_id").collect()]
+    assert leaders == [*range(150), *range(0, 150, 10)]
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 100)
     rows = [(None, text), (7, text + " more"), (7, text + " more"), (9, text), (3, ""), (4, "")]

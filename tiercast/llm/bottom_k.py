@@ -1,9 +1,11 @@
 """Word shingles, their bottom-k sketches, and what sketches tell about Jaccard similarity."""
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,33 @@ from pyspark.sql import functions as F
 
 # A sketch's bitmap has this many 64-bit words. Each value flips one bit.
 BITMAP_WORDS = 4
+# A visitor verifies this many times more hosts at each attempt.
+VERIFY_GROWTH = 16
+
+
+class NumberedSets:
+    """The sets of a task's rows as integer arrays, so that one meets many in a single pass.
+
+    A row's set is made when it is first needed. Its members are numbered, not hashed, so all
+    overlaps are exact.
+    """
+
+    def __init__(self, set_of: Callable[[int], set[bytes]]) -> None:
+        numbers = self.numbers = defaultdict(count().__next__)
+        self.members = cache(lambda row: np.fromiter(map(numbers.__getitem__, set_of(row)), int))
+        self.marks = np.zeros(0, bool)
+
+    def overlaps(self, row: int, others: list[int]) -> np.ndarray:
+        """The sizes of the intersections, and of the unions, with ``others``; none may be empty."""
+        own, theirs = self.members(row), [*map(self.members, others)]
+        sizes = np.fromiter(map(len, theirs), int)
+        if len(self.marks) < len(self.numbers):
+            self.marks = np.zeros(2 * len(self.numbers), bool)
+        self.marks[own] = True
+        is_shared = self.marks.take(np.concatenate(theirs))
+        self.marks[own] = False
+        shared = np.add.reduceat(is_shared, sizes.cumsum() - sizes, dtype=np.int32)
+        return np.array([shared, len(own) + sizes - shared])
 
 
 @dataclass(frozen=True)
@@ -83,45 +112,53 @@ class Similarity:
 
         A row has a ``node``, ``is_host``, and a ``sketch``, its ``slack`` and a binary ``text``.
         The result ties each linked ``node`` to the ``root`` of its group. Nodes that are in one
-        group already are not compared.
+        group already are not compared. A visitor tries its likeliest host first, which suffices for
+        a group of near copies, and then ever more of the remaining hosts at once.
         """
         nodes, group = np.unique(rows["node"].to_numpy(), return_inverse=True)
         own_group, texts = group.copy(), rows["text"].to_pylist()
-        shingles = cache(lambda row: self.shingles(texts[row]))
+        sets = NumberedSets(lambda row: self.shingles(texts[row]))
         numerator, denominator = Fraction(str(self.threshold)).as_integer_ratio()
-        for visitor, host in self._likely_pairs(rows, group):
-            if group[visitor] != group[host]:
-                a, b = shingles(visitor), shingles(host)
-                shared = len(a & b)
-                if denominator * shared >= numerator * (len(a) + len(b) - shared):
-                    low, high = sorted(group[[visitor, host]])
-                    group[group == high] = low
+        for visitor, hosts in self._likely_hosts(rows, group):
+            at_once = 1
+            while len(hosts):
+                tried, hosts = hosts[:at_once], hosts[at_once:]
+                # As Python integers, the products cannot overflow.
+                shared, union = sets.overlaps(visitor, tried.tolist()).astype(object)
+                similar = tried[denominator * shared >= numerator * union]
+                if len(similar):
+                    is_joined = np.zeros(len(nodes), bool)
+                    is_joined[group[similar]] = is_joined[group[visitor]] = True
+                    group[is_joined[group]] = is_joined.argmax()
+                    hosts = hosts[group[hosts] != group[visitor]]
+                at_once *= VERIFY_GROWTH
         moved = group != own_group
         return pa.table({"node": nodes[own_group[moved]], "root": nodes[group[moved]]})
 
-    def _likely_pairs(self, rows: pa.Table, group: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The visitors and hosts of different groups whose union sketch shows enough overlap."""
+    def _likely_hosts(self, rows: pa.Table, group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each visitor, with the hosts of other groups that its union sketches pass, best first."""
         sketches = rows["sketch"].combine_chunks()
         lengths, slack = sketches.value_lengths().to_numpy(), rows["slack"].to_numpy()
         values, numbers = np.unique(sketches.flatten().to_numpy(), return_inverse=True)
-        places = np.arange(self.sketch_size, dtype=np.int32)
+        places = np.arange(self.sketch_size, dtype=np.min_scalar_type(-2 * self.sketch_size - 1))
         numbered = np.full((len(rows), self.sketch_size), len(values))
         numbered[places < lengths[:, None]] = numbers
 
         is_host = rows["is_host"].to_numpy()
         for visitor in np.flatnonzero(~is_host).tolist():
             hosts = np.flatnonzero(is_host & (group != group[visitor]))
-            place_of = np.full(len(values) + 1, -1, np.int32)
+            place_of = np.full(len(values) + 1, -1, places.dtype)
             place_of[numbered[visitor, : lengths[visitor]]] = places[: lengths[visitor]]
-            in_visitor = place_of[numbered[hosts]]
+            in_visitor = place_of.take(numbered.take(hosts, axis=0))
             is_shared = in_visitor >= 0
-            so_far = is_shared.cumsum(axis=1, dtype=np.int32)
+            so_far = is_shared.cumsum(axis=1, dtype=places.dtype)
             # In the union, a shared value comes after both sketches' smaller ones, each once.
             in_union_sketch = places + in_visitor - (so_far - 1) < self.sketch_size
-            hits = (is_shared & in_union_sketch).sum(axis=1)
+            hits = (is_shared & in_union_sketch).sum(axis=1, dtype=places.dtype)
             drawn = np.minimum(lengths[visitor] + lengths[hosts] - so_far[:, -1], self.sketch_size)
             needed = self.threshold * drawn - np.minimum(slack[visitor], slack[hosts])
-            yield from ((visitor, host) for host in hosts[hits >= needed].tolist())
+            passed = np.flatnonzero(hits >= needed)
+            yield visitor, hosts[passed[np.argsort(-hits[passed] / drawn[passed], kind="stable")]]
 
     def _summarize(self, text: bytes) -> tuple[int, bytes, np.ndarray, np.ndarray]:
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.shingles(text)), np.uint64)
