@@ -23,6 +23,9 @@ WEIGHTS = ("season_type", "alpha", "beta", "gamma", "phi")
 MOVING = ("level", "trend", "season")
 FITTED = (*WEIGHTS, *MOVING)
 
+# How many times the trend counts in the forecast of a ``step`` ahead.
+TREND_MULTIPLE = "if(phi = 1, step, phi * (1 - pow(phi, step)) / (1 - phi))"
+
 # The two parts of the prediction that the state ``now`` makes within a fold.
 _BASE, _SEASON = "(now.level + phi * now.trend)", "now.season[0]"
 
@@ -69,17 +72,18 @@ def forecast_states(states: DataFrame, settings: ForecastSettings) -> DataFrame:
 
     A series that has no model, or whose forecasts are not all finite, repeats its last value.
     """
-    damped = "if(phi = 1, step, phi * (1 - pow(phi, step)) / (1 - phi))"
-    point = _prediction(f"(level + {damped} * trend)", "season[(step - 1) % size(season)]")
+    rows = unfold_paths(with_paths(states, settings), settings.freq)
+    return rows.select("unique_id", "ds", "y_hat", "model")
+
+
+def with_paths(states: DataFrame, settings: ForecastSettings) -> DataFrame:
+    """The states with the forecasts of ``forecast_states`` as an array ``path``, and its model."""
+    point = _prediction(f"(level + {TREND_MULTIPLE} * trend)", "season[(step - 1) % size(season)]")
     path = F.expr(f"transform(sequence(1, {settings.horizon}), step -> {point})")
     is_finite = "forall(path, y_hat -> abs(y_hat) < double('Infinity'))"
-    paths = states.withColumn("path", path).selectExpr(
-        "unique_id",
-        "last_ds",
-        f"if({is_finite}, path, array_repeat(last_value, {settings.horizon})) AS path",
-        f"if({is_finite}, '{MODEL}', '{FALLBACK_MODEL}') AS model",
-    )
-    return unfold_paths(paths, settings.freq).select("unique_id", "ds", "y_hat", "model")
+    usable = F.expr(f"if({is_finite}, path, array_repeat(last_value, {settings.horizon}))")
+    model = F.expr(f"if({is_finite}, '{MODEL}', '{FALLBACK_MODEL}')")
+    return states.withColumn("path", path).withColumns({"path": usable, "model": model})
 
 
 def _prediction(base: str, season: str) -> str:

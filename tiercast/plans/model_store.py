@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiercast.operators.forecast import ForecastSettings
 from tiercast.operators.model_drift import STALE_VERDICTS, DriftRules, judge_models
+from tiercast.operators.model_ranges import forecast_ranges
 from tiercast.operators.model_states import MODEL, advance_states, fit_states, forecast_states
 from tiercast.runtime import materialize
 from tiercast.sources import filesystem
@@ -72,5 +73,13 @@ class ModelStore:
         """Every series' next ``horizon`` values, from its model as it stands now."""
         return forecast_states(self.table.read(), replace(self._settings(), horizon=horizon))
 
+    def ranges(self, later: DataFrame, horizon: int, coverage: float = 0.9) -> DataFrame:
+        """Forecasts from the end of ``later``, with the ranges of ``forecast_ranges``.
+
+        The store does not change. Ask before it takes ``later`` in, as only new values size them.
+        """
+        settings = replace(self._settings(), horizon=horizon)
+        return forecast_ranges(self.table.read(), later, settings, coverage)
+
     def _settings(self) -> ForecastSettings:
         return ForecastSettings(**json.loads(filesystem.read_text(self.spark, self._grid_path)))
