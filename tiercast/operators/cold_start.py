@@ -63,8 +63,74 @@ def forecast_from_peers(
     )
 
 
+def score_peer_groups(
+    panel: DataFrame,
+    series: DataFrame,
+    horizon: int,
+    season_length: int = 7,
+    n_seasons: int = 4,
+    peers: Mapping[str, Sequence[str]] = RETAIL_PEERS,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """How well each ``basis`` would have forecast the known series, had they been new.
+
+    New series have no actuals, so this is the way to choose the groups and their order. The last
+    ``horizon`` days are held out, and each listed series is forecast from the evidence before them
+    less its own. Per basis and attributes ``by``, ``n_forecast`` of the ``n_values`` held out get a
+    forecast, with the ``mae`` and ``bias`` of actual minus forecast. ``common_mae`` ranks the bases
+    fairly, on the ``n_common`` values that all of them forecast. Errors are null without values.
+
+    A series' share is subtracted from its group's sums, so peers never meet in pairs.
+    """
+    if min(horizon, season_length, n_seasons, len(peers)) < 1:
+        raise ValueError("Expected a horizon, a season, seasons and groups of peers of at least 1")
+    origin = F.date_sub(time_literal(time_bounds(panel).last, "date"), horizon)
+    is_recent = F.col("ds") > F.date_sub(origin, n_seasons * season_length)
+    recent = panel.where(is_recent & F.isnotnull("y")).select("unique_id", "ds", "y").distinct()
+    slot, is_evidence = F.pmod(F.unix_date("ds"), F.lit(season_length)), F.col("ds") <= origin
+    own = recent.groupBy("unique_id", slot.alias("slot")).agg(
+        F.sum(F.when(is_evidence, F.col("y")).otherwise(0.0)).alias("total"),
+        F.count_if(is_evidence).alias("n"),
+        F.collect_list(F.when(~is_evidence, F.col("y"))).alias("actuals"),
+    )
+    own = materialize(own.join(series, "unique_id"), "peer-evidence")
+
+    by_slot = {basis: (*attributes, "slot") for basis, attributes in peers.items()}
+    sums = F.expr("(sum(total) AS total, sum(n) AS n) AS sums")
+    pooled = materialize(_members(own, by_slot).groupBy("basis", "group").agg(sums), "peers")
+    keys = {f"group_{k}": _group_key(*group) for k, group in enumerate(by_slot.items())}
+    groups = {
+        key: pooled.where(F.col("basis") == basis).drop("basis").toDF(key, f"{key}_sums")
+        for key, basis in zip(keys, peers)
+    }
+    means = [F.expr(f"try_divide({key}_sums.total - total, {key}_sums.n - n)") for key in keys]
+    guessed = join_dimensions(own.withColumns(keys), groups, "left").select(
+        *by,
+        "actuals",
+        F.forall(F.array(*means), F.isnotnull).alias("is_common"),
+        F.explode(F.map_from_arrays(F.lit(list(peers)), F.array(*means))).alias("basis", "y_hat"),
+    )
+    errors = guessed.withColumn("y", F.explode("actuals")).withColumn("error", F.expr("y - y_hat"))
+    return errors.groupBy(*by, "basis").agg(
+        F.expr("count(*) AS n_values"),
+        F.expr("count(error) AS n_forecast"),
+        F.expr("avg(abs(error)) AS mae"),
+        F.expr("avg(error) AS bias"),
+        F.expr("count_if(is_common) AS n_common"),
+        F.expr("avg(abs(error)) FILTER (WHERE is_common) AS common_mae"),
+    )
+
+
 def _group_means(own: DataFrame, peers: Mapping[str, Sequence[str]]) -> DataFrame:
     """One row per ``basis`` and ``group``, with a map from each slot with evidence to its mean."""
+    mean = F.expr("(sum(total) / sum(n) AS y_hat, basis, count(*) AS n_peers) AS mean")
+    by_slot = _members(own, peers).groupBy("basis", "group", "slot").agg(mean)
+    by_group = by_slot.groupBy("basis", "group")
+    return by_group.agg(F.map_from_entries(F.collect_list(F.struct("slot", "mean"))).alias("means"))
+
+
+def _members(own: DataFrame, peers: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Each series' evidence once per ``basis`` in which it has a ``group``."""
     memberships = [
         F.struct(
             F.lit(basis).alias("basis"),
@@ -73,10 +139,7 @@ def _group_means(own: DataFrame, peers: Mapping[str, Sequence[str]]) -> DataFram
         )
         for basis, attributes in peers.items()
     ]
-    members = own.select("slot", "total", "n", F.inline(F.array(*memberships))).where("is_known")
-    mean = F.expr("(sum(total) / sum(n) AS y_hat, basis, count(*) AS n_peers) AS mean")
-    by_group = members.groupBy("basis", "group", "slot").agg(mean).groupBy("basis", "group")
-    return by_group.agg(F.map_from_entries(F.collect_list(F.struct("slot", "mean"))).alias("means"))
+    return own.select("slot", "total", "n", F.inline(F.array(*memberships))).where("is_known")
 
 
 def _group_key(basis: str, attributes: Sequence[str]) -> Column:
