@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tiercast.models.registry import MODELS
+from tiercast.operators import nowcast
 from tiercast.operators.forecast import ForecastSettings
 from tiercast.plans import bucketed_backtest, cycle, planning, publishing, run, stages
 from tiercast.plans.model_store import ModelStore
@@ -56,6 +57,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         case "refresh-models":
             later, history = map(spark.read.parquet, (args.input, args.history))
             write_table(ModelStore(spark, args.store).refresh(later, history), args.output)
+        case "model-ranges":
+            store, later = ModelStore(spark, args.store), spark.read.parquet(args.input)
+            write_table(store.ranges(later, args.horizon, args.coverage), args.output)
+        case "nowcast":
+            arrivals = nowcast.store_arrivals(spark.read.parquet(args.input))
+            write_table(nowcast.complete_days(arrivals, args.as_of), args.output)
         case "bucket":
             bucketed_backtest.store_panel(spark.read.parquet(args.input), args.output, args.buckets)
         case "backtest-buckets":
@@ -103,6 +110,8 @@ _OPTIONS = {
     "cutoff": {"type": datetime.date.fromisoformat, "required": True, "help": "first forecast day"},
     "store": {"required": True, "help": "the folder of the fitted models"},
     "history": {"required": True, "help": "the whole panel, the new rows included"},
+    "coverage": {"type": float, "default": 0.9, "help": "the probability inside a range"},
+    "as-of": {"type": datetime.date.fromisoformat, "required": True, "help": "last day received"},
     "buckets": {"type": int, "required": True, "help": "how many files and tasks the panel gets"},
     "series": {"required": True, "help": "the table of the series' attributes"},
 }
@@ -125,6 +134,8 @@ _COMMANDS = {
     "fit-models": ("fit and store smoothing models", "input store freq season-length tasks"),
     "advance-models": ("update stored models and forecast", "input store output horizon"),
     "refresh-models": ("judge stored models and refit the stale", "input history store output"),
+    "model-ranges": ("forecast stored models with ranges", "input store output horizon coverage"),
+    "nowcast": ("complete each store's latest days of till scans", "input output as-of"),
     "bucket": ("store a panel in buckets of series", "input output buckets"),
     "backtest-buckets": ("stages 3 to 5 on such a panel", f"input output lags {_MODEL_OPTIONS}"),
     "publish": ("write daily forecasts as wide CSV files", "input series output horizon"),

@@ -8,22 +8,22 @@ from pyspark.sql import functions as F
 
 from tiercast.functions.literals import time_literal
 from tiercast.models import ets, pooled
-from tiercast.operators import model_states, scans, selection
+from tiercast.operators import model_states, nowcast, scans, selection
 from tiercast.operators.backtest import train_ends, training_fold, training_folds
-from tiercast.operators.cold_start import forecast_from_peers
+from tiercast.operators.cold_start import forecast_from_peers, score_peer_groups
 from tiercast.operators.forecast import (
     ForecastSettings,
     forecast,
     forecast_with_parameters,
     training_set,
 )
-from tiercast.operators.panel import resample
+from tiercast.operators.panel import resample, time_bounds
 from tiercast.operators.per_series import apply_per_series
 from tiercast.operators.seasons import decompose
 from tiercast.plans import stages
 from tiercast.plans.model_store import ModelStore
 from tiercast.queries.defaults import HORIZON, LAGS, daily_settings
-from tiercast.runtime import scratch_dir
+from tiercast.runtime import materialize, scratch_dir
 from tiercast.sources.filesystem import join
 from tiercast.sources.folds import fold_path, read_folds
 from tiercast.sources.retail import read_retail_inputs
@@ -84,6 +84,28 @@ def refit_stale_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.refresh(later, daily).withColumns({name: F.round(name, 6) for name in figures})
 
 
+def forecast_model_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored models' forecasts with 90% ranges, for each day and for the total up to that day."""
+    store, later = _models_of_four_weeks_ago(read_table(spark, data_dir, "daily_series"))
+    return store.ranges(later, HORIZON)
+
+
+def nowcast_store_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's daily units as known on the last day of sale, as expected, and in the end."""
+    feed = read_table(spark, data_dir, "till_scans")
+    arrivals = materialize(nowcast.store_arrivals(feed), "arrivals")
+    completed = nowcast.complete_days(arrivals, time_bounds(arrivals).last)
+    final = arrivals.groupBy("unique_id", "ds").agg(F.sum("y").alias("y_final"))
+    compared = completed.join(final, ["unique_id", "ds"], "left").fillna(0, "y_final")
+    return compared.withColumnRenamed("unique_id", "store_id")
+
+
+def backtest_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, how well each group of peers forecasts a series that it leaves out."""
+    tables = read_tables(spark, data_dir, "daily_series", "series_attributes")
+    return score_peer_groups(*tables, HORIZON, by=["cat_id"])
+
+
 def forecast_new_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts for the listed series without history, from their nearest peers."""
     tables = read_tables(spark, data_dir, "daily_series", "series_attributes")

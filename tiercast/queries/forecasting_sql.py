@@ -129,3 +129,76 @@ SELECT unique_id, ds, round(mean, 9) AS y_hat,
     ['item', 'dept_store', 'dept', 'total'][remove] AS basis, coalesce(n, 0) AS n_peers
 FROM days LEFT JOIN nearest USING (unique_id, ds)
 """
+
+PEER_GROUP_ACCURACY_SQL = f"""
+WITH {ACTUALS},
+aged AS (
+    SELECT *, (SELECT max(ds) FROM actuals) - ds AS age, unnest([1, 2, 3, 4]) AS remove
+    FROM actuals JOIN series_attributes USING (unique_id) WHERE y IS NOT NULL
+),
+errors AS (
+    SELECT d.unique_id, d.ds, d.cat_id, d.remove, d.y - avg(e.y) AS error
+    FROM (FROM aged WHERE age < 28) d
+    LEFT JOIN (FROM aged WHERE age BETWEEN 28 AND 55) e
+    ON d.remove = e.remove AND d.age % 7 = e.age % 7 AND d.unique_id <> e.unique_id
+        AND [d.item_id, d.dept_id, d.dept_id, ''][d.remove]
+            = [e.item_id, e.dept_id, e.dept_id, ''][e.remove]
+        AND if(d.remove = 2, d.store_id, '') = if(e.remove = 2, e.store_id, '')
+    GROUP BY d.unique_id, d.ds, d.cat_id, d.remove, d.y
+)
+SELECT cat_id, ['item', 'dept_store', 'dept', 'total'][remove] AS basis, count(*) AS n_values,
+    count(error) AS n_forecast, avg(abs(error)) AS mae, avg(error) AS bias,
+    count(*) FILTER (is_common) AS n_common, avg(abs(error)) FILTER (is_common) AS common_mae
+FROM (SELECT *, count(error) OVER (PARTITION BY unique_id, ds) = 4 AS is_common FROM errors)
+GROUP BY cat_id, remove
+"""
+
+COMPLETED_STORE_DAYS_SQL = """
+WITH scans AS (
+    SELECT DISTINCT *, sold_at::DATE AS ds, greatest(received_at::DATE - sold_at::DATE, 0) AS delay
+    FROM till_scans WHERE sold_at IS NOT NULL AND units IS NOT NULL
+),
+cells AS (
+    SELECT store_id, ds, delay, (SELECT max(ds) FROM scans) - ds AS age, count(*) n, sum(units) y
+    FROM scans GROUP BY store_id, ds, delay
+),
+known AS (FROM cells WHERE delay <= age),
+commonest AS (
+    SELECT store_id, delay AS usual_delay FROM known GROUP BY store_id, delay
+    QUALIFY row_number() OVER (PARTITION BY store_id ORDER BY sum(n) DESC, delay) = 1
+),
+evidence AS (
+    SELECT * FROM known JOIN commonest USING (store_id) WINDOW w AS (PARTITION BY store_id, ds)
+    QUALIFY 10 * sum(if(delay <= usual_delay, n, 0)) OVER w >= sum(n) OVER w
+),
+ladder AS (
+    SELECT store_id, rung, sum(if(delay < rung, n, 0)) / sum(n) AS share
+    FROM (SELECT DISTINCT store_id, delay AS rung FROM evidence) JOIN evidence USING (store_id)
+    WHERE rung BETWEEN delay AND age GROUP BY store_id, rung
+),
+days AS (
+    SELECT store_id, age, sum(n)::BIGINT AS n_rows, sum(y)::DOUBLE AS y FROM (
+        SELECT store_id, age, n, y FROM known
+        UNION ALL SELECT store_id, unnest(range(14)), 0, 0 FROM commonest
+    ) GROUP BY store_id, age
+),
+rated AS (
+    SELECT days.*, coalesce(product(share), 1) AS completeness
+    FROM days LEFT JOIN ladder ON days.store_id = ladder.store_id AND rung > age GROUP BY ALL
+),
+compared AS (
+    SELECT *, median(n_rows / nullif(completeness, 0)) OVER w AS usual_rows,
+        median(y / nullif(completeness, 0)) OVER w AS usual_y
+    FROM (SELECT * REPLACE (nullif(n_rows, 0) AS n_rows, if(n_rows > 0, y, NULL) AS y) FROM rated)
+    WINDOW w AS (
+        PARTITION BY store_id, age % 7 ORDER BY age RANGE BETWEEN 1 FOLLOWING AND 28 FOLLOWING
+    )
+)
+SELECT store_id, (SELECT max(ds) FROM scans) - age::INT AS ds, n_rows, y, completeness,
+    age < 14 AND 10 * (n_rows + 1) <= round(completeness * coalesce(usual_rows, 0), 6) AS is_outage,
+    if(is_outage, usual_y, y / nullif(completeness, 0)) AS y_expected,
+    coalesce(sold, 0)::DOUBLE AS y_final
+FROM rated JOIN (SELECT store_id, age, usual_rows, usual_y FROM compared) USING (store_id, age)
+LEFT JOIN (SELECT store_id, age, sum(y) AS sold FROM cells GROUP BY ALL) USING (store_id, age)
+WHERE n_rows > 0 OR is_outage
+"""
