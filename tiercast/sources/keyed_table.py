@@ -114,7 +114,7 @@ class KeyedTable:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
         name = f"{version:010d}-{kind}"
-        writer.parquet(self._path_of(name), partitionBy=self.partition_by)
+        writer.parquet(self._path_of(name), partitionBy=self.partition_by, compression="zstd")
         self._known_live = [*self._known_live, name] if kind == "changes" else []
 
     def _path_of(self, name: str) -> str:
