@@ -35,7 +35,8 @@ def suffix_array(elements: DataFrame, store: Store) -> DataFrame:
         (F.col("position") + 1).alias("position"),
         *(F.col(name).alias(f"other_{name}") for name in ("suffix", "remaining", "rank")),
     )
-    pairs = ordered.join(before, "position", "left").withColumn("lcp", F.lit(0))
+    # Ranks compress so well that whole levels would pass for broadcastable, and fill every task.
+    pairs = ordered.join(before.hint("merge"), "position", "left").withColumn("lcp", F.lit(0))
     for level in reversed(range(0, len(levels) - 1, LEVELS_PER_LOOKUP)):
         pairs = _extend_prefixes(pairs, levels[level], 2**level)
     lcp = F.expr("int(if(rank = other_rank, remaining, lcp))")
@@ -92,7 +93,7 @@ def _rank_levels(elements: DataFrame, store: Store) -> list[DataFrame]:
 def _extend_prefixes(pairs: DataFrame, level: DataFrame, stride: int) -> DataFrame:
     """Lengthen each ``lcp`` by as many whole strides as have equal ranks in both suffixes."""
     strides = F.array(*(_ahead(k * stride) for k in range(2**LEVELS_PER_LOOKUP)))
-    lookup = level.select(F.col("suffix").alias("at"), strides.alias("ranks"))
+    lookup = level.select(F.col("suffix").alias("at"), strides.alias("ranks")).hint("merge")
     for side in ("suffix", "other_suffix"):
         pairs = pairs.withColumn("at", F.col(side) + F.col("lcp"))
         pairs = pairs.join(lookup.withColumnRenamed("ranks", f"{side}_ranks"), "at", "left")
