@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tiercast.operators.sieve import without_keys
 from tiercast.sources import filesystem
 
 _PART_NAME = re.compile(r"([0-9]{10})-(changes|merged|snapshot)")
@@ -69,7 +70,7 @@ class KeyedTable:
         if not changes:
             return snapshot
         changed_keys = reduce(DataFrame.union, changes).select(*self.keys)
-        untouched = snapshot.join(changed_keys, self.keys, "left_anti")
+        untouched = without_keys(snapshot, changed_keys, self.keys)
         return untouched.unionByName(self._latest(changes)).select(*snapshot.columns)
 
     def superseded_paths(self) -> list[str]:
