@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tiercast.functions.literals import array_literal
 from tiercast.models.batching import run_kernel_per_form
-from tiercast.models.kernels.arima import fit_arma
+from tiercast.models.kernels.arima import describe_arma, estimate_arma
 from tiercast.models.training import TrainingSet, aicc, is_constant, with_best_fit
 from tiercast.operators.stationarity import apply_differences, choose_differences, difference_lags
 
@@ -30,11 +30,19 @@ def auto_arima(
     """
     m = training.season_length
     fits = run_kernel_per_form(
-        fit_arma,
-        "loss double, intercept double, ar array<double>, ma array<double>, shocks array<double>",
+        estimate_arma,
+        "loss double, optimum array<double>",
         "stationary",
         F.transform("forms", lambda form: form.dropFields("k", "reach")),
         season_length=m,
+    )
+    # Only the winner needs its equation and last errors, which are many times an optimum's size.
+    equation = run_kernel_per_form(
+        describe_arma,
+        "intercept double, ar array<double>, ma array<double>, shocks array<double>",
+        F.concat("fit.optimum", "stationary"),
+        F.when(F.isnotnull("fit"), F.array(F.col("form").dropFields("k", "reach"))),
+        season_length=m,
         horizon=training.horizon,
     )
     series = (
@@ -43,6 +51,7 @@ def auto_arima(
         .withColumn("fits", fits)
     )
     best = with_best_fit(series, lambda form, fit: aicc(fit.loss, form.k, F.col("rest")))
+    best = best.withColumn("fit", F.get(equation, 0))
 
     orders = "array(form.p, d.plain, form.q, form.seasonal_p, d.seasonal, form.seasonal_q)"
     return training.result(

@@ -15,7 +15,17 @@ PARTIAL_BOUNDS = (-0.995, 0.995)
 START_PARTIALS = ((0.1, -0.1), (0.0, 0.8), (0.95, 0.8))
 
 
-def fit_arma(
+def fit_arma(histories: Histories, *, horizon: int, **form: int) -> dict[str, np.ndarray]:
+    """``estimate_arma`` and ``describe_arma`` at once."""
+    estimate = estimate_arma(histories, **form)
+    described = list(map(np.concatenate, zip(estimate["optimum"], histories)))
+    return {
+        **{name: estimate[name] for name in ("loss", "sse")},
+        **describe_arma(described, horizon=horizon, **form),
+    }
+
+
+def estimate_arma(
     histories: Histories,
     *,
     p: int,
@@ -24,14 +34,9 @@ def fit_arma(
     seasonal_q: int,
     constant: bool,
     season_length: int,
-    horizon: int,
     skip: int = 0,
 ) -> dict[str, np.ndarray]:
-    """Fit one set of orders to differenced histories, whose first ``skip`` errors are 0.
-
-    ``ar`` and ``ma`` are multiplied out by lag. ``shocks`` holds, per step ahead, what the
-    history's last errors still add through ``ma``.
-    """
+    """Fit one set of orders to differenced histories, whose first ``skip`` errors are 0."""
     histories, scales = rescale(histories)
     orders = (p, seasonal_p, q, seasonal_q)
     partials = [
@@ -44,16 +49,39 @@ def fit_arma(
     bounds = [(-np.inf, np.inf) if constant else (0.0, 0.0), *[PARTIAL_BOUNDS] * sum(orders)]
     residuals = partial(_residuals, orders, season_length, skip=skip)
     best, sse = minimize(residuals, histories, [starts], bounds)
+    return {"loss": gaussian_loss(histories, sse, scales), "sse": sse * scales**2, "optimum": best}
+
+
+def describe_arma(
+    estimates: Histories,
+    *,
+    p: int,
+    q: int,
+    seasonal_p: int,
+    seasonal_q: int,
+    constant: bool,
+    season_length: int,
+    horizon: int,
+    skip: int = 0,
+) -> dict[str, np.ndarray]:
+    """The equations of ``estimates``, which are each an ``optimum`` followed by its history.
+
+    ``ar`` and ``ma`` are multiplied out by lag. ``shocks`` holds, per step ahead, what the
+    history's last errors still add through ``ma``. The intercept is 0 without a ``constant``.
+    """
+    orders = (p, seasonal_p, q, seasonal_q)
+    best = np.array([estimate[: sum(orders) + 1] for estimate in estimates])
+    histories, scales = rescale([estimate[sum(orders) + 1 :] for estimate in estimates])
+    residuals = _residuals(orders, season_length, histories, best[:, None], skip)
 
     ar, seasonal_ar, ma, seasonal_ma = _polynomials(orders, best)
     ar = _multiply_out(ar, seasonal_ar, season_length)
     ma = -_multiply_out(ma, seasonal_ma, season_length)
     shocks = np.zeros((len(histories), horizon + ma.shape[1]))
-    for row, weights, errors in zip(shocks, ma, residuals(histories, best[:, None])):
-        row[: len(weights)] = np.convolve(errors[:, 0], np.append(0.0, weights))[len(errors) :]
+    for row, weights, errors in zip(shocks, ma, residuals):
+        last = errors[-len(weights) - 1 :, 0]
+        row[: len(weights)] = np.convolve(last, np.append(0.0, weights))[len(last) :]
     return {
-        "loss": gaussian_loss(histories, sse, scales),
-        "sse": sse * scales**2,
         "intercept": best[:, 0] * (1 - ar.sum(axis=1)) * scales,
         "ar": ar,
         "ma": ma + 0.0,
