@@ -6,7 +6,7 @@ from functools import partial
 import numpy as np
 import pytest
 
-from tiercast.models.kernels import arima, solver, sweep
+from tiercast.models.kernels import arima, smoothing, solver, sweep
 
 
 def peak_bytes_of_choosing(residuals, n_parameters):
@@ -40,3 +40,9 @@ def test_arma_errors_carry_over_from_stretch_to_stretch(monkeypatch, cells):
 def test_arma_trials_are_scored_without_storing_their_errors():
     residuals = partial(arima._residuals, (1, 1, 1, 1), 7, skip=0)
     assert peak_bytes_of_choosing(residuals, 5) < 8e6
+
+
+@pytest.mark.parametrize("error", ["A", "M"])
+def test_smoothing_trials_are_scored_without_storing_their_errors(error):
+    residuals = partial(smoothing._residuals, ["alpha", "level0"], error, "N")
+    assert peak_bytes_of_choosing(residuals, 2) < 8e6
