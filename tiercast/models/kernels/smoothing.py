@@ -7,7 +7,14 @@ from operator import add, itemgetter
 import numpy as np
 
 from tiercast.models.kernels.decomposition import fit_line, seasonal_factors, seasonal_offsets
-from tiercast.models.kernels.solver import Histories, gaussian_loss, minimize, rescale, to_lanes
+from tiercast.models.kernels.solver import (
+    Histories,
+    gaussian_loss,
+    minimize,
+    rescale,
+    slices,
+    to_lanes,
+)
 from tiercast.models.kernels.sweep import Sweep, aligned
 
 ALPHA_BOUNDS = (1e-4, 0.9999)
@@ -52,11 +59,9 @@ def fit_ets(
         note[error, trend, season] = dict(zip(bounds, optimum))
 
     fitted = _model_parameters(list(bounds), season, best)
-    lengths = np.array([len(history) for history in histories])
-    lanes = to_lanes(histories, padding=horizon)
-    smooth(lanes, **fitted, observed=np.arange(len(lanes))[:, None] < lengths)
-    # Past a history's end the input is 0, so the error there is minus the forecast.
-    path = -np.take_along_axis(lanes.T, lengths[:, None] + np.arange(horizon), axis=1)
+    path = np.empty((len(histories), horizon))
+    for part in slices(len(histories)):
+        path[part] = _paths(histories[part], {k: v[part] for k, v in fitted.items()}, horizon)
 
     in_units = {"level0": scales, "trend0": scales, "offsets0": scales[:, None]}
     return {
@@ -151,6 +156,14 @@ def smoother(
     return smooth_seasons
 
 
+def _paths(histories: Histories, fitted: dict[str, np.ndarray], horizon: int) -> np.ndarray:
+    lengths = np.array([len(history) for history in histories])
+    lanes = to_lanes(histories, padding=horizon)
+    smooth(lanes, **fitted, observed=np.arange(len(lanes))[:, None] < lengths)
+    # Past a history's end the input is 0, so the error there is minus the forecast.
+    return -np.take_along_axis(lanes.T, lengths[:, None] + np.arange(horizon), axis=1)
+
+
 def _search_bounds(trend: str, season: str, season_length: int) -> dict[str, tuple[float, float]]:
     """The searched quantities. Shares turn beta <= alpha and gamma <= 1 - alpha into a box."""
     bounds = {"alpha": ALPHA_BOUNDS, "level0": UNBOUNDED}

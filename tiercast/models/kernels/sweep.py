@@ -38,16 +38,23 @@ class Sweep:
         matrix = np.full((len(histories), count * len(self.rows)), np.nan)
         for row, history in zip(matrix, histories):
             row[: len(history)] = history
-        self._values = matrix.T.copy().reshape(count, len(self.rows), 1, -1)
+        self._values = matrix.T.reshape(count, len(self.rows), 1, -1)
+        self._current = np.empty(self._values.shape[1:])
         self._last_stretch, self._last_row = np.divmod(self.lengths - 1, len(self.rows))
         self._stretch = 0
 
     def __iter__(self) -> Iterator[np.ndarray]:
-        n_series = len(self.lengths)
-        stored = np.empty((n_series, len(self._values), len(self.rows) * self.copies))
+        return self.errors(np.empty(0))
+
+    def errors(self, room: np.ndarray) -> Iterator[np.ndarray]:
+        """The errors of each history. They are stored in ``room``, if that is large enough."""
+        n_series, cells = len(self.lengths), len(self._values) * self.rows.size
+        stored = room[:cells] if cells <= len(room) else np.empty(cells)
+        stored = stored.reshape(n_series, len(self._values), -1)
         for stretch in self._run():
             stored[:, stretch] = self.rows.reshape(-1, n_series).T
-        errors = (own.reshape(-1, self.copies)[:n] for own, n in zip(stored, self.lengths))
+        by_time = stored.reshape(n_series, -1, self.copies)
+        errors = (own[:n] for own, n in zip(by_time, self.lengths.tolist()))
         return map(np.multiply, errors, self.factors()) if self.factors else errors
 
     def squares(self) -> np.ndarray:
@@ -59,7 +66,7 @@ class Sweep:
 
     def load(self, rows: np.ndarray) -> None:
         """Put the current stretch's values into ``rows``."""
-        rows.reshape(len(rows), self.copies, -1)[:] = self._values[self._stretch]
+        rows.reshape(len(rows), self.copies, -1)[:] = self._current
 
     def running_total(self) -> tuple[np.ndarray, Callable[[np.ndarray], None]]:
         """(series, copies) totals, and the function that uses up each stretch's terms for them."""
@@ -82,7 +89,7 @@ class Sweep:
 
     def _run(self) -> Iterator[int]:
         for stretch in range(len(self._values)):
-            self._stretch = stretch
+            self._stretch, self._current[:] = stretch, self._values[stretch]
             self.load(self.rows)
             for stage in self.stages:
                 stage()
