@@ -106,7 +106,7 @@ def _repeats(training: TrainingSet) -> Column:
 
 
 def _search(training: TrainingSet, *fields: str) -> DataFrame:
-    series = training.histories().withColumn("constant", is_constant())
+    series = training.batched_histories().withColumn("constant", is_constant())
     forms = F.when(~F.col("constant"), _suitable(FORMS, training))
     fits = _fits(training, ", ".join(["loss double", *fields]))
     series = series.withColumn("forms", forms).withColumn("fits", fits)
@@ -116,7 +116,7 @@ def _search(training: TrainingSet, *fields: str) -> DataFrame:
 def _fit_one_form(training: TrainingSet, form: Form, fields: str) -> DataFrame:
     """The forms that it contains are fitted first, so that it starts from their optima."""
     nested = [inner for inner in FORMS if all(a in ("N", b) for a, b in zip(inner, form))]
-    series = training.histories().withColumn("forms", _suitable(nested, training))
+    series = training.batched_histories().withColumn("forms", _suitable(nested, training))
     series = series.withColumn("fit", F.get(_fits(training, fields), len(nested) - 1))
     return series.select(*training.keys, "last_ds", "last_value", "fit.*")
 

@@ -1,12 +1,13 @@
 """What a per-series model is given, and the candidate search that the fitted ones share."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.operators import blocks
+from tiercast.runtime import fitting_task_count
 
 # Within its first two weeks, a daily series' weekly rhythm would pass for a trend.
 WEEK = 7
@@ -55,6 +56,11 @@ class TrainingSet:
             F.expr("transform(values, y -> coalesce(y, 0D)) AS history"),
         )
 
+    def batched_histories(self) -> DataFrame:
+        """``histories`` in the few, large tasks that suit a search over many series at once."""
+        tasks = self.n_partitions or fitting_task_count(self.observations.sparkSession)
+        return replace(self, n_partitions=tasks).histories()
+
     def repeat_last(self) -> Column:
         """The path that repeats ``last_value``."""
         return F.array_repeat("last_value", self.horizon)

@@ -19,6 +19,8 @@ STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+PARTITIONS_PER_FITTING_TASK = 8
+
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -34,6 +36,16 @@ def task_count(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def fitting_task_count(spark: SparkSession) -> int:
+    """Fewer tasks than ``task_count``, in whole waves, for searches that fit many series at once.
+
+    A batch takes as many passes as its slowest series, and a pass over a few series costs nearly
+    as much as one over hundreds. Many small tasks would pay for those last passes again and again.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, round(task_count(spark) / (cores * PARTITIONS_PER_FITTING_TASK)))
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
     path = _new_scratch_path(spark, label)
