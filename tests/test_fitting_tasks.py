@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 
 from tests.builders import daily_panel, plan_of
+from tiercast.operators.forecast import forecast_paths
 from tiercast.operators.model_states import fit_states
 from tiercast.queries.defaults import daily_settings
 from tiercast.runtime import fitting_task_count, session_settings
@@ -33,3 +34,8 @@ def test_stored_models_are_fitted_in_large_tasks_unless_told_otherwise(panel):
     settings = daily_settings("AutoETS")
     assert fitting_tasks(fit_states(panel, settings)) == 4
     assert fitting_tasks(fit_states(panel, replace(settings, n_partitions=7))) == 7
+
+
+@pytest.mark.parametrize("model", ["Theta", "Holt", "AutoETS"])
+def test_models_chosen_by_name_are_fitted_in_large_tasks(panel, model):
+    assert fitting_tasks(forecast_paths(panel, daily_settings(model))) == 4

@@ -46,7 +46,7 @@ def theta(training: TrainingSet, variants: Sequence[Variant] = VARIANTS) -> Data
         horizon=training.horizon,
     )
     long_enough = F.col("n") >= training.min_history(N_PARAMETERS)
-    series = training.histories().withColumn("forms", F.when(long_enough, forms))
+    series = training.batched_histories().withColumn("forms", F.when(long_enough, forms))
     best = with_best_fit(series.withColumn("fits", fits), lambda _, fit: fit.sse)
     fitted = ("fit.factors", "fit.alpha", "fit.level0", "fit.slope", "fit.theta", "fit.sse")
     return training.result(best, F.col("fit.path"), F.expr("form.name AS variant"), *fitted)
