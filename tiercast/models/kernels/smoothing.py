@@ -40,12 +40,19 @@ def fit_ets(
     """Fit the weights and initial states of one form by maximum likelihood, and forecast.
 
     ``notes`` holds, per history, the optimum of each form fitted so far, and gains this one. The
-    search may start from those of the forms that this one contains, and so never does worse.
+    search may start from those of the forms that this one contains, and so never does worse. The
+    notes also keep what all forms share, so that a history is rescaled and decomposed only once.
     """
-    histories, scales = rescale(histories)
     notes = notes or [{} for _ in histories]
+    for history, note in zip(histories, notes):
+        if "scale" not in note:
+            (note["rescaled"],), (note["scale"],) = rescale([history])
+        if season not in note:
+            note[season] = _estimates(note["rescaled"], season, season_length)
+    histories = [note["rescaled"] for note in notes]
+    scales = np.array([note["scale"] for note in notes])
     bounds = _search_bounds(trend, season, season_length)
-    cold = [_starts(history, trend, season, season_length) for history in histories]
+    cold = [_starts(note[season], trend, season) for note in notes]
     warm = [_warm_starts(own[0], note, error, trend, season) for own, note in zip(cold, notes)]
     # A damped trend often has one optimum near the simpler forms and another far from them.
     searches = [cold, warm] if trend == "Ad" else [list(map(add, cold, warm))]
@@ -211,10 +218,8 @@ def _residuals(
     return sweep
 
 
-def _starts(
-    history: np.ndarray, trend: str, season: str, season_length: int
-) -> list[dict[str, float]]:
-    """One start that never adapts, exact for lines and patterns, and several that do."""
+def _estimates(history: np.ndarray, season: str, season_length: int) -> tuple:
+    """The seasonal effects by name, and the mean, line and first level of what they leave."""
     pattern = ()
     if season == "A":
         pattern = seasonal_offsets(history, season_length)
@@ -222,11 +227,17 @@ def _starts(
     elif season == "M":
         pattern = seasonal_factors(history, season_length)
         history = history / pattern[np.arange(len(history)) % season_length]
-    intercept, slope = (history.mean(), 0.0) if trend == "N" else fit_line(history)
+    effects = {f"season_{k}": effect for k, effect in enumerate(pattern)}
+    return effects, history.mean(), fit_line(history), history[:START_LEVEL_POINTS].mean()
+
+
+def _starts(estimates: tuple, trend: str, season: str) -> list[dict[str, float]]:
+    """One start that never adapts, exact for lines and patterns, and several that do."""
+    effects, mean, line, first_level = estimates
+    intercept, slope = (mean, 0.0) if trend == "N" else line
 
-    common = {f"season_{k}": effect for k, effect in enumerate(pattern)}
-    common |= {"trend0": slope, "phi": DAMPING_BOUNDS[1], "beta_share": 0.0, "gamma_share": 0.0}
-    first_level = history[:START_LEVEL_POINTS].mean()
+    common = {"trend0": slope, "phi": DAMPING_BOUNDS[1], "beta_share": 0.0, "gamma_share": 0.0}
+    common |= effects
     rigid = common | {"alpha": ALPHA_BOUNDS[0], "level0": intercept}
     adaptive = [common | {"alpha": alpha, "level0": first_level} for alpha in START_ALPHAS]
     drifting = [start | {"beta_share": 0.05, "gamma_share": 0.03} for start in adaptive[1:3]]
