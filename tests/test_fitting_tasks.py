@@ -2,12 +2,14 @@
 
 import re
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 
-from tests.builders import daily_panel, plan_of
+from tests.builders import daily_panel, day, plan_of
 from tiercast.operators.forecast import forecast_paths
 from tiercast.operators.model_states import fit_states
+from tiercast.plans.model_store import ModelStore
 from tiercast.queries.defaults import daily_settings
 from tiercast.runtime import fitting_task_count, session_settings
 
@@ -39,3 +41,12 @@ def test_stored_models_are_fitted_in_large_tasks_unless_told_otherwise(panel):
 @pytest.mark.parametrize("model", ["Theta", "Holt", "AutoETS"])
 def test_models_chosen_by_name_are_fitted_in_large_tasks(panel, model):
     assert fitting_tasks(forecast_paths(panel, daily_settings(model))) == 4
+
+
+def test_the_few_stale_models_are_refitted_in_large_tasks(spark, panel, tmp_path):
+    store, is_early = ModelStore(spark, str(tmp_path)), panel.ds < day(20)
+    store.fit(panel.where(is_early), daily_settings("AutoETS"))
+    store.table.upsert = Mock()
+    verdicts = store.refresh(panel.where(~is_early), panel).select("unique_id", "verdict")
+    assert dict(verdicts.collect()) == {"flat": "sound", "jump": "biased"}
+    assert fitting_tasks(store.table.upsert.call_args.args[0]) == 4
