@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.functions.literals import array_literal
-from tiercast.models.batching import run_kernel_per_form
-from tiercast.models.kernels.smoothing import fit_ets, fit_slot_level
+from tiercast.models.batching import Kernel, run_kernel_per_form
+from tiercast.models.kernels.smoothing import final_states, fit_ets, fit_slot_level
 from tiercast.models.training import TrainingSet, aicc, is_constant, with_best_fit
 
 Form = tuple[str, str, str]
@@ -39,21 +39,25 @@ def auto_ets(training: TrainingSet) -> DataFrame:
     return training.result(_search(training), path, "form", F.expr("scores[best] AS aicc"))
 
 
-def initial_states(training: TrainingSet) -> DataFrame:
-    """Each ``history`` with the weights of its best form, and the states before its first value."""
+def fitted_states(training: TrainingSet) -> DataFrame:
+    """Each series with the weights of its best form, and the states after its last value."""
     weights = "alpha double, beta double, gamma double, phi double"
-    series = _search(training, weights, "level0 double, trend0 double, season0 array<double>")
+    moving = "level double, trend double, season array<double>"
+    series = _search(training, weights, moving, kernel=_fit_with_final_states)
     fitted = F.expr(
         "(form.season AS season_type, fit.alpha, fit.beta, fit.gamma, fit.phi,"
-        " fit.level0 AS level, fit.trend0 AS trend, fit.season0 AS season)"
+        " fit.level, fit.trend, fit.season)"
     )
+    # A constant that is not finite leaves no state defined.
+    zero = "(last_value - last_value)"
     flat = F.expr(
         f"('N' AS season_type, {CONSTANT_ALPHA}D AS alpha, 0D AS beta, 0D AS gamma, 1D AS phi,"
-        f" last_value AS level, 0D AS trend, array_repeat(0D, {training.season_length}) AS season)"
+        f" last_value + {zero} AS level, {zero} AS trend,"
+        f" array_repeat({zero}, {training.season_length}) AS season)"
     )
     state = F.when(F.isnotnull("fit"), fitted).when(_repeats(training), flat)
     series = series.withColumn("state", state)
-    return series.select(*training.keys, "last_ds", "last_value", "history", "state.*")
+    return series.select(*training.keys, "last_ds", "last_value", "state.*")
 
 
 def compare_forms(training: TrainingSet) -> DataFrame:
@@ -105,10 +109,10 @@ def _repeats(training: TrainingSet) -> Column:
     return F.expr(f"constant AND n >= {shortest}")
 
 
-def _search(training: TrainingSet, *fields: str) -> DataFrame:
+def _search(training: TrainingSet, *fields: str, kernel: Kernel | None = None) -> DataFrame:
     series = training.batched_histories().withColumn("constant", is_constant())
     forms = F.when(~F.col("constant"), _suitable(FORMS, training))
-    fits = _fits(training, ", ".join(["loss double", *fields]))
+    fits = _fits(training, ", ".join(["loss double", *fields]), kernel)
     series = series.withColumn("forms", forms).withColumn("fits", fits)
     return with_best_fit(series, lambda form, fit: aicc(fit.loss, form.k, F.col("n")))
 
@@ -142,9 +146,9 @@ def _suitable(forms: Sequence[Form], training: TrainingSet) -> Column:
     return F.filter(array_literal(counted, form_type), suits)
 
 
-def _fits(training: TrainingSet, fields: str) -> Column:
+def _fits(training: TrainingSet, fields: str, kernel: Kernel | None = None) -> Column:
     return run_kernel_per_form(
-        _fit_with_all_parameters,
+        kernel or _fit_with_all_parameters,
         f"path array<double>, {fields}",
         "history",
         F.transform("forms", lambda form: form.dropFields("k")),
@@ -161,6 +165,11 @@ def _fit_with_all_parameters(histories: Sequence[np.ndarray], **form) -> dict[st
     return neutral | fit | {"season0": fit.get("offsets0", fit.get("factors0", zeros))}
 
 
+def _fit_with_final_states(histories: Sequence[np.ndarray], **form) -> dict[str, np.ndarray]:
+    fit = _fit_with_all_parameters(histories, **form)
+    return fit | final_states(histories, fit, form["season"])
+
+
 def _parameter_count(trend: str, season: str, season_length: int) -> int:
     """Weights, free initial states and the error variance."""
     return 3 + {"N": 0, "A": 2, "Ad": 3}[trend] + (0 if season == "N" else season_length)

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from functools import partial
-from operator import add, itemgetter
 
 import numpy as np
 
@@ -10,12 +9,16 @@ from tiercast.models.kernels.decomposition import fit_line, seasonal_factors, se
 from tiercast.models.kernels.solver import (
     Histories,
     gaussian_loss,
+    lane_groups,
     minimize,
     rescale,
     slices,
     to_lanes,
 )
-from tiercast.models.kernels.sweep import Sweep, aligned
+from tiercast.models.kernels.sweep import Sweep, aligned, positions_by_value
+
+# Where a search begins: each quantity by name, with one value per history or one for all.
+Start = dict[str, np.ndarray | float]
 
 ALPHA_BOUNDS = (1e-4, 0.9999)
 DAMPING_BOUNDS = (0.8, 0.98)
@@ -52,18 +55,18 @@ def fit_ets(
     histories = [note["rescaled"] for note in notes]
     scales = np.array([note["scale"] for note in notes])
     bounds = _search_bounds(trend, season, season_length)
-    cold = [_starts(note[season], trend, season) for note in notes]
-    warm = [_warm_starts(own[0], note, error, trend, season) for own, note in zip(cold, notes)]
+    cold = _starts(np.array([note[season] for note in notes]).T, trend, season)
+    warm = _warm_starts(cold[0], notes, error, trend, season, season_length)
     # A damped trend often has one optimum near the simpler forms and another far from them.
-    searches = [cold, warm] if trend == "Ad" else [list(map(add, cold, warm))]
+    searches = [cold, warm] if trend == "Ad" else [cold + warm]
     best, sse = minimize(
         partial(_residuals, list(bounds), error, season),
         histories,
-        [np.array([[itemgetter(*bounds)(s) for s in row] for row in rows]) for rows in searches],
+        [_points(starts, list(bounds), len(histories)) for starts in searches],
         list(bounds.values()),
     )
     for note, optimum in zip(notes, best):
-        note[error, trend, season] = dict(zip(bounds, optimum))
+        note[error, trend, season] = optimum
 
     fitted = _model_parameters(list(bounds), season, best)
     path = np.empty((len(histories), horizon))
@@ -79,6 +82,20 @@ def fit_ets(
     }
 
 
+def final_states(
+    histories: Histories, fit: dict[str, np.ndarray], season: str
+) -> dict[str, np.ndarray]:
+    """The ``level``, ``trend`` and ``season`` after each history, the next seasonal state first.
+
+    ``fit`` has all four weights, ``level0``, ``trend0`` and ``season0``, in the histories' units.
+    """
+    states = np.column_stack([fit["level0"], fit["trend0"], fit["season0"]])
+    weights = np.array([fit[name] for name in ("alpha", "beta", "gamma", "phi")])
+    for part in lane_groups(histories, len(weights)):
+        states[part] = _advance(histories[part], states[part], weights[:, part], season == "M")
+    return {"level": states[:, 0], "trend": states[:, 1], "season": states[:, 2:]}
+
+
 def fit_slot_level(histories: Histories, *, slot: int, season_length: int) -> dict[str, np.ndarray]:
     """Smooth one position in the season from its first value, by the best of ``GRID_ALPHAS``."""
     histories = [history[slot::season_length] for history in histories]
@@ -117,52 +134,85 @@ def smoother(
     Each call goes on from the states that the one before it left, after whole seasons. Components
     left as None are absent. Where ``observed`` is false, states advance unadjusted.
     """
-    alpha, level, beta, trend, phi, gamma = (
-        None if values is None else aligned(values)
-        for values in (alpha, level0, beta, trend0, phi, gamma)
-    )
-    steps, term = list(enumerate(lanes)), aligned(level)
-    plus, minus, times = np.add, np.subtract, np.multiply
-
-    def smooth_adjusted(start: int, stop: int) -> None:
-        for t, error in steps[start:stop]:
+    alpha, beta, phi = (None if own is None else aligned(own) for own in (alpha, beta, phi))
+    # Level and trend lie end to end, so that one call corrects both.
+    moving = aligned(level0 if trend0 is None else np.concatenate([level0, trend0]))
+    moves, width = aligned(moving), len(level0)
+    level, trend = moving[:width], moving[width:]
+    level_move, trend_move = moves[:width], moves[width:]
+    steps = list(enumerate(lanes))
+    plus, minus, times, divide = np.add, np.subtract, np.multiply, np.divide
+
+    def smooth_adjusted(steps: list[tuple[int, np.ndarray]]) -> None:
+        for t, error in steps:
             if phi is not None:
                 times(trend, phi, trend)
-            if trend is not None:
+            if trend0 is not None:
                 plus(level, trend, level)
             minus(error, level, error)
             surprise = error if observed is None else error * observed[t]
-            if trend is not None:
-                plus(trend, times(beta, surprise, term), trend)
-            plus(level, times(alpha, surprise, term), level)
+            if trend0 is not None:
+                times(beta, surprise, trend_move)
+            times(alpha, surprise, level_move)
+            plus(moving, moves, moving)
 
     if gamma is None:
-        return partial(smooth_adjusted, 0, len(lanes))
+        return partial(smooth_adjusted, steps)
 
     season = aligned((factors0 if offsets0 is None else offsets0).T)
-    all_changes, all_levels = aligned(season), aligned(season)
+    gammas, all_changes = aligned(np.broadcast_to(gamma, season.shape)), aligned(season)
+    all_levels = all_changes if factors0 is None else aligned(season)
+    seasons = []
+    for start in range(0, len(lanes), len(season)):
+        span, n = slice(start, start + len(season)), min(len(season), len(lanes) - start)
+        weight = gammas[:n] if observed is None else gamma * observed[span]
+        arrays = lanes[span], season[:n], weight, all_changes[:n], all_levels[:n]
+        seasons.append((steps[span], *arrays))
 
     # A seasonal state is not needed again for a whole season, so all are updated together.
     def smooth_seasons() -> None:
-        for start in range(0, len(lanes), len(season)):
-            rows = lanes[start : start + len(season)]
-            n = len(rows)
-            states, changes = season[:n], all_changes[:n]
-            weight = gamma if observed is None else gamma * observed[start : start + n]
+        for steps, rows, states, weight, changes, levels in seasons:
             if factors0 is None:
-                rows -= states
-                smooth_adjusted(start, start + n)
-                states += times(weight, rows, changes)
+                minus(rows, states, rows)
+                smooth_adjusted(steps)
+                plus(states, times(weight, rows, changes), states)
             else:
-                rows[:] = predicted_level = np.divide(rows, states, all_levels[:n])
-                smooth_adjusted(start, start + n)
-                predicted_level -= rows
-                rows *= states
-                states += np.divide(times(weight, rows, changes), predicted_level, changes)
+                rows[:] = divide(rows, states, levels)
+                smooth_adjusted(steps)
+                minus(levels, rows, levels)
+                times(rows, states, rows)
+                plus(states, divide(times(weight, rows, changes), levels, changes), states)
 
     return smooth_seasons
 
 
+def _advance(
+    histories: Histories, states: np.ndarray, weights: np.ndarray, has_factors: bool
+) -> np.ndarray:
+    """Each row of level, trend and season after its history, rounded as a stored model does it."""
+    lengths = np.array([len(history) for history in histories])
+    endings = positions_by_value(lengths - 1)
+    now, ends = aligned(states.T), np.empty(states.T.shape)
+    (alpha, beta, gamma, phi), (level, trend, *season) = weights, now
+    for t, values in enumerate(to_lanes(histories)):
+        state = season[t % len(season)]
+        trend *= phi
+        level += trend
+        if has_factors:
+            error = values - level * state
+            surprise, seasonal_surprise = error / state, error / level
+        else:
+            surprise = seasonal_surprise = values - level - state
+        level += alpha * surprise
+        trend += beta * surprise
+        state += gamma * seasonal_surprise
+        if t in endings:
+            ends[:, endings[t]] = now[:, endings[t]]
+    upcoming = (lengths + np.arange(len(season))[:, None]) % len(season)
+    ends[2:] = np.take_along_axis(ends[2:], upcoming, axis=0)
+    return ends.T
+
+
 def _paths(histories: Histories, fitted: dict[str, np.ndarray], horizon: int) -> np.ndarray:
     lengths = np.array([len(history) for history in histories])
     lanes = to_lanes(histories, padding=horizon)
@@ -218,8 +268,8 @@ def _residuals(
     return sweep
 
 
-def _estimates(history: np.ndarray, season: str, season_length: int) -> tuple:
-    """The seasonal effects by name, and the mean, line and first level of what they leave."""
+def _estimates(history: np.ndarray, season: str, season_length: int) -> np.ndarray:
+    """The mean, line and first level of what the seasonal effects leave, and then those effects."""
     pattern = ()
     if season == "A":
         pattern = seasonal_offsets(history, season_length)
@@ -227,17 +277,18 @@ def _estimates(history: np.ndarray, season: str, season_length: int) -> tuple:
     elif season == "M":
         pattern = seasonal_factors(history, season_length)
         history = history / pattern[np.arange(len(history)) % season_length]
-    effects = {f"season_{k}": effect for k, effect in enumerate(pattern)}
-    return effects, history.mean(), fit_line(history), history[:START_LEVEL_POINTS].mean()
+    first_level = history[:START_LEVEL_POINTS].mean()
+    return np.array([history.mean(), *fit_line(history), first_level, *pattern])
 
 
-def _starts(estimates: tuple, trend: str, season: str) -> list[dict[str, float]]:
+def _starts(estimates: np.ndarray, trend: str, season: str) -> list[Start]:
     """One start that never adapts, exact for lines and patterns, and several that do."""
-    effects, mean, line, first_level = estimates
-    intercept, slope = (mean, 0.0) if trend == "N" else line
+    mean, intercept, slope, first_level, *pattern = estimates
+    if trend == "N":
+        intercept, slope = mean, 0.0
 
     common = {"trend0": slope, "phi": DAMPING_BOUNDS[1], "beta_share": 0.0, "gamma_share": 0.0}
-    common |= effects
+    common |= {f"season_{k}": effect for k, effect in enumerate(pattern)}
     rigid = common | {"alpha": ALPHA_BOUNDS[0], "level0": intercept}
     adaptive = [common | {"alpha": alpha, "level0": first_level} for alpha in START_ALPHAS]
     drifting = [start | {"beta_share": 0.05, "gamma_share": 0.03} for start in adaptive[1:3]]
@@ -245,16 +296,31 @@ def _starts(estimates: tuple, trend: str, season: str) -> list[dict[str, float]]
 
 
 def _warm_starts(
-    cold: dict[str, float], optima: dict, error: str, trend: str, season: str
-) -> list[dict[str, float]]:
+    cold: Start, notes: Sequence[dict], error: str, trend: str, season: str, season_length: int
+) -> list[Start]:
     """The optima of related forms, with the components that they lack neutral or estimated."""
+
+    def moved(start: Start, form: tuple[str, str, str]) -> Start:
+        names = list(_search_bounds(*form[1:], season_length))
+        fitted = [k for k, note in enumerate(notes) if form in note]
+        if not fitted:
+            return start
+        points = _points([start], names, len(notes))[:, 0]
+        points[fitted] = [notes[k][form] for k in fitted]
+        return start | dict(zip(names, points.T))
+
     neutral = {name: float(season == "M") for name in cold if name.startswith("season_")}
-    trendless = optima.get((error, "N", season), {})
-    seasonless = optima.get((error, trend, "N"), {})
+    trendless, seasonless = (error, "N", season), (error, trend, "N")
     return [
-        cold | {"trend0": 0.0} | trendless,
-        cold | neutral | seasonless,
-        cold | seasonless | trendless,
-        cold | optima.get((error, "A", season), {}),
-        cold | optima.get(("A", trend, season), {}),
+        moved(cold | {"trend0": 0.0}, trendless),
+        moved(cold | neutral, seasonless),
+        moved(moved(cold, seasonless), trendless),
+        moved(cold, (error, "A", season)),
+        moved(cold, ("A", trend, season)),
     ]
+
+
+def _points(starts: list[Start], names: list[str], n_series: int) -> np.ndarray:
+    """The (series, start, quantity) array of the quantities in ``names``."""
+    columns = [[np.broadcast_to(start[name], n_series) for name in names] for start in starts]
+    return np.moveaxis(np.array(columns), -1, 0)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -18,6 +19,17 @@ def aligned(values: np.ndarray) -> np.ndarray:
     return copy
 
 
+def positions_by_value(values: np.ndarray) -> dict[int, slice | np.ndarray]:
+    """Where each distinct value stands; as a slice, which indexes quickest, where that can be."""
+    order = np.argsort(values, kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    places, positions = order.tolist(), {}
+    for value, (start, stop) in zip(distinct.tolist(), pairwise([*starts.tolist(), len(values)])):
+        span = slice(places[start], places[stop - 1] + 1)
+        positions[value] = span if span.stop - span.start == stop - start else order[start:stop]
+    return positions
+
+
 class Sweep:
     """One pass through histories in ``copies`` lanes each, laid out copy by copy.
 
@@ -27,7 +39,7 @@ class Sweep:
     """
 
     def __init__(self, histories: Sequence[np.ndarray], copies: int, season_length: int) -> None:
-        self.lengths, self.copies = np.array([len(history) for history in histories]), copies
+        self.lengths, self.copies = np.fromiter(map(len, histories), int), copies
         width, seasons = copies * len(histories), math.ceil(self.lengths.max() / season_length)
         count = math.ceil(seasons / max(1, STRETCH_CELLS // (width * season_length)))
         self.rows = aligned(np.zeros((math.ceil(seasons / count) * season_length, width)))
@@ -40,7 +52,8 @@ class Sweep:
             row[: len(history)] = history
         self._values = matrix.T.reshape(count, len(self.rows), 1, -1)
         self._current = np.empty(self._values.shape[1:])
-        self._last_stretch, self._last_row = np.divmod(self.lengths - 1, len(self.rows))
+        last_stretch, self._last_row = np.divmod(self.lengths - 1, len(self.rows))
+        self._endings = positions_by_value(last_stretch)
         self._stretch = 0
 
     def __iter__(self) -> Iterator[np.ndarray]:
@@ -51,11 +64,13 @@ class Sweep:
         n_series, cells = len(self.lengths), len(self._values) * self.rows.size
         stored = room[:cells] if cells <= len(room) else np.empty(cells)
         stored = stored.reshape(n_series, len(self._values), -1)
+        by_series = self.rows.reshape(-1, n_series).T
         for stretch in self._run():
-            stored[:, stretch] = self.rows.reshape(-1, n_series).T
+            stored[:, stretch] = by_series
+        if self.factors:
+            stored *= np.tile(self.factors(), len(self.rows))[:, None]
         by_time = stored.reshape(n_series, -1, self.copies)
-        errors = (own[:n] for own, n in zip(by_time, self.lengths.tolist()))
-        return map(np.multiply, errors, self.factors()) if self.factors else errors
+        return (own[:n] for own, n in zip(by_time, self.lengths.tolist()))
 
     def squares(self) -> np.ndarray:
         """The (series, copies) sums of squared errors, for which no error has to be stored."""
@@ -71,16 +86,17 @@ class Sweep:
     def running_total(self) -> tuple[np.ndarray, Callable[[np.ndarray], None]]:
         """(series, copies) totals, and the function that uses up each stretch's terms for them."""
         totals, so_far = np.empty((len(self.lengths), self.copies)), np.zeros(self.rows.shape[1])
-        closing = set(self._last_stretch.tolist())
+        last_terms = np.empty((len(self.rows), self.copies, len(self.lengths)))
 
         def add(terms: np.ndarray) -> None:
             # Adding strictly in time order keeps a total independent of the stretches' length.
-            terms[0] += so_far
-            if self._stretch in closing:
-                ending = np.flatnonzero(self._last_stretch == self._stretch)
-                sums = terms.reshape(len(terms), self.copies, -1)[..., ending].cumsum(axis=0)
-                totals[ending] = sums[self._last_row[ending], :, np.arange(len(ending))]
-            if len(so_far) > 1:
+            first = terms[0]
+            np.add(first, so_far, first)
+            if (ending := self._endings.get(self._stretch)) is not None:
+                last_terms[..., ending] = terms.reshape(last_terms.shape)[..., ending]
+            if self._stretch == len(self._values) - 1:
+                totals[:] = last_terms.cumsum(axis=0)[self._last_row, :, np.arange(len(totals))]
+            elif len(so_far) > 1:
                 np.add.reduce(terms, axis=0, out=so_far)
             else:
                 so_far[:] = terms.cumsum()[-1]

@@ -34,7 +34,7 @@ def fit_states(panel: DataFrame, settings: ForecastSettings) -> DataFrame:
     """Each series' best smoothing form, as it stands at the end of its history."""
     if settings.model != MODEL:
         raise ValueError(f"Only {MODEL} has states to store, not {settings.model}")
-    return _fold(ets.initial_states(training_set(panel.drop("lag"), settings)), "history")
+    return ets.fitted_states(training_set(panel.drop("lag"), settings))
 
 
 def advance_states(states: DataFrame, later: DataFrame, settings: ForecastSettings) -> DataFrame:
